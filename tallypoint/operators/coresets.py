@@ -45,9 +45,13 @@ def shard_coresets(
 
 
 def solve_on_coresets(coresets: DataFrame, k: int | Column, z: int | Column, keys: Sequence[str] = ()) -> DataFrame:
-    """The final guess of ``radius_search`` on the union of coresets, ordered by shard and pick."""
+    """The final guess of ``radius_search`` on the union of coresets, ordered by shard and pick.
+
+    ``point_count`` is the number of points that the coresets stand for.
+    """
     ordered = coresets.withColumn("place", F.expr("shiftleft(cast(shard as bigint), 32) + pick"))
-    return radius_search(materialize(ordered) if keys else ordered, keys, k, z, CORESET_ALPHA, order="place")
+    solved = radius_search(materialize(ordered) if keys else ordered, keys, k, z, CORESET_ALPHA, order="place")
+    return solved.drop("point_count").withColumnRenamed("total_weight", "point_count")
 
 
 def two_round_kcenter(points: DataFrame, k: int, z: int) -> DataFrame:

@@ -31,7 +31,7 @@ from tallypoint.runtime.workspace import Counted, materialize, materialize_as_ta
 
 CENTERS_TYPE = "array<struct<point_id bigint, features array<double>, ball_weight bigint, covered_weight bigint>>"
 GUESS_SCHEMA = (
-    "point_count bigint, initial_radius double, guess int, radius double, "
+    "point_count bigint, total_weight bigint, initial_radius double, guess int, radius double, "
     f"centers {CENTERS_TYPE}, uncovered_weight bigint, covered_radius double, is_final boolean"
 )
 
@@ -117,6 +117,7 @@ def _search_in_task(group: Columns, ratios: tuple[float, float], first_radius: f
     rows = [
         {
             "point_count": len(ids),
+            "total_weight": problem.weights.sum(),
             "initial_radius": radii[0],
             "guess": guess,
             "radius": radius,
@@ -149,7 +150,7 @@ def _search_by_tiles(
 ) -> DataFrame:
     """Every guess up to the final one, for problems that no task can hold."""
     points = materialize(points)
-    problems = points.groupBy(*keys, "_k", "_z").agg(F.count("*").alias("point_count"))
+    problems = points.groupBy(*keys, "_k", "_z").agg(F.count("*").alias("point_count"), F.sum("weight").alias("total_weight"))
     if first_radius is None:
         ranked = points.selectExpr(*keys, "rank", "features", "_k + _z + 1 as prefix")
         starts = _first_guesses(ranked, keys, ranked.agg(F.max("prefix")).first()[0])
