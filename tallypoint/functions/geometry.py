@@ -46,11 +46,11 @@ def nearest(points: np.ndarray, centers: np.ndarray, count: int = 1) -> tuple[np
     squared = np.empty((count, len(points)))
 
     def narrow(rows: np.ndarray, live: np.ndarray, box: Box) -> np.ndarray:
-        near, far = _bounds(box, _as_boxes(centers[live]))
+        near, far = _bounds(box, _as_boxes(centers.take(live, axis=0)))
         return live[near <= _smallest(far, count)]
 
     for rows, live in _blocks(points, len(centers), narrow):
-        block = squared_distances(points[rows], centers[live])
+        block = squared_distances(points[rows], centers.take(live, axis=0))
         for place in range(count):
             best = (np.arange(len(rows)), block.argmin(axis=1))
             index[place, rows], squared[place, rows] = live[best[1]], block[best]
@@ -63,12 +63,13 @@ def ball_sums(probes: np.ndarray, points: np.ndarray, weights: np.ndarray, radiu
     totals = np.zeros((len(probes), *weights.shape[1:]), dtype=weights.dtype)
 
     def narrow(rows: np.ndarray, live: np.ndarray, box: Box) -> np.ndarray:
-        near, far = np.sqrt(_bounds(box, _as_boxes(points[live])))
+        near, far = np.sqrt(_bounds(box, _as_boxes(points.take(live, axis=0))))
         totals[rows] += weights[live[far <= radius]].sum(axis=0)
         return live[(near <= radius) & (far > radius)]
 
     for rows, live in _blocks(probes, len(points), narrow):
-        totals[rows] += (np.sqrt(squared_distances(probes[rows], points[live])) <= radius) @ weights[live]
+        inside = np.sqrt(squared_distances(probes[rows], points.take(live, axis=0))) <= radius
+        totals[rows] += inside @ weights[live]
     return totals
 
 
@@ -112,7 +113,7 @@ def _blocks(points: np.ndarray, others: int, narrow: Callable) -> Iterator[tuple
     while pending:
         rows, live = pending.pop()
         if len(rows) * len(live) > BLOCK_PAIRS:
-            block = np.asfortranarray(points[rows])
+            block = np.asfortranarray(points.take(rows, axis=0))
             low, high = block.min(axis=0), block.max(axis=0)
             live = narrow(rows, live, (low, high))
             if len(rows) > BLOCK_ROWS and len(rows) * len(live) > BLOCK_PAIRS:

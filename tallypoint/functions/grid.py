@@ -1,7 +1,8 @@
-"""Square grids on the plane, which turn distance conditions into equi-joins.
+"""Square grids on the plane, which turn distance conditions into groupings and equi-joins.
 
-Cell sides are powers of two and cell numbers are whole doubles. Dividing by such a side is exact,
-and no finite coordinate, however wild, overflows a cell number.
+*Cells* are exact: sides are powers of two and cell numbers are whole doubles, so no finite
+coordinate, however wild, lands in a wrong cell. *Buckets* are join keys, packed into one bigint.
+Far-apart buckets may share a key, which only adds pairs that the distance test then rejects.
 """
 
 from __future__ import annotations
@@ -30,10 +31,20 @@ def cell_of(coordinate: Column, side: float) -> Column:
     return F.rint(coordinate / side) + 0.0
 
 
-def cells_within(coordinate: Column, radius: float, side: float) -> Column:
-    """The cells along one axis that a ball can reach, for a side above the radius."""
-    reach = radius * SLACK
-    return F.array_distinct(F.array(*[cell_of(coordinate + step, side) for step in (-reach, 0.0, reach)]))
+def bucket_number(coordinate: Column, side: float) -> Column:
+    """The number of the bucket along one axis; it never falls as the coordinate rises."""
+    return F.floor(coordinate / side)
+
+
+def bucket_numbers_within(coordinate: Column, reach: float, side: float) -> Column:
+    """The numbers of all buckets along one axis that lie within ``reach``."""
+    return F.sequence(*[bucket_number(coordinate + step * SLACK, side) for step in (-reach, reach)])
+
+
+def bucket_key(across: Column, along: Column) -> Column:
+    """The low 31 bits of both bucket numbers as one join key."""
+    low_bits = 2**31 - 1
+    return F.shiftleft(across.bitwiseAND(low_bits), 31) + along.bitwiseAND(low_bits)
 
 
 def planar_distance(x: str = "x", y: str = "y", other_x: str = "other_x", other_y: str = "other_y") -> Column:

@@ -43,9 +43,9 @@ def run_direct_kcenter(spark: SparkSession, input_path: str, k: int | str, z: in
     unreadable = F.format_string("%d of %d lines are not finite numbers", "bad_lines", "line_count")
     mixed = F.format_string("lines have from %d to %d fields", "min_dimension", "max_dimension")
     reason = F.when(F.col("bad_lines") > 0, unreadable).otherwise(mixed).alias("reason")
-    skipped = describe_point_files(parsed).where("not is_usable").select("file_name", reason)
-    skipped = write_table(skipped, f"{output}/skipped")
-    usable = parsed.join(Counted(skipped, skipped.count()).for_join(), "file_name", "left_anti")
+    skipped = Counted.of(describe_point_files(parsed).where("not is_usable").select("file_name", reason))
+    skipped.frame.write.parquet(f"{output}/skipped")
+    usable = parsed.join(skipped.for_join(), "file_name", "left_anti")
 
     solutions = materialize(radius_search(good_points(usable, "file_name"), ["file_name"], k, z))
     summary = _summary(solutions.withColumnRenamed("covered_radius", "objective"), "file_name", k=k, z=z)

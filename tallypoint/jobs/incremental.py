@@ -36,7 +36,7 @@ class PopularityTables:
         """
         lines = unseen_files(lines, self.store)
         parsed = parse_transactions(lines)
-        delivered = Counted.of(buyer_pairs(parsed))
+        delivered = Counted.stored(buyer_pairs(parsed))
         pair = ["product_id", "customer_id"]
         known = Counted(self.store.read("pairs").join(delivered.for_join(), pair, "left_semi"), delivered.rows)
         new_pairs = materialize(delivered.frame.join(known.for_join(), pair, "left_anti"))

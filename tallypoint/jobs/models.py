@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallypoint.operators.nearest import assign_nearest, assign_per_plan
+from tallypoint.operators.nearest import assign_nearest
 from tallypoint.operators.popularity import product_purchases
 from tallypoint.operators.ranking import with_position
 from tallypoint.operators.robust import robust_centers
@@ -100,8 +100,7 @@ class SegmentModel:
         robust = robust_centers(points, k, z).selectExpr("true as is_robust", "center_id", "features")
         rivals = materialize(robust.union(farthest_first(points, [], k).selectExpr("false", "point_id", "features")))
 
-        allowances = rivals.select("is_robust", F.lit(z).alias("z")).distinct()
-        scores = objectives(assign_per_plan(points, rivals, "is_robust"), allowances, ["is_robust"], z)
+        scores = objectives(points, rivals, "is_robust", [z])
         winner = rivals.join(scores.orderBy("objective", F.desc("is_robust")).limit(1), "is_robust", "left_semi")
         names = customers.selectExpr("point_id as center_id", "customer_id as center_customer_id")
         return cls(scaling, materialize(names.join(Counted(winner.drop("is_robust"), k).for_join(), "center_id")))

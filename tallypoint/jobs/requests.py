@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallypoint.functions.shards import remainder_shard
 from tallypoint.operators.coresets import shard_coresets, solve_on_coresets
 from tallypoint.operators.kcenter import centers_of
-from tallypoint.operators.nearest import assign_per_plan
 from tallypoint.operators.popularity import ALL_COUNTRIES, popularity
 from tallypoint.operators.ranking import with_position
 from tallypoint.operators.scoring import objectives
@@ -80,9 +79,9 @@ def _solve_settings(points: DataFrame, requests: DataFrame, rows: list[Row]) ->
     solutions = materialize(solve_on_coresets(coresets, k, z, ["setting"]))
     centers = centers_of(solutions).select("setting", "pick", "point_id", "features")
 
-    assigned = assign_per_plan(points, centers.withColumnRenamed("pick", "center_id"), "setting")
+    scores = objectives(points, centers.withColumnRenamed("pick", "center_id"), "setting", [row.z for row in rows])
     asked = requests.join(settings, SETTING)
-    scored = objectives(assigned, asked, ["setting"], max((row.z for row in rows), default=0))
+    scored = asked.join(scores, ["setting", "z"], "left")
     # Without points, the first guess has radius 0 and succeeds with no center.
     summaries = scored.join(solutions, "setting", "left").selectExpr(
         "request_id",

@@ -1,7 +1,7 @@
 """Radius joins and ball weights on the plane, for two sides that are both large.
 
 Tables here have the columns ``x`` and ``y``. Balls are closed: the edge belongs to them. A point is
-filed under its own grid cell and a ball under the few cells it touches, which makes an equi-join.
+filed under its own grid bucket and a ball under the few that it touches, which makes an equi-join.
 """
 
 from __future__ import annotations
@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, positive, whole_number
-from tallypoint.functions.grid import cell_of, cells_within, planar_distance, side_at_least, side_within
+from tallypoint.functions.grid import (
+    bucket_key,
+    bucket_number,
+    bucket_numbers_within,
+    cell_of,
+    planar_distance,
+    side_within,
+)
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups, balanced_join, join_back, salts_of, spread_join
 from tallypoint.operators.tiles import link_tiles, sum_over_links, tile_boxes, with_tiles
@@ -21,8 +28,8 @@ from tallypoint.runtime.workspace import materialize
 
 CELL = ["cell_x", "cell_y"]
 
-# Wider cells copy a ball less often but test more pairs in vain; this ratio to the radius balances both.
-CELL_RATIO = 1.5
+# Wider buckets copy a ball less often but test more pairs in vain; this ratio to the radius balances both.
+BUCKET_RATIO = 2.5
 
 
 def in_cells(points: DataFrame, side: float) -> DataFrame:
@@ -30,11 +37,17 @@ def in_cells(points: DataFrame, side: float) -> DataFrame:
     return points.withColumns({"cell_x": cell_of(F.col("x"), side), "cell_y": cell_of(F.col("y"), side)})
 
 
-def touching_cells(balls: DataFrame, radius: float, side: float) -> DataFrame:
-    """Repeat each row for every ``cell_x`` and ``cell_y`` that the ball around it can reach."""
+def in_buckets(points: DataFrame, radius: float) -> DataFrame:
+    """Add the ``bucket`` in which each point lies, on the grid that suits balls of ``radius``."""
+    side = _bucket_side(radius)
+    return points.withColumn("bucket", bucket_key(bucket_number(F.col("x"), side), bucket_number(F.col("y"), side)))
+
+
+def touching_buckets(balls: DataFrame, radius: float) -> DataFrame:
+    """Repeat each row for every ``bucket`` that its ball can reach, of which there are at most four."""
     for axis in "xy":
-        balls = balls.withColumn(f"cell_{axis}", F.explode(cells_within(F.col(axis), radius, side)))
-    return balls
+        balls = balls.withColumn(f"_{axis}", F.explode(bucket_numbers_within(F.col(axis), radius, _bucket_side(radius))))
+    return balls.withColumn("bucket", bucket_key(F.col("_x"), F.col("_y"))).drop("_x", "_y")
 
 
 def positions(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -59,31 +72,32 @@ def outside_all(points: DataFrame, balls: DataFrame, radius: float) -> DataFrame
 def ball_totals(probes: DataFrame, sources: DataFrame, radius: float, keys: Sequence[str] = ()) -> DataFrame:
     """Add to each probe the ``ball_weight`` and ``ball_points`` of the sources with its keys.
 
-    Both sides come from ``positions`` and should be materialized. Ordinary cells are joined and
-    summed in one stage. A crowded cell is cut into tiles, so that the inside of a ball is added tile
-    by tile and only its edge is measured point by point.
+    Both sides come from ``positions`` and should be materialized. Ordinary buckets are joined and
+    summed in one stage. A crowded bucket is cut into tiles, so that the inside of a ball is added
+    tile by tile and only its edge is measured point by point.
     """
-    side = side_at_least(CELL_RATIO * non_negative("radius", radius))
-    cell = [*keys, *CELL]
-    asking = in_cells(probes, side)
-    offered = touching_cells(sources.select(*keys, "point_id", "x", "y", "weight", "copies"), radius, side)
-    crowded = HotGroups(asking.select(*cell).union(offered.select(*cell)), cell, limit(probes.sparkSession, "cell_rows"))
+    bucket = ["bucket", *keys]
+    asking = in_buckets(probes, radius)
+    offered = touching_buckets(sources.select(*keys, "point_id", "x", "y", "weight", "copies"), radius)
+    load = asking.select(*bucket).union(offered.select(*bucket))
+    crowded = HotGroups(load, bucket, limit(probes.sparkSession, "bucket_rows"))
 
-    others = crowded.outside(offered).selectExpr(*cell, *[f"{name} as other_{name}" for name in ("x", "y", "weight", "copies")])
+    others = crowded.outside(offered).selectExpr(*bucket, "x as other_x", "y as other_y", "weight", "copies")
     totals = (
-        spread_join(crowded.outside(asking), others, cell, planar_distance() <= radius, "left")
-        .groupBy(*asking.columns)
-        .agg(F.sum("other_weight").alias("ball_weight"), F.sum("other_copies").alias("ball_points"))
+        spread_join(crowded.outside(asking).drop("weight", "copies"), others, bucket, planar_distance() <= radius, "left")
+        .groupBy(*asking.drop("weight", "copies").columns)
+        .agg(F.sum("weight").alias("ball_weight"), F.sum("copies").alias("ball_points"))
     )
     if crowded:
-        totals = totals.unionByName(_crowded_totals(crowded.inside(asking), crowded.inside(offered), cell, radius).select(*totals.columns))
-    return totals.drop(*CELL).fillna(0, ["ball_weight", "ball_points"])
+        tiled = _crowded_totals(crowded.inside(asking), crowded.inside(offered), bucket, radius)
+        totals = totals.union(tiled.select(*totals.columns))
+    return totals.drop("bucket").fillna(0, ["ball_weight", "ball_points"])
 
 
 def ball_weights(points: DataFrame, radius: float) -> DataFrame:
     """``point_id, ball_weight``: the total weight within ``radius`` of each point, its own included."""
     places = materialize(positions(points))
-    totals = ball_totals(places.drop("weight", "copies"), places.where("weight > 0"), radius)
+    totals = ball_totals(places, places.where("weight > 0"), radius)
     weighed = join_back(points.select("point_id", "x", "y"), totals.drop("point_id"), ["x", "y"], "point_id")
     return weighed.select("point_id", "ball_weight")
 
@@ -101,7 +115,7 @@ def estimated_ball_weights(points: DataFrame, radius: float, tolerance: float) -
 def heaviest_balls(points: DataFrame, radius: float, keys: Sequence[str] = ()) -> DataFrame:
     """Each group's point whose ball holds the most of the group's weight; the lowest id on ties."""
     places = materialize(positions(points, keys).drop("salts"))
-    totals = ball_totals(places.drop("weight", "copies"), places, radius, keys)
+    totals = ball_totals(places, places, radius, keys)
     best = top(totals, keys, [F.desc("ball_weight"), "point_id"], 1)
     return best.select(*keys, "point_id", "ball_weight", "ball_points")
 
@@ -121,21 +135,24 @@ def sparse_points(points: DataFrame, radius: float, min_neighbors: int) -> DataF
     return counts.selectExpr("owner as point_id", "cast(count - 1 as int) as neighbor_count")
 
 
+def _bucket_side(radius: float) -> float:
+    return BUCKET_RATIO * non_negative("radius", radius) or 1.0
+
+
 def _radius_join(points: DataFrame, balls: DataFrame, radius: float, ball_id: str | None, how: str) -> DataFrame:
-    side = side_at_least(CELL_RATIO * non_negative("radius", radius))
     return balanced_join(
-        in_cells(points, side),
-        touching_cells(balls, radius, side).withColumnsRenamed({"x": "other_x", "y": "other_y"}),
-        CELL,
+        in_buckets(points, radius),
+        touching_buckets(balls, radius).withColumnsRenamed({"x": "other_x", "y": "other_y"}),
+        ["bucket"],
         planar_distance() <= radius,
         ids=("point_id", ball_id),
-        rows=limit(points.sparkSession, "cell_rows"),
+        rows=limit(points.sparkSession, "bucket_rows"),
         how=how,
     )
 
 
-def _crowded_totals(asking: DataFrame, offered: DataFrame, cell: Sequence[str], radius: float) -> DataFrame:
-    probes, sources = (with_tiles(rows.withColumn("features", F.array("x", "y")), cell) for rows in (asking, offered))
-    links = link_tiles(tile_boxes(probes, cell).withColumn("radius", F.lit(float(radius))), sources, cell)
-    totals = sum_over_links(probes, sources, links, cell).select("point_id", "ball_weight", "ball_points")
+def _crowded_totals(asking: DataFrame, offered: DataFrame, bucket: Sequence[str], radius: float) -> DataFrame:
+    probes, sources = (with_tiles(rows.withColumn("features", F.array("x", "y")), bucket) for rows in (asking, offered))
+    links = link_tiles(tile_boxes(probes, bucket).withColumn("radius", F.lit(float(radius))), sources, bucket)
+    totals = sum_over_links(probes, sources, links, bucket).select("point_id", "ball_weight", "ball_points")
     return probes.join(totals, "point_id", "left")

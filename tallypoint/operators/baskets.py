@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
 from tallypoint.operators.popularity import buyer_pairs, count_buyers
-from tallypoint.operators.ranking import top
-from tallypoint.operators.skew import balanced_join
-from tallypoint.runtime.limits import limit
+from tallypoint.operators.ranking import top, with_position
+from tallypoint.operators.skew import HotGroups, join_back, salts_of
+from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.workspace import Counted, local_table, materialize
 
-# At most this many of the largest baskets are handled as bits, which gives 2**10 product classes.
+# A product's code is its position in id order, followed by one bit for each of this many giant baskets.
 GIANT_BASKETS = 10
+GIANT_MASK = 2**GIANT_BASKETS - 1
 
 
 def known_buyer_pairs(transactions: DataFrame) -> DataFrame:
@@ -24,22 +30,33 @@ def known_buyer_pairs(transactions: DataFrame) -> DataFrame:
 def top_companions(transactions: DataFrame, length: int) -> DataFrame:
     """For each product, the ``length`` others with the most ``shared_buyers``; exact.
 
-    Ordinary baskets are counted by a join that cuts large ones into blocks. A customer who bought
-    most of the catalog would square it, so the very largest baskets are never paired up: they are
-    added to the counts as bit masks.
+    Product pairs never become rows of a shuffle. Each product receives its buyers' baskets as short
+    arrays of codes, and the task that counts them lets out only the best companions. A customer who
+    bought most of the catalog would still square it, so the very largest baskets are not sent at
+    all: they are bits in the codes, and two products' common bits are added to their count.
     """
     whole_number("H", length, 1)
     pairs = materialize(known_buyer_pairs(transactions))
-    basket_rows = limit(pairs.sparkSession, "bucket_rows")
-    large = pairs.groupBy("customer_id").count().where(F.col("count") > basket_rows)
+    large = pairs.groupBy("customer_id").count().where(F.col("count") > limit(pairs.sparkSession, "block_rows"))
     giants = [row.customer_id for row in large.orderBy(F.desc("count"), "customer_id").take(GIANT_BASKETS)]
+    pairs = pairs.withColumn("giant", F.array_position(F.lit(giants).cast("array<string>"), F.col("customer_id")))
+
+    mask = F.expr("bit_or(shiftright(shiftleft(1, int(giant)), 1)) as mask")
+    catalog = with_position(pairs.groupBy("product_id").agg(mask, salts_of("customer_id")), [], ["product_id"])
+    catalog = catalog.withColumn("code", F.shiftleft("position", GIANT_BASKETS) + F.col("mask")).drop("position")
+    ordinary = join_back(pairs.where("giant = 0"), catalog, ["product_id"], "customer_id")
 
-    is_giant = F.col("customer_id").isin(giants)
-    shared = _shared_buyers(pairs.where(~is_giant), basket_rows)
+    counts = _count_companions(materialize(ordinary.select("customer_id", "code")), length)
     if giants:
-        shared = _add_giants(shared, pairs.where(is_giant), giants, length)
-    ranked = top(shared, ["product_id"], [F.desc("shared_buyers"), "other_product_id"], length)
-    return ranked.select("product_id", F.col("position").cast("int"), "other_product_id", "shared_buyers")
+        counts = counts.union(_companions_through_giants(catalog, length))
+    shared_buyers = F.expr(f"sum(buyers) + bit_count(code & other_code & {GIANT_MASK}) as shared_buyers")
+    shared = counts.groupBy("code", "other_code").agg(shared_buyers)
+    return (
+        top(shared, ["code"], [F.desc("shared_buyers"), "other_code"], length)
+        .join(catalog.select("code", "product_id"), "code")
+        .join(catalog.selectExpr("code as other_code", "product_id as other_product_id"), "other_code")
+        .select("product_id", F.col("position").cast("int"), "other_product_id", "shared_buyers")
+    )
 
 
 def greedy_reach(transactions: DataFrame, picks: int) -> DataFrame:
@@ -63,43 +80,48 @@ def greedy_reach(transactions: DataFrame, picks: int) -> DataFrame:
     return local_table(transactions.sparkSession, chosen, schema)
 
 
-def _shared_buyers(pairs: DataFrame, basket_rows: int) -> DataFrame:
-    """Count each unordered product pair once, then list it in both directions."""
-    together = balanced_join(
-        pairs,
-        pairs.withColumnRenamed("product_id", "other_product_id"),
-        ["customer_id"],
-        F.expr("product_id < other_product_id"),
-        ids=("product_id", "other_product_id"),
-        rows=basket_rows,
-    )
-    counts = together.groupBy("product_id", "other_product_id").count()
-    both_ways = "stack(2, product_id, other_product_id, other_product_id, product_id) as (product_id, other_product_id)"
-    return counts.selectExpr(both_ways, "count as shared_buyers")
-
-
-def _add_giants(shared: DataFrame, giant_pairs: DataFrame, giants: list[str], length: int) -> DataFrame:
-    """Add the giants' purchases to ``shared``, along with the few pairs that rest on giants alone.
-
-    Products with the same mask of giant buyers are interchangeable but for their ids. A pair with
-    no ordinary buyer can thus reach a list only if it is among the best ``length + 1`` for the mask.
+def _count_companions(bought: DataFrame, length: int) -> DataFrame:
+    """Partial counts ``code, other_code, buyers`` that hold every product's best companions in full."""
+    spark = bought.sparkSession
+    long_baskets = HotGroups(bought, ["customer_id"], limit(spark, "block_rows"))
+    pieces = long_baskets.deal(bought, "code").groupBy("customer_id", "slice").agg(F.collect_list("code").alias("own"))
+    if long_baskets:
+        blocks = pieces.join(pieces.selectExpr("customer_id", "own as basket"), "customer_id")
+        blocks = blocks.repartition(shuffle_partitions(spark), "customer_id", "slice")
+    else:
+        blocks = pieces.withColumn("basket", F.col("own"))
+    # Ranges keep a product's baskets together, yet split a product that a third of all customers bought.
+    delivered = blocks.select(F.explode("own").alias("code"), "customer_id", "basket").orderBy("code", "customer_id")
+    tally = partial(_tally, length=length)
+    return delivered.drop("customer_id").mapInArrow(tally, "code bigint, other_code bigint, buyers bigint")
+
+
+def _tally(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Count each batch. Its first and last product may go on elsewhere, so only the others are cut short."""
+    for batch in filter(len, batches):
+        codes, product = np.unique(batch["code"].to_numpy(), return_inverse=True)
+        others = batch["basket"].flatten().to_numpy()
+        span = others.max() + 1
+        met = np.repeat(product * span, batch["basket"].value_lengths().to_numpy()) + others
+        met, buyers = np.unique(met, return_counts=True)
+        product, other = np.divmod(met, span)
+
+        order = np.lexsort((-buyers - np.bitwise_count(codes[product] & other & GIANT_MASK), product))
+        place = np.arange(len(order)) - np.searchsorted(product, np.arange(len(codes)))[product]
+        kept = order[(place <= length) | (product == 0) | (product == len(codes) - 1)]
+        kept = kept[other[kept] != codes[product[kept]]]
+        yield pa.record_batch({"code": codes[product[kept]], "other_code": other[kept], "buyers": buyers[kept]})
+
+
+def _companions_through_giants(catalog: DataFrame, length: int) -> DataFrame:
+    """The few pairs that can reach a list with no ordinary buyer in common, each with a count of 0.
+
+    Products with the same mask of giants are interchangeable but for their ids. So only the first
+    ``length + 1`` of each mask can be such a companion, and the best of them are found per mask.
     """
-    bit = F.array_position(F.lit(giants), F.col("customer_id")).cast("int") - 1
-    masks = giant_pairs.withColumn("bit", bit).groupBy("product_id").agg(F.expr("bit_or(shiftleft(1, bit)) as mask"))
-    masks = materialize(masks)
-    bits = f"explode(filter(sequence(0, {len(giants) - 1}), bit -> getbit(mask, bit) = 1)) as bit"
-
-    firsts = top(masks, ["mask"], ["product_id"], length + 1).selectExpr("product_id as other_product_id", bits)
-    overlaps = masks.select("mask").distinct().selectExpr("mask", bits).join(firsts, "bit")
-    overlaps = overlaps.groupBy("mask", "other_product_id").count()
-    best = Counted.of(top(overlaps, ["mask"], [F.desc("count"), "other_product_id"], length + 1))
-    unseen = masks.join(best.for_join(), "mask").where("product_id != other_product_id")
-
-    return (
-        shared.union(unseen.selectExpr("product_id", "other_product_id", "0L"))
-        .groupBy("product_id", "other_product_id")
-        .agg(F.sum("shared_buyers").alias("ordinary"))
-        .join(masks, "product_id", "left")
-        .join(masks.toDF("other_product_id", "other_mask"), "other_product_id", "left")
-        .withColumn("shared_buyers", F.expr("ordinary + coalesce(bit_count(mask & other_mask), 0)"))
-    )
+    bits = f"explode(filter(sequence(0, {GIANT_BASKETS - 1}), bit -> getbit(mask, bit) = 1)) as bit"
+    firsts = top(catalog, ["mask"], ["code"], length + 1).selectExpr("code as other_code", bits)
+    overlaps = catalog.select("mask").distinct().selectExpr("mask", bits).join(firsts, "bit")
+    overlaps = overlaps.groupBy("mask", "other_code").count()
+    best = Counted.of(top(overlaps, ["mask"], [F.desc("count"), "other_code"], length + 1))
+    return catalog.join(best.for_join(), "mask").where("code != other_code").selectExpr("code", "other_code", "0L")

@@ -8,16 +8,14 @@ with the logarithm of a component's width, not with the length of its chains.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import positive
-from tallypoint.functions.grid import SLACK, cell_of, planar_distance, side_within
-from tallypoint.operators.balls import CELL, in_cells
-from tallypoint.operators.skew import balanced_join, join_back, salts_of
+from tallypoint.functions.grid import cell_of, planar_distance, side_within
+from tallypoint.operators.balls import CELL, in_buckets, in_cells, touching_buckets
+from tallypoint.operators.skew import balanced_join, join_back, salts_of, spread_join
 from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.tasks import Columns, per_group
 from tallypoint.runtime.workspace import materialize, materialize_as_table
@@ -57,16 +55,10 @@ def linked_components(points: DataFrame, radius: float) -> DataFrame:
 
 def _cell_links(cells: DataFrame, points: DataFrame, radius: float, side: float) -> DataFrame:
     """The pairs of cells that hold two points within ``radius`` of each other."""
-    farthest = math.floor(radius * SLACK / side) + 1
-    steps = range(-farthest, farthest + 1)
-    offsets = ", ".join(f"({east}, {north})" for east in steps for north in steps if (east, north) > (0, 0))
-    close = (
-        cells.selectExpr("*", f"inline(array({offsets})) as (step_x, step_y)")
-        .selectExpr(*cells.columns, "cell_x + step_x as other_cell_x", "cell_y + step_y as other_cell_y")
-        .join(cells.toDF(*[f"other_{name}" for name in cells.columns]), ["other_cell_x", "other_cell_y"])
-        .where("node != other_node")
-        .where(_gap("box.west", "box.east", "box.south", "box.north") <= radius)
-    )
+    reach = radius + 2 * side
+    others = touching_buckets(cells, reach).withColumnsRenamed({name: f"other_{name}" for name in cells.columns})
+    may_touch = F.expr("node < other_node") & (_gap("box.west", "box.east", "box.south", "box.north") <= radius)
+    close = spread_join(in_buckets(cells, reach), others, ["bucket"], may_touch, "inner")
     close = materialize(close.withColumn("proven", planar_distance() <= radius))
 
     # The cells' first points prove most links. For the rest, only points facing the other cell can.
@@ -82,7 +74,7 @@ def _cell_links(cells: DataFrame, points: DataFrame, radius: float, side: float)
         pair,
         planar_distance() <= radius,
         ids=("place", None),
-        rows=limit(cells.sparkSession, "cell_rows"),
+        rows=limit(cells.sparkSession, "bucket_rows"),
         how="left_semi",
     )
     confirmed = doubtful.join(touching.select(*pair).distinct(), pair)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, whole_number
-from tallypoint.functions.grid import SLACK, side_at_least
-from tallypoint.operators.balls import CELL, ball_totals, in_cells, positions, touching_cells
+from tallypoint.operators.balls import ball_totals, in_buckets, positions, touching_buckets
 from tallypoint.operators.kcenter import ball_ratios, centers_of, radius_search
 from tallypoint.operators.ranking import top
 from tallypoint.runtime.workspace import Counted, materialize
@@ -23,18 +22,18 @@ def cover_greedily(points: DataFrame, k: int, radius: float, alpha: float = 0.0)
     ``covered_weight`` it added and the ``uncovered_weight`` left after it.
 
     The table is joined with itself only once. A center changes the balls of at most four wide
-    cells, so among the 4k cells with the heaviest balls one always stays untouched and outranks
-    every cell further down. All centers therefore lie in those cells, and the rest is decided there.
+    buckets, so among the 4k buckets with the heaviest balls one always stays untouched and outranks
+    every bucket further down. All centers therefore lie in those, and the rest is decided there.
     """
     ball, reach = (ratio * non_negative("radius", radius) for ratio in ball_ratios(alpha))
-    cell_count = 4 * whole_number("k", k, 1)
-    side = side_at_least(2 * (ball + reach) * SLACK)
+    bucket_count = 4 * whole_number("k", k, 1)
     places = materialize(positions(points).drop("salts"))
 
     heaviest = [F.desc("ball_weight"), "point_id"]
-    totals = in_cells(ball_totals(places.drop("weight", "copies"), places.where("weight > 0"), ball), side)
-    cells = Counted.of(top(top(totals, CELL, heaviest, 1).drop("position"), [], heaviest, cell_count).select(*CELL))
-    nearby = touching_cells(places, reach, side).join(cells.for_join(), CELL, "left_semi")
+    totals = in_buckets(ball_totals(places, places.where("weight > 0"), ball), ball + reach)
+    leaders = top(totals, ["bucket"], heaviest, 1).drop("position")
+    buckets = Counted.of(top(leaders, [], heaviest, bucket_count).select("bucket"))
+    nearby = touching_buckets(places, ball + reach).join(buckets.for_join(), "bucket", "left_semi")
     nearby = nearby.selectExpr("point_id", "array(x, y) as features", "weight").distinct()
 
     guess = radius_search(nearby, [], k, ANY_WEIGHT, alpha, first_radius=radius)

@@ -40,7 +40,7 @@ def distance_matrix(points: DataFrame, keys: Sequence[str], dimension: int) -> D
         keys,
         F.expr("id_a < id_b"),
         ids=("id_a", "id_b"),
-        rows=limit(points.sparkSession, "bucket_rows"),
+        rows=limit(points.sparkSession, "block_rows"),
     )
     return pairs.select(*keys, "id_a", "id_b", unrolled_distance("a", "b", dimension).alias("distance"))
 

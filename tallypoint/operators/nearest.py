@@ -26,11 +26,14 @@ from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups
 from tallypoint.operators.tiles import tile_boxes, with_tiles
 from tallypoint.runtime.limits import limit
-from tallypoint.runtime.tasks import Columns, per_chunk, per_cogroup, to_numpy
-from tallypoint.runtime.workspace import Counted, materialize
+from tallypoint.runtime.tasks import Columns, gather, per_chunk, per_cogroup, to_numpy
+from tallypoint.runtime.workspace import fetch_if_small, materialize
 
 MATCH_SCHEMA = "center_id bigint, distance double, runner_up double"
 
+# Points are matched this many at a time: the more of them lie together, the more centers they rule out.
+MATCH_ROWS = 100_000
+
 
 class CenterIndex:
     """A center list, prepared once to serve any number of point tables."""
@@ -38,7 +41,7 @@ class CenterIndex:
     def __init__(self, centers: DataFrame) -> None:
         self._spark = centers.sparkSession
         self._source = centers.select(F.col("center_id").cast("bigint"), "features")
-        self._known = _collect_if_small(self._source)
+        self._known = fetch_if_small(self._source)
 
     @property
     def is_empty(self) -> bool:
@@ -82,11 +85,10 @@ class CenterIndex:
         levels, corners = [with_tiles(useful, [], "entry")], ("features", "features")
         while True:
             boxes = tile_boxes(levels[0], [], F.min_by("features", "entry").alias("features"), corners=corners)
-            above = Counted.of(boxes.withColumnRenamed("tile", "entry"))
-            if above.rows <= limit(self._spark, "broadcast_rows"):
-                root = above.frame.toArrow()
+            above = materialize(boxes.withColumnRenamed("tile", "entry"))
+            if (root := fetch_if_small(above)) is not None:
                 return {name: to_numpy(root[name]) for name in root.column_names}, levels
-            levels, corners = [with_tiles(above.frame, [], "entry"), *levels], ("low", "high")
+            levels, corners = [with_tiles(above, [], "entry"), *levels], ("low", "high")
 
     def _route(self, points: DataFrame, count: int) -> DataFrame:
         root, (*branches, leaves) = self._tree
@@ -129,44 +131,36 @@ def uncovered(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame
     return CenterIndex(centers).with_coverage(points, radius).where("not is_covered").drop("is_covered")
 
 
-def assign_per_plan(points: DataFrame, centers: DataFrame, plan: str) -> DataFrame:
+def assign_per_plan(points: DataFrame, centers: DataFrame, plan: str, farthest: int | None = None) -> DataFrame:
     """Assign the points under each of several center lists, told apart by the column ``plan``.
 
     The result has the points' columns but for ``features``, then ``plan, center_id, distance``.
-    Plans that fit the broadcast limit together share one pass over the points.
+    Plans that fit the broadcast limit together share one pass over the points. A caller that only
+    ranks each plan's ``farthest`` points can say so; tasks then hold back rows that cannot be among them.
     """
     centers = centers.select(plan, F.col("center_id").cast("bigint"), "features")
-    kept = points.drop("features")
-    known = _collect_if_small(centers)
+    added = centers.select(plan, "center_id", F.lit(0.0).alias("distance"))
+    schema = StructType(points.drop("features").schema.fields + added.schema.fields).toNullable()
+    known = fetch_if_small(centers)
     if known is None:
-        names = (F.lit(name).cast(centers.schema[plan].dataType) for (name,) in centers.select(plan).distinct().toLocalIterator())
-        parts = (
-            assign_nearest(points, centers.where(F.col(plan) == name)).select(*kept.columns, name.alias(plan), "center_id", "distance")
-            for name in names
-        )
-        return reduce(DataFrame.union, parts)
+        names = (F.lit(name) for (name,) in centers.select(plan).distinct().toLocalIterator())
+        parts = (assign_nearest(points, centers.where(F.col(plan) == name)).withColumn(plan, name) for name in names)
+        return reduce(DataFrame.union, parts).to(schema)
 
-    lists = [(name, known.filter(pc.equal(known[plan], name))) for name in known[plan].unique()]
-    lists = [(name, to_numpy(rows["center_id"]), to_numpy(rows["features"])) for name, rows in lists]
+    plans = [(name, known.filter(pc.equal(known[plan], name))) for name in known[plan].unique()]
 
     def match_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features, rest = to_numpy(batch["features"]), batch.drop_columns("features")
-            for name, ids, vectors in lists:
-                found = _match(features, ids, vectors, 1)
-                labelled = rest.append_column(plan, pa.repeat(name, len(batch)))
-                labelled = labelled.append_column("center_id", pa.array(found["center_id"]))
-                yield labelled.append_column("distance", pa.array(found["distance"]))
-
-    added = centers.selectExpr(f"`{plan}`", "center_id", "features[0] as distance").schema
-    return points.mapInArrow(match_all, StructType(kept.schema.fields + added.fields).toNullable())
-
+        for chunk in map(pa.Table.from_batches, gather(batches, MATCH_ROWS)):
+            features, rest = to_numpy(chunk["features"]), chunk.drop_columns("features")
+            for name, own in plans:
+                found = _match(features, to_numpy(own["center_id"]), to_numpy(own["features"]), 1)
+                labels = [pa.repeat(name, len(chunk)), found["center_id"], found["distance"]]
+                matched = pa.table([*rest.columns, *labels], names=schema.names)
+                if farthest and farthest < len(chunk):
+                    matched = matched.filter(found["distance"] >= np.partition(found["distance"], -farthest)[-farthest])
+                yield from matched.to_batches()
 
-def _collect_if_small(centers: DataFrame) -> pa.Table | None:
-    """All centers in id order, or None if they exceed the broadcast limit."""
-    most = limit(centers.sparkSession, "broadcast_rows")
-    rows = centers.limit(most + 1).toArrow()
-    return rows.sort_by("center_id") if len(rows) <= most else None
+    return points.mapInArrow(match_all, schema)
 
 
 def _match(features: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> Columns:
@@ -178,9 +172,10 @@ def _match(features: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: in
 
 def _match_in_tasks(points: DataFrame, ids: np.ndarray, vectors: np.ndarray, count: int) -> DataFrame:
     @F.arrow_udf(MATCH_SCHEMA)
-    def closest(features: pa.Array) -> pa.Array:
-        found = _match(to_numpy(features), ids, vectors, count)
-        return pa.StructArray.from_arrays(list(found.values()), names=list(found))
+    def closest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in map(pa.concat_arrays, gather(batches, MATCH_ROWS)):
+            found = _match(to_numpy(chunk), ids, vectors, count)
+            yield pa.StructArray.from_arrays(list(found.values()), names=list(found))
 
     # The generator makes later filters read the match instead of calling the function again.
     return points.select("*", F.inline(F.array(closest("features"))))

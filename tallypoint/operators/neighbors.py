@@ -15,7 +15,7 @@ from tallypoint.runtime.tasks import Columns, per_group
 from tallypoint.runtime.workspace import Counted
 
 
-def near_neighbors(points: DataFrame, dimension: int, curves: int = 3, run_length: int = 2048) -> DataFrame:
+def near_neighbors(points: DataFrame, dimension: int, curves: int = 4, run_length: int = 512) -> DataFrame:
     """``point_id, neighbor_id, distance``; the distance is exact, and null only for a lone point.
 
     The distinct vectors are sorted along several space-filling curves, each turned another way, and
@@ -25,7 +25,7 @@ def near_neighbors(points: DataFrame, dimension: int, curves: int = 3, run_lengt
     shape = (whole_number("curves", curves, 1), dimension, dimension)
     rotations = np.linalg.qr(np.random.default_rng(0).normal(size=shape)).Q
     ends = [F.min("point_id").alias("first_id"), F.max("point_id").alias("last_id")]
-    distinct = Counted.of(points.groupBy("features").agg(*ends, salts_of("point_id")))
+    distinct = Counted.stored(points.groupBy("features").agg(*ends, salts_of("point_id")))
     keys = F.array(*[curve_key("features", rotation) for rotation in rotations])
     views = distinct.frame.select("first_id", "features", F.posexplode(keys).alias("curve", "key"))
 

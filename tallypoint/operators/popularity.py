@@ -127,16 +127,20 @@ def sharded_popularity(transactions: DataFrame, shards: int) -> DataFrame:
 
 def country_shares(transactions: DataFrame) -> DataFrame:
     """Per country and product: ``popularity``, and the share of buyers there and overall who chose it."""
-    pairs = materialize(buyer_pairs(transactions.where("country is not null"), by=["country"]))
-
-    def buyers(*by: str) -> DataFrame:
-        return pairs.select(*by, "customer_id").distinct().groupBy(*by).agg(F.count("*").alias("_".join([*by, "n"])))
-
-    shares = count_buyers(pairs, by=["country"]).join(Counted.of(buyers("country")).for_join(), "country")
-    return shares.join(buyers("product_id"), "product_id").select(
-        "country",
-        "product_id",
-        "popularity",
-        (F.col("popularity") / F.col("country_n")).alias("buyer_share"),
-        (F.col("product_id_n") / buyers().scalar()).alias("overall_share"),
+    placed = product_purchases(transactions.where("country is not null"))
+    buyers = materialize(placed.select("country", "customer_id").distinct())
+    per_country = Counted.of(buyers.groupBy("country").agg(F.count("*").alias("country_buyers")))
+    all_buyers = buyers.select("customer_id").distinct().agg(F.count("*")).scalar()
+    overall = popularity(placed).withColumnRenamed("popularity", "overall")
+    return (
+        popularity(placed, by=["country"])
+        .join(per_country.for_join(), "country")
+        .join(overall, "product_id")
+        .select(
+            "country",
+            "product_id",
+            "popularity",
+            (F.col("popularity") / F.col("country_buyers")).alias("buyer_share"),
+            (F.col("overall") / all_buyers).alias("overall_share"),
+        )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
-from tallypoint.operators.nearest import CenterIndex
+from tallypoint.operators.nearest import CenterIndex, assign_per_plan
 from tallypoint.operators.ranking import top, with_total_before
 from tallypoint.runtime.tasks import ONLY_GROUP
 from tallypoint.runtime.workspace import Counted, materialize
@@ -33,11 +33,13 @@ def objective(assigned: DataFrame, z: int) -> Column:
     return kept.agg(F.max("distance")).scalar().alias("objective")
 
 
-def objectives(assigned: DataFrame, allowances: DataFrame, keys: Sequence[str], largest: int) -> DataFrame:
-    """Add the ``objective`` to each row of ``allowances``, which has the keys and a ``z`` up to ``largest``."""
-    tail = farthest(assigned.select(*keys, "point_id", "distance"), largest + 1, keys)
-    by_allowance = tail.select(*keys, (F.col("position") - 1).alias("z"), F.col("distance").alias("objective"))
-    return allowances.join(by_allowance, [*keys, "z"], "left")
+def objectives(points: DataFrame, centers: DataFrame, plan: str, allowances: Sequence[int]) -> DataFrame:
+    """``plan, z, objective`` for every plan among ``centers`` and each of the outlier ``allowances``."""
+    last = max(allowances, default=0) + 1
+    tail = farthest(assign_per_plan(points.select("point_id", "features"), centers, plan, last), last, [plan])
+    by_allowance = tail.select(plan, (F.col("position") - 1).alias("z"), F.col("distance").alias("objective"))
+    asked = centers.select(plan).distinct().withColumn("z", F.explode(F.lit(sorted(set(allowances))).cast("array<int>")))
+    return asked.join(by_allowance, [plan, "z"], "left")
 
 
 def with_outlier_flag(assigned: DataFrame, z: int) -> DataFrame:
@@ -150,7 +152,7 @@ def covering_radius(assigned: DataFrame, allowance: Column, keys: Sequence[str]
 
     histogram = materialize(distance_histogram(assigned, group).withColumn("allowed_weight", allowance.cast("bigint")))
     crossing = histogram.where(runs_out).select(*group, "bucket", "allowed_weight", F.col("beyond").alias("outside"))
-    inside = _with_bucket(assigned).join(Counted(crossing, crossing.count()).for_join(), [*group, "bucket"])
+    inside = _with_bucket(assigned).join(Counted.of(crossing).for_join(), [*group, "bucket"])
     inside = inside.groupBy(*group, "allowed_weight", "outside", "distance").agg(F.sum("weight").alias("weight"))
     exact = with_total_before(inside, group, [F.desc("distance")], "weight", "farther")
     exact = exact.withColumn("beyond", F.expr("outside + farther")).where(runs_out).select(*group, "distance", "beyond")

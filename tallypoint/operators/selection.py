@@ -38,8 +38,7 @@ def multi_start(points: DataFrame, k: int, z: int, runs: int, seed: int = 0) ->
     solved = centers_of(solve_on_coresets(coresets, k, z, ["run"]))
     centers = materialize(solved.selectExpr("run", "pick", "point_id as center_id", "features", "guess as guesses"))
 
-    allowances = centers.select("run", F.lit(z).alias("z")).distinct()
-    scores = materialize(objectives(assign_per_plan(points, centers, "run"), allowances, ["run"], z))
+    scores = materialize(objectives(points, centers, "run", [z]))
     best_objective, best_run = scores.orderBy("objective", "run").select("objective", "run").first() or (None, None)
     is_best = F.col("run") == F.lit(best_run)
     compared = assign_nearest(centers.withColumnRenamed("center_id", "point_id"), centers.where(is_best))

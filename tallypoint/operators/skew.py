@@ -106,7 +106,8 @@ def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], identity:
     present = f"filter(sequence(0, {SALTS - 1}), bit -> getbit(salts, bit) = 1)"
     salt = F.expr(f"explode(if(bit_count(salts) = 1, array(bit_count(salts - 1)), {present}))")
     salted_rows = rows.withColumn("_salt", hashed_shard(identity, SALTS))
-    return salted_rows.join(groups.withColumn("_salt", salt).drop("salts"), [*keys, "_salt"]).drop("_salt")
+    salted_groups = groups.withColumn("_salt", salt).drop("salts")
+    return salted_rows.join(salted_groups.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def merge_in_stages(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,10 +22,14 @@ from tallypoint.functions.shards import hashed_shard
 from tallypoint.operators.skew import HotGroups
 from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group, per_packed_row
-from tallypoint.runtime.workspace import Counted, materialize, materialize_as_table
+from tallypoint.runtime.workspace import Counted, materialize
 
 PICK_SCHEMA = "point_id bigint, features array<double>, gap double"
 MEASURE_SCHEMA = "pick int, weight bigint, point_count bigint, radius double, worst_error double, total_error double"
+OFFER_SCHEMA = "point_id bigint, features array<double>, squared double, kept_back boolean, wanted int"
+
+# A slice is packed into a single row, and is therefore kept to a fraction of what a task could hold.
+SLICES_PER_TASK = 4
 
 # How the measures of a group's slices combine.
 MEASURE_TOTALS = {"weight": F.sum, "point_count": F.sum, "radius": F.max, "worst_error": F.max, "total_error": F.sum}
@@ -61,9 +65,10 @@ def farthest_first(
         whole = partial(_traverse_whole, errors=errors)
         picks = per_group(hot.outside(prepared), keys, whole, f"{PICK_SCHEMA}, {MEASURE_SCHEMA}")
         if hot:
-            picks = picks.unionByName(_traverse_in_passes(hot.inside(prepared), keys, errors))
+            sliced = hot.inside(prepared).withColumn("slices", F.col("slices") * SLICES_PER_TASK)
+            picks = picks.unionByName(_traverse_in_passes(sliced, keys, errors))
     else:
-        slices = max(spark.sparkContext.defaultParallelism, math.ceil(points.count() / group_rows))
+        slices = max(spark.sparkContext.defaultParallelism, math.ceil(points.count() / group_rows * SLICES_PER_TASK))
         picks = _traverse_in_passes(prepared.withColumn("slices", F.lit(slices)), group, errors)
     extras = ["worst_error", "total_error"] if errors else []
     return picks.select(*keys, "pick", "point_id", "features", "gap", "weight", "point_count", "radius", *extras)
@@ -78,34 +83,26 @@ def _traverse_in_passes(points: DataFrame, keys: Sequence[str], errors: bool) ->
         .agg(F.expr("collect_list((start, point_id, features, weight)) as rows"))
         .selectExpr(*keys, "slices", "size", "array_min(rows) as first", "rows.point_id", "rows.features", "rows.weight")
     )
-    firsts = slices.groupBy(*keys, "size").agg(F.min("first").alias("first"))
     first_pick = "array(struct(first.point_id, first.features, cast(null as double) as gap))"
-    progress = firsts.selectExpr(*keys, f"{first_pick} as picks", "size - 1 as wanted")
-
-    offer = partial(_offer, budget=limit(spark, "group_rows"), at_least=limit(spark, "bucket_rows"))
-    offer_schema = "point_id bigint, features array<double>, squared double, kept_back boolean, wanted int"
-    finished, total_picks = [], 0
-    while True:
-        progress = materialize_as_table(progress)
-        held = dict(progress.groupBy(F.col("wanted") > 0).agg(F.sum(F.size("picks"))).collect())
-        if False in held or not held:
-            finished.append(progress.where("wanted = 0"))
-            total_picks += held.get(False, 0)
-        if True not in held:
-            break
-        unfinished = progress.where("wanted > 0")
-        picked = Counted(unfinished.selectExpr(*keys, "picks.features as picked", "wanted"), held[True])
-        offers = per_packed_row(slices.drop("first", "weight").join(picked.for_join(), keys), keys, offer, offer_schema)
+    firsts = slices.groupBy(*keys, "size").agg(F.min("first").alias("first"))
+    progress = materialize(firsts.selectExpr(*keys, f"{first_pick} as picks", "size - 1 as wanted"))
+    # A row of progress holds all picks of a group, so the table is as large as their total.
+    sized = partial(Counted, rows=progress.selectExpr("coalesce(sum(wanted + 1), 0)").first()[0])
+
+    offer = partial(_offer, budget=limit(spark, "group_rows"), at_least=limit(spark, "tile_rows"))
+    while not (unfinished := progress.where("wanted > 0")).isEmpty():
+        picked = sized(unfinished.selectExpr(*keys, "picks.features as picked", "wanted"))
+        offers = per_packed_row(slices.drop("first", "weight").join(picked.for_join(), keys), keys, offer, OFFER_SCHEMA)
         more = per_group(offers, keys, _accept, f"more array<struct<{PICK_SCHEMA}>>, wanted int")
-        earlier = Counted(unfinished.drop("wanted"), held[True])
-        progress = more.join(earlier.for_join(), keys).selectExpr(*keys, "concat(picks, more) as picks", "wanted")
+        advanced = more.join(sized(unfinished.drop("wanted")).for_join(), keys)
+        advanced = advanced.selectExpr(*keys, "concat(picks, more) as picks", "wanted")
+        progress = sized(advanced.union(progress.where("wanted = 0"))).computed()
 
-    picks = reduce(DataFrame.union, finished)
-    picked = Counted(picks.selectExpr(*keys, "picks.features as picked"), total_picks)
+    picked = sized(progress.selectExpr(*keys, "picks.features as picked"))
     measure = partial(_measure_slice, errors=errors)
     measures = per_packed_row(slices.drop("first").join(picked.for_join(), keys), keys, measure, MEASURE_SCHEMA)
     measures = measures.groupBy(*keys, "pick").agg(*[total(name).alias(name) for name, total in MEASURE_TOTALS.items()])
-    listed = picks.selectExpr(*keys, "posexplode(picks)").selectExpr(*keys, "pos + 1 as pick", "col.*")
+    listed = progress.selectExpr(*keys, "posexplode(picks)").selectExpr(*keys, "pos + 1 as pick", "col.*")
     # As an outer join to an aggregate, this pass is dropped when the caller reads no measure.
     return listed.join(measures, [*keys, "pick"], "left")
 

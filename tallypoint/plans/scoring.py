@@ -35,16 +35,14 @@ def shard_farthest_distances(spark: SparkSession, folder: str) -> DataFrame:
 
 def farthest_point(spark: SparkSession, folder: str) -> DataFrame:
     """The pickup that each plan serves worst, where its next center would go."""
-    assigned = assign_per_plan(pickups(spark, folder), planned_centers(spark, folder), "plan_name")
+    assigned = assign_per_plan(pickups(spark, folder), planned_centers(spark, folder), "plan_name", farthest=1)
     return scoring.farthest(assigned, 1, ["plan_name"]).select("plan_name", "point_id", "center_id", "distance")
 
 
 def kcenter_objective(spark: SparkSession, folder: str) -> DataFrame:
     """Every plan's objective under five outlier allowances."""
-    points, centers = pickups(spark, folder), planned_centers(spark, folder)
-    allowances = centers.select("plan_name").distinct().withColumn("z", F.explode(F.lit(ALLOWANCES)))
-    assigned = assign_per_plan(points, centers, "plan_name")
-    scored = scoring.objectives(assigned, allowances, ["plan_name"], max(ALLOWANCES))
+    points = pickups(spark, folder)
+    scored = scoring.objectives(points, planned_centers(spark, folder), "plan_name", ALLOWANCES)
     return scored.select("plan_name", "z", points.agg(F.count("*")).scalar().alias("point_count"), "objective")
 
 

@@ -21,10 +21,10 @@ DEFAULTS = {
     "solver_rows": 32_768,
     # Points per tile, the unit in which larger problems are spread over tasks.
     "tile_rows": 2_048,
-    # Most rows of one grid cell that meet under a single key of a radius join.
-    "cell_rows": 8_192,
+    # Most rows of one grid bucket that meet under a single key of a radius join.
+    "bucket_rows": 8_192,
     # Most rows of one basket or point set that meet under a single key of a self-join.
-    "bucket_rows": 512,
+    "block_rows": 512,
 }
 
 

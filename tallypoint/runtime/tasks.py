@@ -7,7 +7,7 @@ function answers in the same form, and the piece's keys are repeated on every ro
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from tallypoint.runtime.limits import limit, shuffle_partitions
 
 Columns = dict[str, Any]
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 
 # The stand-in key of a table that is treated as a single group.
 ONLY_GROUP = "_group"
@@ -94,22 +95,23 @@ def per_chunk(frame: DataFrame, keys: Sequence[str], work: Callable[[Columns], C
     chunk_rows = limit(frame.sparkSession, "group_rows")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_rows):
+        for chunk in map(pa.Table.from_batches, gather(batches, chunk_rows)):
             for key, rows in _split(chunk, keys):
                 yield from _answer(layout, key, work, _columns(rows.drop_columns(keys))).to_batches()
 
     return frame.mapInArrow(run, result)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def gather(batches: Iterator[Batch], rows: int) -> Iterator[list[Batch]]:
+    """Consecutive Arrow batches in lists of about ``rows`` rows."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
         if sum(map(len, waiting)) >= rows:
-            yield pa.Table.from_batches(waiting)
+            yield waiting
             waiting = []
     if any(map(len, waiting)):
-        yield pa.Table.from_batches(waiting)
+        yield waiting
 
 
 def _split(chunk: pa.Table, keys: Sequence[str]) -> Iterator[tuple[list[pa.Scalar], pa.Table]]:

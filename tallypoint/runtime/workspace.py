@@ -60,6 +60,13 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(table, layout)
 
 
+def fetch_if_small(frame: DataFrame) -> pa.Table | None:
+    """All rows of ``frame``, or None if there are more than the broadcast limit allows."""
+    most = limit(frame.sparkSession, "broadcast_rows")
+    rows = frame.limit(most + 1).toArrow()
+    return rows if len(rows) <= most else None
+
+
 @dataclass(frozen=True)
 class Counted:
     """A table together with its row count, or a proven upper bound on it."""
@@ -69,12 +76,26 @@ class Counted:
 
     @classmethod
     def of(cls, frame: DataFrame) -> Counted:
-        """Materialize ``frame`` and count it."""
+        """Compute and count a table that is usually small. A large one goes to the shared folder."""
+        rows = fetch_if_small(frame)
+        if rows is None:
+            return cls.stored(frame)
+        return cls(frame.sparkSession.createDataFrame(rows, frame.schema), len(rows))
+
+    @classmethod
+    def stored(cls, frame: DataFrame) -> Counted:
+        """Materialize and count a table that is usually large."""
         stored = materialize(frame)
         return cls(stored, stored.count())
 
+    @property
+    def is_small(self) -> bool:
+        return self.rows <= limit(self.frame.sparkSession, "broadcast_rows")
+
     def for_join(self) -> DataFrame:
         """The table as a join side: broadcast within the limit, shuffled beyond it."""
-        if self.rows <= limit(self.frame.sparkSession, "broadcast_rows"):
-            return F.broadcast(self.frame)
-        return self.frame.hint("merge")
+        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
+
+    def computed(self) -> DataFrame:
+        """The table cut off from its lineage, as the state of a loop."""
+        return Counted.of(self.frame).frame if self.is_small else materialize_as_table(self.frame)

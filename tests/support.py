@@ -20,8 +20,8 @@ TINY_LIMITS = {
     "group_rows": 50,
     "solver_rows": 60,
     "tile_rows": 16,
-    "cell_rows": 30,
-    "bucket_rows": 6,
+    "bucket_rows": 30,
+    "block_rows": 6,
 }
 
 
