@@ -6,6 +6,7 @@ edge of a ball is judged alike whichever route computes its distance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import inf
 
 from pyspark.sql import Column
@@ -48,5 +49,11 @@ def box_span(low: Column, high: Column, other_low: Column, other_high: Column) -
     return box_gap(high, low, other_high, other_low)
 
 
+def per_axis(vectors: Column | str, combine: Callable[[Column, Column], Column]) -> Column:
+    """Reduce an array of vectors to one vector, axis by axis; ``combine`` must skip nulls."""
+    nothing = F.array().cast("array<double>")
+    return F.aggregate(vectors, nothing, lambda result, vector: F.zip_with(result, vector, lambda a, b: combine(a, b)))
+
+
 def _sum_of_squares(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)

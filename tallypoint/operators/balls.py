@@ -22,7 +22,7 @@ from tallypoint.functions.grid import (
 )
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups, balanced_join, join_back, salts_of, spread_join
-from tallypoint.operators.tiles import link_tiles, sum_over_links, tile_boxes, with_tiles
+from tallypoint.operators.tiles import ball_totals_by_tiles, pack_tiles
 from tallypoint.runtime.limits import limit
 from tallypoint.runtime.workspace import materialize
 
@@ -152,7 +152,7 @@ def _radius_join(points: DataFrame, balls: DataFrame, radius: float, ball_id: st
 
 
 def _crowded_totals(asking: DataFrame, offered: DataFrame, bucket: Sequence[str], radius: float) -> DataFrame:
-    probes, sources = (with_tiles(rows.withColumn("features", F.array("x", "y")), bucket) for rows in (asking, offered))
-    links = link_tiles(tile_boxes(probes, bucket).withColumn("radius", F.lit(float(radius))), sources, bucket)
-    totals = sum_over_links(probes, sources, links, bucket).select("point_id", "ball_weight", "ball_points")
-    return probes.join(totals, "point_id", "left")
+    vectors = [*bucket, "point_id", "array(x, y) as features"]
+    probes = pack_tiles(asking.selectExpr(*vectors), bucket).withColumn("radius", F.lit(float(radius)))
+    sources = pack_tiles(offered.selectExpr(*vectors, "weight", "copies"), bucket)
+    return asking.join(ball_totals_by_tiles(probes, sources, bucket).drop(*bucket), "point_id", "left")

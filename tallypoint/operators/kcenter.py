@@ -21,22 +21,21 @@ from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, whole_number
 from tallypoint.functions.greedy import WeightedSet, first_guess
-from tallypoint.functions.vectors import distance
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups
-from tallypoint.operators.tiles import link_tiles, sum_over_links, tile_boxes, with_tiles
+from tallypoint.operators.tiled_cover import CENTERS_TYPE, cover_by_tiles
+from tallypoint.operators.tiles import pack_tiles
 from tallypoint.runtime.limits import limit
 from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group
-from tallypoint.runtime.workspace import Counted, materialize, materialize_as_table
+from tallypoint.runtime.workspace import Counted, materialize
 
-CENTERS_TYPE = "array<struct<point_id bigint, features array<double>, ball_weight bigint, covered_weight bigint>>"
 GUESS_SCHEMA = (
     "point_count bigint, total_weight bigint, initial_radius double, guess int, radius double, "
     f"centers {CENTERS_TYPE}, uncovered_weight bigint, covered_radius double, is_final boolean"
 )
 
 # Radii of a tiled problem that are tried together.
-LADDER = 8
+LADDER = 16
 
 # Where a search goes on after a failed radius of 0.
 TINIEST = math.ulp(0.0)
@@ -150,13 +149,14 @@ def _search_by_tiles(
 ) -> DataFrame:
     """Every guess up to the final one, for problems that no task can hold."""
     points = materialize(points)
-    problems = points.groupBy(*keys, "_k", "_z").agg(F.count("*").alias("point_count"), F.sum("weight").alias("total_weight"))
+    sizes = [F.count("*").alias("point_count"), F.sum("weight").alias("total_weight")]
+    problems = Counted.of(points.groupBy(*keys, "_k", "_z").agg(*sizes)).frame
+    most_centers, longest_prefix = problems.selectExpr("max(_k)", "max(_k + _z + 1)").first()
     if first_radius is None:
         ranked = points.selectExpr(*keys, "rank", "features", "_k + _z + 1 as prefix")
-        starts = _first_guesses(ranked, keys, ranked.agg(F.max("prefix")).first()[0])
-        problems = problems.join(starts.drop("used_fallback"), keys)
+        problems, steps = problems.join(_first_guesses(ranked, keys, longest_prefix), keys), LADDER
     else:
-        problems = problems.withColumn("initial_radius", F.lit(float(first_radius)))
+        problems, steps = problems.withColumn("initial_radius", F.lit(float(first_radius))), 1
 
     # Copies of a vector share their ball, so the earliest can stand for all. Its rank is its id here.
     distinct = points.groupBy(*keys, "features").agg(
@@ -165,84 +165,20 @@ def _search_by_tiles(
         F.sum("weight").alias("weight"),
         F.count("*").alias("copies"),
     )
-    tiled = with_tiles(distinct, keys)
-    boxes = materialize(tile_boxes(tiled, keys))
+    tiles = pack_tiles(distinct, keys)
 
     tried = []
-    unsolved = materialize_as_table(problems.selectExpr("*", "1 as guess", "initial_radius as radius"))
-    while count := unsolved.count():
-        rungs = unsolved.selectExpr("*", f"explode(sequence(0, if(radius > 0, {LADDER - 1}, 0))) as rung")
+    unsolved = Counted.of(problems.selectExpr("*", "1 as guess", "initial_radius as radius"))
+    while unsolved.rows:
+        rungs = unsolved.frame.selectExpr("*", f"explode(sequence(0, if(radius > 0, {steps - 1}, 0))) as rung")
         ladder = rungs.withColumns({"guess": F.expr("guess + rung"), "radius": F.expr("radius * shiftleft(1, rung)")})
-        covers = _cover_by_tiles(tiled, boxes, Counted(ladder.drop("rung"), count * LADDER), keys, ratios)
+        ladder = ladder.withColumns({"ball": F.col("radius") * ratios[0], "reach": F.col("radius") * ratios[1]})
+        covers = cover_by_tiles(tiles, Counted(ladder, unsolved.rows * steps * most_centers), keys)
 
-        problem = Window.partitionBy(*keys)
-        covers = covers.withColumns(
-            {"solved_at": F.expr("min(if(uncovered_weight <= _z, guess, null))").over(problem), "last": F.max("guess").over(problem)}
-        )
-        tried.append(covers.where("guess <= coalesce(solved_at, last)").withColumn("is_final", F.expr("guess <=> solved_at")))
+        solved_at = F.expr("min(if(uncovered_weight <= _z, guess, null))").over(Window.partitionBy(*keys))
+        covers = covers.withColumn("solved_at", solved_at).where("guess <= coalesce(solved_at, guess)")
+        tried.append(covers.withColumn("is_final", F.expr("guess <=> solved_at")))
+        failed = covers.where(f"solved_at is null and (rung = {steps - 1} or radius = 0)")
         onward = {"guess": F.expr("guess + 1"), "radius": F.greatest(F.expr("2 * radius"), F.lit(TINIEST))}
-        failed = covers.where("solved_at is null and guess = last").withColumns(onward)
-        unsolved = materialize_as_table(failed.select(*unsolved.columns))
+        unsolved = Counted.of(failed.withColumns(onward).select(*unsolved.frame.columns))
     return reduce(DataFrame.union, tried)
-
-
-def _cover_by_tiles(
-    tiled: DataFrame, boxes: DataFrame, guesses: Counted, keys: list[str], ratios: tuple[float, float]
-) -> DataFrame:
-    """Run the greedy cover of all ``guesses`` side by side; each pass gives each of them a center."""
-    guess = [*keys, "guess"]
-
-    def small(frame: DataFrame) -> DataFrame:
-        return Counted(frame, guesses.rows).for_join()
-
-    ball, reach = (F.col("radius") * ratio for ratio in ratios)
-    probe_boxes = boxes.join(small(guesses.frame.select(*guess, ball.alias("radius"))), keys)
-    waiting = tiled.where("weight > 0").join(small(guesses.frame.select(*guess, "_k", reach.alias("reach"))), keys)
-    picks = []
-    while not (waiting := materialize_as_table(waiting)).isEmpty():
-        links = link_tiles(probe_boxes, waiting, guess)
-        totals = sum_over_links(tiled, waiting, _contending(links, guess), guess)
-        best = top(totals, guess, [F.desc("ball_weight"), "point_id"], 1).select(*guess, "point_id", "ball_weight")
-        found = tiled.join(small(best), [*keys, "point_id"])
-        picks.append(materialize(found.selectExpr(*guess, f"{len(picks)} as pick", "given_id", "features as center", "ball_weight")))
-        still_waiting = (distance(F.col("features"), F.col("center")) > F.col("reach")) & (F.col("_k") > len(picks))
-        waiting = waiting.join(small(picks[-1].select(*guess, "center")), guess).where(still_waiting).drop("center")
-    return _describe_covers(tiled, guesses, picks, keys, reach)
-
-
-def _contending(links: DataFrame, guess: list[str]) -> DataFrame:
-    """Drop the tiles whose balls cannot match the weight that another tile's balls certainly hold."""
-    bounds = links.groupBy(*guess, "tile").agg(F.expr("sum(if(inside, weight, 0)) as least"), F.expr("sum(weight) as most"))
-    bounds = bounds.withColumn("bar", F.max("least").over(Window.partitionBy(*guess)))
-    return materialize(links.join(bounds.where("most >= bar"), [*guess, "tile"], "left_semi"))
-
-
-def _describe_covers(tiled: DataFrame, guesses: Counted, picks: list[DataFrame], keys: list[str], reach: Column) -> DataFrame:
-    """Credit every point to the first center that covers it, and sum up each guess."""
-    guess = [*keys, "guess"]
-    if not picks:
-        return guesses.frame.selectExpr("*", f"cast(array() as {CENTERS_TYPE}) as centers", "0L as uncovered_weight", "0D as covered_radius")
-    chosen = reduce(DataFrame.union, picks).groupBy(*guess).agg(
-        F.expr("sort_array(collect_list((pick, given_id, center, ball_weight))) as chosen")
-    )
-    covers = materialize(guesses.frame.join(chosen, guess, "left").withColumn("chosen", F.expr("coalesce(chosen, array())")))
-
-    lists = Counted(covers.select(*guess, "chosen.center", reach.alias("reach")), guesses.rows * len(picks))
-    credited = (
-        tiled.join(lists.for_join(), keys)
-        .withColumn("gaps", F.transform("center", lambda center: distance(F.col("features"), center)))
-        .groupBy(*guess, F.expr("array_position(transform(gaps, gap -> gap <= reach), true) - 1 as pick"))
-        .agg(F.sum("weight").alias("weight"), F.max(F.array_min("gaps")).alias("gap"))
-        .groupBy(*guess)
-        .agg(
-            F.expr("map_from_entries(collect_list((pick, weight))) as weights"),
-            F.expr("max(if(pick >= 0, gap, 0D)) as covered_radius"),
-        )
-    )
-    center = "(c.given_id, c.center, c.ball_weight, weights[c.pick])"
-    return covers.join(credited, guess).selectExpr(
-        *guesses.frame.columns,
-        f"cast(transform(chosen, c -> {center}) as {CENTERS_TYPE}) as centers",
-        "coalesce(weights[-1], 0L) as uncovered_weight",
-        "covered_radius",
-    )

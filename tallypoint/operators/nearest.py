@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallypoint.functions import geometry
+from tallypoint.functions.vectors import per_axis
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups
-from tallypoint.operators.tiles import tile_boxes, with_tiles
+from tallypoint.operators.tiles import pack_tiles
 from tallypoint.runtime.limits import limit
 from tallypoint.runtime.tasks import Columns, gather, per_chunk, per_cogroup, to_numpy
 from tallypoint.runtime.workspace import fetch_if_small, materialize
@@ -82,21 +83,23 @@ class CenterIndex:
         """The boxes at the root, and the levels below it from the top down to the centers."""
         # Of many centers at one position, only the first two can be nearest or runner-up.
         useful = top(self.centers, ["features"], ["center_id"], 2).selectExpr("center_id as entry", "features")
-        levels, corners = [with_tiles(useful, [], "entry")], ("features", "features")
+        tiles, levels = pack_tiles(useful, [], "entry"), []
         while True:
-            boxes = tile_boxes(levels[0], [], F.min_by("features", "entry").alias("features"), corners=corners)
-            above = materialize(boxes.withColumnRenamed("tile", "entry"))
+            entries = F.arrays_zip(*tiles.drop("tile", "low", "high").columns)
+            levels.insert(0, tiles.select(F.col("tile").alias("node"), F.inline(entries)))
+            above = tiles.selectExpr("tile as entry", "features[0] as features", "low as lows", "high as highs")
             if (root := fetch_if_small(above)) is not None:
                 return {name: to_numpy(root[name]) for name in root.column_names}, levels
-            levels, corners = [with_tiles(above, [], "entry"), *levels], ("low", "high")
+            tiles = pack_tiles(above, [], "entry")
+            tiles = tiles.withColumns({"low": per_axis("lows", F.least), "high": per_axis("highs", F.greatest)})
 
     def _route(self, points: DataFrame, count: int) -> DataFrame:
         root, (*branches, leaves) = self._tree
 
         def descend(asking: Columns, boxes: Columns = root) -> Columns:
-            corners = boxes["low"], boxes["high"]
+            corners = boxes["lows"], boxes["highs"]
             rows, below = geometry.promising_boxes(asking["features"], corners, boxes["features"], count)
-            return {"tile": boxes["entry"][below]} | {name: values[rows] for name, values in asking.items()}
+            return {"node": boxes["entry"][below]} | {name: values[rows] for name, values in asking.items()}
 
         def match(asking: Columns, centers: Columns) -> Columns:
             order = np.argsort(centers["entry"])
@@ -104,12 +107,12 @@ class CenterIndex:
             return {"point_id": asking["point_id"]} | found
 
         def visit(asking: DataFrame, level: DataFrame, work, schema: str) -> DataFrame:
-            asking = materialize(asking.withColumnRenamed("tile", "node"))
+            asking = materialize(asking)
             hot = HotGroups(asking, ["node"], limit(self._spark, "group_rows"))
-            entries = hot.copy(level.withColumnRenamed("tile", "node"))
-            return per_cogroup(hot.deal(asking, "point_id"), entries, ["node", "slice"], work, schema).drop("node", "slice")
+            sides = (rows.withColumnRenamed("node", "at") for rows in (hot.deal(asking, "point_id"), hot.copy(level)))
+            return per_cogroup(*sides, ["at", "slice"], work, schema).drop("at", "slice")
 
-        routed = "tile bigint, point_id bigint, features array<double>"
+        routed = "node bigint, point_id bigint, features array<double>"
         asking = per_chunk(points.select("point_id", "features"), [], descend, routed)
         for level in branches:
             asking = visit(asking, level, descend, routed)

@@ -7,6 +7,7 @@ outright, and only pairs that a ball's edge may cut are compared point by point.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 from tallypoint.functions import geometry
 from tallypoint.functions.vectors import box_gap, box_span
 from tallypoint.operators.skew import spread_join
-from tallypoint.runtime.limits import limit
-from tallypoint.runtime.tasks import Columns, per_cogroup, to_numpy
-from tallypoint.runtime.workspace import materialize
+from tallypoint.runtime.limits import limit, shuffle_partitions
+from tallypoint.runtime.tasks import Columns, per_chunk, per_packed_row, to_numpy
+from tallypoint.runtime.workspace import Counted, materialize
 
 # One task compares a tile with at most this many others.
-TILES_PER_LANE = 32
+TILES_PER_LANE = 16
 
 
 def curve_key(features: Column | str, rotation: np.ndarray | None = None) -> Column:
@@ -41,68 +42,91 @@ def curve_key(features: Column | str, rotation: np.ndarray | None = None) -> Col
     return along_curve(features)
 
 
-def with_tiles(points: DataFrame, keys: Sequence[str], identity: str = "point_id") -> DataFrame:
-    """Materialize ``points`` with a ``tile`` number; keys and tile together name one tile."""
-    ordered = points.withColumn("_curve", curve_key("features")).orderBy(*keys, "_curve", identity)
-    tile = F.expr(f"monotonically_increasing_id() div {limit(points.sparkSession, 'tile_rows')}")
-    return materialize(ordered.select(*points.columns, tile.alias("tile")))
+def pack_tiles(points: DataFrame, keys: Sequence[str], identity: str = "point_id") -> DataFrame:
+    """Materialize each group's points as tiles, one row each.
 
-
-def tile_boxes(
-    tiled: DataFrame, keys: Sequence[str], *aggregates: Column, corners: tuple[str, str] = ("features", "features")
-) -> DataFrame:
-    """One row per tile with the ``low`` and ``high`` corner around its vectors, or around its boxes."""
-
-    def corner(source: str, extreme: str, name: str) -> Column:
-        step = f"(corner, next) -> zip_with(corner, next, (a, b) -> {extreme}(a, b))"
-        return F.expr(f"aggregate(collect_list({source}), cast(array() as array<double>), {step})").alias(name)
-
-    box = [corner(corners[0], "least", "low"), corner(corners[1], "greatest", "high")]
-    return tiled.groupBy(*keys, "tile").agg(*box, *aggregates)
-
-
-def link_tiles(probe_boxes: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair each probe tile with the source tiles of its key that come within its ``radius``.
-
-    A link carries the source tile's total ``weight`` and ``copies``, and is ``inside`` if every
-    source lies in every probe's ball.
+    A row has the keys, a unique ``tile`` number, the ``low`` and ``high`` corner of its box, and an
+    array for each other column. A range partitioning along a curve brings nearby points to the same
+    task, however dense they are, and that task cuts them into compact boxes.
     """
-    source_boxes = tile_boxes(sources, keys, F.sum("weight").alias("weight"), F.sum("copies").alias("copies"))
-    source_boxes = materialize(
-        source_boxes.withColumn("lane", F.expr(f"tile div {TILES_PER_LANE}")).withColumnsRenamed(
-            {"tile": "source_tile", "low": "source_low", "high": "source_high"}
-        )
-    )
-    corners = [F.col(name) for name in ("low", "high", "source_low", "source_high")]
-    per_lane = probe_boxes.join(source_boxes.select(*keys, "lane").distinct(), list(keys))
-    links = spread_join(per_lane, source_boxes, [*keys, "lane"], box_gap(*corners) <= F.col("radius"), "inner")
-    inside = (box_span(*corners) <= F.col("radius")).alias("inside")
-    return materialize(links.select(*keys, "tile", "radius", "lane", "source_tile", "weight", "copies", inside))
+    spark, stored, order = points.sparkSession, Counted.stored(points), [*keys, "_curve", identity]
+    tile_rows = limit(spark, "tile_rows")
+    ranges = min(shuffle_partitions(spark), stored.rows // tile_rows + 1)
+    along = stored.frame.withColumn("_curve", curve_key("features")).repartitionByRange(ranges, *order)
+    arrays = [f"{name} array<{kind}>" for name, kind in points.drop(*keys).dtypes]
+    schema = ", ".join(["low array<double>", "high array<double>", *arrays])
+    tiles = per_chunk(along.sortWithinPartitions(*order).drop("_curve"), keys, partial(_cut, rows=tile_rows), schema)
+    return materialize(tiles.withColumn("tile", F.monotonically_increasing_id()))
 
 
-def sum_over_links(probes: DataFrame, sources: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``ball_weight`` and ``ball_points`` for every ``point_id`` of the linked probe tiles.
+def ball_totals_by_tiles(probes: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``tile, point_id, ball_weight, ball_points`` for the probes near a source tile with the same keys.
 
-    ``probes`` may lack some of the keys, when the same tiles are probed at several radii.
+    Both sides are tiles: the probes with a ``radius``, the sources with ``weight`` and ``copies``.
     """
-    probe_tile = [key for key in [*keys, "tile"] if key in probes.columns]
+    links = materialize(_link(probes, sources, keys))
     task = [*keys, "tile", "lane"]
-    totals = [F.sum("weight").alias("weight"), F.sum("copies").alias("copies")]
-
-    whole = links.where("inside").groupBy(*keys, "tile").agg(*totals)
-    whole = whole.join(probes.select(*probe_tile, "point_id"), probe_tile)
+    members = sources.selectExpr(*keys, "tile as source_tile", "(features, weight, copies) as part")
+    cut = links.where("not inside").join(members.hint("merge"), [*keys, "source_tile"]).select(*task, "part")
+    # All tiles that lie inside every ball of a probe tile shrink to a single heavy point.
+    heavy_point = "(array(first(source_low)) as features, array(sum(weight)) as weight, array(sum(copies)) as copies)"
+    whole = links.where("inside").groupBy(*task).agg(F.expr(heavy_point))
+
+    offered = cut.union(whole).repartition(shuffle_partitions(probes.sparkSession), *task)
+    offered = offered.groupBy(*task).agg(F.collect_list("part").alias("parts"))
+    asking = links.select(*task).distinct().join(probes.hint("merge"), [*keys, "tile"])
+    blocks = asking.join(offered.hint("merge"), task).selectExpr(
+        *task,
+        "radius",
+        "point_id",
+        "features",
+        "flatten(parts.features) as sources",
+        "flatten(parts.weight) as weight",
+        "flatten(parts.copies) as copies",
+    )
+    return (
+        per_packed_row(blocks, task, _ball_sums, "point_id bigint, weight bigint, copies bigint")
+        .groupBy(*keys, "tile", "point_id")
+        .agg(F.sum("weight").alias("ball_weight"), F.sum("copies").alias("ball_points"))
+    )
 
-    cut = links.where("not inside")
-    asking = cut.select(*task, "radius").distinct().join(probes.select(*probe_tile, "point_id", "features"), probe_tile)
-    members = sources.select(*keys, F.col("tile").alias("source_tile"), "features", "weight", "copies")
-    offered = cut.select(*task, "source_tile").join(members, [*keys, "source_tile"]).drop("source_tile")
-    partial = per_cogroup(asking, offered, task, _ball_sums, "point_id bigint, weight bigint, copies bigint")
 
-    summed = partial.drop("lane").unionByName(whole).groupBy(*keys, "point_id").agg(*totals)
-    return summed.withColumnsRenamed({"weight": "ball_weight", "copies": "ball_points"})
+def _link(probes: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs of boxes within the radius; ``inside`` if every source lies in every probe's ball."""
+    sources = sources.withColumn("lane", F.expr(f"tile div {TILES_PER_LANE}"))
+    boxes = sources.selectExpr(
+        *keys,
+        "lane",
+        *[f"{name} as source_{name}" for name in ("tile", "low", "high")],
+        *[f"aggregate({name}, 0L, (total, next) -> total + next) as {name}" for name in ("weight", "copies")],
+    )
+    lanes = sources.select(*keys, "lane").distinct()
+    per_lane = probes.select(*keys, "tile", "low", "high", "radius").join(lanes, list(keys))
+    corners = [F.col(name) for name in ("low", "high", "source_low", "source_high")]
+    return (
+        spread_join(per_lane, boxes, [*keys, "lane"], box_gap(*corners) <= F.col("radius"), "inner")
+        .withColumn("inside", box_span(*corners) <= F.col("radius"))
+        .withColumn("lane", F.expr("if(inside, -1L, lane)"))
+        .select(*keys, "tile", "lane", "inside", "source_tile", "source_low", "weight", "copies")
+    )
 
 
-def _ball_sums(probes: Columns, sources: Columns) -> Columns:
-    amounts = np.column_stack([sources["weight"], sources["copies"]])
-    totals = geometry.ball_sums(probes["features"], sources["features"], amounts, probes["radius"][0])
-    return {"point_id": probes["point_id"], "weight": totals[:, 0], "copies": totals[:, 1]}
+def _cut(run: Columns, rows: int) -> Columns:
+    """Halve a run of points across its widest axis until every piece is a tile."""
+    points, tiles = run["features"], []
+    pending = [np.arange(len(points))]
+    while pending:
+        members = pending.pop()
+        if len(members) <= rows:
+            tiles.append(members)
+        else:
+            widest = np.ptp(points[members], axis=0).argmax()
+            pending += np.array_split(members[np.argsort(points[members, widest], kind="stable")], 2)
+    boxes = {"low": [points[tile].min(axis=0) for tile in tiles], "high": [points[tile].max(axis=0) for tile in tiles]}
+    return boxes | {name: [values[tile] for tile in tiles] for name, values in run.items()}
+
+
+def _ball_sums(block: Columns) -> Columns:
+    amounts = np.column_stack([block["weight"], block["copies"]])
+    totals = geometry.ball_sums(block["features"], block["sources"], amounts, block["radius"])
+    return {"point_id": block["point_id"], "weight": totals[:, 0], "copies": totals[:, 1]}

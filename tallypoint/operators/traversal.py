@@ -89,7 +89,7 @@ def _traverse_in_passes(points: DataFrame, keys: Sequence[str], errors: bool) ->
     # A row of progress holds all picks of a group, so the table is as large as their total.
     sized = partial(Counted, rows=progress.selectExpr("coalesce(sum(wanted + 1), 0)").first()[0])
 
-    offer = partial(_offer, budget=limit(spark, "group_rows"), at_least=limit(spark, "tile_rows"))
+    offer = partial(_offer, budget=limit(spark, "group_rows"), at_least=4 * limit(spark, "block_rows"))
     while not (unfinished := progress.where("wanted > 0")).isEmpty():
         picked = sized(unfinished.selectExpr(*keys, "picks.features as picked", "wanted"))
         offers = per_packed_row(slices.drop("first", "weight").join(picked.for_join(), keys), keys, offer, OFFER_SCHEMA)

@@ -20,7 +20,7 @@ DEFAULTS = {
     # Most points of one problem that a task takes when the work grows faster than linearly.
     "solver_rows": 32_768,
     # Points per tile, the unit in which larger problems are spread over tasks.
-    "tile_rows": 2_048,
+    "tile_rows": 8_192,
     # Most rows of one grid bucket that meet under a single key of a radius join.
     "bucket_rows": 8_192,
     # Most rows of one basket or point set that meet under a single key of a self-join.

@@ -36,11 +36,14 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_arrow(values: Any, kind: pa.DataType) -> pa.Array:
-    """The inverse of ``to_numpy``; plain lists are accepted too."""
-    if isinstance(values, np.ndarray) and values.ndim == 2:
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), kind.value_type), type=kind)
-    return pa.array(values, kind)
+    """The inverse of ``to_numpy``. Plain lists are accepted too, also of arrays that differ in length."""
+    if not pa.types.is_list(kind) or pa.types.is_struct(kind.value_type):
+        return pa.array(values, kind)
+    if isinstance(values, np.ndarray):
+        offsets, inner = np.arange(len(values) + 1) * values.shape[1], values.reshape(-1, *values.shape[2:])
+    else:
+        offsets, inner = np.cumsum([0, *map(len, values)]), np.concatenate(values)
+    return pa.ListArray.from_arrays(offsets, to_arrow(inner, kind.value_type), type=kind)
 
 
 def per_group(frame: DataFrame, keys: Sequence[str], work: Callable[[Columns], Columns], schema: str) -> DataFrame:
