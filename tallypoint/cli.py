@@ -10,13 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallypoint.errors import BadInput, InvalidArgument, MissingInput
 from tallypoint.jobs.clustering import run_direct_kcenter, run_two_round_kcenter
+from tallypoint.jobs.ingest import load_points, load_transactions
 from tallypoint.jobs.popularity import run_popularity
 from tallypoint.plans.catalog import QUERIES
 from tallypoint.runtime.session import build_session
 from tallypoint.runtime.workspace import new_folder
 from tallypoint.sources.tables import write_table
-
-LINES_HELP = "a text file, a folder or pattern of text files, or a .parquet table of lines"
+from tallypoint.sources.text import read_lines
+
+ARGUMENTS = {
+    "K": {"help": "partitions to parse the log in, at least"},
+    "H": {"help": "length of the top list, or 0 for every product in id order"},
+    "S": {"help": "a country, or 'all'"},
+    "input": {"help": "a text file, a folder or pattern of text files, or a Parquet table of lines"},
+    "k": {"help": "centers"},
+    "z": {"help": "outliers"},
+    "L": {"help": "shards"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)},
+    "folder": {"help": "the folder that holds the Parquet tables"},
+    "--dimension": {"type": int, "help": "coordinates per point (default: the most common number)"},
+    "--strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},
+    "--output": {"help": "the folder for the results (default: a new one under spark.checkpoint.dir)"},
+    "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "result rows to print (default: 20)"},
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -47,43 +63,34 @@ def _two_round(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return run_two_round_kcenter(spark, *arguments).summary
 
 
+def _load_transactions(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return load_transactions(read_lines(spark, given.input), given.output, given.strict).read("transactions")
+
+
+def _load_points(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return load_points(read_lines(spark, given.input), given.output, given.dimension, given.strict)
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return write_table(QUERIES[given.name](spark, given.folder), given.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="a new folder for the results (default: one under spark.checkpoint.dir)")
-    output.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
-
-    strict = argparse.ArgumentParser(add_help=False)
-    strict.add_argument("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
+COMMANDS = {
+    "popularity": (_popularity, "K H S input --strict", "rank products by their distinct buyers"),
+    "kcenter": (_kcenter, "input k z", "solve k-center with outliers for each point file"),
+    "two-round": (_two_round, "input k z L --dimension --strict", "cluster all points through coresets"),
+    "load-transactions": (_load_transactions, "input --strict", "append new log files to a typed table"),
+    "load-points": (_load_points, "input --dimension --strict", "turn point files into a vector table"),
+    "query": (_query, "name folder", "run a named query on a folder of tables"),
+}
 
-    problem = argparse.ArgumentParser(add_help=False)
-    problem.add_argument("input", help=LINES_HELP)
-    problem.add_argument("k", help="centers")
-    problem.add_argument("z", help="outliers")
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallypoint", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-
-    command = commands.add_parser("popularity", parents=[output, strict], help="rank products by distinct buyers")
-    command.add_argument("K", help="partitions to parse the log in, at least")
-    command.add_argument("H", help="length of the top list, or 0 for every product in id order")
-    command.add_argument("S", help="a country, or 'all'")
-    command.add_argument("input", help=LINES_HELP)
-    command.set_defaults(run=_popularity)
-
-    command = commands.add_parser("kcenter", parents=[problem, output], help="cluster each point file on its own")
-    command.set_defaults(run=_kcenter)
-
-    command = commands.add_parser("two-round", parents=[problem, output, strict], help="cluster through coresets")
-    command.add_argument("L", help="shards")
-    command.add_argument("--dimension", type=int, help="coordinates per point (default: the most common number)")
-    command.set_defaults(run=_two_round)
-
-    command = commands.add_parser("query", parents=[output], help="run a named query on a folder of tables")
-    command.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    command.add_argument("folder", help="the folder that holds the Parquet tables")
-    command.set_defaults(run=_query)
+    for name, (run, arguments, purpose) in COMMANDS.items():
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(run=run)
+        for argument in [*arguments.split(), "--output", "--show"]:
+            command.add_argument(argument, **ARGUMENTS[argument])
     return parser

@@ -1,7 +1,7 @@
 """Column expressions over vectors stored as ``array<double>``.
 
 Squares are always added from left to right, here and in ``geometry``, so that a point on the very
-edge of a ball is judged alike whichever route computes its distance.
+edge of a ball is treated alike whichever route computes its distance.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from math import inf
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,11 @@ def is_finite_vector(features: Column, dimension: int | None = None) -> Column:
     return F.coalesce(sized & finite, F.lit(False))
 
 
+def weight_of(points: DataFrame) -> Column:
+    """The ``weight`` of a table's points, which is 1 each if it has no such column."""
+    return (F.col("weight") if "weight" in points.columns else F.lit(1)).cast("bigint").alias("weight")
+
+
 def squared_distance(first: Column, second: Column) -> Column:
     """Sum of squared coordinate differences of two vectors of equal length."""
     return _sum_of_squares(F.zip_with(first, second, lambda a, b: a - b))

@@ -20,6 +20,7 @@ from tallypoint.functions.grid import (
     planar_distance,
     side_within,
 )
+from tallypoint.functions.vectors import distance, weight_of
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups, balanced_join, join_back, salts_of, spread_join
 from tallypoint.operators.tiles import ball_totals_by_tiles, pack_tiles
@@ -45,16 +46,19 @@ def in_buckets(points: DataFrame, radius: float) -> DataFrame:
 
 def touching_buckets(balls: DataFrame, radius: float) -> DataFrame:
     """Repeat each row for every ``bucket`` that its ball can reach, of which there are at most four."""
+    side = _bucket_side(radius)
     for axis in "xy":
-        balls = balls.withColumn(f"_{axis}", F.explode(bucket_numbers_within(F.col(axis), radius, _bucket_side(radius))))
+        balls = balls.withColumn(f"_{axis}", F.explode(bucket_numbers_within(F.col(axis), radius, side)))
     return balls.withColumn("bucket", bucket_key(F.col("_x"), F.col("_y"))).drop("_x", "_y")
 
 
 def positions(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per distinct position: its lowest ``point_id``, total ``weight`` and ``copies``."""
-    weight = F.sum("weight") if "weight" in points.columns else F.count("*")
     return points.groupBy(*keys, "x", "y").agg(
-        F.min("point_id").alias("point_id"), weight.alias("weight"), F.count("*").alias("copies"), salts_of("point_id")
+        F.min("point_id").alias("point_id"),
+        F.sum(weight_of(points)).alias("weight"),
+        F.count("*").alias("copies"),
+        salts_of("point_id"),
     )
 
 
@@ -64,6 +68,18 @@ def members(points: DataFrame, balls: DataFrame, radius: float, ball_id: str) ->
     return pairs.select(*points.columns, ball_id, planar_distance().alias("distance"))
 
 
+def members_in_space(points: DataFrame, centers: DataFrame, radius: float, include_self: bool = True) -> DataFrame:
+    """``center_id, point_id, distance`` for ``features`` of any dimension, joined on their first two axes.
+
+    Without ``include_self``, a center that is itself one of the points is not a member of its own ball.
+    """
+    shadow = ["features[0] as x", "coalesce(get(features, 1), 0D) as y"]
+    balls = centers.selectExpr("center_id", "features as center", *shadow)
+    pairs = _radius_join(points.selectExpr("point_id", "features", *shadow), balls, radius, "center_id", "inner")
+    measured = pairs.select("center_id", "point_id", distance(F.col("features"), F.col("center")).alias("distance"))
+    return measured.where(F.col("distance") <= radius).where(F.expr("center_id != point_id") | include_self)
+
+
 def outside_all(points: DataFrame, balls: DataFrame, radius: float) -> DataFrame:
     """The points that no ball holds."""
     return _radius_join(points, balls.select("x", "y").distinct(), radius, None, "left_anti").select(*points.columns)
@@ -77,15 +93,15 @@ def ball_totals(probes: DataFrame, sources: DataFrame, radius: float, keys: Sequ
     tile by tile and only its edge is measured point by point.
     """
     bucket = ["bucket", *keys]
-    asking = in_buckets(probes, radius)
+    asking = in_buckets(probes.drop("weight", "copies"), radius)
     offered = touching_buckets(sources.select(*keys, "point_id", "x", "y", "weight", "copies"), radius)
     load = asking.select(*bucket).union(offered.select(*bucket))
     crowded = HotGroups(load, bucket, limit(probes.sparkSession, "bucket_rows"))
 
     others = crowded.outside(offered).selectExpr(*bucket, "x as other_x", "y as other_y", "weight", "copies")
     totals = (
-        spread_join(crowded.outside(asking).drop("weight", "copies"), others, bucket, planar_distance() <= radius, "left")
-        .groupBy(*asking.drop("weight", "copies").columns)
+        spread_join(crowded.outside(asking), others, bucket, planar_distance() <= radius, "left")
+        .groupBy(*asking.columns)
         .agg(F.sum("weight").alias("ball_weight"), F.sum("copies").alias("ball_points"))
     )
     if crowded:
@@ -129,8 +145,9 @@ def sparse_points(points: DataFrame, radius: float, min_neighbors: int) -> DataF
     enough = whole_number("min_neighbors", min_neighbors, 1) + 1
     points = points.select("point_id", "x", "y")
     firsts = top(in_cells(points, side_within(positive("radius", radius))), CELL, ["point_id"], enough)
-    doubtful = firsts.withColumn("company", F.count("*").over(Window.partitionBy(*CELL))).where(F.col("company") < enough)
-    pairs = members(points, materialize(doubtful.selectExpr("point_id as owner", "x", "y")), radius, "owner")
+    counted = firsts.withColumn("company", F.count("*").over(Window.partitionBy(*CELL)))
+    doubtful = materialize(counted.where(F.col("company") < enough).selectExpr("point_id as owner", "x", "y"))
+    pairs = members(points, doubtful, radius, "owner")
     counts = pairs.groupBy("owner").count().where(F.col("count") < enough)
     return counts.selectExpr("owner as point_id", "cast(count - 1 as int) as neighbor_count")
 

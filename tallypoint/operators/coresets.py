@@ -68,7 +68,11 @@ def coreset_errors(points: DataFrame, sizes: Sequence[int]) -> DataFrame:
     picks = farthest_first(points, ["shard"], max(sizes), errors=True).withColumns(
         {"last": F.max("pick").over(shard), "points": F.sum("point_count").over(shard)}
     )
-    judged = picks.withColumn("coreset_size", F.explode(F.lit(list(sizes)))).where("pick = least(coreset_size, last)")
-    return judged.selectExpr(
-        "shard", "coreset_size", "pick as pick_count", "worst_error as max_distance", "total_error / points as mean_distance"
+    ends = picks.withColumn("coreset_size", F.explode(F.lit(list(sizes)))).where("pick = least(coreset_size, last)")
+    return ends.selectExpr(
+        "shard",
+        "coreset_size",
+        "pick as pick_count",
+        "worst_error as max_distance",
+        "total_error / points as mean_distance",
     )

@@ -7,24 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypoint.functions.vectors import distance, squared_distance, unrolled_distance
+from tallypoint.functions.vectors import distance, squared_distance, unrolled_distance, weight_of
 from tallypoint.operators.skew import balanced_join, join_back, salts_of
 from tallypoint.runtime.limits import limit
+from tallypoint.runtime.workspace import Counted
 
 
 def squared_distance_to_first(points: DataFrame) -> DataFrame:
     """Add the ``squared_distance`` to the vector with the lowest id; null where ``features`` is null."""
     first = points.where("features is not null").orderBy("point_id").limit(1).select("features")
-    with_query = points.withColumn("_query", first.scalar())
-    return with_query.withColumn("squared_distance", squared_distance(F.col("features"), F.col("_query"))).drop("_query")
+    scored = squared_distance(F.col("features"), F.col("_query")).alias("squared_distance")
+    return points.withColumn("_query", first.scalar()).select(*points.columns, scored)
 
 
 def distance_to_anchor(points: DataFrame, group: str) -> DataFrame:
     """Add ``anchor_id``, the lowest id of the point's group, and the ``distance`` to that point."""
-    anchors = points.groupBy(group).agg(
-        F.min("point_id").alias("anchor_id"), F.min_by("features", "point_id").alias("anchor"), salts_of("point_id")
-    )
-    paired = join_back(points, anchors, [group], "point_id")
+    first = [F.min("point_id").alias("anchor_id"), F.min_by("features", "point_id").alias("anchor")]
+    anchors = Counted.of(points.groupBy(group).agg(*first, salts_of("point_id")))
+    if anchors.is_small:
+        paired = points.join(anchors.for_join(), group).drop("salts")
+    else:
+        paired = join_back(points, anchors.frame, [group], "point_id")
     return paired.withColumn("distance", distance(F.col("features"), F.col("anchor"))).drop("anchor")
 
 
@@ -47,6 +50,6 @@ def distance_matrix(points: DataFrame, keys: Sequence[str], dimension: int) -> D
 
 def collapse_duplicates(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One point per distinct vector, with the lowest id and the total ``weight`` of its copies."""
-    weight = F.sum("weight") if "weight" in points.columns else F.count("*")
-    merged = points.groupBy(*keys, "features").agg(F.min("point_id").alias("point_id"), weight.alias("weight"))
+    weight = F.sum(weight_of(points)).alias("weight")
+    merged = points.groupBy(*keys, "features").agg(F.min("point_id").alias("point_id"), weight)
     return merged.select(*keys, "point_id", "features", "weight")

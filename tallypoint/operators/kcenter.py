@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, whole_number
 from tallypoint.functions.greedy import WeightedSet, first_guess
+from tallypoint.functions.vectors import weight_of
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups
 from tallypoint.operators.tiled_cover import CENTERS_TYPE, cover_by_tiles
@@ -55,7 +56,8 @@ def initial_radii(points: DataFrame, keys: Sequence[str], k: int, z: int) -> Dat
     prefix = whole_number("k", k, 1) + whole_number("z", z, 0) + 1
     ranked = points.select(*keys, F.col("point_id").alias("rank"), "features", F.lit(prefix).alias("prefix"))
     counts = points.groupBy(*keys).agg(F.count("*").alias("point_count"))
-    return counts.join(_first_guesses(ranked, keys, prefix), list(keys))
+    guesses = _first_guesses(ranked, keys, prefix)
+    return counts.join(guesses, list(keys)) if keys else guesses.select(counts.scalar().alias("point_count"), "*")
 
 
 def radius_search(
@@ -81,7 +83,7 @@ def radius_search(
         F.col(order).cast("bigint").alias("rank"),
         "point_id",
         "features",
-        (F.col("weight") if "weight" in points.columns else F.lit(1)).cast("bigint").alias("weight"),
+        weight_of(points),
         (k if isinstance(k, Column) else F.lit(whole_number("k", k, 1))).cast("bigint").alias("_k"),
         (z if isinstance(z, Column) else F.lit(whole_number("z", z, 0))).cast("bigint").alias("_z"),
     )

@@ -10,9 +10,8 @@ once, and its size picks the route:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cached_property, reduce
-from math import inf
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +26,11 @@ from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups
 from tallypoint.operators.tiles import pack_tiles
 from tallypoint.runtime.limits import limit
-from tallypoint.runtime.tasks import Columns, gather, per_chunk, per_cogroup, to_numpy
+from tallypoint.runtime.tasks import Columns, gather, per_chunk, per_cogroup, to_columns, to_numpy
 from tallypoint.runtime.workspace import fetch_if_small, materialize
 
 MATCH_SCHEMA = "center_id bigint, distance double, runner_up double"
+ROUTED_SCHEMA = "node bigint, point_id bigint, features array<double>"
 
 # Points are matched this many at a time: the more of them lie together, the more centers they rule out.
 MATCH_ROWS = 100_000
@@ -40,7 +40,6 @@ class CenterIndex:
     """A center list, prepared once to serve any number of point tables."""
 
     def __init__(self, centers: DataFrame) -> None:
-        self._spark = centers.sparkSession
         self._source = centers.select(F.col("center_id").cast("bigint"), "features")
         self._known = fetch_if_small(self._source)
 
@@ -53,23 +52,22 @@ class CenterIndex:
         """``center_id, features``, cut off from the plan that produced them."""
         if self._known is None:
             return materialize(self._source)
-        return self._spark.createDataFrame(self._known, self._source.schema)
+        return self._source.sparkSession.createDataFrame(self._known, self._source.schema)
 
     def assign(self, points: DataFrame, runner_up: bool = False) -> DataFrame:
         """Add ``center_id`` and ``distance``; without centers there are no rows.
 
         ``runner_up`` adds the distance to the second nearest center, infinite if there is only one.
         """
+        count = 2 if runner_up else 1
         if self._known is None:
-            matched = self._route(points, 2 if runner_up else 1)
+            matched = points.join(self._tree.match(points, count), "point_id")
         elif self.is_empty:
             matched = points.where("false").selectExpr("*", "0L as center_id", "0D as distance", "0D as runner_up")
         else:
-            ids, vectors = to_numpy(self._known["center_id"]), to_numpy(self._known["features"])
-            if vectors.size <= limit(self._spark, "inline_coordinates"):
-                matched = _match_inline(points, ids, vectors)
-            else:
-                matched = _match_in_tasks(points, ids, vectors, 2 if runner_up else 1)
+            centers = to_columns(self._known.sort_by("center_id"))
+            is_short = centers["features"].size <= limit(points.sparkSession, "inline_coordinates")
+            matched = _match_inline(points, centers) if is_short else _match_in_tasks(points, centers, count)
         return matched if runner_up else matched.drop("runner_up")
 
     def with_coverage(self, points: DataFrame, radius: float) -> DataFrame:
@@ -79,49 +77,8 @@ class CenterIndex:
         return self.assign(points).select(*points.columns, (F.col("distance") <= radius).alias("is_covered"))
 
     @cached_property
-    def _tree(self) -> tuple[Columns, list[DataFrame]]:
-        """The boxes at the root, and the levels below it from the top down to the centers."""
-        # Of many centers at one position, only the first two can be nearest or runner-up.
-        useful = top(self.centers, ["features"], ["center_id"], 2).selectExpr("center_id as entry", "features")
-        tiles, levels = pack_tiles(useful, [], "entry"), []
-        while True:
-            entries = F.arrays_zip(*tiles.drop("tile", "low", "high").columns)
-            levels.insert(0, tiles.select(F.col("tile").alias("node"), F.inline(entries)))
-            above = tiles.selectExpr("tile as entry", "features[0] as features", "low as lows", "high as highs")
-            if (root := fetch_if_small(above)) is not None:
-                return {name: to_numpy(root[name]) for name in root.column_names}, levels
-            tiles = pack_tiles(above, [], "entry")
-            tiles = tiles.withColumns({"low": per_axis("lows", F.least), "high": per_axis("highs", F.greatest)})
-
-    def _route(self, points: DataFrame, count: int) -> DataFrame:
-        root, (*branches, leaves) = self._tree
-
-        def descend(asking: Columns, boxes: Columns = root) -> Columns:
-            corners = boxes["lows"], boxes["highs"]
-            rows, below = geometry.promising_boxes(asking["features"], corners, boxes["features"], count)
-            return {"node": boxes["entry"][below]} | {name: values[rows] for name, values in asking.items()}
-
-        def match(asking: Columns, centers: Columns) -> Columns:
-            order = np.argsort(centers["entry"])
-            found = _match(asking["features"], centers["entry"][order], centers["features"][order], count)
-            return {"point_id": asking["point_id"]} | found
-
-        def visit(asking: DataFrame, level: DataFrame, work, schema: str) -> DataFrame:
-            asking = materialize(asking)
-            hot = HotGroups(asking, ["node"], limit(self._spark, "group_rows"))
-            sides = (rows.withColumnRenamed("node", "at") for rows in (hot.deal(asking, "point_id"), hot.copy(level)))
-            return per_cogroup(*sides, ["at", "slice"], work, schema).drop("at", "slice")
-
-        routed = "node bigint, point_id bigint, features array<double>"
-        asking = per_chunk(points.select("point_id", "features"), [], descend, routed)
-        for level in branches:
-            asking = visit(asking, level, descend, routed)
-        best = visit(asking, leaves, match, f"point_id bigint, {MATCH_SCHEMA}").groupBy("point_id").agg(
-            F.expr("min((distance, center_id)).center_id as center_id"),
-            F.min("distance").alias("distance"),
-            F.expr("least(min(runner_up), get(sort_array(collect_list(distance)), 1)) as runner_up"),
-        )
-        return points.join(best, "point_id")
+    def _tree(self) -> _TileTree:
+        return _TileTree(self.centers)
 
 
 def assign_nearest(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -148,15 +105,15 @@ def assign_per_plan(points: DataFrame, centers: DataFrame, plan: str, farthest:
     if known is None:
         names = (F.lit(name) for (name,) in centers.select(plan).distinct().toLocalIterator())
         parts = (assign_nearest(points, centers.where(F.col(plan) == name)).withColumn(plan, name) for name in names)
-        return reduce(DataFrame.union, parts).to(schema)
+        return reduce(DataFrame.unionByName, parts).to(schema)
 
-    plans = [(name, known.filter(pc.equal(known[plan], name))) for name in known[plan].unique()]
+    plans = {name: to_columns(known.filter(pc.equal(known[plan], name))) for name in known[plan].unique()}
 
     def match_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in map(pa.Table.from_batches, gather(batches, MATCH_ROWS)):
             features, rest = to_numpy(chunk["features"]), chunk.drop_columns("features")
-            for name, own in plans:
-                found = _match(features, to_numpy(own["center_id"]), to_numpy(own["features"]), 1)
+            for name, own in plans.items():
+                found = _match(features, own, 1)
                 labels = [pa.repeat(name, len(chunk)), found["center_id"], found["distance"]]
                 matched = pa.table([*rest.columns, *labels], names=schema.names)
                 if farthest and farthest < len(chunk):
@@ -166,38 +123,95 @@ def assign_per_plan(points: DataFrame, centers: DataFrame, plan: str, farthest:
     return points.mapInArrow(match_all, schema)
 
 
-def _match(features: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> Columns:
+class _TileTree:
+    """Centers in tiles, whose boxes are tiled in turn until the top level fits the broadcast limit.
+
+    On every level a row is an ``entry`` (a center, or a tile of the level below) of some ``node``.
+    """
+
+    def __init__(self, centers: DataFrame) -> None:
+        # Of many centers at one position, only the first two can be nearest or runner-up.
+        useful = top(centers, ["features"], ["center_id"], 2).selectExpr("center_id as entry", "features")
+        tiles = pack_tiles(useful, [], "entry")
+        self._levels: list[DataFrame] = []
+        while True:
+            entries = F.arrays_zip(*tiles.drop("tile", "low", "high").columns)
+            self._levels.insert(0, tiles.select(F.col("tile").alias("node"), F.inline(entries)))
+            boxes = tiles.selectExpr("tile as entry", "features[0] as features", "low as lows", "high as highs")
+            if (root := fetch_if_small(boxes)) is not None:
+                break
+            tiles = pack_tiles(boxes, [], "entry")
+            tiles = tiles.withColumns({"low": per_axis("lows", F.least), "high": per_axis("highs", F.greatest)})
+        self._root = to_columns(root)
+
+    def match(self, points: DataFrame, count: int) -> DataFrame:
+        """Send each point to the tiles that may hold its ``count`` nearest, and keep the best they find."""
+        *branches, leaves = self._levels
+        descend = partial(_descend, count=count)
+        asking = per_chunk(points.select("point_id", "features"), [], partial(descend, boxes=self._root), ROUTED_SCHEMA)
+        for level in branches:
+            asking = self._visit(asking, level, descend, ROUTED_SCHEMA)
+        found = self._visit(asking, leaves, partial(_match_leaf, count=count), f"point_id bigint, {MATCH_SCHEMA}")
+        return found.groupBy("point_id").agg(
+            F.expr("min((distance, center_id)).center_id as center_id"),
+            F.min("distance").alias("distance"),
+            F.expr("least(min(runner_up), get(sort_array(collect_list(distance)), 1)) as runner_up"),
+        )
+
+    @staticmethod
+    def _visit(asking: DataFrame, level: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
+        asking = materialize(asking)
+        hot = HotGroups(asking, ["node"], limit(asking.sparkSession, "group_rows"))
+        sides = (rows.withColumnRenamed("node", "at") for rows in (hot.deal(asking, "point_id"), hot.copy(level)))
+        return per_cogroup(*sides, ["at", "slice"], work, schema).drop("at", "slice")
+
+
+def _descend(points: Columns, boxes: Columns, count: int) -> Columns:
+    corners = boxes["lows"], boxes["highs"]
+    rows, below = geometry.promising_boxes(points["features"], corners, boxes["features"], count)
+    return {"node": boxes["entry"][below]} | {name: values[rows] for name, values in points.items()}
+
+
+def _match_leaf(points: Columns, leaf: Columns, count: int) -> Columns:
+    centers = {"center_id": leaf["entry"], "features": leaf["features"]}
+    return {"point_id": points["point_id"]} | _match(points["features"], centers, count)
+
+
+def _match(features: np.ndarray, centers: Columns, count: int) -> Columns:
+    order = np.argsort(centers["center_id"])
     with np.errstate(over="ignore"):
-        index, squared = geometry.nearest(features, vectors, count)
+        index, squared = geometry.nearest(features, centers["features"][order], count)
     distances = np.sqrt(squared)
-    return {"center_id": ids[index[0]], "distance": distances[0], "runner_up": distances[-1]}
+    return {"center_id": centers["center_id"][order[index[0]]], "distance": distances[0], "runner_up": distances[-1]}
 
 
-def _match_in_tasks(points: DataFrame, ids: np.ndarray, vectors: np.ndarray, count: int) -> DataFrame:
+def _match_in_tasks(points: DataFrame, centers: Columns, count: int) -> DataFrame:
     @F.arrow_udf(MATCH_SCHEMA)
     def closest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in map(pa.concat_arrays, gather(batches, MATCH_ROWS)):
-            found = _match(to_numpy(chunk), ids, vectors, count)
+            found = _match(to_numpy(chunk), centers, count)
             yield pa.StructArray.from_arrays(list(found.values()), names=list(found))
 
     # The generator makes later filters read the match instead of calling the function again.
     return points.select("*", F.inline(F.array(closest("features"))))
 
 
-def _match_inline(points: DataFrame, ids: np.ndarray, vectors: np.ndarray) -> DataFrame:
-    axes = [f"_axis_{axis}" for axis in range(vectors.shape[1])]
+def _match_inline(points: DataFrame, centers: Columns) -> DataFrame:
+    axes = [f"_axis_{axis}" for axis in range(centers["features"].shape[1])]
     squares = [
         " + ".join(f"({axis} - {value!r}D) * ({axis} - {value!r}D)" for axis, value in zip(axes, vector))
-        for vector in vectors.tolist()
+        for vector in centers["features"].tolist()
     ]
+    ids = ", ".join(f"{center}L" for center in centers["center_id"].tolist())
     # Reading the coordinates once, as values that cannot be null, keeps the compiled code short.
     coordinates = ", ".join(f"coalesce(features[{place}], 0D) as {axis}" for place, axis in enumerate(axes))
-    measured = points.selectExpr("*", f"inline(array(struct({coordinates})))")
-    measured = measured.selectExpr("*", f"array({', '.join(squares)}) as _squares")
-    id_list = ", ".join(f"{center}L" for center in ids.tolist())
-    return measured.select(
-        *points.columns,
-        F.expr(f"array({id_list})[array_position(_squares, array_min(_squares)) - 1] as center_id"),
-        F.expr("sqrt(array_min(_squares)) as distance"),
-        F.coalesce(F.expr("sqrt(get(sort_array(_squares), 1))"), F.lit(inf)).alias("runner_up"),
+    return (
+        points.selectExpr("*", f"inline(array(struct({coordinates})))")
+        .selectExpr("*", f"array({', '.join(squares)}) as _squares")
+        .select(
+            *points.columns,
+            F.expr(f"array({ids})[array_position(_squares, array_min(_squares)) - 1] as center_id"),
+            F.expr("sqrt(array_min(_squares)) as distance"),
+            F.expr("coalesce(sqrt(get(sort_array(_squares), 1)), double('inf')) as runner_up"),
+        )
     )

@@ -1,4 +1,4 @@
-"""Judge a solution from its assignment: points with a ``center_id`` and a ``distance``.
+"""Score a solution from its assignment: points with a ``center_id`` and a ``distance``.
 
 The k-center objective is the largest distance that remains once the z largest are dropped. Among
 equal distances, the lowest ``point_id`` counts as the farthest.
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
+from tallypoint.functions.vectors import weight_of
 from tallypoint.operators.nearest import CenterIndex, assign_per_plan
 from tallypoint.operators.ranking import top, with_total_before
 from tallypoint.runtime.tasks import ONLY_GROUP
@@ -38,8 +39,8 @@ def objectives(points: DataFrame, centers: DataFrame, plan: str, allowances: Seq
     last = max(allowances, default=0) + 1
     tail = farthest(assign_per_plan(points.select("point_id", "features"), centers, plan, last), last, [plan])
     by_allowance = tail.select(plan, (F.col("position") - 1).alias("z"), F.col("distance").alias("objective"))
-    asked = centers.select(plan).distinct().withColumn("z", F.explode(F.lit(sorted(set(allowances))).cast("array<int>")))
-    return asked.join(by_allowance, [plan, "z"], "left")
+    each_allowance = F.explode(F.lit(sorted(set(allowances))).cast("array<int>"))
+    return centers.select(plan).distinct().withColumn("z", each_allowance).join(by_allowance, [plan, "z"], "left")
 
 
 def with_outlier_flag(assigned: DataFrame, z: int) -> DataFrame:
@@ -89,7 +90,7 @@ def removal_impact(points: DataFrame, index: CenterIndex, z: int) -> DataFrame:
     """
     last = whole_number("z", z, 0) + 1
     assigned = index.assign(points, runner_up=True)
-    old_tail = materialize(farthest(assigned, last).select("position", "point_id", F.col("center_id").alias("owner"), "distance"))
+    old_tail = materialize(farthest(assigned.selectExpr("point_id", "center_id as owner", "distance"), last))
     listed = old_tail.agg(F.collect_list(F.struct("point_id", "owner", "distance"))).scalar()
     staying = index.centers.select("center_id", listed.alias("tail")).selectExpr("center_id", "inline(tail)")
     staying = staying.where("owner != center_id").drop("owner")
@@ -158,13 +159,15 @@ def covering_radius(assigned: DataFrame, allowance: Column, keys: Sequence[str]
     exact = exact.withColumn("beyond", F.expr("outside + farther")).where(runs_out).select(*group, "distance", "beyond")
 
     # Where everything may stay uncovered, the allowance never runs out and the radius is 0.
-    totals = histogram.groupBy(*group, "total_weight", "allowed_weight").agg(F.expr("sum(if(largest > 0, weight, 0L)) as away"))
-    return totals.join(exact, group, "left").selectExpr(
-        *keys, "total_weight", "allowed_weight", "coalesce(distance, 0D) as radius", "coalesce(beyond, away) as uncovered_weight"
+    totals = ["total_weight", "allowed_weight"]
+    return (
+        histogram.groupBy(*group, *totals)
+        .agg(F.expr("sum(if(largest > 0, weight, 0L)) as away"))
+        .join(exact, group, "left")
+        .selectExpr(*keys, *totals, "coalesce(distance, 0D) as radius", "coalesce(beyond, away) as uncovered_weight")
     )
 
 
 def _with_bucket(assigned: DataFrame) -> DataFrame:
     bucket = F.expr(f"coalesce(rint(log2(distance) * {BUCKETS_PER_DOUBLING}), double('-inf'))")
-    weight = F.col("weight") if "weight" in assigned.columns else F.lit(1)
-    return assigned.withColumns({"bucket": bucket, "weight": weight})
+    return assigned.withColumns({"bucket": bucket, "weight": weight_of(assigned)})

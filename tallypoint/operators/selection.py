@@ -16,11 +16,12 @@ from tallypoint.operators.nearest import assign_nearest, assign_per_plan
 from tallypoint.operators.robust import PIVOTS, fit_centers
 from tallypoint.operators.scoring import covering_radius, distance_histogram, objectives
 from tallypoint.operators.summaries import pivot_summary
-from tallypoint.runtime.workspace import materialize
+from tallypoint.operators.traversal import farthest_first
+from tallypoint.runtime.workspace import Counted, materialize
 
-# The outlier shares at which solutions are fitted, and those at which they are judged.
+# The outlier shares at which solutions are fitted, and those at which they are scored.
 FITTING_SHARES = (0.001, 0.02)
-JUDGING_SHARES = (0.0, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05)
+SCORING_SHARES = (0.0, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05)
 
 
 def multi_start(points: DataFrame, k: int, z: int, runs: int, seed: int = 0) -> DataFrame:
@@ -55,6 +56,26 @@ def multi_start(points: DataFrame, k: int, z: int, runs: int, seed: int = 0) ->
     )
 
 
+def optimality_gaps(points: DataFrame, centers: DataFrame, plan: str, z: int) -> DataFrame:
+    """Each plan's ``objective``, next to a ``lower_bound`` that no plan with as many centers can beat.
+
+    Of k + z + 1 farthest-first picks at most z are outliers, so two share a center. The best radius
+    is thus at least half the last pick's gap, and the plan is within ``worst_ratio`` of the best.
+    """
+    sizes = Counted.of(centers.groupBy(plan).agg(F.count("*").alias("center_count")))
+    largest = sizes.frame.agg(F.max("center_count")).first()[0] or 1
+    picks = farthest_first(points, [], coreset_size(largest, z))
+    bounds = picks.select((F.col("pick") - z - 1).alias("center_count"), (F.col("gap") / 2).alias("lower_bound"))
+    return (
+        objectives(points, centers, plan, [z])
+        .join(sizes.for_join(), plan)
+        .join(bounds, "center_count", "left")
+        .fillna(0.0, ["lower_bound"])
+        .select(plan, "center_count", "objective", "lower_bound")
+        .withColumn("worst_ratio", F.try_divide("objective", "lower_bound"))
+    )
+
+
 def candidate_solutions(points: DataFrame, point_count: int, max_k: int) -> DataFrame:
     """``solution, center_id, features``: for every k, centers fitted with few and with many outliers."""
     allowances = [int(share * point_count) for share in FITTING_SHARES]
@@ -85,7 +106,7 @@ def choose_parameters(
     """
     points, point_count = points.select("point_id", "features"), points.count()
     solutions = candidate_solutions(points, point_count, max_k)
-    curves = objective_curves(points, solutions, [int(share * point_count) for share in JUDGING_SHARES])
+    curves = objective_curves(points, solutions, [int(share * point_count) for share in SCORING_SHARES])
     price = F.pow(center_price, "k") * F.pow(outlier_price, F.col("z") * (100 / max(point_count, 1)))
     choice = curves.orderBy(F.col("objective") * price, price, "solution").select("solution", "k", "z").first()
     solution, k, z = choice or (0, 0, 0)

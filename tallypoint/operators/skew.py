@@ -19,8 +19,8 @@ SALTS = 63
 class HotGroups:
     """The groups of a table with more than ``rows`` rows; false if there are none.
 
-    Keys must not be null. Sizes are counted with partial aggregation, so finding a hot group does
-    not itself gather it anywhere.
+    Keys must not be null; without keys the table is one group. Sizes are counted with partial
+    aggregation, so finding a hot group does not itself gather it anywhere.
     """
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], rows: int, max_slices: int | None = None) -> None:
@@ -33,11 +33,11 @@ class HotGroups:
 
     def inside(self, frame: DataFrame) -> DataFrame:
         """The rows of hot groups, with the number of ``slices`` that their group needs."""
-        return frame.join(self._hot.for_join(), self._keys)
+        return self._with_slice_count(frame, "inner")
 
     def outside(self, frame: DataFrame) -> DataFrame:
         """The rows of all other groups."""
-        return frame.join(self._hot.for_join(), self._keys, "left_anti") if self else frame
+        return self._with_slice_count(frame, "left").where("slices is null").drop("slices") if self else frame
 
     def deal(self, frame: DataFrame, by: str, name: str = "slice") -> DataFrame:
         """Add a slice number that spreads each hot group's rows evenly, by the hash of ``by``."""
@@ -50,8 +50,12 @@ class HotGroups:
     def _with_slice(self, frame: DataFrame, name: str, value: Column) -> DataFrame:
         if not self:
             return frame.withColumn(name, F.lit(0))
-        sized = frame.join(self._hot.for_join(), self._keys, "left").fillna({"slices": 1})
-        return sized.withColumn(name, value).drop("slices")
+        return self._with_slice_count(frame, "left").fillna({"slices": 1}).withColumn(name, value).drop("slices")
+
+    def _with_slice_count(self, frame: DataFrame, how: str) -> DataFrame:
+        if not self._keys:
+            return frame.withColumn("slices", self._hot.frame.scalar()).where("slices is not null")
+        return frame.join(self._hot.for_join(), self._keys, how).select(*frame.columns, "slices")
 
 
 def balanced_join(

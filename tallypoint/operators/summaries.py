@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
+from tallypoint.functions.vectors import weight_of
 from tallypoint.operators.nearest import CenterIndex
 from tallypoint.operators.scoring import covering_radius
 from tallypoint.operators.skew import merge_in_stages
@@ -31,9 +32,8 @@ def grid_summary(points: DataFrame, capacity: int, keys: Sequence[str] = ()) ->
     grids nest, so summaries can be fed back in with new points, and the result is the same as
     summarizing everything at once, in any order. Merging therefore adds no error.
     """
-    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
     side = F.col("side") if "side" in points.columns else F.lit(0.0)
-    prepared = points.select(*keys, "point_id", "features", weight.cast("bigint").alias("weight"), side.alias("side"))
+    prepared = points.select(*keys, "point_id", "features", weight_of(points), side.alias("side"))
     coarsen = partial(_coarsen, capacity=whole_number("capacity", capacity, 1))
     return merge_in_stages(prepared, keys, coarsen, GRID_SCHEMA, capacity)
 

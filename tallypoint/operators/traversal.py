@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallypoint.errors import whole_number
 from tallypoint.functions import geometry
 from tallypoint.functions.shards import hashed_shard
-from tallypoint.operators.skew import HotGroups
+from tallypoint.functions.vectors import weight_of
+from tallypoint.operators.skew import HotGroups, merge_in_stages
 from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group, per_packed_row
 from tallypoint.runtime.workspace import Counted, materialize
@@ -31,6 +32,10 @@ OFFER_SCHEMA = "point_id bigint, features array<double>, squared double, kept_ba
 # A slice is packed into a single row, and is therefore kept to a fraction of what a task could hold.
 SLICES_PER_TASK = 4
 
+# Within its share of the group limit, a slice offers this fraction of its points, or at least this many.
+OFFERED_SHARE = 0.25
+OFFERED_ROWS = 2048
+
 # How the measures of a group's slices combine.
 MEASURE_TOTALS = {"weight": F.sum, "point_count": F.sum, "radius": F.max, "worst_error": F.max, "total_error": F.sum}
 
@@ -55,7 +60,7 @@ def farthest_first(
         *(keys or [F.lit(0).alias(ONLY_GROUP)]),
         "point_id",
         "features",
-        (F.col("weight") if "weight" in points.columns else F.lit(1)).cast("bigint").alias("weight"),
+        weight_of(points),
         (F.col("point_id") if start is None else start).alias("start"),
         (size if isinstance(size, Column) else F.lit(whole_number("size", size, 1))).alias("size"),
     )
@@ -81,18 +86,23 @@ def _traverse_in_passes(points: DataFrame, keys: Sequence[str], errors: bool) ->
         .repartition(shuffle_partitions(spark), *keys, "slice")
         .groupBy(*keys, "slice", "slices", "size")
         .agg(F.expr("collect_list((start, point_id, features, weight)) as rows"))
-        .selectExpr(*keys, "slices", "size", "array_min(rows) as first", "rows.point_id", "rows.features", "rows.weight")
+        .withColumn("first", F.array_min("rows"))
+        .select(*keys, "slices", "size", "first", "rows.point_id", "rows.features", "rows.weight")
     )
     first_pick = "array(struct(first.point_id, first.features, cast(null as double) as gap))"
-    firsts = slices.groupBy(*keys, "size").agg(F.min("first").alias("first"))
-    progress = materialize(firsts.selectExpr(*keys, f"{first_pick} as picks", "size - 1 as wanted"))
+    firsts = materialize(slices.groupBy(*keys, "size", "slices").agg(F.min("first").alias("first")))
+    progress = firsts.selectExpr(*keys, f"{first_pick} as picks", "size - 1 as wanted")
+    total_picks, most_slices = (value or 0 for value in firsts.agg(F.sum("size"), F.max("slices")).first())
     # A row of progress holds all picks of a group, so the table is as large as their total.
-    sized = partial(Counted, rows=progress.selectExpr("coalesce(sum(wanted + 1), 0)").first()[0])
+    sized = partial(Counted, rows=total_picks)
 
-    offer = partial(_offer, budget=limit(spark, "group_rows"), at_least=4 * limit(spark, "block_rows"))
+    budget = limit(spark, "group_rows")
+    offer = partial(_offer, budget=budget)
     while not (unfinished := progress.where("wanted > 0")).isEmpty():
         picked = sized(unfinished.selectExpr(*keys, "picks.features as picked", "wanted"))
         offers = per_packed_row(slices.drop("first", "weight").join(picked.for_join(), keys), keys, offer, OFFER_SCHEMA)
+        if most_slices > budget:
+            offers = merge_in_stages(offers, keys, partial(_shortlist, length=budget), OFFER_SCHEMA, budget + 1)
         more = per_group(offers, keys, _accept, f"more array<struct<{PICK_SCHEMA}>>, wanted int")
         advanced = more.join(sized(unfinished.drop("wanted")).for_join(), keys)
         advanced = advanced.selectExpr(*keys, "concat(picks, more) as picks", "wanted")
@@ -164,18 +174,25 @@ def _traverse_whole(group: Columns, errors: bool) -> Columns:
     return {name: [pick[name] for pick in picks] for name in picks[0]} | coverage.measures(group["weight"][order])
 
 
-def _offer(part: Columns, budget: int, at_least: int) -> Columns:
-    """The slice's farthest quarter, within its share of the budget, and the best point kept back."""
+def _offer(part: Columns, budget: int) -> Columns:
     _, (squared,) = geometry.nearest(part["features"], part["picked"])
-    share = max(1, min(budget // part["slices"], max(at_least, len(squared) // 4)))
-    ranked = np.lexsort((part["point_id"], -squared))[: share + 1]
-    return {
-        "point_id": part["point_id"][ranked],
-        "features": part["features"][ranked],
-        "squared": squared[ranked],
-        "kept_back": np.arange(len(ranked)) == share,
-        "wanted": np.full(len(ranked), part["wanted"]),
+    everything = {
+        "point_id": part["point_id"],
+        "features": part["features"],
+        "squared": squared,
+        "kept_back": np.zeros(len(squared), dtype=bool),
+        "wanted": np.full(len(squared), part["wanted"]),
     }
+    length = min(budget // part["slices"], max(OFFERED_ROWS, int(OFFERED_SHARE * len(squared))))
+    return _shortlist(everything, max(length, 1))
+
+
+def _shortlist(offers: Columns, length: int) -> Columns:
+    """The ``length`` farthest offers, and after them the best of the rest, marked as kept back."""
+    ranked = np.lexsort((offers["point_id"], -offers["squared"]))[: length + 1]
+    shortlist = {name: values[ranked] for name, values in offers.items()}
+    shortlist["kept_back"][length:] = True
+    return shortlist
 
 
 def _accept(offers: Columns) -> Columns:

@@ -1,4 +1,4 @@
-"""Queries that judge the hand-placed center plans against the pickups."""
+"""Queries that score the hand-placed center plans against the pickups."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from tallypoint.operators import scoring
 from tallypoint.operators.coresets import with_shards
 from tallypoint.operators.enclosing import recenter
 from tallypoint.operators.nearest import CenterIndex, assign_per_plan
+from tallypoint.operators.selection import optimality_gaps
 from tallypoint.plans.inputs import OUTLIERS, SHARDS, pickups, planned_centers, weighted_pickups
 
 ALLOWANCES = [0, 1, 3, 100, 300]
@@ -46,6 +47,11 @@ def kcenter_objective(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("plan_name", "z", points.agg(F.count("*")).scalar().alias("point_count"), "objective")
 
 
+def plan_optimality_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each plan's objective can at most be from the best plan with as many centers."""
+    return optimality_gaps(pickups(spark, folder), planned_centers(spark, folder), "plan_name", OUTLIERS)
+
+
 def uncovered_weight(spark: SparkSession, folder: str) -> DataFrame:
     """What each plan leaves uncovered on a doubling ladder of radii, and where that is at most 100."""
     ladder = scoring.uncovered_by_radius(_weighted_distances(spark, folder), RADIUS_LADDER, ["plan_name"])

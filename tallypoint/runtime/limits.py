@@ -34,5 +34,13 @@ def limit(spark: SparkSession, name: str) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for compute-heavy stages that must not be coalesced by size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of compute-heavy stages, which must not be coalesced by their input size.
+
+    That is the session's shuffle width or, where nobody has chosen one, a task per core.
+    """
+    if chosen := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(chosen)
+    context = spark.sparkContext
+    # A cluster that is still starting up reports only the cores that it has so far.
+    at_least = 1 if context.master.startswith("local") else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(context.defaultParallelism, at_least)

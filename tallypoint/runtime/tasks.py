@@ -35,6 +35,11 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def to_columns(rows: pa.Table) -> Columns:
+    """Every column of an Arrow table through ``to_numpy``."""
+    return {name: to_numpy(rows[name]) for name in rows.column_names}
+
+
 def to_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     """The inverse of ``to_numpy``. Plain lists are accepted too, also of arrays that differ in length."""
     if not pa.types.is_list(kind) or pa.types.is_struct(kind.value_type):
@@ -53,7 +58,7 @@ def per_group(frame: DataFrame, keys: Sequence[str], work: Callable[[Columns], C
     result, layout = _result_schema(frame, keys, schema)
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
-        return _answer(layout, key, work, _columns(rows.drop_columns(keys)))
+        return _answer(layout, key, work, to_columns(rows.drop_columns(keys)))
 
     return _spread(frame, keys).groupBy(*keys).applyInArrow(run, result)
 
@@ -67,7 +72,7 @@ def per_cogroup(
     def run(key: tuple, left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         if not len(left_rows) or not len(right_rows):
             return layout.empty_table()
-        sides = [_columns(rows.drop_columns(keys)) for rows in (left_rows, right_rows)]
+        sides = [to_columns(rows.drop_columns(keys)) for rows in (left_rows, right_rows)]
         return _answer(layout, key, work, *sides)
 
     # Fresh column identities keep the sides apart when both derive from the same table.
@@ -100,7 +105,7 @@ def per_chunk(frame: DataFrame, keys: Sequence[str], work: Callable[[Columns], C
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in map(pa.Table.from_batches, gather(batches, chunk_rows)):
             for key, rows in _split(chunk, keys):
-                yield from _answer(layout, key, work, _columns(rows.drop_columns(keys))).to_batches()
+                yield from _answer(layout, key, work, to_columns(rows.drop_columns(keys))).to_batches()
 
     return frame.mapInArrow(run, result)
 
@@ -138,10 +143,6 @@ def _result_schema(frame: DataFrame, keys: Sequence[str], schema: str) -> tuple[
     return result, to_arrow_schema(result)
 
 
-def _columns(rows: pa.Table) -> Columns:
-    return {name: to_numpy(rows[name]) for name in rows.column_names}
-
-
 def _unpack(cell: pa.Scalar) -> Any:
     return to_numpy(cell.values) if isinstance(cell, pa.ListScalar) else cell.as_py()
 

@@ -21,12 +21,12 @@ def alert_uncovered(
     Rows with a broken vector go to ``quarantine``. ``sites`` has ``x`` and ``y`` and may be of any size.
     """
 
-    def judge(batch: DataFrame) -> Tables:
+    def screen(batch: DataFrame) -> Tables:
         checked = check_points(batch, 2).select(*batch.columns, "status")
         usable = on_plane(checked.where("status = 'ok'").drop("status"))
         return {"alerts": outside_all(usable, sites, radius), "quarantine": checked.where("status != 'ok'")}
 
-    return StreamJob(rows.sparkSession, root, interval).update(rows, judge)
+    return StreamJob(rows.sparkSession, root, interval).update(rows, screen)
 
 
 def track_daily_clusters(

@@ -1,6 +1,7 @@
 """The Spark session, data folders and size limits that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,17 @@ from tallypoint.runtime.limits import PREFIX
 from tallypoint.runtime.session import build_session
 from tests import made_up_tables
 
+# Limits at which the made-up tables overflow every single-task and broadcast route.
+TINY_LIMITS = {
+    "broadcast_rows": 3,
+    "inline_coordinates": 0,
+    "group_rows": 50,
+    "solver_rows": 60,
+    "tile_rows": 16,
+    "bucket_rows": 30,
+    "block_rows": 6,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +29,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs spend their time on describing plans and call sites, not on rows.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         # A zone far from UTC, with daylight saving, exposes any date that depends on the session.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -28,20 +44,37 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def limits(spark):
-    """Lower size limits for one test, so that a few rows take the routes meant for billions."""
+def configure(spark):
+    """Change a session setting for one test."""
     changed = []
 
-    def lower(**values):
-        for name, value in values.items():
-            spark.conf.set(PREFIX + name, str(value))
-            changed.append(PREFIX + name)
+    def change(key, value):
+        spark.conf.set(key, str(value))
+        changed.append(key)
 
-    yield lower
+    yield change
     for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def limits(configure):
+    """Lower size limits for one test, so that a few rows take the routes meant for billions."""
+
+    def lower(**values):
+        for name, value in values.items():
+            configure(PREFIX + name, value)
+
+    return lower
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep even a few rows spread over all shuffle partitions and over several Arrow batches."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """The smallest folder of sample tables."""
@@ -72,3 +105,30 @@ def unplanned_data(tmp_path_factory):
 def folder(request):
     """The data folder that the test's parameter names."""
     return request.getfixturevalue(f"{request.param}_data")
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Start the queries of all selected tests in a module at once; small ones leave most cores idle."""
+    cramped = spark.newSession()
+    for name, value in TINY_LIMITS.items():
+        cramped.conf.set(PREFIX + name, str(value))
+
+    def run(query, session, path):
+        return query(session, path).toArrow()
+
+    pool, futures = ThreadPoolExecutor(max_workers=6), {}
+    for item in request.session.items:
+        if item.module is request.module and "result" in item.fixturenames:
+            given = item.callspec.params
+            session = cramped if item.get_closest_marker("tiny_limits") else spark
+            path = request.getfixturevalue(f"{given['folder']}_data")
+            futures[item.nodeid] = pool.submit(run, given["query"], session, path)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries, query, folder):
+    """What the test's ``query`` returns on its ``folder``, as an Arrow table."""
+    return running_queries[request.node.nodeid].result()

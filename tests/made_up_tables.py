@@ -25,7 +25,8 @@ PRODUCTS = ["9", "10", "010", "7b", "7B", " 7B", "", "é", "é", "～", "\U0001
 PRODUCTS += [f"P{number}" for number in range(40)]
 CUSTOMERS = ["", " 1", "1", "1.0", *(f"c{number}" for number in range(250))]
 COUNTRIES = ["Italy", "Italy", "United_Kingdom", "United_Kingdom", "italy", "Italy ", "", "all", "Türkiye", "a/b=c"]
-QUANTITY_TEXTS = ["1", "2", " 3 ", "+2", "004", "0", "-0", "-1", "2.0", "n/a", "", "9" * 18, "9" * 19, "٣", "\t1", "1\n"]
+QUANTITY_TEXTS = ["1", "2", " 3 ", "+2", "004", "0", "-0", "-1", "2.0", "n/a", "", "٣", "\t1", "1\n"]
+QUANTITY_TEXTS += ["9" * 18, "9" * 19]
 BROKEN_FIELDS = ["", " ", "NaN", "-inf", "1e999", "?", "1d", "0x1p3", "1_0", "١", "\t1", "1\n", ".", "1e", "--1", "1 1"]
 BROKEN_VECTORS = [None, [], [1.0], [1.0, 2.0, 3.0, 4.0], [nan, 0.0], [0.0, inf], [-inf, 0.0], [1.0, None]]
 START = datetime.datetime(2023, 8, 20)
@@ -110,7 +111,8 @@ def purchase_log(chance):
         quantity = chance.choice(["1", chance.choice(QUANTITY_TEXTS)])
         fields = ["N1", product, description, quantity, "2024-01-01", price, customer, chance.choice(COUNTRIES)]
         rows.append((chance.choice(["a.csv", "A.csv", "b.csv"]), ",".join(fields)))
-    rows += [("odd.csv", line) for line in ["", "", "invoice,product,description,quantity", "a,b,c,7", ",,,1,,,,", "a;b"]]
+    strange = ["", "", "invoice,product,description,quantity", "a,b,c,7", ",,,1,,,,", "a;b"]
+    rows += [("odd.csv", line) for line in strange]
     rows += [("again.csv", line) for name, line in rows if name == "b.csv"]
     return with_ids(chance, rows)
 
@@ -185,7 +187,8 @@ def point_files(chance):
     files = {f"set{number}.txt": points for number, points in enumerate(small_sets(chance, 2))}
     files |= {"line.txt": small_sets(chance, 1)[1], "wide.txt": small_sets(chance, 20)[0]}
     rows = [(name, ",".join(spell(chance, value) for value in point)) for name in files for point in files[name]]
-    rows += [("mixed.txt", "1,2"), ("mixed.txt", "1,2,3"), ("blank.txt", "1,2"), ("blank.txt", ""), ("words.txt", "x,y")]
+    rows += [("mixed.txt", "1,2"), ("mixed.txt", "1,2,3")]
+    rows += [("blank.txt", "1,2"), ("blank.txt", ""), ("words.txt", "x,y")]
     return with_ids(chance, rows)
 
 

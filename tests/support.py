@@ -13,17 +13,6 @@ from tallypoint.runtime import files
 from tallypoint.runtime.workspace import local_table
 from tallypoint.sources.tables import SCHEMAS, table_path
 
-# Limits at which the made-up tables overflow every single-task and broadcast route.
-TINY_LIMITS = {
-    "broadcast_rows": 3,
-    "inline_coordinates": 0,
-    "group_rows": 50,
-    "solver_rows": 60,
-    "tile_rows": 16,
-    "bucket_rows": 30,
-    "block_rows": 6,
-}
-
 
 def run_sql(statement, folder):
     """Run a DuckDB statement with the folder's tables as views, and return an Arrow table."""

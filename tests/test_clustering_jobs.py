@@ -12,15 +12,19 @@ from tallypoint.operators.coresets import shard_coresets, with_shards
 from tallypoint.runtime.workspace import local_table
 from tests.support import points_table, rows_of
 
-
-def knots(*middles):
-    """Four points at and next to each middle."""
-    steps = [(0, 0), (0.1, 0.1), (-0.1, -0.1), (0, -0.1)]
-    return [(x + east, y + north) for x, y in middles for east, north in steps]
-
-
-CLOSE_KNOTS = [*knots((1, 1), (4, 1), (1, 4)), (2, 2), (2.2, 2), (4, 4)]
-FAR_KNOTS = [*knots((1, 1), (10, 1), (1, 10)), (2, 2), (2.2, 2), (50, 50), (-50, -50)]
+# Sample point sets: three knots of four points each, two points between them, and stray points.
+CLOSE_KNOTS = [
+    *[(1, 1), (1.1, 1.1), (0.9, 0.9), (1, 0.9)],
+    *[(4, 1), (4.1, 1.1), (3.9, 0.9), (4, 0.9)],
+    *[(1, 4), (1.1, 4.1), (0.9, 3.9), (1, 3.9)],
+    *[(2, 2), (2.2, 2), (4, 4)],
+]
+FAR_KNOTS = [
+    *[(1, 1), (1.1, 1.1), (0.9, 0.9), (1, 0.9)],
+    *[(10, 1), (10.1, 1.1), (9.9, 0.9), (10, 0.9)],
+    *[(1, 10), (1.1, 10.1), (0.9, 9.9), (1, 9.9)],
+    *[(2, 2), (2.2, 2), (50, 50), (-50, -50)],
+]
 
 
 def write_points(path, points):
@@ -31,7 +35,11 @@ def write_points(path, points):
 
 @pytest.mark.parametrize(
     "z, final_radius, guesses, centers, objective",
-    [(3, 0.05, 1, [0, 4, 8], math.sqrt(0.02)), (1, 0.8, 5, [0, 4, 8], math.sqrt(2.44)), (0, 1.6, 6, [0], math.sqrt(18))],
+    [
+        (3, 0.05, 1, [0, 4, 8], math.sqrt(0.02)),
+        (1, 0.8, 5, [0, 4, 8], math.sqrt(2.44)),
+        (0, 1.6, 6, [0], math.sqrt(18)),
+    ],
 )
 def test_direct_solution(spark, tmp_path, z, final_radius, guesses, centers, objective):
     run_direct_kcenter(spark, write_points(tmp_path / "knots.txt", CLOSE_KNOTS), 3, z, str(tmp_path / "out"))
@@ -81,8 +89,9 @@ def test_two_round_job_quarantines_bad_lines_or_fails_when_strict(spark, tmp_pat
 
 @pytest.mark.parametrize("k, z, shards", [(0, 3, 1), (3, -1, 1), (3, 3, 0), ("3.5", 3, 1)])
 def test_two_round_job_refuses_parameters_out_of_range(spark, tmp_path, k, z, shards):
+    path = write_points(tmp_path / "knots.txt", FAR_KNOTS)
     with pytest.raises(InvalidArgument):
-        run_two_round_kcenter(spark, write_points(tmp_path / "knots.txt", FAR_KNOTS), k, z, shards, str(tmp_path / "out"))
+        run_two_round_kcenter(spark, path, k, z, shards, str(tmp_path / "out"))
 
 
 def test_direct_job_refuses_bad_parameters_and_missing_input(spark, tmp_path):

@@ -42,7 +42,8 @@ def test_listing_is_in_string_order_whatever_the_partitions(spark, log, tmp_path
     report = run_popularity(spark, partitions, 0, country, log, str(tmp_path / "out"))
     assert rows_of(report) == [(product, place, n, 8, pairs) for place, (product, n) in enumerate(products, start=1)]
     entries = "".join(f"Product {product} Popularity {n}; \n" for product, n in products)
-    assert read_text_folder(tmp_path / "out/report") == f"Number of rows = 8\nProduct-Customer Pairs = {pairs}\n{entries}"
+    heading = f"Number of rows = 8\nProduct-Customer Pairs = {pairs}\n"
+    assert read_text_folder(tmp_path / "out/report") == heading + entries
 
 
 def test_top_list_breaks_ties_by_id(spark, log, tmp_path, capsys):

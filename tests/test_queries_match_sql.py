@@ -6,7 +6,7 @@ import pytest
 
 from tallypoint.plans import clustering, points, purchases, scoring, streams
 from tallypoint.plans.catalog import QUERIES
-from tests.support import TINY_LIMITS, assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
     query: statement
@@ -24,6 +24,7 @@ HAVE_LARGE_ROUTES = [
     purchases.monthly_top_products,
     purchases.shared_buyer_products,
     purchases.greedy_buyer_cover,
+    points.euclidean_distances,
     points.pairwise_distances,
     points.nearest_site,
     points.ball_members,
@@ -45,22 +46,20 @@ HAVE_LARGE_ROUTES = [
 ]
 
 
-def check(spark, query, folder):
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(STATEMENTS[query], folder))
+@pytest.mark.tiny_limits
+@pytest.mark.parametrize("folder", ["odd"], indirect=True)
+@pytest.mark.parametrize("query", HAVE_LARGE_ROUTES)
+def test_result_beyond_the_size_limits(query, folder, result):
+    assert_same_rows(result, run_sql(STATEMENTS[query], folder))
 
 
 @pytest.mark.parametrize("folder", ["sample", "odd", "barren"], indirect=True)
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_result(spark, query, folder):
-    check(spark, query, folder)
+def test_result(query, folder, result):
+    assert_same_rows(result, run_sql(STATEMENTS[query], folder))
 
 
+@pytest.mark.parametrize("folder", ["unplanned"], indirect=True)
 @pytest.mark.parametrize("query", NEED_CENTERS)
-def test_result_without_centers(spark, query, unplanned_data):
-    check(spark, query, unplanned_data)
-
-
-@pytest.mark.parametrize("query", HAVE_LARGE_ROUTES)
-def test_result_beyond_the_size_limits(spark, query, odd_data, limits):
-    limits(**TINY_LIMITS)
-    check(spark, query, odd_data)
+def test_result_without_centers(query, folder, result):
+    assert_same_rows(result, run_sql(STATEMENTS[query], folder))

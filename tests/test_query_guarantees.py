@@ -13,7 +13,10 @@ from tests import brute_force
 from tests.brute_force import Points, distances, radius_after_dropping, radius_lower_bound
 from tests.support import rows_of, run_sql
 
-on_both_folders = pytest.mark.parametrize("folder", ["sample", "odd"], indirect=True)
+
+def checks(query):
+    """Run a test on the result of ``query``, for the sample tables and for the odd ones."""
+    return pytest.mark.parametrize("query, folder", [(query, "sample"), (query, "odd")], indirect=["folder"])
 
 
 def pickups(folder, condition="true"):
@@ -24,8 +27,7 @@ def line_points(folder):
     return Points(f"with {LINE_POINTS} select line_id, features from line_points", folder)
 
 
-def result(query, spark, folder):
-    table = query(spark, folder).toArrow()
+def in_order(table):
     return table.sort_by(table.column_names[0]).to_pandas()
 
 
@@ -40,9 +42,9 @@ def assert_means_are_settled(members, owners, centers):
     assert np.square(members - means[owners]).sum() >= 0.999 * np.square(members - centers[owners]).sum()
 
 
-@on_both_folders
-def test_buyer_shards_split_the_pairs_and_add_up(spark, folder):
-    pairs = purchases.shard_distinct_pairs(spark, folder).toArrow()
+@checks(purchases.shard_distinct_pairs)
+def test_buyer_shards_split_the_pairs_and_add_up(spark, folder, result):
+    pairs = result
     assert rows_of(pairs, "product_id", "customer_id") == rows_of(run_sql(PRODUCT_CUSTOMER_PAIRS, folder))
     buyers = set(rows_of(pairs, "customer_id", "shard"))
     assert len(buyers) == len(dict(buyers))
@@ -54,36 +56,40 @@ def test_buyer_shards_split_the_pairs_and_add_up(spark, folder):
     assert rows_of(purchases.shard_popularity(spark, folder)) == expected
 
 
-@on_both_folders
-def test_sketches_are_exact_on_few_buyers(spark, folder):
-    assert rows_of(purchases.approx_product_popularity(spark, folder)) == rows_of(run_sql(PRODUCT_POPULARITY, folder))
+@checks(purchases.approx_product_popularity)
+def test_sketches_are_exact_on_few_buyers(folder, result):
+    assert rows_of(result) == rows_of(run_sql(PRODUCT_POPULARITY, folder))
+
+
+@checks(purchases.popularity_sketch_rollup)
+def test_quarters_from_sketches_are_exact_on_few_buyers(folder, result):
     quarters = f"""
         with {BOUGHT} select product_id, date_trunc('quarter', sold_at)::date, count(distinct month(sold_at)), {BUYERS}
         from bought where sold_at is not null group by all"""
-    assert rows_of(purchases.popularity_sketch_rollup(spark, folder)) == rows_of(run_sql(quarters, folder))
+    assert rows_of(result) == rows_of(run_sql(quarters, folder))
 
 
-@on_both_folders
-def test_frequent_products_are_those_above_the_share(spark, folder):
+@checks(purchases.approx_frequent_products)
+def test_frequent_products_are_those_above_the_share(folder, result):
     counts = dict(rows_of(run_sql(PRODUCT_PURCHASE_COUNTS, folder), "product_id", "purchase_rows"))
-    total, reported = sum(counts.values()), rows_of(purchases.approx_frequent_products(spark, folder))
+    total, reported = sum(counts.values()), rows_of(result)
     assert {product for product in counts if counts[product] >= 0.005 * total} <= {row[0] for row in reported}
     for product, estimate, total_rows in reported:
         assert counts[product] >= 0.004 * total and abs(estimate - counts[product]) <= total / 1000
         assert total_rows == total
 
 
-@on_both_folders
-def test_every_pickup_gets_a_shard(spark, folder):
-    shards = result(points.assign_shards, spark, folder)
+@checks(points.assign_shards)
+def test_every_pickup_gets_a_shard(folder, result):
+    shards = in_order(result)
     assert [(point,) for point in shards.point_id] == rows_of(run_sql("select point_id from pickups", folder))
     even = len(shards) / 16
     assert np.abs(np.bincount(shards.shard, minlength=16) - even).max() <= 6 * math.sqrt(even) + 6
 
 
-@on_both_folders
-def test_estimated_ball_weights_lie_between_two_exact_ones(spark, folder):
-    truth, got = pickups(folder, "weight >= 0"), result(points.approx_ball_weights, spark, folder)
+@checks(points.approx_ball_weights)
+def test_estimated_ball_weights_lie_between_two_exact_ones(folder, result):
+    truth, got = pickups(folder, "weight >= 0"), in_order(result)
     matrix = distances(truth.features, truth.features)
     assert list(got.point_id) == truth.ids
     assert ((matrix <= 18_000) @ truth["weight"] <= got.weight_estimate).all()
@@ -91,9 +97,9 @@ def test_estimated_ball_weights_lie_between_two_exact_ones(spark, folder):
     assert list(got.weight_estimate) == list(got.weight_estimate[matrix.argmin(axis=1)])
 
 
-@on_both_folders
-def test_net_centers_are_apart_and_cover_everything(spark, folder):
-    truth, got = pickups(folder), result(points.radius_net, spark, folder)
+@checks(points.radius_net)
+def test_net_centers_are_apart_and_cover_everything(folder, result):
+    truth, got = pickups(folder), in_order(result)
     centers = np.unique(got.center_point_id)
     assert (distances(truth.at(centers), truth.at(centers)) <= 150).sum() == len(centers)
     matrix = distances(truth.features, truth.at(centers))
@@ -102,9 +108,9 @@ def test_net_centers_are_apart_and_cover_everything(spark, folder):
     assert list(got.distance) == list(matrix.min(axis=1)) and got.distance.max() <= 150
 
 
-@on_both_folders
-def test_near_neighbors_are_nearly_the_nearest(spark, folder):
-    truth, got = line_points(folder), result(points.approx_nearest_neighbor, spark, folder)
+@checks(points.approx_nearest_neighbor)
+def test_near_neighbors_are_nearly_the_nearest(folder, result):
+    truth, got = line_points(folder), in_order(result)
     matrix = distances(truth.features, truth.features) + np.diag(np.full(len(truth), np.inf))
     assert list(got.line_id) == truth.ids
     assert list(got.distance) == list(matrix[np.arange(len(truth)), np.searchsorted(truth.ids, got.neighbor_id)])
@@ -112,10 +118,10 @@ def test_near_neighbors_are_nearly_the_nearest(spark, folder):
     assert not got.distance[matrix.min(axis=1) == 0].any()
 
 
-@on_both_folders
-def test_distance_quantiles_stand_near_their_rank(spark, folder):
+@checks(scoring.approx_distance_quantiles)
+def test_distance_quantiles_stand_near_their_rank(folder, result):
     truth = Points(f"with {ASSIGNED} select point_id, features, center_id, distance from assigned", folder)
-    got = rows_of(scoring.approx_distance_quantiles(spark, folder))
+    got = rows_of(result)
     assert [row[:2] for row in got] == [(c, p) for c in np.unique(truth["center_id"]) for p in scoring.PERMILLES]
     for center, permille, count, distance in got:
         own = np.sort(truth["distance"][truth["center_id"] == center])
@@ -123,10 +129,22 @@ def test_distance_quantiles_stand_near_their_rank(spark, folder):
         assert count == len(own) and np.abs(ranks - count * permille / 1000).min() <= count / 1000 + 1
 
 
-@on_both_folders
-def test_recentering_comes_close_to_the_smallest_circle(spark, folder):
+@checks(scoring.plan_optimality_gap)
+def test_no_plan_beats_its_lower_bound(folder, result):
+    truth, got = pickups(folder), rows_of(result)
+    centers = Points(f"with {ASSIGNED} select center_id, features, plan_name from centers", folder)
+    assert [row[0] for row in got] == sorted(set(centers["plan_name"]))
+    for plan, k, objective, lower_bound, ratio in got:
+        own = centers.features[centers["plan_name"] == plan]
+        *earlier, last = truth.features[brute_force.farthest_first(truth.features, k + 101)]
+        assert (k, objective) == (len(own), radius_after_dropping(truth.gaps_to(own), 100))
+        assert lower_bound == distances(earlier, [last]).min() / 2 and ratio == objective / lower_bound >= 1
+
+
+@checks(scoring.recenter_clusters)
+def test_recentering_comes_close_to_the_smallest_circle(folder, result):
     kept = f"with {ASSIGNED} select point_id, features, center_id, distance from assigned where place > 100"
-    truth, got = Points(kept, folder), rows_of(scoring.recenter_clusters(spark, folder))
+    truth, got = Points(kept, folder), rows_of(result)
     assert [row[0] for row in got] == list(np.unique(truth["center_id"]))
     for center, count, old_radius, x, y, new_radius in got:
         own = truth["center_id"] == center
@@ -135,9 +153,9 @@ def test_recentering_comes_close_to_the_smallest_circle(spark, folder):
         assert new_radius <= min(old_radius, 1.01 * brute_force.enclosing_radius(truth.features[own]))
 
 
-@on_both_folders
-def test_weighted_centers_are_within_six_times_the_best(spark, folder):
-    truth, got = pickups(folder, "weight >= 0"), result(clustering.approx_weighted_kcenter, spark, folder)
+@checks(clustering.approx_weighted_kcenter)
+def test_weighted_centers_are_within_six_times_the_best(folder, result):
+    truth, got = pickups(folder, "weight >= 0"), in_order(result)
     weights, gaps = truth["weight"], truth.gaps_to(got[["x", "y"]])
     assert 1 <= len(got) <= 10 and (truth.at(got.point_id) == got[["x", "y"]]).all(axis=None)
     assert only(got.total_weight) == weights.sum()
@@ -146,18 +164,19 @@ def test_weighted_centers_are_within_six_times_the_best(spark, folder):
     assert only(got.radius) <= 6 * radius_lower_bound(truth.features, 10, 100, weights)
 
 
-@on_both_folders
-def test_centers_despite_an_outlier_share_are_within_six_times_the_best(spark, folder):
-    truth, got = line_points(folder), result(clustering.kcenter_outlier_share, spark, folder)
+@checks(clustering.kcenter_outlier_share)
+def test_centers_despite_an_outlier_share_are_within_six_times_the_best(folder, result):
+    truth, got = line_points(folder), in_order(result)
     z = len(truth) // 100
     assert 1 <= len(got) <= 10 and (only(got.point_count), only(got.z)) == (len(truth), z)
     assert only(got.objective) == radius_after_dropping(truth.gaps_to(truth.at(got.line_id)), 2 * z)
     assert only(got.objective) <= 6 * radius_lower_bound(truth.features, 10, z)
 
 
+@pytest.mark.parametrize("query", [clustering.kcenter_request_batch])
 @pytest.mark.parametrize("folder, valid", [("sample", 7), ("odd", 5)], indirect=["folder"])
-def test_each_clustering_request_gets_the_brute_force_answer(spark, folder, valid):
-    truth, got = pickups(folder), rows_of(clustering.kcenter_request_batch(spark, folder))
+def test_each_clustering_request_gets_the_brute_force_answer(folder, result, valid):
+    truth, got = pickups(folder), rows_of(result)
     arguments = dict(rows_of(run_sql("select request_id, arguments from run_requests", folder)))
     assert len(got) == valid
     for request, *answer in got:
@@ -167,9 +186,9 @@ def test_each_clustering_request_gets_the_brute_force_answer(spark, folder, vali
         assert answer == [len(centers), guesses, objective]
 
 
-@on_both_folders
-def test_multi_start_scores_every_run_and_marks_the_best(spark, folder):
-    truth, got = pickups(folder), result(clustering.kcenter_multi_start, spark, folder)
+@checks(clustering.kcenter_multi_start)
+def test_multi_start_scores_every_run_and_marks_the_best(folder, result):
+    truth, got = pickups(folder), in_order(result)
     best = got[got.is_best]
     assert best.run.nunique() == 1 and only(best.objective) == got.objective.min()
     assert got.groupby("run").point_id.apply(frozenset).nunique() > 1
@@ -179,17 +198,18 @@ def test_multi_start_scores_every_run_and_marks_the_best(spark, folder):
         assert list(run.distance_to_best) == list(distances(run[["x", "y"]], best[["x", "y"]]).min(axis=1))
 
 
+@pytest.mark.parametrize("query", [clustering.kcenter_parameter_choice])
 @pytest.mark.parametrize("folder, groups", [("sample", 10), ("odd", 7)], indirect=["folder"])
-def test_parameter_choice_finds_the_planted_groups(spark, folder, groups):
-    truth, got = line_points(folder), result(clustering.kcenter_parameter_choice, spark, folder)
+def test_parameter_choice_finds_the_planted_groups(folder, result, groups):
+    truth, got = line_points(folder), in_order(result)
     assert len(got) == only(got.k) == groups and only(got.z) <= len(truth) / 50
     assert only(got.objective) == radius_after_dropping(truth.gaps_to(truth.at(got.line_id)), only(got.z))
 
 
-@on_both_folders
-def test_holdout_model_rests_on_training_points_alone(spark, folder):
+@checks(clustering.kcenter_model_holdout)
+def test_holdout_model_rests_on_training_points_alone(folder, result):
     everyone, training = pickups(folder, "seen_at is not null"), pickups(folder, "seen_at < '2023-10-01'")
-    got = result(clustering.kcenter_model_holdout, spark, folder)
+    got = in_order(result)
     centers, threshold = np.unique(got.center_point_id), only(got.threshold)
     matrix = distances(everyone.features, training.at(centers))
     assert list(got.point_id) == everyone.ids and list(got.point_id[got.is_training]) == training.ids
@@ -199,9 +219,9 @@ def test_holdout_model_rests_on_training_points_alone(spark, folder):
     assert threshold <= 6 * radius_lower_bound(training.features, 10, 100)
 
 
-@on_both_folders
-def test_kmeans_settles_below_its_farthest_first_start(spark, folder):
-    truth, got = line_points(folder), result(clustering.kmeans_baseline, spark, folder)
+@checks(clustering.kmeans_baseline)
+def test_kmeans_settles_below_its_farthest_first_start(folder, result):
+    truth, got = line_points(folder), in_order(result)
     centroids = np.stack(got.centroid)
     owners, gaps = distances(truth.features, centroids).argmin(axis=1), truth.gaps_to(centroids)
     assert list(got.cluster_id) == list(range(1, len(got) + 1)) and len(got) <= 10
@@ -213,9 +233,9 @@ def test_kmeans_settles_below_its_farthest_first_start(spark, folder):
     assert_means_are_settled(truth.features, owners, centroids)
 
 
-@on_both_folders
-def test_trimmed_kmeans_settles_below_the_proposed_plan(spark, folder):
-    truth, got = pickups(folder), result(clustering.trimmed_kmeans, spark, folder)
+@checks(clustering.trimmed_kmeans)
+def test_trimmed_kmeans_settles_below_the_proposed_plan(folder, result):
+    truth, got = pickups(folder), in_order(result)
     centers = got[["x", "y"]].to_numpy()
     members = truth.features[np.argsort(-truth.gaps_to(centers), kind="stable")[100:]]
     matrix = distances(members, centers)
@@ -228,12 +248,12 @@ def test_trimmed_kmeans_settles_below_the_proposed_plan(spark, folder):
     assert_means_are_settled(members, owners, centers)
 
 
-@on_both_folders
-def test_customer_segments_beat_farthest_first(spark, folder):
+@checks(clustering.customer_segments)
+def test_customer_segments_beat_farthest_first(folder, result):
     statement = f"""
         with {BOUGHT} select customer_id, [count(distinct product_id), count(*), sum(quantity)]::double[] as features
         from bought where customer_id <> '' group by 1"""
-    truth, got = Points(statement, folder), result(clustering.customer_segments, spark, folder)
+    truth, got = Points(statement, folder), in_order(result)
     assert list(got.customer_id) == truth.ids
     assert (got[["product_count", "purchase_rows"]] == truth.features[:, :2]).all(axis=None)
 
@@ -241,15 +261,16 @@ def test_customer_segments_beat_farthest_first(spark, folder):
     truth.features = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     centers = truth.at(set(got.center_customer_id))
     assert len(centers) <= 10 and list(got.distance) == pytest.approx(list(truth.gaps_to(centers)))
-    assert list(got.distance) == pytest.approx(np.linalg.norm(truth.features - truth.at(got.center_customer_id), axis=1))
+    offsets = truth.features - truth.at(got.center_customer_id)
+    assert list(got.distance) == pytest.approx(np.linalg.norm(offsets, axis=1))
     assert set(np.flatnonzero(got.is_outlier)) == set(np.argsort(-got.distance, kind="stable")[:100])
     plain = truth.features[brute_force.farthest_first(truth.features, 10)]
     assert got.distance[~got.is_outlier].max() <= radius_after_dropping(truth.gaps_to(plain), 100) + 1e-9
 
 
-@on_both_folders
-def test_stream_coreset_accounts_for_every_point_within_its_radius(spark, folder):
-    truth, got = pickups(folder), result(streams.stream_coreset, spark, folder)
+@checks(streams.stream_coreset)
+def test_stream_coreset_accounts_for_every_point_within_its_radius(folder, result):
+    truth, got = pickups(folder), in_order(result)
     assert len(got) <= 1110 and (truth.at(got.point_id) == got[["x", "y"]]).all(axis=None)
     # With so few distinct positions each keeps its own representative.
     assert only(got.radius) == 0
@@ -257,19 +278,19 @@ def test_stream_coreset_accounts_for_every_point_within_its_radius(spark, folder
     assert got.weight.sum() == len(truth)
 
 
-@on_both_folders
-def test_stream_centers_are_within_six_times_the_best(spark, folder):
-    truth, got = pickups(folder), result(streams.stream_kcenter_outliers, spark, folder)
+@checks(streams.stream_kcenter_outliers)
+def test_stream_centers_are_within_six_times_the_best(folder, result):
+    truth, got = pickups(folder), in_order(result)
     assert 1 <= len(got) <= 10 and only(got.point_count) == len(truth)
     assert only(got.objective) == radius_after_dropping(truth.gaps_to(truth.at(got.point_id)), 100)
     assert only(got.objective) <= 6 * radius_lower_bound(truth.features, 10, 100)
 
 
-@on_both_folders
-def test_sliding_centers_come_from_the_last_thirty_days(spark, folder):
+@checks(streams.stream_sliding_kcenter)
+def test_sliding_centers_come_from_the_last_thirty_days(folder, result):
     last_day = pickups(folder, "seen_at is not null")["seen_at"].max().item().date()
     window = pickups(folder, f"seen_at >= '{last_day - datetime.timedelta(days=29)}'")
-    got = result(streams.stream_sliding_kcenter, spark, folder)
+    got = in_order(result)
     assert 1 <= len(got) <= 10 and (only(got.window_end), only(got.point_count)) == (last_day, len(window))
     gaps = window.gaps_to(window.at(got.point_id))
     assert only(got.objective.fillna(-1)) == (radius_after_dropping(gaps, 100) if len(window) > 100 else -1)
@@ -299,5 +320,11 @@ def test_sliding_centers_come_from_the_last_thirty_days(spark, folder):
         streams.stream_sliding_kcenter,
     ],
 )
-def test_no_input_gives_no_rows(spark, query, barren_data):
-    assert query(spark, barren_data).collect() == []
+@pytest.mark.parametrize("folder", ["barren"], indirect=True)
+def test_no_input_gives_no_rows(result):
+    assert result.num_rows == 0
+
+
+@pytest.mark.parametrize("query, folder", [(scoring.plan_optimality_gap, "barren")], indirect=["folder"])
+def test_plans_without_points_have_no_objective(result):
+    assert rows_of(result, "objective", "lower_bound", "worst_ratio") == [(None, 0.0, None)] * 3

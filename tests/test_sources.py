@@ -1,8 +1,11 @@
 """Reading lines, parsing them and loading them into tables."""
 
+from math import nan
+
 import pytest
 from pyspark.sql.types import StructType
 
+from tallypoint.cli import main
 from tallypoint.errors import BadInput
 from tallypoint.jobs.ingest import load_points, load_transactions, screen_points
 from tallypoint.runtime.workspace import local_table
@@ -19,16 +22,17 @@ def lines_table(spark, lines):
     return local_table(spark, list(enumerate(lines)), "line_id bigint, line string")
 
 
-def test_line_numbers_do_not_depend_on_file_splits(spark, tmp_path):
+def test_line_numbers_do_not_depend_on_file_splits(spark, tmp_path, configure):
     lines = [f"line {number * 7919 % 1000}" for number in range(600)]
     (tmp_path / "b.txt").write_text("\n".join(lines[100:]))
     (tmp_path / "a.txt").write_text("\n".join(lines[:100]) + "\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
-        numbered = read_lines(spark, str(tmp_path))
-        assert rows_of(numbered, "line_id", "line") == list(enumerate(lines))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    assert rows_of(read_lines(spark, str(tmp_path)), "line_id", "line") == list(enumerate(lines))
+
+
+def test_a_table_of_lines_keeps_its_own_ids(spark, tmp_path):
+    spark.sql("select 70L as line_id, '1,2' as line").write.parquet(str(tmp_path / "lines"))
+    assert rows_of(read_lines(spark, str(tmp_path / "lines")), "line_id", "line") == [(70, "1,2")]
 
 
 def test_transaction_fields_are_taken_by_place_and_left_as_written(spark):
@@ -58,7 +62,7 @@ def test_loading_a_log_file_again_adds_no_rows(spark, tmp_path):
     root = str(tmp_path / "store")
     with pytest.raises(BadInput, match="'header'"):
         load_transactions(read_lines(spark, str(tmp_path / "in")), root, strict=True)
-    load_transactions(read_lines(spark, str(tmp_path / "in")), root)
+    assert main(["load-transactions", str(tmp_path / "in"), "--output", root], spark) == 0
 
     (tmp_path / "in/friday.csv").write_text("n,q,d,2,t,1,c,Spain\n")
     store = load_transactions(read_lines(spark, str(tmp_path / "in")), root, strict=True)
@@ -72,7 +76,7 @@ def test_points_are_loaded_in_their_usual_dimension(spark, tmp_path):
     lines = read_lines(spark, str(tmp_path / "points.txt"))
     with pytest.raises(BadInput, match="line id 0"):
         load_points(lines, str(tmp_path / "out"), strict=True)
-    load_points(lines, str(tmp_path / "out"))
+    assert main(["load-points", str(tmp_path / "points.txt"), "--output", str(tmp_path / "out")], spark) == 0
 
     points = spark.read.parquet(str(tmp_path / "out/points"))
     assert points.schema == StructType.fromDDL(POINT_SCHEMA)
@@ -81,7 +85,7 @@ def test_points_are_loaded_in_their_usual_dimension(spark, tmp_path):
 
 
 def test_weights_default_to_one_and_must_be_whole(spark, tmp_path):
-    rows = [(0, [1.0], None), (1, [1.0], 0.0), (2, [1.0], -1.0), (3, [1.0], 0.5), (4, None, 2.0), (5, [1.0], float("nan"))]
+    rows = [(0, [1.0], None), (1, [1.0], 0.0), (2, [1.0], -1.0), (3, [1.0], 0.5), (4, None, 2.0), (5, [1.0], nan)]
     table = local_table(spark, rows, "point_id bigint, features array<double>, riders double")
     checked = screen_points(table, str(tmp_path), 1, "riders")
     assert rows_of(checked.where("status = 'ok'"), "point_id", "weight") == [(0, 1), (1, 0)]

@@ -88,7 +88,9 @@ def test_late_rows_merge_into_a_stored_month(spark, tmp_path):
 def test_weekly_coresets_resume_and_one_week_is_replaced_alone(spark, tmp_path):
     mondays = [datetime.date(2023, 1, day) for day in (2, 9, 16)]
     points = spark.range(21).selectExpr(
-        "id as point_id", "array(double(id)) as features", "timestampadd(day, id, timestamp_ntz '2023-01-02') as loaded_at"
+        "id as point_id",
+        "array(double(id)) as features",
+        "timestampadd(day, id, timestamp_ntz '2023-01-02') as loaded_at",
     )
     with stop_at_commit(after=1):
         WeeklyCoresets(spark, str(tmp_path), 2).build_missing(points, weeks_per_commit=1)

@@ -4,7 +4,6 @@ import datetime
 import time
 
 import numpy as np
-import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallypoint.operators.summaries import grid_summary
@@ -55,7 +54,8 @@ def test_popularity(spark, tmp_path, odd_data):
 def test_popularity_follows_text_files_while_it_runs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
     (tmp_path / "in").mkdir()
-    job = purchases.track_popularity(stream_lines(spark, str(tmp_path / "in")), str(tmp_path / "job"), "100 milliseconds")
+    lines = stream_lines(spark, str(tmp_path / "in"))
+    job = purchases.track_popularity(lines, str(tmp_path / "job"), "100 milliseconds")
     try:
         for version, customer in enumerate("aba"):
             # A made-up log line, moved into place so that the stream never sees half a file.
@@ -141,5 +141,6 @@ def test_recent_centers_forget_old_days_and_take_in_late_points(spark, tmp_path)
     early = [pickup(0, 0, 0, day=0), pickup(1, 10, 0, day=1), pickup(2, 20, 0, day=2)]
     later = [pickup(3, 30, 0, day=4), pickup(4, 40, 0, day=2), pickup(5, 50, 0, day=1)]
     job = deliver_with_stops(spark, tmp_path, "pickups", start, early + later)
-    assert rows_of(job.read("centers"), "center_id", "window_end") == [(n, datetime.date(2023, 1, 5)) for n in (2, 3, 4)]
+    last_day = datetime.date(2023, 1, 5)
+    assert rows_of(job.read("centers"), "center_id", "window_end") == [(2, last_day), (3, last_day), (4, last_day)]
     assert [day.day for (day,) in rows_of(job.read("days"), "day")] == [3, 3, 5]
