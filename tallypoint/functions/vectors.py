@@ -42,6 +42,16 @@ def unrolled_distance(first: str, second: str, dimension: int) -> Column:
     return F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
 
 
+def closest_pair(vectors: str) -> Column:
+    """The smallest distance above 0 between two of a short array of vectors; null if they all coincide."""
+
+    def to_earlier(vector: Column, place: Column) -> Column:
+        gaps = F.transform(F.slice(vectors, F.lit(1), place), lambda earlier: distance(vector, earlier))
+        return F.array_min(F.filter(gaps, lambda gap: gap > 0))
+
+    return F.array_min(F.transform(vectors, to_earlier))
+
+
 def box_gap(low: Column, high: Column, other_low: Column, other_high: Column) -> Column:
     """The smallest distance between a point of one axis-parallel box and a point of another."""
     before = F.zip_with(other_low, high, lambda a, b: a - b)

@@ -13,8 +13,9 @@ from tallypoint.operators.coresets import coreset_size, two_round_kcenter, with_
 from tallypoint.operators.kcenter import centers_of, radius_search
 from tallypoint.operators.nearest import assign_nearest
 from tallypoint.operators.scoring import objective, with_outlier_flag
+from tallypoint.runtime.files import refuse_existing
 from tallypoint.runtime.workspace import Counted, materialize
-from tallypoint.sources.points import BAD_POINT, bad_points, good_points, parse_points, usual_dimension
+from tallypoint.sources.points import BAD_POINT, bad_points, good_points, parse_one_point_set, parse_points
 from tallypoint.sources.tables import write_table
 from tallypoint.sources.text import read_lines, refuse_bad_lines
 
@@ -39,6 +40,7 @@ def run_direct_kcenter(spark: SparkSession, input_path: str, k: int | str, z: in
     dimensions. A file's objective leaves out exactly the points that its solution left uncovered.
     """
     k, z = whole_number("k", k, 1), whole_number("z", z, 0)
+    refuse_existing(spark, output)
     parsed = materialize(parse_points(read_lines(spark, input_path)).drop("line"))
     unreadable = F.format_string("%d of %d lines are not finite numbers", "bad_lines", "line_count")
     mixed = F.format_string("lines have from %d to %d fields", "min_dimension", "max_dimension")
@@ -69,10 +71,8 @@ def run_two_round_kcenter(
     Without a dimension the most common one is expected. The objective is measured on all points.
     """
     k, z, shards = whole_number("k", k, 1), whole_number("z", z, 0), whole_number("L", shards, 1)
-    lines = read_lines(spark, input_path)
-    parsed = parse_points(lines, dimension or usual_dimension(lines))
-    parsed = parsed.withColumns({name: F.expr(f"if(status = 'ok', null, {name})") for name in ("file_name", "line")})
-    parsed = materialize(parsed)
+    refuse_existing(spark, output)
+    parsed = materialize(parse_one_point_set(read_lines(spark, input_path), dimension))
     if strict:
         refuse_bad_lines(bad_points(parsed), BAD_POINT)
     bad_points(parsed).write.parquet(f"{output}/quarantine")
@@ -95,6 +95,7 @@ def label_points(points: DataFrame, k: int, z: int, output: str) -> DataFrame:
     Writes ``centers`` and ``points``, the latter with the outliers in a partition of their own.
     Returns ``point_id, center_point_id, distance, is_outlier``.
     """
+    refuse_existing(points.sparkSession, output)
     solution = two_round_kcenter(with_balanced_shards(points, coreset_size(k, z)), k, z)
     centers = write_table(centers_of(solution).select("pick", "point_id", "features"), f"{output}/centers")
     centers = centers.toDF("center_id", "center_point_id", "features")

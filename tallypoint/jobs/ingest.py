@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallypoint.operators.ranking import with_position
+from tallypoint.runtime.files import refuse_existing
 from tallypoint.runtime.workspace import Counted
-from tallypoint.sources.points import BAD_POINT, POINT_SCHEMA, bad_points, check_points, parse_points, usual_dimension
+from tallypoint.sources.points import BAD_POINT, POINT_SCHEMA, bad_points, check_points, parse_one_point_set
 from tallypoint.sources.store import TableStore
 from tallypoint.sources.text import refuse_bad_lines
 from tallypoint.sources.transactions import BAD_TRANSACTION, TRANSACTION_SCHEMA, bad_transactions, parse_transactions
@@ -45,9 +46,8 @@ def load_points(lines: DataFrame, output: str, dimension: int | None = None, str
     Returns every line with its ``position`` from 0, its ``status`` and its ``features``. Without a
     dimension the most common one is expected. A strict load with a bad line fails and writes nothing.
     """
-    parsed = parse_points(lines, dimension or usual_dimension(lines))
-    # Only bad lines need their text, so the others go through the sort without it.
-    parsed = parsed.withColumns({name: F.expr(f"if(status = 'ok', null, {name})") for name in ("file_name", "line")})
+    refuse_existing(lines.sparkSession, output)
+    parsed = parse_one_point_set(lines, dimension)
     placed = with_position(parsed, [], ["line_id"]).withColumn("position", F.col("position") - 1)
     if strict:
         refuse_bad_lines(bad_points(placed), BAD_POINT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
 from tallypoint.operators.popularity import INLINE_STYLE, LINE_STYLE, is_purchase, listing, most_popular, render
+from tallypoint.runtime.files import refuse_existing
 from tallypoint.runtime.workspace import Counted, local_table, materialize
 from tallypoint.sources.store import TableStore
 from tallypoint.sources.text import read_lines, refuse_bad_lines, write_text
@@ -34,6 +35,7 @@ def run_popularity(
     goes to ``output/report``, and its rows are returned with ``input_rows`` and ``pair_count``.
     """
     partitions, list_length = whole_number("K", partitions, 0), whole_number("H", list_length, 0)
+    refuse_existing(spark, output)
     lines = read_lines(spark, input_path, numbered=False)
     if lines.rdd.getNumPartitions() < partitions:
         lines = lines.repartition(partitions)
@@ -52,9 +54,8 @@ def run_popularity(
     counts = digest.where("product_id is not null").select("product_id", "popularity")
     products = most_popular(counts, list_length) if list_length else listing(counts)
 
-    text = local_table(spark, list(enumerate(heading, start=-len(heading))), "position bigint, text string")
-    text = text.union(products.select("position", render(INLINE_STYLE)))
-    write_text(text.orderBy("position").select("text"), f"{output}/report")
+    head = local_table(spark, [("\n".join(heading),)], "text string")
+    write_text(head.union(products.select(render(INLINE_STYLE))), f"{output}/report")
     return products.selectExpr("*", f"{input_rows}L as input_rows", f"{pair_count}L as pair_count")
 
 
@@ -63,10 +64,9 @@ def write_listing_styles(counts: DataFrame, output: str) -> DataFrame:
     report = listing(counts).select(
         "position", "product_id", render(INLINE_STYLE).alias("inline_text"), render(LINE_STYLE).alias("line_text")
     )
-    ordered = report.orderBy("position")
     # Inline entries run on without a line break: the separator stands for each one's final space.
-    write_text(ordered.select(F.rtrim("inline_text")), f"{output}/inline", separator=" ")
-    write_text(ordered.select("line_text"), f"{output}/lines")
+    write_text(report.select(F.rtrim("inline_text")), f"{output}/inline", separator=" ")
+    write_text(report.select("line_text"), f"{output}/lines")
     return report
 
 

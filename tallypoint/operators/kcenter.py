@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, whole_number
 from tallypoint.functions.greedy import WeightedSet, first_guess
-from tallypoint.functions.vectors import weight_of
+from tallypoint.functions.vectors import closest_pair, weight_of
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups
 from tallypoint.operators.tiled_cover import CENTERS_TYPE, cover_by_tiles
@@ -134,16 +134,18 @@ def _search_in_task(group: Columns, ratios: tuple[float, float], first_radius: f
 
 
 def _first_guesses(points: DataFrame, keys: Sequence[str], longest_prefix: int) -> DataFrame:
-    """Apply ``first_guess`` to just the first points and the first distinct vectors of each group."""
+    """The rule of ``initial_radii`` for groups of any size, each with its own ``prefix`` length."""
     distinct = points.groupBy(*keys, "features", "prefix").agg(F.min("rank").alias("rank"))
-    firsts, first_distinct = (top(rows, keys, ["rank"], longest_prefix).drop("position") for rows in (points, distinct))
-
-    def measure(group: Columns) -> Columns:
-        _, order = np.unique(group["rank"], return_index=True)
-        radius, fallback = first_guess(group["features"][order], group["prefix"][0])
-        return {"initial_radius": [radius], "used_fallback": [fallback]}
-
-    return per_group(firsts.unionByName(first_distinct), keys, measure, "initial_radius double, used_fallback boolean")
+    both = points.withColumn("is_distinct", F.lit(False)).unionByName(distinct.withColumn("is_distinct", F.lit(True)))
+    firsts = top(both, [*keys, "is_distinct"], ["rank"], longest_prefix).where("position <= prefix")
+    lists = firsts.groupBy(*keys).agg(
+        F.expr("collect_list(features) filter (where not is_distinct) as first_points"),
+        F.expr("collect_list(features) filter (where is_distinct) as first_vectors"),
+    )
+    radius = F.coalesce("gap", closest_pair("first_vectors"), F.lit(0.0)) / 2
+    return lists.withColumn("gap", closest_pair("first_points")).select(
+        *keys, radius.alias("initial_radius"), F.isnull("gap").alias("used_fallback")
+    )
 
 
 def _search_by_tiles(

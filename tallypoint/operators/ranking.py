@@ -14,10 +14,11 @@ Order = Sequence[Column | str]
 
 
 def top(frame: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "position") -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1. Without keys the table is one group.
+    """The first ``count`` rows of each group, numbered from 1.
 
-    Short lists are cut within every input partition before the shuffle. Spark only does that up to
-    a threshold, so longer ones go through a range-partitioned sort.
+    Without keys the table is one group, and comes sorted. Short lists are cut within every input
+    partition before the shuffle. Spark only does that up to a threshold, so longer ones go through a
+    range-partitioned sort.
     """
     if count > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return with_position(frame, keys, order, name).where(F.col(name) <= count)
@@ -28,7 +29,7 @@ def top(frame: DataFrame, keys: Sequence[str], order: Order, count: int, name: s
 
 
 def with_position(frame: DataFrame, keys: Sequence[str], order: Order, name: str = "position") -> DataFrame:
-    """Number each group's rows from 1, without gaps. Without keys the table is one group."""
+    """Number each group's rows from 1, without gaps. Without keys the table is one group, and comes sorted."""
     ranges = _sorted_ranges(frame, keys, order)
     if keys:
         placed = _with_offsets(ranges, keys, F.lit(1))

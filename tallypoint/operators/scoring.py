@@ -107,13 +107,20 @@ def removal_impact(points: DataFrame, index: CenterIndex, z: int) -> DataFrame:
 
 
 def uncovered_by_radius(assigned: DataFrame, radii: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
-    """The number and weight of each group's points beyond every ``radius``, in a single aggregation."""
-    rungs = ", ".join(
-        f"({radius} as radius, count_if(distance > {radius}) as uncovered_count, "
-        f"sum(if(distance > {radius}, weight, 0L)) as uncovered_weight)"
-        for radius in radii
+    """The number and weight of each group's points beyond every ``radius``.
+
+    Points are counted once, by how many of the radii they exceed; only those counts meet each radius.
+    """
+    exceeded = F.expr(" + ".join(f"int(distance > {float(radius)!r}D)" for radius in radii)).alias("exceeded")
+    bands = assigned.groupBy(*keys, exceeded).agg(F.count("*").alias("points"), F.sum("weight").alias("weight"))
+    return (
+        bands.select("*", F.posexplode(F.lit(sorted(radii))).alias("rung", "radius"))
+        .groupBy(*keys, "radius")
+        .agg(
+            F.expr("sum(if(exceeded > rung, points, 0L)) as uncovered_count"),
+            F.expr("sum(if(exceeded > rung, weight, 0L)) as uncovered_weight"),
+        )
     )
-    return assigned.groupBy(*keys).agg(F.expr(f"array({rungs}) as rungs")).select(*keys, F.inline("rungs"))
 
 
 def distance_quantiles(assigned: DataFrame, permilles: Sequence[int], accuracy: int = 10_000) -> DataFrame:

@@ -22,11 +22,15 @@ from tallypoint.functions.shards import hashed_shard
 from tallypoint.functions.vectors import weight_of
 from tallypoint.operators.skew import HotGroups, merge_in_stages
 from tallypoint.runtime.limits import limit, shuffle_partitions
-from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group, per_packed_row
+from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_chunk, per_group, per_packed_row
 from tallypoint.runtime.workspace import Counted, materialize
 
 PICK_SCHEMA = "point_id bigint, features array<double>, gap double"
 MEASURE_SCHEMA = "pick int, weight bigint, point_count bigint, radius double, worst_error double, total_error double"
+SLICE_SCHEMA = (
+    "point_id array<bigint>, features array<array<double>>, weight array<bigint>, "
+    "first struct<start bigint, point_id bigint, features array<double>>"
+)
 OFFER_SCHEMA = "point_id bigint, features array<double>, squared double, kept_back boolean, wanted int"
 
 # A slice is packed into a single row, and is therefore kept to a fraction of what a task could hold.
@@ -45,7 +49,7 @@ def farthest_first(
 ) -> DataFrame:
     """Pick up to ``size`` well-spread points in each group, or in the whole table without keys.
 
-    The first pick is the point with the lowest ``start`` value, by default its id. Each later one
+    The first pick is the point with the lowest integer ``start``, by default its id. Each later one
     is the point farthest from all earlier picks, the lowest id on ties, until that distance is 0.
     Each point then belongs to its nearest pick, the earliest on ties.
 
@@ -61,51 +65,44 @@ def farthest_first(
         "point_id",
         "features",
         weight_of(points),
-        (F.col("point_id") if start is None else start).alias("start"),
+        (F.col("point_id") if start is None else start).cast("bigint").alias("start"),
         (size if isinstance(size, Column) else F.lit(whole_number("size", size, 1))).alias("size"),
     )
-    group_rows = limit(spark, "group_rows")
     if keys:
-        hot = HotGroups(prepared, keys, group_rows)
+        hot = HotGroups(prepared, keys, limit(spark, "group_rows"))
         whole = partial(_traverse_whole, errors=errors)
         picks = per_group(hot.outside(prepared), keys, whole, f"{PICK_SCHEMA}, {MEASURE_SCHEMA}")
         if hot:
-            sliced = hot.inside(prepared).withColumn("slices", F.col("slices") * SLICES_PER_TASK)
-            picks = picks.unionByName(_traverse_in_passes(sliced, keys, errors))
+            part = hashed_shard("point_id", F.col("slices"), F.lit("part"))
+            spread = hot.inside(prepared).repartition(shuffle_partitions(spark), *keys, part)
+            picks = picks.unionByName(_traverse_in_passes(spread.sortWithinPartitions(*keys), group, errors))
     else:
-        slices = max(spark.sparkContext.defaultParallelism, math.ceil(points.count() / group_rows * SLICES_PER_TASK))
-        picks = _traverse_in_passes(prepared.withColumn("slices", F.lit(slices)), group, errors)
+        picks = _traverse_in_passes(prepared, group, errors)
     extras = ["worst_error", "total_error"] if errors else []
     return picks.select(*keys, "pick", "point_id", "features", "gap", "weight", "point_count", "radius", *extras)
 
 
-def _traverse_in_passes(points: DataFrame, keys: Sequence[str], errors: bool) -> DataFrame:
-    spark, keys = points.sparkSession, list(keys)
-    slices = materialize(
-        points.withColumn("slice", hashed_shard("point_id", F.col("slices"), F.lit("slice")))
-        .repartition(shuffle_partitions(spark), *keys, "slice")
-        .groupBy(*keys, "slice", "slices", "size")
-        .agg(F.expr("collect_list((start, point_id, features, weight)) as rows"))
-        .withColumn("first", F.array_min("rows"))
-        .select(*keys, "slices", "size", "first", "rows.point_id", "rows.features", "rows.weight")
-    )
+def _traverse_in_passes(points: DataFrame, keys: list[str], errors: bool) -> DataFrame:
+    budget = limit(points.sparkSession, "group_rows")
+    pack = partial(_pack_slices, rows=math.ceil(budget / SLICES_PER_TASK))
+    slices = materialize(per_chunk(points, [*keys, "size"], pack, SLICE_SCHEMA))
+
+    firsts = materialize(slices.groupBy(*keys, "size").agg(F.min("first").alias("first"), F.count("*").alias("slices")))
     first_pick = "array(struct(first.point_id, first.features, cast(null as double) as gap))"
-    firsts = materialize(slices.groupBy(*keys, "size", "slices").agg(F.min("first").alias("first")))
-    progress = firsts.selectExpr(*keys, f"{first_pick} as picks", "size - 1 as wanted")
+    progress = firsts.selectExpr(*keys, "slices", f"{first_pick} as picks", "size - 1 as wanted")
     total_picks, most_slices = (value or 0 for value in firsts.agg(F.sum("size"), F.max("slices")).first())
     # A row of progress holds all picks of a group, so the table is as large as their total.
     sized = partial(Counted, rows=total_picks)
 
-    budget = limit(spark, "group_rows")
     offer = partial(_offer, budget=budget)
     while not (unfinished := progress.where("wanted > 0")).isEmpty():
-        picked = sized(unfinished.selectExpr(*keys, "picks.features as picked", "wanted"))
+        picked = sized(unfinished.selectExpr(*keys, "slices", "picks.features as picked", "wanted"))
         offers = per_packed_row(slices.drop("first", "weight").join(picked.for_join(), keys), keys, offer, OFFER_SCHEMA)
         if most_slices > budget:
             offers = merge_in_stages(offers, keys, partial(_shortlist, length=budget), OFFER_SCHEMA, budget + 1)
         more = per_group(offers, keys, _accept, f"more array<struct<{PICK_SCHEMA}>>, wanted int")
         advanced = more.join(sized(unfinished.drop("wanted")).for_join(), keys)
-        advanced = advanced.selectExpr(*keys, "concat(picks, more) as picks", "wanted")
+        advanced = advanced.selectExpr(*keys, "slices", "concat(picks, more) as picks", "wanted")
         progress = sized(advanced.union(progress.where("wanted = 0"))).computed()
 
     picked = sized(progress.selectExpr(*keys, "picks.features as picked"))
@@ -174,6 +171,13 @@ def _traverse_whole(group: Columns, errors: bool) -> Columns:
     return {name: [pick[name] for pick in picks] for name in picks[0]} | coverage.measures(group["weight"][order])
 
 
+def _pack_slices(chunk: Columns, rows: int) -> Columns:
+    count = math.ceil(len(chunk["point_id"]) / rows)
+    first = np.lexsort((chunk["point_id"], chunk["start"]))[0]
+    packed = {name: np.array_split(chunk[name], count) for name in ("point_id", "features", "weight")}
+    return packed | {"first": [{name: chunk[name][first] for name in ("start", "point_id", "features")}] * count}
+
+
 def _offer(part: Columns, budget: int) -> Columns:
     _, (squared,) = geometry.nearest(part["features"], part["picked"])
     everything = {

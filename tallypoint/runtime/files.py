@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tallypoint.errors import InvalidArgument
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +26,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def refuse_existing(spark: SparkSession, output: str) -> None:
+    """Fail before any work is done if an output folder already has content."""
+    if exists(spark, f"{output}/*"):
+        raise InvalidArgument(f"the output folder {output} is not empty; choose a new one")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see either complete or not at all."""
     system, location = _locate(spark, path)

@@ -31,6 +31,15 @@ def parse_points(lines: DataFrame, dimension: int | None = None) -> DataFrame:
     return parsed.select(*lines.columns, "status", F.when(F.col("status") == "ok", numbers).alias("features"))
 
 
+def parse_one_point_set(lines: DataFrame, dimension: int | None = None) -> DataFrame:
+    """``parse_points`` for lines that must share one dimension, by default their most common.
+
+    Only bad lines keep their ``file_name`` and ``line``, so the result is cheap to store and to sort.
+    """
+    parsed = parse_points(lines, dimension or usual_dimension(lines))
+    return parsed.withColumns({name: F.expr(f"if(status = 'ok', null, {name})") for name in ("file_name", "line")})
+
+
 def good_points(parsed: DataFrame, *keep: str) -> DataFrame:
     """The readable lines of ``parse_points`` as points, identified by their line id."""
     return parsed.where("status = 'ok'").select(*keep, F.col("line_id").alias("point_id"), "features")

@@ -10,6 +10,8 @@ from tallypoint.jobs.popularity import CountryListings, run_popularity, write_li
 from tallypoint.runtime.workspace import local_table
 from tests.support import read_text_folder, rows_of
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 # A made-up log with a repeat purchase, a return, a zero quantity, an empty customer and a tie.
 LOG = """\
 t1,9,x,2,x,x,c1,Italy
@@ -55,6 +57,18 @@ def test_top_list_breaks_ties_by_id(spark, log, tmp_path, capsys):
     assert str(tmp_path / "out") in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("length", [3, 5000])
+def test_short_and_long_top_lists_are_written_in_rank_order(spark, log, tmp_path, length):
+    run_popularity(spark, 4, length, "all", log, str(tmp_path / "out"))
+    entries = read_text_folder(tmp_path / "out/report").splitlines()[3:]
+    assert [entry.split()[1] for entry in entries] == ["10", "9", "8A"]
+
+
+def test_an_output_folder_with_content_is_refused(spark, log, tmp_path):
+    with pytest.raises(InvalidArgument, match="not empty"):
+        run_popularity(spark, 4, 5, "all", log, str(tmp_path))
+
+
 def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "log.csv.gz").write_bytes(gzip.compress(LOG.replace("\n", "\r\n").encode()))
     report = run_popularity(spark, 2, 1, "Italy", str(tmp_path / "*.gz"), str(tmp_path / "out"))
