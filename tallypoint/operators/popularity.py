@@ -48,7 +48,7 @@ def count_buyers(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def popularity(transactions: DataFrame, country: str | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """``product_id, popularity`` per value of the ``by`` columns; works on streams too."""
+    """``product_id, popularity`` per value of the ``by`` columns."""
     return count_buyers(buyer_pairs(transactions, country, by), by)
 
 

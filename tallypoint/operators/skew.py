@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.tasks import Columns, per_chunk, per_group
 from tallypoint.runtime.workspace import Counted, materialize
 
+log = logging.getLogger(__name__)
+
 # One bit of a bigint per salt, leaving the sign bit alone.
 SALTS = 63
 
@@ -27,6 +31,8 @@ class HotGroups:
         self._keys = list(keys)
         slices = F.least(F.ceil(F.count("*") / rows), F.lit(max_slices)).cast("int")
         self._hot = Counted.of(frame.groupBy(*keys).agg(slices.alias("slices")).where("slices > 1"))
+        if self:
+            log.info("%d group(s) by %s exceed %d rows and are split", self._hot.rows, self._keys, rows)
 
     def __bool__(self) -> bool:
         return self._hot.rows > 0
@@ -114,17 +120,27 @@ def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], identity:
     return salted_rows.join(salted_groups.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+def distinct_in_stream(stream: DataFrame) -> DataFrame:
+    """``distinct`` for a stream, which Spark would shuffle without first dropping repeats where they lie."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).distinct()
+
+
 def merge_in_stages(
     frame: DataFrame, keys: Sequence[str], merge: Callable[[Columns], Columns], schema: str, summary_rows: int
 ) -> DataFrame:
     """Reduce each group to a summary of at most ``summary_rows`` rows, first where its rows lie.
 
-    ``merge`` must accept its own output as input. Partial summaries are merged in as many stages as
-    it takes to keep every task within the group limit.
+    ``merge`` must accept its own output, which has a ``point_id``, as input. Partial summaries are
+    merged in as many stages as it takes to keep every task within the group limit.
     """
     task_rows = max(limit(frame.sparkSession, "group_rows"), 4 * summary_rows)
-    partial = materialize(per_chunk(frame, keys, merge, schema))
-    while hot := HotGroups(partial, keys, task_rows):
-        dealt = hot.deal(partial, by=partial.columns[len(keys)])
-        partial = materialize(per_group(dealt, [*keys, "slice"], merge, schema).drop("slice"))
-    return per_group(partial, keys, merge, schema)
+    summaries = materialize(per_chunk(frame, keys, merge, schema))
+    while hot := HotGroups(summaries, keys, task_rows):
+        merged = per_group(hot.deal(summaries, "point_id"), [*keys, "slice"], merge, schema)
+        summaries = materialize(merged.drop("slice"))
+    return per_group(summaries, keys, merge, schema)

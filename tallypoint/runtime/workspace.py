@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallypoint.errors import InvalidArgument
+from tallypoint.runtime import files
 from tallypoint.runtime.limits import limit
 
 
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise InvalidArgument("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallypoint-")
-    if not current:
+    if not current or not current.startswith(files.qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

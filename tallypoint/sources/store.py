@@ -26,7 +26,7 @@ class TableStore:
     """Named tables under ``root`` that move from version to version together.
 
     Changes to a table listed in ``keys`` replace the rows with the same key; changes to any other
-    table are appended. Tables in ``partitioned_by`` get one subfolder per value of that column.
+    table are appended, and can be ``partitioned_by`` a column into one subfolder per value.
     """
 
     def __init__(
@@ -41,6 +41,7 @@ class TableStore:
         self._keys = dict(keys or {})
         self._partitioned_by = dict(partitioned_by or {})
         self._written: list[files.OwnFolder] = []
+        self._markers: dict[str, dict] = {}
 
     def version(self) -> int:
         """The newest complete version, or -1 for an empty store."""
@@ -64,6 +65,7 @@ class TableStore:
         for folder in expired:
             folder.remove()
             self._written.remove(folder)
+        self._markers.clear()
 
     def compact(self) -> None:
         """Fold all changes into one folder, so that reads need no merging."""
@@ -73,19 +75,21 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        parts = []
-        for folder in self._folders():
-            if schema := self._schemas(folder).get(name):
-                parts.append(self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}"))
-        if not parts:
+        folders = [folder for folder in self._folders() if name in self._schemas(folder)]
+        if not folders:
             raise MissingInput(f"no table {name} at {self.root}")
-        keys = self._keys.get(name)
-        if len(parts) == 1 or not keys:
-            return reduce(DataFrame.unionByName, parts)
-        values = [column for column in parts[0].columns if column not in keys]
-        history = reduce(DataFrame.unionByName, [part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)])
-        newest = history.groupBy(*keys).agg(*[F.max_by(value, "_age").alias(value) for value in values])
-        return newest.select(*parts[0].columns)
+        schema = StructType.fromJson(self._schemas(folders[-1])[name])
+        paths = [f"{folder}/{name}" for folder in folders]
+        if name in self._partitioned_by:
+            # Spark discovers partitions under one root at a time.
+            return reduce(DataFrame.union, [self.spark.read.schema(schema).parquet(path) for path in paths])
+
+        rows, keys = self.spark.read.schema(schema).parquet(*paths), self._keys.get(name)
+        if len(paths) == 1 or not keys:
+            return rows
+        # Paths sort by version, so the newest row of a key is the one from its last file.
+        values = [F.max_by(value, "_metadata.file_path").alias(value) for value in schema.names if value not in keys]
+        return rows.groupBy(*keys).agg(*values).select(*schema.names)
 
     def _commit(self, kind: str, version: int | None, tables: Mapping[str, DataFrame]) -> None:
         number = self.version() + 1 if version is None else version
@@ -103,7 +107,9 @@ class TableStore:
         return folders[max(full, default=0) :]
 
     def _schemas(self, folder: str) -> dict:
-        return json.loads(files.read_note(self.spark, f"{folder}/{MARKER}"))
+        if folder not in self._markers:
+            self._markers[folder] = json.loads(files.read_note(self.spark, f"{folder}/{MARKER}"))
+        return self._markers[folder]
 
 
 def _version_of(folder: str) -> int:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
 from tallypoint.functions.dates import week_start
-from tallypoint.operators.popularity import most_popular, popularity, product_purchases
+from tallypoint.operators.popularity import count_buyers, most_popular, product_purchases
+from tallypoint.operators.skew import distinct_in_stream
 from tallypoint.runtime.workspace import materialize
 from tallypoint.sources.transactions import bad_transactions, parse_transactions
 from tallypoint.streaming.runner import StreamJob, Tables
@@ -21,7 +22,7 @@ def track_popularity(lines: DataFrame, root: str, interval: str | None = None) -
     """Upsert changed products into ``popularity`` as log lines arrive; bad lines go to ``quarantine``."""
     parsed = parse_transactions(lines)
     job = StreamJob(lines.sparkSession, root, interval, keys={"popularity": ["product_id"]})
-    job.update(popularity(parsed), lambda changed: {"popularity": changed})
+    job.update(_running_popularity(product_purchases(parsed)), lambda changed: {"popularity": changed})
     return job.side_output("quarantine", bad_transactions(parsed))
 
 
@@ -45,7 +46,7 @@ def track_weekly_leaders(
     purchases = product_purchases(transactions)
     hours = whole_number("max_delay_hours", max_delay_hours, 0)
     in_time = F.expr(f"coalesce(loaded_at <= sold_at + interval {hours} hours, false)")
-    counts = popularity(purchases.where(in_time).withColumn("week_start", week_start("sold_at")), by=["week_start"])
+    counts = _running_popularity(purchases.where(in_time).withColumn("week_start", week_start("sold_at")), "week_start")
     job = StreamJob(transactions.sparkSession, root, interval, keys={"weekly_leaders": ["week_start", "position"]})
 
     def revise(changed: DataFrame) -> Tables:
@@ -56,3 +57,7 @@ def track_weekly_leaders(
         return {"weekly_leaders": most_popular(latest, length, by=["week_start"])}
 
     return job.update(counts, revise).side_output("set_aside", purchases.where(~in_time))
+
+
+def _running_popularity(purchases: DataFrame, *by: str) -> DataFrame:
+    return count_buyers(distinct_in_stream(purchases.select(*by, "product_id", "customer_id")), by)

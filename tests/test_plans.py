@@ -62,6 +62,14 @@ def test_lineage_is_cut_by_a_reliable_checkpoint(spark):
     assert "ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString().decode()
 
 
+def test_checkpoints_follow_the_sessions_setting(spark, tmp_path):
+    usual = shared_folder(spark)
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    with mock.patch.object(type(spark.conf), "get", return_value=usual):
+        materialize(spark.range(3))
+    assert not list(tmp_path.rglob("part-*"))
+
+
 @pytest.mark.parametrize("master, setting", [("yarn", "hdfs:///shared"), ("yarn", None), ("local[2]", None)])
 def test_only_a_local_session_may_fall_back_on_a_temporary_folder(master, setting, tmp_path):
     session = mock.Mock(**{"conf.get.return_value": setting, "sparkContext.master": master})
