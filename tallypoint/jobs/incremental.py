@@ -32,7 +32,8 @@ class PopularityTables:
     def merge(self, lines: DataFrame) -> None:
         """Insert the unseen pairs of new log files, and upsert the popularity of their products.
 
-        The stored pairs are scanned against the delivery but, while that is small, never shuffled.
+        A file is merged once, under its name. The stored pairs are scanned against the delivery but,
+        while that is small, never shuffled.
         """
         lines = unseen_files(lines, self.store)
         parsed = parse_transactions(lines)

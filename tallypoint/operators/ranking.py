@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallypoint.runtime.limits import limit
 from tallypoint.runtime.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -44,12 +46,18 @@ def with_position(frame: DataFrame, keys: Sequence[str], order: Order, name: str
     return ranges.select(*frame.columns, F.expr(f"_row + array({listed})[_range]").alias(name))
 
 
-def with_total_before(frame: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the group. ``order`` must have no ties."""
+def with_total_before(
+    frame: DataFrame, keys: Sequence[str], order: Order, value: str, name: str, largest_group: float = math.inf
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the group. ``order`` must have no ties.
+
+    A caller that knows a bound on the ``largest_group`` may get away with a plain window.
+    """
+    if largest_group <= limit(frame.sparkSession, "group_rows"):
+        return frame.withColumn(name, F.sum(value).over(Window.partitionBy(*keys).orderBy(*order)) - F.col(value))
     placed = _with_offsets(_sorted_ranges(frame, keys, order), keys, F.col(value))
-    within = Window.partitionBy("_range", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_before") + F.sum(value).over(within) - F.col(value)
-    return placed.select(*frame.columns, total.alias(name))
+    within = F.sum(value).over(Window.partitionBy("_range", *keys).orderBy("_row")) - F.col(value)
+    return placed.select(*frame.columns, (F.col("_before") + within).alias(name))
 
 
 def _sorted_ranges(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

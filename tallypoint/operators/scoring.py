@@ -136,11 +136,11 @@ def distance_quantiles(assigned: DataFrame, permilles: Sequence[int], accuracy:
 def distance_histogram(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's distances in narrow buckets, whose number the range of a double bounds.
 
-    A ``bucket`` has its ``weight``, its ``largest`` distance, the weight ``beyond`` it and the
-    group's ``total_weight``.
+    A ``bucket`` has its ``points``, their ``weight``, its ``largest`` distance, the weight ``beyond``
+    it and the group's ``total_weight``.
     """
     buckets = _with_bucket(assigned).groupBy(*keys, "bucket").agg(
-        F.sum("weight").alias("weight"), F.max("distance").alias("largest")
+        F.count("*").alias("points"), F.sum("weight").alias("weight"), F.max("distance").alias("largest")
     )
     group = Window.partitionBy(*keys)
     beyond = F.sum("weight").over(group.orderBy(F.desc("bucket"))) - F.col("weight")
@@ -158,20 +158,32 @@ def covering_radius(assigned: DataFrame, allowance: Column, keys: Sequence[str]
     assigned = assigned.withColumn(ONLY_GROUP, F.lit(0))
     runs_out = "beyond <= allowed_weight and allowed_weight < beyond + weight"
 
-    histogram = materialize(distance_histogram(assigned, group).withColumn("allowed_weight", allowance.cast("bigint")))
-    crossing = histogram.where(runs_out).select(*group, "bucket", "allowed_weight", F.col("beyond").alias("outside"))
-    inside = _with_bucket(assigned).join(Counted.of(crossing).for_join(), [*group, "bucket"])
-    inside = inside.groupBy(*group, "allowed_weight", "outside", "distance").agg(F.sum("weight").alias("weight"))
-    exact = with_total_before(inside, group, [F.desc("distance")], "weight", "farther")
-    exact = exact.withColumn("beyond", F.expr("outside + farther")).where(runs_out).select(*group, "distance", "beyond")
-
-    # Where everything may stay uncovered, the allowance never runs out and the radius is 0.
     totals = ["total_weight", "allowed_weight"]
-    return (
-        histogram.groupBy(*group, *totals)
-        .agg(F.expr("sum(if(largest > 0, weight, 0L)) as away"))
-        .join(exact, group, "left")
-        .selectExpr(*keys, *totals, "coalesce(distance, 0D) as radius", "coalesce(beyond, away) as uncovered_weight")
+    outlines = Counted.of(
+        distance_histogram(assigned, group)
+        .withColumn("allowed_weight", allowance.cast("bigint"))
+        .groupBy(*group, *totals)
+        .agg(
+            *[F.expr(f"max({name}) filter (where {runs_out}) as {name}") for name in ("bucket", "beyond", "points")],
+            F.expr("sum(if(largest > 0, weight, 0L)) as beyond_zero"),
+        )
+    )
+    distances = (
+        _with_bucket(assigned)
+        .join(outlines.for_join(), [*group, "bucket"])
+        .groupBy(*group, "allowed_weight", "beyond", "distance")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    fullest = outlines.frame.agg(F.max("points")).first()[0] or 0
+    exact = (
+        with_total_before(distances, group, [F.desc("distance")], "weight", "farther", fullest)
+        .withColumn("beyond", F.expr("beyond + farther"))
+        .where(runs_out)
+        .selectExpr(*group, "distance as radius", "beyond as uncovered")
+    )
+    # Where everything may stay uncovered, the allowance never runs out and the radius is 0.
+    return outlines.frame.join(exact, group, "left").selectExpr(
+        *keys, *totals, "coalesce(radius, 0D) as radius", "coalesce(uncovered, beyond_zero) as uncovered_weight"
     )
 
 

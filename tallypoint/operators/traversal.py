@@ -40,6 +40,9 @@ SLICES_PER_TASK = 4
 OFFERED_SHARE = 0.25
 OFFERED_ROWS = 2048
 
+# Points compete by (squared distance, -id). This bar stops only those that coincide with a pick.
+ANY_DISTANCE = (0.0, math.inf)
+
 # How the measures of a group's slices combine.
 MEASURE_TOTALS = {"weight": F.sum, "point_count": F.sum, "radius": F.max, "worst_error": F.max, "total_error": F.sum}
 
@@ -104,12 +107,16 @@ def _traverse_in_passes(points: DataFrame, keys: list[str], errors: bool) -> Dat
         advanced = more.join(sized(unfinished.drop("wanted")).for_join(), keys)
         advanced = advanced.selectExpr(*keys, "slices", "concat(picks, more) as picks", "wanted")
         progress = sized(advanced.union(progress.where("wanted = 0"))).computed()
+    return _describe_picks(sized(progress), slices, keys, errors)
+
 
-    picked = sized(progress.selectExpr(*keys, "picks.features as picked"))
+def _describe_picks(progress: Counted, slices: DataFrame, keys: list[str], errors: bool) -> DataFrame:
+    """One row per pick, with the measures of the points that belong to it in all slices."""
+    picked = Counted(progress.frame.selectExpr(*keys, "picks.features as picked"), progress.rows)
     measure = partial(_measure_slice, errors=errors)
     measures = per_packed_row(slices.drop("first").join(picked.for_join(), keys), keys, measure, MEASURE_SCHEMA)
     measures = measures.groupBy(*keys, "pick").agg(*[total(name).alias(name) for name, total in MEASURE_TOTALS.items()])
-    listed = progress.selectExpr(*keys, "posexplode(picks)").selectExpr(*keys, "pos + 1 as pick", "col.*")
+    listed = progress.frame.selectExpr(*keys, "posexplode(picks)").selectExpr(*keys, "pos + 1 as pick", "col.*")
     # As an outer join to an aggregate, this pass is dropped when the caller reads no measure.
     return listed.join(measures, [*keys, "pick"], "left")
 
@@ -121,18 +128,21 @@ class _Coverage:
         self.points = np.asfortranarray(points)
         self.squared = np.full(len(points), np.inf)
         self.owner = np.zeros(len(points), dtype=np.int32)
-        self.track_errors = errors
-        self.errors: list[tuple] = []
+        self.pick_count = 0
+        self.errors: dict[str, list] | None = {"worst_error": [], "total_error": []} if errors else None
 
     def add(self, pick: np.ndarray) -> None:
         fresh = geometry.squared_distances(pick[None], self.points)[0]
         closer = np.flatnonzero(fresh < self.squared)
-        self.owner[closer], self.squared[closer] = len(self.errors), fresh[closer]
-        distances = np.sqrt(self.squared) if self.track_errors else None
-        self.errors.append((distances.max(), distances.sum()) if self.track_errors else (None, None))
+        self.owner[closer], self.squared[closer] = self.pick_count, fresh[closer]
+        self.pick_count += 1
+        if self.errors:
+            distances = np.sqrt(self.squared)
+            self.errors["worst_error"].append(distances.max())
+            self.errors["total_error"].append(distances.sum())
 
     def extend(self, ids: np.ndarray, wanted: int, bar: tuple[float, float]) -> list[dict]:
-        """Pick from points in id order, while the farthest has a (squared distance, -id) above ``bar``."""
+        """Pick from points in id order, for as long as the farthest is above ``bar``."""
         picks = []
         while len(picks) < wanted:
             best = self.squared.argmax()
@@ -143,7 +153,7 @@ class _Coverage:
         return picks
 
     def measures(self, weights: np.ndarray) -> Columns:
-        count = len(self.errors)
+        count = self.pick_count
         weight, squared_radius = np.zeros(count, dtype=np.int64), np.zeros(count)
         np.add.at(weight, self.owner, weights)
         np.maximum.at(squared_radius, self.owner, self.squared)
@@ -152,22 +162,17 @@ class _Coverage:
             "weight": weight,
             "point_count": np.bincount(self.owner, minlength=count),
             "radius": np.sqrt(squared_radius),
-            "worst_error": [worst for worst, _ in self.errors],
-            "total_error": [total for _, total in self.errors],
+            **(self.errors or {"worst_error": [None] * count, "total_error": [None] * count}),
         }
 
 
-# The bar that every point clears unless it coincides with a pick.
-_ANY_DISTANCE = (0.0, math.inf)
-
-
 def _traverse_whole(group: Columns, errors: bool) -> Columns:
     order = np.argsort(group["point_id"])
     ids, coverage = group["point_id"][order], _Coverage(group["features"][order], errors)
     first = group["start"][order].argmin()
     coverage.add(coverage.points[first])
     picks = [{"point_id": ids[first], "features": coverage.points[first], "gap": None}]
-    picks += coverage.extend(ids, group["size"][0] - 1, _ANY_DISTANCE)
+    picks += coverage.extend(ids, group["size"][0] - 1, ANY_DISTANCE)
     return {name: [pick[name] for pick in picks] for name in picks[0]} | coverage.measures(group["weight"][order])
 
 
@@ -179,6 +184,7 @@ def _pack_slices(chunk: Columns, rows: int) -> Columns:
 
 
 def _offer(part: Columns, budget: int) -> Columns:
+    """A slice's points farthest from the picks so far, within its share of the ``budget``."""
     _, (squared,) = geometry.nearest(part["features"], part["picked"])
     everything = {
         "point_id": part["point_id"],
@@ -200,13 +206,14 @@ def _shortlist(offers: Columns, length: int) -> Columns:
 
 
 def _accept(offers: Columns) -> Columns:
+    """Continue the traversal on a group's offers, up to the best point that any slice kept back."""
     kept_back = offers["kept_back"]
-    bar = max([_ANY_DISTANCE, *zip(offers["squared"][kept_back], (-int(i) for i in offers["point_id"][kept_back]))])
+    bar = max([ANY_DISTANCE, *zip(offers["squared"][kept_back], (-int(i) for i in offers["point_id"][kept_back]))])
     order = np.argsort(offers["point_id"])
     coverage = _Coverage(offers["features"][order])
     coverage.squared = offers["squared"][order]
     more = coverage.extend(offers["point_id"][order], offers["wanted"][0], bar)
-    exhausted = bar == _ANY_DISTANCE
+    exhausted = bar == ANY_DISTANCE
     return {"more": [more], "wanted": [0 if exhausted else offers["wanted"][0] - len(more)]}
 
 

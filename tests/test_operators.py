@@ -177,8 +177,11 @@ def test_the_solver_refuses_parameters_out_of_range(spark, k, z, alpha):
         kcenter.radius_search(points_table(spark, [[0]]), [], k, z, alpha)
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("group_rows", [10, 1000])
 @pytest.mark.parametrize("allowance", [0, 150, 10_000])
-def test_the_covering_radius_is_exact_when_distances_crowd_one_bucket(spark, chance, many_partitions, allowance):
+def test_the_covering_radius_is_exact_when_distances_crowd_one_bucket(spark, chance, limits, allowance, group_rows):
+    limits(group_rows=group_rows)
     gaps, weights = np.r_[0, 0, 1000 + chance.integers(0, 90, size=300) / 100], chance.integers(0, 4, size=302)
     assigned = local_table(spark, list(zip(gaps, weights)), "distance double, weight bigint")
     radius = radius_after_dropping(gaps, allowance, weights)
