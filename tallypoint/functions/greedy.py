@@ -48,6 +48,14 @@ class WeightedSet:
                 totals -= self._ball_weights(taken, ball)
         return Cover(centers, won, covered, self.weights[waiting].sum(), gaps[gaps <= reach].max(initial=0.0))
 
+    def spread(self, count: int) -> float:
+        """A distance that some ``count`` weighted points all keep from each other; 0 if there are fewer."""
+        gaps, gap = np.where(self.weights > 0, np.inf, 0.0), 0.0
+        for _ in range(count if count <= len(gaps) else 0):
+            farthest = gaps.argmax()
+            gap, gaps = gaps[farthest], np.minimum(gaps, self.distances(farthest))
+        return gap
+
     def distances(self, index: int) -> np.ndarray:
         """Every point's distance to the one at ``index``."""
         return geometry.distances_to(self.points, self.points[index]) if self._matrix is None else self._matrix[index]
@@ -65,12 +73,9 @@ def smallest_gap(points: np.ndarray) -> float:
     return float(np.sqrt(min((block[block > 0].min() for block in blocks if block.any()), default=0.0)))
 
 
-def first_guess(points: np.ndarray, prefix: int) -> tuple[float, bool]:
-    """Half the smallest gap among the first ``prefix`` points, and whether they all coincided.
-
-    If they did, the first ``prefix`` distinct vectors are measured instead.
-    """
+def first_guess(points: np.ndarray, prefix: int) -> float:
+    """Half the smallest gap among the first ``prefix`` points or, if they coincide, distinct vectors."""
     if gap := smallest_gap(points[:prefix]):
-        return gap / 2, False
+        return gap / 2
     _, first_seen = np.unique(points + 0.0, axis=0, return_index=True)
-    return smallest_gap(points[np.sort(first_seen)[:prefix]]) / 2, True
+    return smallest_gap(points[np.sort(first_seen)[:prefix]]) / 2

@@ -5,12 +5,16 @@ the point with the most uncovered weight within (1 + 2 alpha) r and cover everyt
 (3 + 4 alpha) r of it. Covered points stay candidates, and the earliest wins a tie. The first try
 that leaves a weight of at most z is the solution.
 
+Tries that must fail are counted but not run: if k + z + 1 weighted points are so far apart that no
+center covers two of them, more than z stay uncovered.
+
 A problem within the solver limit is one task. A larger one is cut into tiles, and a whole ladder of
 radii advances together, one center per pass. Both routes give the same answer.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -21,11 +25,13 @@ from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, whole_number
 from tallypoint.functions.greedy import WeightedSet, first_guess
+from tallypoint.functions.grid import SLACK
 from tallypoint.functions.vectors import closest_pair, weight_of
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups
 from tallypoint.operators.tiled_cover import CENTERS_TYPE, cover_by_tiles
 from tallypoint.operators.tiles import pack_tiles
+from tallypoint.operators.traversal import farthest_first
 from tallypoint.runtime.limits import limit
 from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group
 from tallypoint.runtime.workspace import Counted, materialize
@@ -36,11 +42,14 @@ GUESS_SCHEMA = (
 )
 
 # Radii of a tiled problem that are tried together.
-LADDER = 16
+LADDER = 8
 
 # Where a search goes on after a failed radius of 0.
 TINIEST = math.ulp(0.0)
 
+# Beyond this distance, and below its inverse, squares leave the range of a double and prove nothing.
+TRUSTED_SCALE = 1e100
+
 
 def ball_ratios(alpha: float) -> tuple[float, float]:
     """The radii within which weight is counted and is covered, as multiples of the guess."""
@@ -93,7 +102,7 @@ def radius_search(
     search = partial(_search_in_task, ratios=ratios, first_radius=first_radius, trace=trace)
     guesses = per_group(hot.outside(prepared), keys, search, GUESS_SCHEMA)
     if hot:
-        tiled = _search_by_tiles(hot.inside(prepared), list(keys), ratios, first_radius)
+        tiled = _search_by_tiles(hot.inside(prepared), list(keys), ratios, first_radius, trace)
         guesses = guesses.union(tiled.where(F.col("is_final") | trace).select(*guesses.columns))
     return guesses.drop(ONLY_GROUP)
 
@@ -109,28 +118,31 @@ def _search_in_task(group: Columns, ratios: tuple[float, float], first_radius: f
     ids, points, k, z = group["point_id"][order], group["features"][order], group["_k"][0], group["_z"][0]
     problem = WeightedSet(points, group["weight"][order])
 
-    radii = [first_guess(points, k + z + 1)[0] if first_radius is None else first_radius]
-    covers = [problem.cover(k, *(ratio * radii[0] for ratio in ratios))]
-    while covers[-1].uncovered_weight > z:
-        radii.append(max(2 * radii[-1], TINIEST))
-        covers.append(problem.cover(k, *(ratio * radii[-1] for ratio in ratios)))
-
-    rows = [
-        {
-            "point_count": len(ids),
-            "total_weight": problem.weights.sum(),
-            "initial_radius": radii[0],
-            "guess": guess,
-            "radius": radius,
-            "centers": list(zip(ids[cover.centers], points[cover.centers], cover.ball_weights, cover.covered_weights)),
-            "uncovered_weight": cover.uncovered_weight,
-            "covered_radius": cover.covered_radius,
-            "is_final": guess == len(covers),
-        }
-        for guess, (radius, cover) in enumerate(zip(radii, covers), start=1)
-        if trace or guess == len(covers)
-    ]
-    return {name: [row[name] for row in rows] for name in rows[0]}
+    initial_radius = first_guess(points, k + z + 1) if first_radius is None else first_radius
+    spread = 0.0 if trace else problem.spread(k + z + 1)
+    least_reach = spread / 2 / SLACK if 1 / TRUSTED_SCALE < spread < TRUSTED_SCALE else 0.0
+
+    rows, radius = [], initial_radius
+    for guess in itertools.count(1):
+        ball, reach = (ratio * radius for ratio in ratios)
+        if reach >= least_reach:
+            cover = problem.cover(k, ball, reach)
+            centers = zip(ids[cover.centers], points[cover.centers], cover.ball_weights, cover.covered_weights)
+            row = {
+                "point_count": len(ids),
+                "total_weight": problem.weights.sum(),
+                "initial_radius": initial_radius,
+                "guess": guess,
+                "radius": radius,
+                "centers": list(centers),
+                "uncovered_weight": cover.uncovered_weight,
+                "covered_radius": cover.covered_radius,
+                "is_final": cover.uncovered_weight <= z,
+            }
+            rows = [*rows, row] if trace else [row]
+            if row["is_final"]:
+                return {name: [row[name] for row in rows] for name in row}
+        radius = max(2 * radius, TINIEST)
 
 
 def _first_guesses(points: DataFrame, keys: Sequence[str], longest_prefix: int) -> DataFrame:
@@ -149,18 +161,21 @@ def _first_guesses(points: DataFrame, keys: Sequence[str], longest_prefix: int)
 
 
 def _search_by_tiles(
-    points: DataFrame, keys: list[str], ratios: tuple[float, float], first_radius: float | None
+    points: DataFrame, keys: list[str], ratios: tuple[float, float], first_radius: float | None, trace: bool
 ) -> DataFrame:
-    """Every guess up to the final one, for problems that no task can hold."""
-    points = materialize(points)
+    """The guesses up to the final one, for problems that no task can hold."""
+    points = materialize(points.withColumn("prefix", F.expr("_k + _z + 1")))
     sizes = [F.count("*").alias("point_count"), F.sum("weight").alias("total_weight")]
-    problems = Counted.of(points.groupBy(*keys, "_k", "_z").agg(*sizes)).frame
-    most_centers, longest_prefix = problems.selectExpr("max(_k)", "max(_k + _z + 1)").first()
+    problems = Counted.of(points.groupBy(*keys, "_k", "_z", "prefix").agg(*sizes)).frame
+    most_centers, longest_prefix = problems.agg(F.max("_k"), F.max("prefix")).first()
     if first_radius is None:
-        ranked = points.selectExpr(*keys, "rank", "features", "_k + _z + 1 as prefix")
-        problems, steps = problems.join(_first_guesses(ranked, keys, longest_prefix), keys), LADDER
+        starts = _first_guesses(points.select(*keys, "rank", "features", "prefix"), keys, longest_prefix)
+        problems, steps = problems.join(starts, keys), LADDER
     else:
         problems, steps = problems.withColumn("initial_radius", F.lit(float(first_radius))), 1
+    problems = problems.selectExpr("*", "1 as guess", "initial_radius as radius")
+    if first_radius is None and not trace:
+        problems = _skip_hopeless(problems, points, keys, ratios[1])
 
     # Copies of a vector share their ball, so the earliest can stand for all. Its rank is its id here.
     distinct = points.groupBy(*keys, "features").agg(
@@ -172,7 +187,7 @@ def _search_by_tiles(
     tiles = pack_tiles(distinct, keys)
 
     tried = []
-    unsolved = Counted.of(problems.selectExpr("*", "1 as guess", "initial_radius as radius"))
+    unsolved = Counted.of(problems)
     while unsolved.rows:
         rungs = unsolved.frame.selectExpr("*", f"explode(sequence(0, if(radius > 0, {steps - 1}, 0))) as rung")
         ladder = rungs.withColumns({"guess": F.expr("guess + rung"), "radius": F.expr("radius * shiftleft(1, rung)")})
@@ -186,3 +201,16 @@ def _search_by_tiles(
         onward = {"guess": F.expr("guess + 1"), "radius": F.greatest(F.expr("2 * radius"), F.lit(TINIEST))}
         unsolved = Counted.of(failed.withColumns(onward).select(*unsolved.frame.columns))
     return reduce(DataFrame.union, tried)
+
+
+def _skip_hopeless(problems: DataFrame, points: DataFrame, keys: list[str], reach_ratio: float) -> DataFrame:
+    """Move each problem's ``guess`` and ``radius`` on to the first whose reach is half the spread."""
+    picks = farthest_first(points.where("weight > 0"), keys, F.col("prefix"))
+    trusted = picks.where(F.col("gap").between(1 / TRUSTED_SCALE, TRUSTED_SCALE))
+    doublings = F.log2(F.col("gap") / 2 / SLACK) - F.log2(F.col("radius") * reach_ratio)
+    skipped = F.ceil(F.greatest(doublings, F.lit(0.0))).cast("int")
+    return (
+        problems.join(trusted.selectExpr(*keys, "bigint(pick) as prefix", "gap"), [*keys, "prefix"], "left")
+        .withColumns({"guess": F.col("guess") + skipped, "radius": F.col("radius") * F.pow(2.0, skipped)})
+        .drop("gap")
+    )

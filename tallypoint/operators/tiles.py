@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.functions import geometry
-from tallypoint.functions.vectors import box_gap, box_span
+from tallypoint.functions.vectors import box_gap, box_span, per_axis
 from tallypoint.operators.skew import spread_join
 from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.tasks import Columns, per_chunk, per_packed_row, to_numpy
@@ -100,11 +100,18 @@ def _link(probes: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFra
         *[f"{name} as source_{name}" for name in ("tile", "low", "high")],
         *[f"aggregate({name}, 0L, (total, next) -> total + next) as {name}" for name in ("weight", "copies")],
     )
-    lanes = sources.select(*keys, "lane").distinct()
-    per_lane = probes.select(*keys, "tile", "low", "high", "radius").join(lanes, list(keys))
     corners = [F.col(name) for name in ("low", "high", "source_low", "source_high")]
+    in_reach = box_gap(*corners) <= F.col("radius")
+
+    # A lane is a run of neighboring tiles, and its own box rules them all out at once.
+    lanes = boxes.groupBy(*keys, "lane").agg(
+        per_axis(F.collect_list("source_low"), F.least).alias("source_low"),
+        per_axis(F.collect_list("source_high"), F.greatest).alias("source_high"),
+    )
+    probe_boxes = probes.select(*keys, "tile", "low", "high", "radius")
+    per_lane = probe_boxes.join(Counted.of(lanes).for_join(), list(keys)).where(in_reach)
     return (
-        spread_join(per_lane, boxes, [*keys, "lane"], box_gap(*corners) <= F.col("radius"), "inner")
+        spread_join(per_lane.drop("source_low", "source_high"), boxes, [*keys, "lane"], in_reach, "inner")
         .withColumn("inside", box_span(*corners) <= F.col("radius"))
         .withColumn("lane", F.expr("if(inside, -1L, lane)"))
         .select(*keys, "tile", "lane", "inside", "source_tile", "source_low", "weight", "copies")

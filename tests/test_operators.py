@@ -1,5 +1,6 @@
 """Operators on inputs built to strain them: hot keys, long chains, dense spots and tight limits."""
 
+import logging
 import math
 from collections import Counter
 from itertools import accumulate
@@ -120,6 +121,22 @@ def test_ball_members_in_any_dimension(spark, chance, dimension, radius, include
     assert rows_of(got) == [(a, b, matrix[a, b]) for a, b in np.argwhere(matrix <= radius) if include_self or a != b]
 
 
+def test_ball_totals_in_a_spot_too_crowded_for_one_join_key(spark, chance, limits, caplog):
+    vectors = np.vstack([chance.integers(-12, 12, size=(700, 2)), chance.integers(-90, 90, size=(300, 2))]) / 2
+    weights, fleets = chance.integers(0, 4, size=1000), np.arange(1000) % 2
+    inside = distances(vectors, vectors) <= 5
+    points = on_plane(points_table(spark, vectors, weights)).withColumn("fleet", F.col("point_id") % 2)
+    limits(bucket_rows=50, tile_rows=8)
+    caplog.set_level(logging.INFO, skew.log.name)
+
+    assert rows_of(balls.ball_weights(points, 5.0)) == list(enumerate(inside @ weights))
+    inside &= fleets[:, None] == fleets
+    best = [np.where(fleets == fleet, inside @ weights, -1).argmax() for fleet in range(2)]
+    expected = [(fleet, point, inside[point] @ weights, inside[point].sum()) for fleet, point in enumerate(best)]
+    assert rows_of(balls.heaviest_balls(points, 5.0, ["fleet"])) == expected
+    assert caplog.text.count("are split") == 2
+
+
 def test_a_long_chain_is_one_component_until_a_link_breaks(spark, chance, limits):
     steps = np.where(np.arange(4000) == 2500, 1.001, 1.0).cumsum().round(3)
     order = chance.permutation(len(steps))
@@ -161,14 +178,21 @@ def test_a_traversal_can_start_anywhere_and_stops_at_distance_zero(spark):
 
 @pytest.mark.parametrize("route", [{}, {"solver_rows": 10, "tile_rows": 8}], ids=str)
 def test_alpha_widens_the_balls_of_a_long_search(spark, chance, limits, route):
-    vectors = np.vstack([[[0, 0], [0, 1e-5]], chance.integers(0, 50, size=(40, 2))])
-    weights = chance.integers(0, 4, size=len(vectors))
+    # In the first set most guesses are hopeless at a glance; in the second, three heavy knots hide that.
+    scattered = np.vstack([[[0, 0], [0, 1e-5]], chance.integers(0, 50, size=(40, 2))])
+    knotted = chance.integers(0, 3, size=(42, 1)) * 1e5 + chance.integers(0, 5, size=(42, 2))
+    weights = chance.integers(0, 4, size=42)
+    first, second = (points_table(spark, vectors, weights) for vectors in (scattered, knotted))
+    problems = first.withColumn("set_id", F.lit(0)).union(second.withColumn("set_id", F.lit(1)))
+
     limits(**route)
-    (solution,) = kcenter.radius_search(points_table(spark, vectors, weights), [], 2, 5, alpha=0.5).collect()
-    chosen = [center.point_id for center in solution.centers]
-    assert (chosen, solution.guess) == brute_force.radius_search(vectors, weights, 2, 5, 0.5)
-    assert solution.guess > kcenter.LADDER
-    assert sum(center.covered_weight for center in solution.centers) + solution.uncovered_weight == weights.sum()
+    solutions = sorted(kcenter.radius_search(problems, ["set_id"], 2, 5, alpha=0.5).collect())
+    for vectors, solution in zip((scattered, knotted), solutions, strict=True):
+        chosen = [center.point_id for center in solution.centers]
+        assert (chosen, solution.guess) == brute_force.radius_search(vectors, weights, 2, 5, 0.5)
+        assert solution.guess > kcenter.LADDER
+        assert solution.radius == solution.initial_radius * 2 ** (solution.guess - 1)
+        assert sum(center.covered_weight for center in solution.centers) + solution.uncovered_weight == weights.sum()
 
 
 @pytest.mark.parametrize("k, z, alpha", [(0, 0, 0), (1, -1, 0), (1, 0, -0.5), (1, 0, math.nan)])
