@@ -167,12 +167,12 @@ def _search_by_tiles(
     points = materialize(points.withColumn("prefix", F.expr("_k + _z + 1")))
     sizes = [F.count("*").alias("point_count"), F.sum("weight").alias("total_weight")]
     problems = Counted.of(points.groupBy(*keys, "_k", "_z", "prefix").agg(*sizes)).frame
-    most_centers, longest_prefix = problems.agg(F.max("_k"), F.max("prefix")).first()
     if first_radius is None:
+        longest_prefix = problems.agg(F.max("prefix")).first()[0]
         starts = _first_guesses(points.select(*keys, "rank", "features", "prefix"), keys, longest_prefix)
-        problems, steps = problems.join(starts, keys), LADDER
+        problems = problems.join(starts, keys)
     else:
-        problems, steps = problems.withColumn("initial_radius", F.lit(float(first_radius))), 1
+        problems = problems.withColumn("initial_radius", F.lit(float(first_radius)))
     problems = problems.selectExpr("*", "1 as guess", "initial_radius as radius")
     if first_radius is None and not trace:
         problems = _skip_hopeless(problems, points, keys, ratios[1])
@@ -184,19 +184,24 @@ def _search_by_tiles(
         F.sum("weight").alias("weight"),
         F.count("*").alias("copies"),
     )
-    tiles = pack_tiles(distinct, keys)
+    # A radius that the caller chose is likely to succeed, so it is tried alone.
+    steps = LADDER if first_radius is None else 1
+    return _climb(pack_tiles(distinct, keys), Counted.of(problems), keys, ratios, steps)
 
+
+def _climb(tiles: DataFrame, unsolved: Counted, keys: list[str], ratios: tuple[float, float], steps: int) -> DataFrame:
+    """Try ``steps`` doubling radii at a time from each problem's ``guess`` on, until one succeeds."""
     tried = []
-    unsolved = Counted.of(problems)
     while unsolved.rows:
         rungs = unsolved.frame.selectExpr("*", f"explode(sequence(0, if(radius > 0, {steps - 1}, 0))) as rung")
         ladder = rungs.withColumns({"guess": F.expr("guess + rung"), "radius": F.expr("radius * shiftleft(1, rung)")})
         ladder = ladder.withColumns({"ball": F.col("radius") * ratios[0], "reach": F.col("radius") * ratios[1]})
-        covers = cover_by_tiles(tiles, Counted(ladder, unsolved.rows * steps * most_centers), keys)
+        covers = cover_by_tiles(tiles, Counted(ladder, ladder.agg(F.sum("_k")).first()[0]), keys)
 
         solved_at = F.expr("min(if(uncovered_weight <= _z, guess, null))").over(Window.partitionBy(*keys))
         covers = covers.withColumn("solved_at", solved_at).where("guess <= coalesce(solved_at, guess)")
         tried.append(covers.withColumn("is_final", F.expr("guess <=> solved_at")))
+
         failed = covers.where(f"solved_at is null and (rung = {steps - 1} or radius = 0)")
         onward = {"guess": F.expr("guess + 1"), "radius": F.greatest(F.expr("2 * radius"), F.lit(TINIEST))}
         unsolved = Counted.of(failed.withColumns(onward).select(*unsolved.frame.columns))

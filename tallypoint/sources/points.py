@@ -65,12 +65,13 @@ def check_points(table: DataFrame, dimension: int, weight: str | None = None) ->
     """
     given = F.coalesce(F.col(weight), F.lit(1)) if weight else F.lit(1)
     whole = given.try_cast("bigint")
+    features = F.col("features").cast("array<double>")
     status = (
-        F.when(~is_finite_vector(F.col("features"), dimension), "bad_vector")
+        F.when(~is_finite_vector(features, dimension), "bad_vector")
         .when((whole >= 0) & (whole == given), "ok")
         .otherwise("bad_weight")
     )
-    return table.withColumns({"status": status, "weight": whole})
+    return table.withColumns({"features": features, "status": status, "weight": whole})
 
 
 def valid_points(table: DataFrame, dimension: int, weight: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallypoint.errors import InvalidArgument
 from tallypoint.sources.store import TableStore
 
 Tables = dict[str, DataFrame]
@@ -82,11 +83,14 @@ class StreamJob:
 
     def _each_batch(self, stream: DataFrame, commit: Callable[[DataFrame, int], None]) -> StreamJob:
         def once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > self.store.version():
+            published = self.store.version()
+            if batch_id == published + 1:
                 commit(batch, batch_id)
-            else:
+            elif batch_id == published:
                 # The tables already hold this replayed batch, but Spark's own state must still take it in.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise InvalidArgument(f"{self._root}: the tables are at batch {published}, the stream at {batch_id}")
 
         return self._start("tables", stream.writeStream.outputMode("update").foreachBatch(once))
 

@@ -4,12 +4,14 @@ import datetime
 import time
 
 import numpy as np
+import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallypoint.operators.summaries import grid_summary
 from tallypoint.plans import inputs, streams_sql
 from tallypoint.plans.inputs_sql import BOUGHT, LOGGED, POINTS
 from tallypoint.sources.points import on_plane, valid_points
+from tallypoint.sources.store import TableStore
 from tallypoint.sources.tables import stream_table
 from tallypoint.sources.text import stream_lines
 from tallypoint.streaming import clustering, monitoring, purchases, runner
@@ -69,6 +71,12 @@ def test_popularity_follows_text_files_while_it_runs(spark, tmp_path, monkeypatc
         job.stop()
 
 
+def test_a_stream_refuses_tables_that_it_did_not_write(spark, tmp_path, odd_data):
+    TableStore(spark, str(tmp_path / "tables")).update(5, first_purchases=spark.range(1))
+    with pytest.raises(StreamingQueryException, match="the tables are at batch 5, the stream at 0"):
+        purchases.track_first_purchases(stream_table(spark, odd_data, "purchases"), str(tmp_path)).wait()
+
+
 def test_first_purchases(spark, tmp_path, odd_data):
     job = deliver_with_stops(spark, tmp_path, "purchases", purchases.track_first_purchases)
     assert rows_of(job.read("first_purchases")) == rows_of(run_sql(streams_sql.STREAM_FIRST_PURCHASES, odd_data))
