@@ -171,7 +171,7 @@ def covering_radius(assigned: DataFrame, allowance: Column, keys: Sequence[str]
     distances = (
         _with_bucket(assigned)
         .join(outlines.for_join(), [*group, "bucket"])
-        .groupBy(*group, "allowed_weight", "beyond", "distance")
+        .groupBy(*group, *totals, "beyond", "distance")
         .agg(F.sum("weight").alias("weight"))
     )
     fullest = outlines.frame.agg(F.max("points")).first()[0] or 0
@@ -179,12 +179,10 @@ def covering_radius(assigned: DataFrame, allowance: Column, keys: Sequence[str]
         with_total_before(distances, group, [F.desc("distance")], "weight", "farther", fullest)
         .withColumn("beyond", F.expr("beyond + farther"))
         .where(runs_out)
-        .selectExpr(*group, "distance as radius", "beyond as uncovered")
+        .selectExpr(*keys, *totals, "distance as radius", "beyond as uncovered_weight")
     )
     # Where everything may stay uncovered, the allowance never runs out and the radius is 0.
-    return outlines.frame.join(exact, group, "left").selectExpr(
-        *keys, *totals, "coalesce(radius, 0D) as radius", "coalesce(uncovered, beyond_zero) as uncovered_weight"
-    )
+    return exact.union(outlines.frame.where("bucket is null").selectExpr(*keys, *totals, "0D", "beyond_zero"))
 
 
 def _with_bucket(assigned: DataFrame) -> DataFrame:

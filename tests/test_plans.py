@@ -4,8 +4,10 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallypoint.errors import InvalidArgument
+from tallypoint.operators.scoring import covering_radius
 from tallypoint.plans import points, purchases, scoring
 from tallypoint.runtime.workspace import Counted, materialize, shared_folder
 
@@ -52,6 +54,11 @@ def test_a_radius_join_is_an_equi_join_with_one_shuffle_per_side(spark, sample_d
     assert "SortMergeJoin [bucket" in plan and shuffles(plan) == 2
 
 
+def test_a_radius_for_a_whole_table_needs_no_nested_loop(spark, plan_of):
+    radius = covering_radius(spark.range(50).selectExpr("double(id) as distance"), F.lit(3))
+    assert not re.search("NestedLoop|Cartesian", plan_of(radius))
+
+
 def test_a_join_side_is_broadcast_only_within_the_limit(spark, plan_of, limits):
     limits(broadcast_rows=5)
     assert "BroadcastHashJoin" in plan_of(spark.range(9).join(Counted.of(spark.range(5)).for_join(), "id"))
