@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tallypoint.runtime.files import OwnFolder
 from tallypoint.runtime.workspace import shared_folder
 
+# A tag of this many bits leaves room for a 32-bit position in the same bigint.
+SHORT_TAG = 31
+
+_BYTES_PER_WORD = 6
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows may hold long arrays, so row groups are kept small for the sake of their readers.
@@ -58,9 +62,14 @@ def text_tag(bits: int = 64) -> Column:
     return F.shiftrightunsigned(F.xxhash64("text"), 64 - bits)
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts, from which operators derive how many buckets they need."""
-    return docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+def tagged_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, tag, text`` of the rows that have an id, with tags of ``SHORT_TAG`` bits."""
+    return docs.where("doc_id is not null").select(document_id(), text_tag(SHORT_TAG).alias("tag"), "text")
+
+
+def estimated_words(docs: DataFrame) -> int:
+    """About how many words all texts have, from their size. It only decides how many buckets are used."""
+    return docs.agg(F.sum(F.ceil(F.octet_length("text") / _BYTES_PER_WORD))).first()[0] or 0
 
 
 def spare_name(frame: DataFrame) -> str:
@@ -95,5 +104,6 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in ``dropped``, a repeated row only once. Rows without an id stay."""
     name = spare_name(docs)
     rest = docs.join(dropped.select(F.col("doc_id").alias(name)), F.col("doc_id") == F.col(name), "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.xxhash64(F.to_json(F.struct("*")))))
+    other_columns = F.to_json(F.struct("*").dropFields("text"))
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(other_columns))
     return rest.withColumn(name, repeat).where(F.col(name) == 1).drop(name)
