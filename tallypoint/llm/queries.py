@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from tallypoint.errors import InvalidArgument
 from tallypoint.llm.decontamination import contamination
 from tallypoint.llm.exact_dedup import copy_groups, longest_first
+from tallypoint.llm.frames import text_or_empty
+from tallypoint.llm.jaccard import similarity_components
 from tallypoint.llm.language import identify_languages, train_languages
+from tallypoint.llm.line_dedup import remove_repeated_lines
 from tallypoint.llm.packing import pack_pieces
 from tallypoint.llm.quality import train_quality
+from tallypoint.llm.substring_dedup import remove_repeated_passages
 from tallypoint.llm.tokenizing import token_pieces
 from tallypoint.llm.toxicity import train_toxicity
 from tallypoint.sources.tables import table_path
@@ -76,6 +80,26 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return copy_groups(corpus_table(spark, folder, "documents"), rank=longest_first())
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one, exactly or but for one word."""
+    cleaned = remove_repeated_lines(corpus_table(spark, folder, "documents"))
+    removed = F.size("removed_lines").cast("bigint").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", removed, "text")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group under links of Jaccard similarity 0.75 or more on five-word shingles."""
+    return similarity_components(corpus_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses to 50-word passages of earlier ones, and a digest of the rest."""
+    cleaned = remove_repeated_passages(corpus_table(spark, folder, "documents"))
+    # Matches every run of whitespace but a single space, which needs no replacing.
+    single_spaced = F.trim(F.regexp_replace(text_or_empty(), r"\s(?:\s+|(?<! ))", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in 13-word windows of the benchmark, and of which items."""
     marked = contamination(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
