@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypoint.errors import BadInput, InvalidArgument, MissingInput
-from tallypoint.jobs.clustering import run_direct_kcenter, run_two_round_kcenter
+from tallypoint.jobs.clustering import run_direct_kcenter, run_two_round_kcenter, run_whole_kcenter
 from tallypoint.jobs.ingest import load_points, load_transactions
 from tallypoint.jobs.popularity import run_popularity
 from tallypoint.plans.catalog import QUERIES
@@ -58,6 +58,10 @@ def _kcenter(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return run_direct_kcenter(spark, given.input, given.k, given.z, given.output).summary.orderBy("file_name")
 
 
+def _direct(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return run_whole_kcenter(spark, given.input, given.k, given.z, given.output, given.dimension, given.strict).summary
+
+
 def _two_round(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     arguments = given.input, given.k, given.z, given.L, given.output, given.dimension, given.strict
     return run_two_round_kcenter(spark, *arguments).summary
@@ -78,6 +82,7 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 COMMANDS = {
     "popularity": (_popularity, "K H S input --strict", "rank products by their distinct buyers"),
     "kcenter": (_kcenter, "input k z", "solve k-center with outliers for each point file"),
+    "direct": (_direct, "input k z --dimension --strict", "cluster all points together, without coresets"),
     "two-round": (_two_round, "input k z L --dimension --strict", "cluster all points through coresets"),
     "load-transactions": (_load_transactions, "input --strict", "append new log files to a typed table"),
     "load-points": (_load_points, "input --dimension --strict", "turn point files into a vector table"),

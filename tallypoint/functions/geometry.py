@@ -73,6 +73,21 @@ def ball_sums(probes: np.ndarray, points: np.ndarray, weights: np.ndarray, radiu
     return totals
 
 
+def ball_pairs(probes: np.ndarray, points: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
+    """Probe indexes, point indexes and distances of all pairs that are within ``radius``."""
+
+    def narrow(rows: np.ndarray, live: np.ndarray, box: Box) -> np.ndarray:
+        near, _ = _bounds(box, _as_boxes(points.take(live, axis=0)))
+        return live[np.sqrt(near) <= radius]
+
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for rows, live in _blocks(probes, len(points), narrow):
+        distances = np.sqrt(squared_distances(probes[rows], points.take(live, axis=0)))
+        row, column = np.nonzero(distances <= radius)
+        found.append((rows[row], live[column], distances[row, column]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def promising_boxes(points: np.ndarray, boxes: Box, members: np.ndarray, count: int) -> np.ndarray:
     """Point indexes and box indexes of all pairs whose box may hold one of the point's ``count`` nearest.
 

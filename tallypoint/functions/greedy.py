@@ -11,14 +11,17 @@ from tallypoint.functions import geometry
 # Up to this many points, one distance matrix is cheaper than searching anew for every radius.
 MATRIX_POINTS = 1024
 
+# Sums of fractional weights depend on their order, so they are compared to this share of the total.
+WEIGHT_RESOLUTION = 2.0**-40
+
 
 class Cover(NamedTuple):
     """Chosen point indexes, the weight that won and was covered by each, and what is left."""
 
     centers: list[int]
-    ball_weights: list[int]
-    covered_weights: list[int]
-    uncovered_weight: int
+    ball_weights: list[float]
+    covered_weights: list[float]
+    uncovered_weight: float
     covered_radius: float
 
 
@@ -26,18 +29,21 @@ class WeightedSet:
     """Weighted points in tie-breaking order, to be covered at one radius after another."""
 
     def __init__(self, points: np.ndarray, weights: np.ndarray) -> None:
-        self.points, self.weights = points, weights
+        self.points, self.weights, self.total_weight = points, weights, weights.sum()
         small = len(points) <= MATRIX_POINTS
         self._matrix = np.sqrt(geometry.squared_distances(points, points)) if small else None
 
-    def cover(self, k: int, ball: float, reach: float) -> Cover:
-        """Up to ``k`` times, take the point with most uncovered weight within ``ball`` and cover ``reach``."""
+    def cover(self, k: int, ball: float, reach: float, totals: np.ndarray | None = None) -> Cover:
+        """Up to ``k`` times, take the point with most uncovered weight within ``ball`` and cover ``reach``.
+
+        ``totals`` may give the weight of every ball at the start, if that is known already.
+        """
         centers, won, covered = [], [], []
         gaps = np.full(len(self.points), np.inf)
         waiting = np.flatnonzero(self.weights)
-        totals = self._ball_weights(waiting, ball)
+        totals = self._ball_weights(waiting, ball) if totals is None else totals.copy()
         while len(centers) < k and len(waiting):
-            best = int(totals.argmax())
+            best = int(standings(totals, self.total_weight).argmax())
             np.minimum(gaps, self.distances(best), out=gaps)
             reached = gaps[waiting] <= reach
             taken, waiting = waiting[reached], waiting[~reached]
@@ -49,8 +55,8 @@ class WeightedSet:
         return Cover(centers, won, covered, self.weights[waiting].sum(), gaps[gaps <= reach].max(initial=0.0))
 
     def spread(self, count: int) -> float:
-        """A distance that some ``count`` weighted points all keep from each other; 0 if there are fewer."""
-        gaps, gap = np.where(self.weights > 0, np.inf, 0.0), 0.0
+        """A distance that some ``count`` points of weight 1 or more all keep from each other; 0 if there are fewer."""
+        gaps, gap = np.where(self.weights >= 1, np.inf, 0.0), 0.0
         for _ in range(count if count <= len(gaps) else 0):
             farthest = gaps.argmax()
             gap, gaps = gaps[farthest], np.minimum(gaps, self.distances(farthest))
@@ -66,6 +72,13 @@ class WeightedSet:
         return self.weights[members] @ (self._matrix[members] <= radius)
 
 
+def standings(ball_weights: np.ndarray, total_weight: float) -> np.ndarray:
+    """Integers that order balls by weight, and are equal where fractional sums differ only by rounding."""
+    if ball_weights.dtype.kind != "f":
+        return ball_weights
+    return np.rint(ball_weights / (total_weight or 1.0) / WEIGHT_RESOLUTION).astype(np.int64)
+
+
 def smallest_gap(points: np.ndarray) -> float:
     """The smallest distance above 0 between two of the points; 0 if they all coincide."""
     step = max(1, geometry.BLOCK_PAIRS // len(points))

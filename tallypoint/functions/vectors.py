@@ -21,9 +21,15 @@ def is_finite_vector(features: Column, dimension: int | None = None) -> Column:
     return F.coalesce(sized & finite, F.lit(False))
 
 
+def weight_type(points: DataFrame) -> str:
+    """The type in which a table's weights are added up: ``bigint`` if they are integers or absent, else ``double``."""
+    given = points.schema["weight"].dataType.simpleString() if "weight" in points.columns else "int"
+    return "bigint" if given.rstrip(">").endswith("int") else "double"
+
+
 def weight_of(points: DataFrame) -> Column:
     """The ``weight`` of a table's points, which is 1 each if it has no such column."""
-    return (F.col("weight") if "weight" in points.columns else F.lit(1)).cast("bigint").alias("weight")
+    return (F.col("weight") if "weight" in points.columns else F.lit(1)).cast(weight_type(points)).alias("weight")
 
 
 def squared_distance(first: Column, second: Column) -> Column:
@@ -42,16 +48,6 @@ def unrolled_distance(first: str, second: str, dimension: int) -> Column:
     return F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
 
 
-def closest_pair(vectors: str) -> Column:
-    """The smallest distance above 0 between two of a short array of vectors; null if they all coincide."""
-
-    def to_earlier(vector: Column, place: Column) -> Column:
-        gaps = F.transform(F.slice(vectors, F.lit(1), place), lambda earlier: distance(vector, earlier))
-        return F.array_min(F.filter(gaps, lambda gap: gap > 0))
-
-    return F.array_min(F.transform(vectors, to_earlier))
-
-
 def box_gap(low: Column, high: Column, other_low: Column, other_high: Column) -> Column:
     """The smallest distance between a point of one axis-parallel box and a point of another."""
     before = F.zip_with(other_low, high, lambda a, b: a - b)

@@ -55,6 +55,28 @@ def run_direct_kcenter(spark: SparkSession, input_path: str, k: int | str, z: in
     return Clustering(centers, summary).write(output)
 
 
+def run_whole_kcenter(
+    spark: SparkSession,
+    input_path: str,
+    k: int | str,
+    z: int | str,
+    output: str,
+    dimension: int | None = None,
+    strict: bool = False,
+) -> Clustering:
+    """Cluster all points under ``input_path`` together by greedy covers of all of them, without coresets.
+
+    Writes ``centers``, ``summary`` and ``quarantine``; a strict run fails on a bad line instead.
+    The objective is the largest distance among the points that the solution covers.
+    """
+    k, z = whole_number("k", k, 1), whole_number("z", z, 0)
+    points = _one_point_set(spark, input_path, output, dimension, strict)
+    solution = materialize(radius_search(points, [], k, z))
+    solution = solution.withColumnsRenamed({"covered_radius": "objective", "uncovered_weight": "uncovered_count"})
+    centers = centers_of(solution).selectExpr("pick", "point_id as line_id", "features", "ball_weight")
+    return Clustering(centers, _summary(solution, "uncovered_count", k=k, z=z)).write(output)
+
+
 def run_two_round_kcenter(
     spark: SparkSession,
     input_path: str,
@@ -71,13 +93,7 @@ def run_two_round_kcenter(
     Without a dimension the most common one is expected. The objective is measured on all points.
     """
     k, z, shards = whole_number("k", k, 1), whole_number("z", z, 0), whole_number("L", shards, 1)
-    refuse_existing(spark, output)
-    parsed = materialize(parse_one_point_set(read_lines(spark, input_path), dimension))
-    if strict:
-        refuse_bad_lines(bad_points(parsed), BAD_POINT)
-    bad_points(parsed).write.parquet(f"{output}/quarantine")
-
-    result = cluster_in_two_rounds(good_points(parsed), k, z, shards)
+    result = cluster_in_two_rounds(_one_point_set(spark, input_path, output, dimension, strict), k, z, shards)
     return Clustering(result.centers.withColumnRenamed("point_id", "line_id"), result.summary).write(output)
 
 
@@ -107,6 +123,16 @@ def label_points(points: DataFrame, k: int, z: int, output: str) -> DataFrame:
     return write_table(labelled, f"{output}/points", partition_by="is_outlier")
 
 
+def _one_point_set(spark: SparkSession, input_path: str, output: str, dimension: int | None, strict: bool) -> DataFrame:
+    """The readable points of the input, after its other lines have been refused or quarantined."""
+    refuse_existing(spark, output)
+    parsed = materialize(parse_one_point_set(read_lines(spark, input_path), dimension))
+    if strict:
+        refuse_bad_lines(bad_points(parsed), BAD_POINT)
+    bad_points(parsed).write.parquet(f"{output}/quarantine")
+    return good_points(parsed)
+
+
 def _summary(solutions: DataFrame, *keys: str, **parameters: int) -> DataFrame:
     given = [f"{value} as {name}" for name, value in parameters.items()]
     return solutions.selectExpr(

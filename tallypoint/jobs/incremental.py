@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import datetime
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
 from tallypoint.functions.dates import month_start, quarter_start, week_start
-from tallypoint.jobs.ingest import unseen_files
 from tallypoint.operators.popularity import buyer_pairs, count_buyers
 from tallypoint.operators.sketches import buyer_sketches, merged_sketch, popularity_estimate
 from tallypoint.operators.traversal import farthest_first
 from tallypoint.runtime.workspace import Counted, local_table, materialize
 from tallypoint.sources.store import TableStore
+from tallypoint.sources.text import LINE_SCHEMA
 from tallypoint.sources.transactions import bad_transactions, parse_transactions
 
 
 class PopularityTables:
-    """The tables ``pairs`` and ``popularity``, which always change together, and ``quarantine``."""
+    """The tables ``pairs`` and ``popularity``, which always change together, and ``quarantine``.
+
+    A fourth, ``sources``, says which files hold each pair; the history has a null ``file_name``.
+    Stored tables are scanned against a change but, while that is small, never shuffled.
+    """
+
+    PAIR = ["product_id", "customer_id"]
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = TableStore(spark, root, keys={"popularity": ["product_id"]})
@@ -27,30 +34,56 @@ class PopularityTables:
     def build(self, history: DataFrame) -> None:
         """Start the tables afresh from typed transactions."""
         pairs = materialize(buyer_pairs(history))
-        self.store.replace(pairs=pairs, popularity=count_buyers(pairs))
+        self.store.replace(
+            pairs=pairs,
+            popularity=count_buyers(pairs),
+            sources=pairs.select(F.lit(None).cast("string").alias("file_name"), *self.PAIR),
+            quarantine=local_table(self.store.spark, [], LINE_SCHEMA),
+        )
 
     def merge(self, lines: DataFrame) -> None:
-        """Insert the unseen pairs of new log files, and upsert the popularity of their products.
+        """Insert the unseen pairs of log lines, and upsert the popularity of their products.
 
-        A file is merged once, under its name. The stored pairs are scanned against the delivery but,
-        while that is small, never shuffled.
+        Lines that were merged before change nothing, so a file may come again, also after it has grown.
         """
-        lines = unseen_files(lines, self.store)
         parsed = parse_transactions(lines)
-        delivered = Counted.stored(buyer_pairs(parsed))
-        pair = ["product_id", "customer_id"]
-        known = Counted(self.store.read("pairs").join(delivered.for_join(), pair, "left_semi"), delivered.rows)
-        new_pairs = materialize(delivered.frame.join(known.for_join(), pair, "left_anti"))
-
-        before = self.store.read("popularity").withColumnRenamed("popularity", "before")
-        raised = count_buyers(new_pairs).join(before, "product_id", "left")
+        if not self.store.has("pairs"):
+            self.build(parsed.limit(0))
+        delivered = Counted.stored(buyer_pairs(parsed, by=["file_name"]))
+        new_pairs = materialize(self._unseen("pairs", replace(delivered, frame=delivered.frame.select(*self.PAIR).distinct())))
+        bad_lines = Counted.stored(bad_transactions(parsed))
         self.store.update(
             pairs=new_pairs,
-            popularity=raised.selectExpr("product_id", "popularity + coalesce(before, 0) as popularity"),
-            quarantine=bad_transactions(parsed),
-            files=lines.select("file_name").distinct(),
+            popularity=self._popularity_after(new_pairs, +1),
+            sources=self._unseen("sources", delivered),
+            quarantine=self._unseen("quarantine", bad_lines, ["file_name", "line"]),
         )
 
+    def withdraw(self, is_faulty: Column) -> None:
+        """Take back the merged files whose ``file_name`` meets a condition, without rereading any file.
+
+        A pair goes if neither the history nor another file holds it, and a product that loses all its
+        buyers stays with popularity 0. A corrected file can then be merged under the same name.
+        """
+        is_withdrawn = F.col("file_name").isNotNull() & F.coalesce(is_faulty, F.lit(False))
+        sources = self.store.read("sources")
+        held = Counted.stored(sources.where(is_withdrawn).select(*self.PAIR).distinct())
+        lost = materialize(_not_among(held, sources.where(~is_withdrawn), self.PAIR))
+        removed = {
+            name: self.store.read(name).where(is_withdrawn).select("file_name").distinct()
+            for name in ("sources", "quarantine")
+        }
+        self.store.update(removed=removed | {"pairs": lost}, popularity=self._popularity_after(lost, -1))
+
+    def _unseen(self, name: str, rows: Counted, keys: list[str] | None = None) -> DataFrame:
+        return _not_among(rows, self.store.read(name), keys or rows.frame.columns)
+
+    def _popularity_after(self, pairs: DataFrame, sign: int) -> DataFrame:
+        """The popularity of the products that gain or lose ``pairs``."""
+        before = self.store.read("popularity").withColumnRenamed("popularity", "before")
+        touched = count_buyers(pairs).join(before, "product_id", "left")
+        return touched.selectExpr("product_id", f"coalesce(before, 0) + {sign} * popularity as popularity")
+
 
 class MonthlySketches:
     """One buyer sketch of bounded size per product and month of sale."""
@@ -123,3 +156,9 @@ class WeeklyCoresets:
         # A week that has lost all its points still gets a row, which replaces its old coreset.
         weeks = local_table(self.store.spark, [(monday,) for monday in mondays], "week_start date")
         self.store.update(coresets=weeks.join(coresets, "week_start", "left"))
+
+
+def _not_among(rows: Counted, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys a far larger table lacks. Only what the two have in common is joined back."""
+    known = stored.join(rows.for_join(), keys, "left_semi").select(*keys).distinct()
+    return rows.frame.join(replace(rows, frame=known).for_join(), keys, "left_anti").select(*rows.frame.columns)

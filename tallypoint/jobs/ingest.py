@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallypoint.errors import BadInput
 from tallypoint.operators.ranking import with_position
 from tallypoint.runtime.files import refuse_existing
 from tallypoint.runtime.workspace import Counted
@@ -15,27 +16,25 @@ from tallypoint.sources.text import refuse_bad_lines
 from tallypoint.sources.transactions import BAD_TRANSACTION, TRANSACTION_SCHEMA, bad_transactions, parse_transactions
 
 
-def unseen_files(lines: DataFrame, store: TableStore) -> DataFrame:
-    """The lines of those files that the store's ``files`` table does not list yet."""
-    if not store.has("files"):
-        return lines
-    return lines.join(Counted.of(store.read("files")).for_join(), "file_name", "left_anti")
-
-
 def load_transactions(lines: DataFrame, root: str, strict: bool = False) -> TableStore:
     """Append log lines to the tables ``transactions`` and ``quarantine`` of the store at ``root``.
 
-    A file is loaded once, under its name. A strict load with a bad line fails and stores nothing.
+    Every line is loaded once. The store remembers each file's line count and digest: a file that is
+    sent again adds only the lines it has gained at its end, and one whose loaded lines have changed is
+    refused. Line ids that the store has already are moved beyond its highest. A refused load, like a
+    strict one with a bad line, stores nothing.
     """
-    store = TableStore(lines.sparkSession, root)
-    lines = unseen_files(lines, store)
+    store = TableStore(lines.sparkSession, root, keys={"files": ["file_name"]})
+    delivered = _describe_files(lines)
+    if store.has("files"):
+        lines = _with_free_ids(_unseen_lines(lines, store.read("files")), store)
     parsed = parse_transactions(lines)
     if strict:
         refuse_bad_lines(bad_transactions(parsed), BAD_TRANSACTION)
     store.update(
         transactions=parsed.where("is_valid").to(StructType.fromDDL(TRANSACTION_SCHEMA)),
         quarantine=bad_transactions(parsed),
-        files=lines.select("file_name").distinct(),
+        files=delivered,
     )
     return store
 
@@ -61,3 +60,33 @@ def screen_points(table: DataFrame, output: str, dimension: int, weight: str | N
     checked = check_points(table, dimension, weight)
     checked.where("status != 'ok'").write.parquet(f"{output}/quarantine")
     return checked
+
+
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Each file's ``line_count`` and a ``digest`` of its lines, which like their sum ignores their order."""
+    digest = F.sum(F.xxhash64("line").cast("decimal(28, 0)")).alias("digest")
+    return lines.groupBy("file_name").agg(F.count("*").alias("line_count"), digest)
+
+
+def _unseen_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The lines of new files, and those that ``loaded`` files have gained."""
+    fresh = lines.join(Counted.of(loaded.select("file_name")).for_join(), "file_name", "left_anti")
+    differing = _describe_files(lines).join(loaded, loaded.columns, "left_anti").select("file_name")
+    altered = Counted.of(loaded.join(differing, "file_name"))
+    if not altered.rows:
+        return fresh
+    placed = with_position(lines.join(altered.for_join(), "file_name"), ["file_name"], ["line_id"])
+    beginnings = _describe_files(placed.where("position <= line_count"))
+    if changed := altered.frame.join(beginnings, loaded.columns, "left_anti").orderBy("file_name").first():
+        raise BadInput(f"{changed.file_name} has changed in its {changed.line_count} loaded lines; only adding is allowed")
+    return fresh.unionByName(placed.where("position > line_count").select(*lines.columns))
+
+
+def _with_free_ids(lines: DataFrame, store: TableStore) -> DataFrame:
+    """The lines, with all their ids raised by one amount if any of them is taken."""
+    taken = store.read("transactions").select("line_id").union(store.read("quarantine").select("line_id"))
+    lowest, highest, count = lines.agg(F.min("line_id"), F.max("line_id"), F.count("line_id")).first()
+    rivals = taken.where(F.col("line_id").between(lowest, highest))
+    if rivals.join(Counted(lines.select("line_id"), count).for_join(), "line_id", "left_semi").isEmpty():
+        return lines
+    return lines.withColumn("line_id", F.col("line_id") + (taken.agg(F.max("line_id")).first()[0] + 1 - lowest))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallypoint.functions.shards import remainder_shard
-from tallypoint.operators.coresets import shard_coresets, solve_on_coresets
+from tallypoint.operators.coresets import coreset_size, solve_on_coresets
 from tallypoint.operators.kcenter import centers_of
 from tallypoint.operators.popularity import ALL_COUNTRIES, popularity
 from tallypoint.operators.ranking import with_position
 from tallypoint.operators.scoring import objectives
+from tallypoint.operators.traversal import farthest_first
 from tallypoint.runtime.workspace import Counted, local_table, materialize
 from tallypoint.sources.requests import popularity_requests, two_round_requests
 from tallypoint.sources.store import TableStore
@@ -53,8 +54,8 @@ def answer_two_round_requests(
 ) -> TableStore:
     """Cluster ``points`` for every request, into the tables ``summaries``, ``centers`` and ``refused``.
 
-    Requests with the same arguments are solved once, and several settings share each pass over the
-    points. Every commit finishes some requests for good, so a restarted run does only the rest.
+    Requests with the same arguments are solved once, and those with the same L share one traversal.
+    Every commit finishes some requests for good, so a restarted run does only the rest.
     """
     store = TableStore(points.sparkSession, root, keys={"refused": ["request_id"]})
     parsed = two_round_requests(requests)
@@ -63,20 +64,36 @@ def answer_two_round_requests(
         pending = pending.join(store.read("summaries"), "request_id", "left_anti")
     store.update(refused=parsed.where("reason is not null").select("request_id", "reason"))
 
-    queue = pending.select(*SETTING).distinct().toLocalIterator()
+    queue = pending.select(*SETTING).distinct().orderBy("shards", "k", "z").toLocalIterator()
     while (settings := list(islice(queue, settings_per_commit))) or not store.has("summaries"):
         store.update(**_solve_settings(points.select("point_id", "features"), pending, settings))
     return store
 
 
+def _by_setting(values: list[int | Column]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<bigint>")[F.col("setting")]
+
+
+def _shared_coresets(points: DataFrame, rows: list[Row]) -> DataFrame:
+    """Every setting's coresets. A smaller coreset is a prefix of a larger one, so each L is traversed once."""
+    sizes = [coreset_size(row.k, row.z) for row in rows]
+    longest = dict(sorted((row.shards, size) for row, size in zip(rows, sizes)))
+    listed = ", ".join(map(str, longest.items()))
+    dealt = points.selectExpr("*", f"inline(cast(array({listed}) as array<struct<shards int, longest int>>))")
+    dealt = dealt.withColumn("shard", remainder_shard("point_id", F.col("shards")))
+    picks = farthest_first(dealt, ["shards", "shard"], F.col("longest"), prefixes=sizes)
+
+    each = picks.withColumn("setting", F.explode(F.lit(list(range(len(rows)))).cast("array<int>")))
+    own = each.where(F.col("shards") == _by_setting([row.shards for row in rows]))
+    weight = _by_setting([F.col(f"weight_at_{size}") for size in sizes]).alias("weight")
+    return own.where(F.col("pick") <= _by_setting(sizes)).select("setting", "shard", "pick", "point_id", "features", weight)
+
+
 def _solve_settings(points: DataFrame, requests: DataFrame, rows: list[Row]) -> dict[str, DataFrame]:
     numbered = [(number, *row) for number, row in enumerate(rows)]
     settings = local_table(points.sparkSession, numbered, "setting int, k int, z int, shards int")
-    k, z, shards = (F.lit([row[name] for row in rows]).cast("array<int>")[F.col("setting")] for name in SETTING)
-
-    dealt = points.withColumn("setting", F.explode(F.lit(list(range(len(rows)))).cast("array<int>")))
-    coresets = shard_coresets(dealt.withColumn("shard", remainder_shard("point_id", shards)), k + z + 1, ["setting"])
-    solutions = materialize(solve_on_coresets(coresets, k, z, ["setting"]))
+    k, z = (_by_setting([row[name] for row in rows]) for name in "kz")
+    solutions = materialize(solve_on_coresets(_shared_coresets(points, rows), k, z, ["setting"]))
     centers = centers_of(solutions).select("setting", "pick", "point_id", "features")
 
     scores = objectives(points, centers.withColumnRenamed("pick", "center_id"), "setting", [row.z for row in rows])

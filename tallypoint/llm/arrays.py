@@ -76,6 +76,12 @@ def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
+def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """An Arrow binary column with the bytes of the ``values`` between consecutive offsets. Nothing is copied."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def from_lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``to_lists``."""
     return column.flatten().to_numpy(), np.diff(column.offsets.to_numpy()).astype(np.int64)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from tallypoint.llm.arrays import mix, runs
+from tallypoint.llm.arrays import mix, runs, to_binary
 from tallypoint.llm.frames import Stored
 from tallypoint.llm.words import utf8
 from tallypoint.runtime.limits import limit, shuffle_partitions
@@ -50,9 +50,7 @@ def pack(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     keyed = np.sort((bucket.astype(np.int64) << 32) | np.arange(len(bucket)))
     bucket, records = (keyed >> 32).astype(np.int32), records.take(keyed & 0xFFFFFFFF)
     firsts, _ = runs(bucket)
-    offsets = (np.append(firsts, len(records)) * records.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
-    return pa.record_batch({"bucket": bucket[firsts], "records": pa.Array.from_buffers(pa.binary(), len(firsts), buffers)})
+    return pa.record_batch({"bucket": bucket[firsts], "records": to_binary(records, np.append(firsts, len(records)))})
 
 
 def unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:

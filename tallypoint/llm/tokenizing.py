@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import os
 import string
-from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +15,23 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallypoint.errors import whole_number
-from tallypoint.llm.arrays import places, row_numbers
+from tallypoint.llm.arrays import places, row_numbers, to_binary
 from tallypoint.llm.frames import document_id, text_or_empty
-from tallypoint.llm.words import text_chunks, utf8
+from tallypoint.llm.words import text_slices, utf8
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_BYTES = 4
 
-_CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 8_192
 
+# Latin, Greek or Cyrillic letters after at most one space, which a byte-level tokenizer never splits.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_INVISIBLE] = 256 + np.arange(len(_INVISIBLE))
+
 # The first UTF-8 bytes of all whitespace characters beyond ASCII.
 _WHITESPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -52,16 +59,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches):
-            encoder = encoder or WordCachingEncoder(definition.value)
-            ids, ends = encoder.encode(chunk["text"])
-            yield _pieces(chunk["doc_id"], np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1, capacity)
+        for batch in batches:
+            encoder = encoder or DistinctWordEncoder(definition.value)
+            for rows, ids, ends in encoder.encode(batch["text"]):
+                sizes = np.diff(ends, prepend=0) + 1
+                yield _pieces(batch["doc_id"][rows], np.insert(ids, ends, end_id), sizes, capacity)
 
     return docs.select(document_id(), text_or_empty().alias("text")).mapInArrow(tokenize, PIECES)
 
 
-class WordCachingEncoder:
-    """Gives the ids that the tokenizer gives, but asks it only once for each distinct word.
+class DistinctWordEncoder:
+    """Gives the ids that the tokenizer gives, but asks it only once for each distinct word of a batch.
 
     A byte-level tokenizer never merges across the start of a space-led word, nor from a letter or
     digit into punctuation, so a text may be cut there. Any other tokenizer gets whole texts, and so
@@ -78,16 +86,23 @@ class WordCachingEncoder:
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self._may_cut = bool(splitter) and plain.items() <= splitter.items() and self._tokenizer.normalizer is None
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._cache: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts laid end to end, and where each text's ids end."""
-        data, offsets = utf8(texts)
-        cuts = self._cuts(texts, data, offsets)
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        ids, bounds = utf8(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
-        return ids.view("<u4"), bounds[np.searchsorted(cuts, offsets[1:])] // ID_BYTES
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one slice of the texts after another: their ids laid end to end, and where each text's ids end."""
+        slices, words, text_ends = list(text_slices(texts)), [], []
+        for rows in slices:
+            data, offsets = utf8(texts[rows])
+            cuts = self._cuts(texts[rows], data, offsets)
+            words.append(to_binary(data, cuts).view(pa.string()))
+            text_ends.append(np.searchsorted(cuts, offsets[1:]))
+        numbered = pa.chunked_array(words, pa.string()).dictionary_encode()
+        vocabulary = numbered.chunk(0).dictionary if numbered.num_chunks else pa.array([], pa.string())
+        calls = range(0, len(vocabulary) + 1, _WORDS_PER_CALL)
+        answers, done = pa.concat_arrays([self._ask(vocabulary[at : at + _WORDS_PER_CALL]) for at in calls]), 0
+        for rows, own, ends in zip(slices, words, text_ends):
+            ids, bounds = utf8(answers.take(numbered[done : done + len(own)].combine_chunks().indices))
+            done += len(own)
+            yield rows, ids.view("<u4"), bounds[ends] // ID_BYTES
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
@@ -101,17 +116,20 @@ class WordCachingEncoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
-        if len(self._cache) > _CACHED_WORDS or not self._may_cut:
-            self._cache.clear()
-        known = list(map(self._cache.get, words))
-        missing = [at for at, ids in enumerate(known) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            asked = missing[first : first + _WORDS_PER_CALL]
-            answers = self._tokenizer.encode_batch_fast(words[asked].tolist(), add_special_tokens=False)
-            for at, answer in zip(asked, answers):
-                known[at] = self._cache[words[at]] = array("I", answer.ids).tobytes()
-        return pa.array(known, pa.large_binary())
+    def _ask(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Plain words go straight to the tokenizer's model, which is twice as quick."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._may_cut
+        data, offsets = utf8(words.filter(is_plain))
+        spelled, merge = _SPELLING[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids, ends = [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids += [token.id for token in merge(spelled[start:end])]
+            ends.append(len(ids))
+        for answer in self._tokenizer.encode_batch_fast(words.filter(~is_plain).to_pylist(), add_special_tokens=False):
+            ids += answer.ids
+            ends.append(len(ids))
+        answered = np.argsort(~is_plain, kind="stable")
+        return to_binary(np.array(ids, "<u4"), np.array(ends)).take(np.argsort(answered))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -119,13 +137,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     row, piece = row_numbers(counts), places(counts)
     end = sizes[row] - (counts[row] - 1 - piece) * capacity
     length = np.minimum(end, capacity)
-    offsets = (np.append(0, np.cumsum(length)) * ID_BYTES).astype(np.int32)
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(row),
             "piece": piece.astype(np.int32),
             "start": end - length,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
+            "ids": to_binary(ids, np.append(0, np.cumsum(length))),
         }
     )

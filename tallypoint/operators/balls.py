@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, positive, whole_number
+from tallypoint.functions.greedy import WEIGHT_RESOLUTION
 from tallypoint.functions.grid import (
     bucket_key,
     bucket_number,
@@ -20,12 +21,12 @@ from tallypoint.functions.grid import (
     planar_distance,
     side_within,
 )
-from tallypoint.functions.vectors import distance, weight_of
+from tallypoint.functions.vectors import weight_of
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups, balanced_join, join_back, salts_of, spread_join
 from tallypoint.operators.tiles import ball_totals_by_tiles, pack_tiles
 from tallypoint.runtime.limits import limit
-from tallypoint.runtime.workspace import materialize
+from tallypoint.runtime.workspace import Counted, materialize
 
 CELL = ["cell_x", "cell_y"]
 
@@ -64,25 +65,41 @@ def positions(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def members(points: DataFrame, balls: DataFrame, radius: float, ball_id: str) -> DataFrame:
     """Each point with every ball that holds it: the point's columns, ``ball_id`` and ``distance``."""
-    pairs = _radius_join(points, balls.select(ball_id, "x", "y"), radius, ball_id, "inner")
+    pairs = _radius_join(points, _filed(balls.select(ball_id, "x", "y"), radius), radius, ball_id, "inner")
     return pairs.select(*points.columns, ball_id, planar_distance().alias("distance"))
 
 
-def members_in_space(points: DataFrame, centers: DataFrame, radius: float, include_self: bool = True) -> DataFrame:
-    """``center_id, point_id, distance`` for ``features`` of any dimension, joined on their first two axes.
+def outside_all(points: DataFrame, balls: DataFrame, radius: float) -> DataFrame:
+    """The points that no ball holds."""
+    filed = _filed(balls.select("x", "y").distinct(), radius)
+    return _radius_join(points, filed, radius, None, "left_anti").select(*points.columns)
 
-    Without ``include_self``, a center that is itself one of the points is not a member of its own ball.
-    """
-    shadow = ["features[0] as x", "coalesce(get(features, 1), 0D) as y"]
-    balls = centers.selectExpr("center_id", "features as center", *shadow)
-    pairs = _radius_join(points.selectExpr("point_id", "features", *shadow), balls, radius, "center_id", "inner")
-    measured = pairs.select("center_id", "point_id", distance(F.col("features"), F.col("center")).alias("distance"))
-    return measured.where(F.col("distance") <= radius).where(F.expr("center_id != point_id") | include_self)
 
+class BallIndex:
+    """Balls that are filed under their buckets once, to screen any number of point tables."""
 
-def outside_all(points: DataFrame, balls: DataFrame, radius: float) -> DataFrame:
-    """The points that no ball holds."""
-    return _radius_join(points, balls.select("x", "y").distinct(), radius, None, "left_anti").select(*points.columns)
+    def __init__(self, balls: DataFrame, radius: float) -> None:
+        self._radius = radius
+        self._filed = Counted.stored(_filed(balls.select("x", "y").distinct(), radius))
+
+    def outside(self, points: DataFrame) -> DataFrame:
+        """Like ``outside_all``. Few balls are broadcast; of many, only those in the points' buckets are shuffled."""
+        placed = in_buckets(points, self._radius)
+        if self._filed.is_small:
+            balls = self._filed.for_join().withColumnRenamed("bucket", "other_bucket")
+            holds = F.expr("bucket = other_bucket") & (planar_distance() <= self._radius)
+            return placed.join(balls, holds, "left_anti").drop("bucket")
+        touched = Counted.of(placed.select("bucket").distinct())
+        near = self._filed.frame.join(touched.for_join(), "bucket", "left_semi")
+        return _radius_join(points, near, self._radius, None, "left_anti").drop("bucket")
+
+
+def with_standing(totals: DataFrame) -> DataFrame:
+    """Add ``standing``, which orders like ``ball_weight`` but ties fractional sums that differ only by rounding."""
+    if dict(totals.dtypes)["ball_weight"] == "bigint":
+        return totals.withColumn("standing", F.col("ball_weight"))
+    unit = F.pow(2.0, F.ceil(F.log2("ball_weight"))) * WEIGHT_RESOLUTION
+    return totals.withColumn("standing", F.coalesce(F.rint(F.try_divide("ball_weight", unit)) * unit, "ball_weight"))
 
 
 def ball_totals(probes: DataFrame, sources: DataFrame, radius: float, keys: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +149,7 @@ def heaviest_balls(points: DataFrame, radius: float, keys: Sequence[str] = ()) -
     """Each group's point whose ball holds the most of the group's weight; the lowest id on ties."""
     places = materialize(positions(points, keys).drop("salts"))
     totals = ball_totals(places, places, radius, keys)
-    best = top(totals, keys, [F.desc("ball_weight"), "point_id"], 1)
+    best = top(with_standing(totals), keys, [F.desc("standing"), "point_id"], 1)
     return best.select(*keys, "point_id", "ball_weight", "ball_points")
 
 
@@ -156,10 +173,14 @@ def _bucket_side(radius: float) -> float:
     return BUCKET_RATIO * non_negative("radius", radius) or 1.0
 
 
-def _radius_join(points: DataFrame, balls: DataFrame, radius: float, ball_id: str | None, how: str) -> DataFrame:
+def _filed(balls: DataFrame, radius: float) -> DataFrame:
+    return touching_buckets(balls, radius).withColumnsRenamed({"x": "other_x", "y": "other_y"})
+
+
+def _radius_join(points: DataFrame, filed: DataFrame, radius: float, ball_id: str | None, how: str) -> DataFrame:
     return balanced_join(
         in_buckets(points, radius),
-        touching_buckets(balls, radius).withColumnsRenamed({"x": "other_x", "y": "other_y"}),
+        filed,
         ["bucket"],
         planar_distance() <= radius,
         ids=("point_id", ball_id),

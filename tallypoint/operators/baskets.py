@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
+from tallypoint.functions.shards import hashed_shard
 from tallypoint.operators.popularity import buyer_pairs, count_buyers
 from tallypoint.operators.ranking import top, with_position
-from tallypoint.operators.skew import HotGroups, join_back, salts_of
+from tallypoint.operators.skew import HotGroups, balanced_join, join_back, salts_of
 from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.workspace import Counted, local_table, materialize
 
@@ -21,6 +20,9 @@ from tallypoint.runtime.workspace import Counted, local_table, materialize
 GIANT_BASKETS = 10
 GIANT_MASK = 2**GIANT_BASKETS - 1
 
+# A task takes this many product codes for each row that it could hold.
+CODES_PER_ROW = 8
+
 
 def known_buyer_pairs(transactions: DataFrame) -> DataFrame:
     """The distinct ``product_id, customer_id`` of identified customers."""
@@ -30,10 +32,10 @@ def known_buyer_pairs(transactions: DataFrame) -> DataFrame:
 def top_companions(transactions: DataFrame, length: int) -> DataFrame:
     """For each product, the ``length`` others with the most ``shared_buyers``; exact.
 
-    Product pairs never become rows of a shuffle. Each product receives its buyers' baskets as short
-    arrays of codes, and the task that counts them lets out only the best companions. A customer who
-    bought most of the catalog would still square it, so the very largest baskets are not sent at
-    all: they are bits in the codes, and two products' common bits are added to their count.
+    Product pairs never become rows of a shuffle. Products are dealt into lots, a basket is sent once
+    to each lot that it touches, and the task that counts a lot lets out only the best companions. The
+    very largest baskets are not even multiplied out there: they are bits in the products' codes, and
+    two products' common bits are added to their count.
     """
     whole_number("H", length, 1)
     pairs = materialize(known_buyer_pairs(transactions))
@@ -82,35 +84,70 @@ def greedy_reach(transactions: DataFrame, picks: int) -> DataFrame:
 
 def _count_companions(bought: DataFrame, length: int) -> DataFrame:
     """Partial counts ``code, other_code, buyers`` that hold every product's best companions in full."""
-    spark = bought.sparkSession
-    long_baskets = HotGroups(bought, ["customer_id"], limit(spark, "block_rows"))
-    pieces = long_baskets.deal(bought, "code").groupBy("customer_id", "slice").agg(F.collect_list("code").alias("own"))
-    if long_baskets:
-        blocks = pieces.join(pieces.selectExpr("customer_id", "own as basket"), "customer_id")
-        blocks = blocks.repartition(shuffle_partitions(spark), "customer_id", "slice")
-    else:
-        blocks = pieces.withColumn("basket", F.col("own"))
-    # Ranges keep a product's baskets together, yet split a product that a third of all customers bought.
-    delivered = blocks.select(F.explode("own").alias("code"), "customer_id", "basket").orderBy("code", "customer_id")
-    tally = partial(_tally, length=length)
-    return delivered.drop("customer_id").mapInArrow(tally, "code bigint, other_code bigint, buyers bigint")
-
-
-def _tally(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Count each batch. Its first and last product may go on elsewhere, so only the others are cut short."""
-    for batch in filter(len, batches):
-        codes, product = np.unique(batch["code"].to_numpy(), return_inverse=True)
-        others = batch["basket"].flatten().to_numpy()
-        span = others.max() + 1
-        met = np.repeat(product * span, batch["basket"].value_lengths().to_numpy()) + others
-        met, buyers = np.unique(met, return_counts=True)
-        product, other = np.divmod(met, span)
-
-        order = np.lexsort((-buyers - np.bitwise_count(codes[product] & other & GIANT_MASK), product))
-        place = np.arange(len(order)) - np.searchsorted(product, np.arange(len(codes)))[product]
-        kept = order[(place <= length) | (product == 0) | (product == len(codes) - 1)]
-        kept = kept[other[kept] != codes[product[kept]]]
-        yield pa.record_batch({"code": codes[product[kept]], "other_code": other[kept], "buyers": buyers[kept]})
+    spark, lot = bought.sparkSession, ["lot", "slice"]
+    budget, block_rows = CODES_PER_ROW * limit(spark, "group_rows"), limit(spark, "block_rows")
+    dealt = materialize(_in_lots(bought, budget, block_rows))
+    requests = dealt.drop("code").distinct()
+    # A lot that many long baskets touch counts one lane of the other products at a time.
+    wide = Counted.of(requests.groupBy(*lot).agg(F.ceil(F.sum("size") / (2 * budget)).alias("lanes")).where("lanes > 1"))
+
+    def in_lanes(rows: DataFrame) -> DataFrame:
+        counted = rows.join(wide.for_join(), lot, "left").fillna({"lanes": 1})
+        return counted.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+
+    blocks = HotGroups(bought, ["customer_id"], block_rows).deal(bought, "code", "block")
+    blocks = blocks.groupBy("customer_id", "block").agg(F.collect_list("code").alias("basket"))
+    asking = in_lanes(requests).withColumn("task", F.xxhash64(*lot, "lane"))
+    sent = balanced_join(asking, blocks, ["customer_id"], F.lit(True), ids=("task", None), rows=block_rows)
+    basket = "if(lanes = 1, basket, filter(basket, code -> pmod(xxhash64(code), lanes) = lane)) as basket"
+
+    def tally(task: tuple, own: pa.Table, baskets: pa.Table) -> pa.Table:
+        return _tally(own, baskets, budget, None if task[0].as_py() < 0 else length)
+
+    own, baskets = (
+        rows.selectExpr(*lot, "lane", "customer_id", value).repartition(shuffle_partitions(spark), *lot, "lane")
+        for rows, value in ((in_lanes(dealt), "code"), (sent.toDF(*sent.columns), basket))
+    )
+    tasks = own.groupBy(*lot, "lane").cogroup(baskets.groupBy(*lot, "lane"))
+    return tasks.applyInArrow(tally, "code bigint, other_code bigint, buyers bigint")
+
+
+def _in_lots(bought: DataFrame, budget: int, block_rows: int) -> DataFrame:
+    """Add the basket's ``size``, and a ``lot`` and ``slice`` whose short baskets hold about ``budget`` codes.
+
+    A product that exceeds the budget by itself has a negative lot of its own, sliced by customer.
+    """
+    sizes = bought.groupBy("customer_id").agg(F.count("*").alias("size"), salts_of("code"))
+    sized = materialize(join_back(bought, sizes, ["customer_id"], "code"))
+    load = F.sum(F.least("size", F.lit(block_rows)))
+    lots = max((sized.agg(load).first()[0] or 0) // budget + 1, shuffle_partitions(bought.sparkSession))
+    hot = Counted.of(sized.groupBy("code").agg(F.ceil(load / budget).alias("slices")).where("slices > 1"))
+    lot = F.when(F.col("slices") > 1, -F.col("code")).otherwise(hashed_shard("code", lots)).alias("lot")
+    share = hashed_shard("customer_id", F.coalesce("slices", F.lit(1))).alias("slice")
+    return sized.join(hot.for_join(), "code", "left").select(lot, share, "customer_id", "size", "code")
+
+
+def _tally(own: pa.Table, baskets: pa.Table, budget: int, length: int | None) -> pa.Table:
+    """Count the baskets of each product's buyers, a few products at a time. Without ``length`` nothing is cut."""
+    own, baskets = own.sort_by("code"), baskets.sort_by("customer_id")
+    customers, blocks = baskets["customer_id"].combine_chunks().dictionary_encode(), baskets["basket"].combine_chunks()
+    sizes = np.bincount(customers.indices.to_numpy(), blocks.value_lengths().to_numpy()).astype(np.int64)
+    buyer = pc.index_in(own["customer_id"], customers.dictionary).to_numpy()
+    ends, sizes, contents = np.cumsum(sizes)[buyer], sizes[buyer], blocks.flatten().to_numpy()
+    codes, first_rows, products = np.unique(own["code"].to_numpy(), return_index=True, return_inverse=True)
+    span, turns = contents.max(initial=0) + 1, (np.cumsum(sizes) - sizes)[first_rows] // budget
+
+    counts = []
+    for rows in np.split(np.arange(len(own)), first_rows[1:][np.diff(turns) > 0]):
+        taken = np.arange(sizes[rows].sum()) + np.repeat(ends[rows] - np.cumsum(sizes[rows]), sizes[rows])
+        met, buyers = np.unique(np.repeat(products[rows] * span, sizes[rows]) + contents[taken], return_counts=True)
+        code, other = codes[met // span], met % span
+        kept = np.flatnonzero(code != other)
+        if length:
+            kept = kept[np.lexsort((-(buyers + np.bitwise_count(code & other & GIANT_MASK))[kept], code[kept]))]
+            kept = kept[np.arange(len(kept)) - np.searchsorted(code[kept], code[kept]) < length]
+        counts.append(pa.table({"code": code[kept], "other_code": other[kept], "buyers": buyers[kept]}))
+    return pa.concat_tables(counts)
 
 
 def _companions_through_giants(catalog: DataFrame, length: int) -> DataFrame:

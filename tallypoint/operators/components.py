@@ -2,31 +2,28 @@
 
 The points of a small grid cell are all linked, so cells are the nodes and no cell has more than a
 few dozen links, however many points it holds. Links are then merged inside square blocks of cells,
-and the few that cross a border go on to wider blocks with other borders. The number of passes grows
-with the logarithm of a component's width, not with the length of its chains.
+which bounds what a task gets, and the few that cross a border go on to a general components search.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import positive
 from tallypoint.functions.grid import cell_of, planar_distance, side_within
 from tallypoint.operators.balls import CELL, in_buckets, in_cells, touching_buckets
+from tallypoint.operators.graph import ROOT_SCHEMA, component_roots, union_find
 from tallypoint.operators.skew import balanced_join, join_back, salts_of, spread_join
 from tallypoint.runtime.limits import limit, shuffle_partitions
-from tallypoint.runtime.tasks import Columns, per_group
-from tallypoint.runtime.workspace import materialize, materialize_as_table
+from tallypoint.runtime.tasks import per_group
+from tallypoint.runtime.workspace import materialize
 
-# Blocks start this many cells wide, and widen by this factor from pass to pass.
-FIRST_BLOCK = 128
-BLOCK_GROWTH = 16
+# Blocks are this many cells wide.
+BLOCK_CELLS = 128
 
 NODE = ["node", *CELL]
 OTHER_NODE = [f"other_{name}" for name in NODE]
-MERGED_SCHEMA = "node bigint, root bigint, root_x double, root_y double"
 
 
 def linked_components(points: DataFrame, radius: float) -> DataFrame:
@@ -43,7 +40,7 @@ def linked_components(points: DataFrame, radius: float) -> DataFrame:
             F.expr("(min(x) as west, max(x) as east, min(y) as south, max(y) as north) as box"),
         )
     )
-    roots = _roots(_cell_links(cells.drop("points", "salts"), points, radius, side), FIRST_BLOCK)
+    roots = _roots(_cell_links(cells.drop("points", "salts"), points, radius, side))
     component = F.coalesce("root", "node").alias("component_id")
     labelled = materialize(cells.join(roots, "node", "left").select(*NODE, "points", "salts", component))
 
@@ -66,15 +63,17 @@ def _cell_links(cells: DataFrame, points: DataFrame, radius: float, side: float)
     doubtful = close.where("not proven")
     ends = "true, cell_x, cell_y, other_box, false, other_cell_x, other_cell_y, box"
     sides = doubtful.selectExpr(*pair, f"stack(2, {ends}) as (is_first, cell_x, cell_y, other_box)")
-    facing = points.select(*CELL, "x", "y").distinct().join(sides, CELL).where(_gap("x", "x", "y", "y") <= radius)
-    facing = materialize(facing.select(*pair, "is_first", "x", "y", F.xxhash64("x", "y").alias("place")))
+    places = points.select(*CELL, "x", "y").distinct().withColumn("place", F.xxhash64("x", "y"))
+    rows, faces = limit(cells.sparkSession, "bucket_rows"), _gap("x", "x", "y", "y") <= radius
+    facing = balanced_join(places, sides, CELL, faces, ids=("place", None), rows=rows)
+    facing = materialize(facing.select(*pair, "is_first", "x", "y", "place"))
     touching = balanced_join(
         facing.where("is_first"),
         facing.where("not is_first").selectExpr(*pair, "x as other_x", "y as other_y"),
         pair,
         planar_distance() <= radius,
         ids=("place", None),
-        rows=limit(cells.sparkSession, "bucket_rows"),
+        rows=rows,
         how="left_semi",
     )
     confirmed = doubtful.join(touching.select(*pair).distinct(), pair)
@@ -88,40 +87,21 @@ def _gap(west: str, east: str, south: str, north: str) -> Column:
     return planar_distance(across, along, "0D", "0D")
 
 
-def _roots(links: DataFrame, width: float) -> DataFrame:
+def _roots(links: DataFrame) -> DataFrame:
     """``node, root`` for every linked node that is not itself the lowest of its component."""
-    spark, links = links.sparkSession, materialize_as_table(links)
-    count, group_rows = links.count(), limit(spark, "group_rows")
-    if count == 0 or (width > FIRST_BLOCK and count <= group_rows):
-        return per_group(links, [], _merge, MERGED_SCHEMA).select("node", "root")
-
-    block_x, block_y, other_x, other_y = (cell_of(F.col(name) + width / 3, width) for name in CELL + OTHER_NODE[1:])
+    spark, links = links.sparkSession, materialize(links)
+    block_x, block_y, other_x, other_y = (cell_of(F.col(name), BLOCK_CELLS) for name in CELL + OTHER_NODE[1:])
     inside = (block_x == other_x) & (block_y == other_y)
     # Blocks share no node, so a task can take many small ones at once.
-    batches = max(shuffle_partitions(spark), 2 * count // group_rows)
-    batched = links.where(inside).withColumn("batch", F.pmod(F.xxhash64(block_x, block_y), F.lit(batches)))
-    merged = materialize(per_group(batched, ["batch"], _merge, MERGED_SCHEMA).drop("batch"))
-
-    crossing = links.where(~inside)
-    for end in (NODE, OTHER_NODE):
-        moved = {name: F.coalesce(root, name) for name, root in zip(end, ["root", "root_x", "root_y"])}
-        crossing = crossing.join(merged.withColumnRenamed("node", end[0]), end[0], "left")
-        crossing = crossing.withColumns(moved).select(*links.columns)
-    later = materialize(_roots(crossing.distinct(), width * BLOCK_GROWTH))
+    batches = max(shuffle_partitions(spark), 2 * links.count() // limit(spark, "group_rows"))
+    batch = F.pmod(F.xxhash64(block_x, block_y), F.lit(batches)).alias("batch")
+    batched = links.where(inside).select(batch, "node", F.col("other_node").alias("root"))
+    merged = materialize(per_group(batched, ["batch"], union_find, ROOT_SCHEMA).drop("batch"))
+
+    crossing = links.where(~inside).select("node", "other_node")
+    for end in crossing.columns:
+        crossing = crossing.join(merged.withColumnRenamed("node", end), end, "left")
+        crossing = crossing.withColumn(end, F.coalesce("root", end)).drop("root")
+    later = component_roots(crossing).frame
     final = merged.join(later.toDF("root", "later_root"), "root", "left")
     return final.select("node", F.coalesce("later_root", "root").alias("root")).union(later)
-
-
-def _merge(links: Columns) -> Columns:
-    """Hook every root to its lowest neighbor and shorten the paths, until no link joins two roots."""
-    nodes, first, ends = np.unique(np.r_[links["node"], links["other_node"]], return_index=True, return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    moved = root != np.arange(len(nodes))
-    x, y = (np.r_[links[name], links[f"other_{name}"]][first] for name in CELL)
-    return {"node": nodes[moved], "root": nodes[root[moved]], "root_x": x[root[moved]], "root_y": y[root[moved]]}

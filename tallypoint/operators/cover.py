@@ -1,43 +1,89 @@
-"""One greedy cover at a fixed radius, over a whole table of points on the plane."""
+"""One greedy cover at a fixed radius, over a whole table of points."""
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, whole_number
-from tallypoint.operators.balls import ball_totals, in_buckets, positions, touching_buckets
-from tallypoint.operators.kcenter import ball_ratios, centers_of, radius_search
+from tallypoint.functions.greedy import WeightedSet
+from tallypoint.functions.vectors import weight_type
+from tallypoint.operators.balls import ball_totals, in_buckets, positions, touching_buckets, with_standing
+from tallypoint.operators.distances import collapse_duplicates
+from tallypoint.operators.kcenter import ball_ratios, centers_of
 from tallypoint.operators.ranking import top
+from tallypoint.operators.tiled_cover import CENTER_TYPE, cover_by_tiles
+from tallypoint.operators.tiles import pack_tiles
+from tallypoint.runtime.limits import limit
+from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group
 from tallypoint.runtime.workspace import Counted, materialize
 
-# An outlier allowance that any first guess meets.
-ANY_WEIGHT = 2**62
-
 
 def cover_greedily(points: DataFrame, k: int, radius: float, alpha: float = 0.0) -> DataFrame:
     """Place up to ``k`` centers, each on the point whose ball holds the most uncovered weight.
 
     One row per center: ``pick, point_id, features``, the ``ball_weight`` that won, the
-    ``covered_weight`` it added and the ``uncovered_weight`` left after it.
+    ``covered_weight`` it added and the ``uncovered_weight`` left after it. Points have ``features``
+    of any dimension, or ``x`` and ``y``, in which case most of them are ruled out after one pass.
+    """
+    k = whole_number("k", k, 1)
+    ball, reach = (ratio * non_negative("radius", radius) for ratio in ball_ratios(alpha))
+    if "features" in points.columns:
+        contenders = Counted.stored(collapse_duplicates(points))
+        places = contenders.frame
+    else:
+        places = materialize(positions(points).drop("salts"))
+        contenders = Counted.stored(_near_heaviest_balls(places, k, ball, reach))
+
+    kind = weight_type(places)
+    if contenders.rows <= limit(points.sparkSession, "solver_rows"):
+        schema = f"centers array<{CENTER_TYPE.format(weight=kind)}>"
+        cover = per_group(contenders.frame, [], partial(_cover_in_task, k=k, ball=ball, reach=reach), schema)
+    else:
+        cover = TiledSet(contenders.frame).covers(k, [(ball, reach)])
+    centers = centers_of(cover.selectExpr("centers", "centers.covered_weight as gains"))
+    covered = F.expr(f"aggregate(slice(gains, 1, pick), cast(0 as {kind}), (total, gain) -> total + gain)")
+    left = F.greatest(places.agg(F.sum("weight")).scalar() - covered, F.lit(0)).alias("uncovered_weight")
+    return centers.select("pick", "point_id", "features", "ball_weight", "covered_weight", left)
+
+
+class TiledSet:
+    """One materialized set of weighted points that no task can hold, to be covered at one radius after another."""
+
+    def __init__(self, points: DataFrame) -> None:
+        grouped = points.withColumns({ONLY_GROUP: F.lit(0), "given_id": F.col("point_id")})
+        self._tiles = pack_tiles(grouped, [ONLY_GROUP])
+        self._problem = Counted.of(grouped.groupBy(ONLY_GROUP).agg(F.sum("weight").alias("total_weight"))).frame
+
+    def covers(self, k: int, radii: list[tuple[float, float]]) -> DataFrame:
+        """The ``cover_by_tiles`` for each pair of ball and reach, whose place from 0 is its ``guess``."""
+        listed = ", ".join(f"({guess}, double('{ball}'), double('{reach}'))" for guess, (ball, reach) in enumerate(radii))
+        guesses = self._problem.selectExpr("*", f"{k} as _k", f"inline(array({listed})) as (guess, ball, reach)")
+        return cover_by_tiles(self._tiles, Counted(guesses, k * len(radii)), [ONLY_GROUP])
+
+
+def _near_heaviest_balls(places: DataFrame, k: int, ball: float, reach: float) -> DataFrame:
+    """The positions that ``k`` centers can be chosen from or can cover, with the ``totals`` of their balls.
 
     The table is joined with itself only once. A center changes the balls of at most four wide
     buckets, so among the 4k buckets with the heaviest balls one always stays untouched and outranks
-    every bucket further down. All centers therefore lie in those, and the rest is decided there.
+    every bucket further down. All centers therefore lie in those.
     """
-    ball, reach = (ratio * non_negative("radius", radius) for ratio in ball_ratios(alpha))
-    bucket_count = 4 * whole_number("k", k, 1)
-    places = materialize(positions(points).drop("salts"))
-
-    heaviest = [F.desc("ball_weight"), "point_id"]
-    totals = in_buckets(ball_totals(places, places.where("weight > 0"), ball), ball + reach)
-    leaders = top(totals, ["bucket"], heaviest, 1).drop("position")
-    buckets = Counted.of(top(leaders, [], heaviest, bucket_count).select("bucket"))
-    nearby = touching_buckets(places, ball + reach).join(buckets.for_join(), "bucket", "left_semi")
-    nearby = nearby.selectExpr("point_id", "array(x, y) as features", "weight").distinct()
-
-    guess = radius_search(nearby, [], k, ANY_WEIGHT, alpha, first_radius=radius)
-    centers = centers_of(guess.withColumn("gains", F.col("centers.covered_weight")))
-    covered = F.expr("aggregate(slice(gains, 1, pick), 0L, (total, gain) -> total + gain)")
-    left = (places.agg(F.sum("weight")).scalar() - covered).alias("uncovered_weight")
-    return centers.select("pick", "point_id", "features", "ball_weight", "covered_weight", left)
+    totals = ball_totals(places.withColumn("own_weight", F.col("weight")), places.where("weight > 0"), ball)
+    totals = materialize(totals.drop("ball_points"))
+    heaviest = [F.desc("standing"), "point_id"]
+    leaders = top(in_buckets(with_standing(totals), ball + reach), ["bucket"], heaviest, 1).drop("position")
+    buckets = Counted.of(top(leaders, [], heaviest, 4 * k).select("bucket"))
+    nearby = touching_buckets(totals, ball + reach).join(buckets.for_join(), "bucket", "left_semi")
+    return nearby.selectExpr("point_id", "array(x, y) as features", "own_weight as weight", "ball_weight as totals").distinct()
+
+
+def _cover_in_task(places: Columns, k: int, ball: float, reach: float) -> Columns:
+    order = np.argsort(places["point_id"])
+    places = {name: values[order] for name, values in places.items()}
+    cover = WeightedSet(places["features"], places["weight"]).cover(k, ball, reach, places.get("totals"))
+    chosen = (places[name][cover.centers] for name in ("point_id", "features"))
+    return {"centers": [list(zip(*chosen, cover.ball_weights, cover.covered_weights))]}

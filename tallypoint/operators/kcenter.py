@@ -5,8 +5,8 @@ the point with the most uncovered weight within (1 + 2 alpha) r and cover everyt
 (3 + 4 alpha) r of it. Covered points stay candidates, and the earliest wins a tie. The first try
 that leaves a weight of at most z is the solution.
 
-Tries that must fail are counted but not run: if k + z + 1 weighted points are so far apart that no
-center covers two of them, more than z stay uncovered.
+Tries that must fail are counted but not run: if k + z + 1 points of weight 1 or more are so far
+apart that no center covers two of them, more than z stay uncovered.
 
 A problem within the solver limit is one task. A larger one is cut into tiles, and a whole ladder of
 radii advances together, one center per pass. Both routes give the same answer.
@@ -24,12 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, whole_number
-from tallypoint.functions.greedy import WeightedSet, first_guess
+from tallypoint.functions.greedy import WEIGHT_RESOLUTION, WeightedSet, first_guess
 from tallypoint.functions.grid import SLACK
-from tallypoint.functions.vectors import closest_pair, weight_of
+from tallypoint.functions.vectors import distance, weight_of, weight_type
 from tallypoint.operators.ranking import top
-from tallypoint.operators.skew import HotGroups
-from tallypoint.operators.tiled_cover import CENTERS_TYPE, cover_by_tiles
+from tallypoint.operators.skew import HotGroups, spread_join
+from tallypoint.operators.tiled_cover import CENTER_TYPE, cover_by_tiles
 from tallypoint.operators.tiles import pack_tiles
 from tallypoint.operators.traversal import farthest_first
 from tallypoint.runtime.limits import limit
@@ -37,8 +37,9 @@ from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group
 from tallypoint.runtime.workspace import Counted, materialize
 
 GUESS_SCHEMA = (
-    "point_count bigint, total_weight bigint, initial_radius double, guess int, radius double, "
-    f"centers {CENTERS_TYPE}, uncovered_weight bigint, covered_radius double, is_final boolean"
+    "point_count bigint, total_weight {weight}, initial_radius double, guess int, radius double, "
+    f"centers array<{CENTER_TYPE}>, "
+    "uncovered_weight {weight}, covered_radius double, is_final boolean"
 )
 
 # Radii of a tiled problem that are tried together.
@@ -99,8 +100,8 @@ def radius_search(
     if not keys:
         keys, prepared = [ONLY_GROUP], materialize(prepared)
     hot = HotGroups(prepared, keys, limit(points.sparkSession, "solver_rows"))
-    search = partial(_search_in_task, ratios=ratios, first_radius=first_radius, trace=trace)
-    guesses = per_group(hot.outside(prepared), keys, search, GUESS_SCHEMA)
+    search = partial(_search_in_task, ratios=ratios, first_radius=first_radius, trace=trace, leeway=_leeway(points))
+    guesses = per_group(hot.outside(prepared), keys, search, GUESS_SCHEMA.format(weight=weight_type(points)))
     if hot:
         tiled = _search_by_tiles(hot.inside(prepared), list(keys), ratios, first_radius, trace)
         guesses = guesses.union(tiled.where(F.col("is_final") | trace).select(*guesses.columns))
@@ -113,7 +114,14 @@ def centers_of(guesses: DataFrame) -> DataFrame:
     return listed.select(*guesses.drop("centers").columns, (F.col("_place") + 1).alias("pick"), "_center.*")
 
 
-def _search_in_task(group: Columns, ratios: tuple[float, float], first_radius: float | None, trace: bool) -> Columns:
+def _leeway(points: DataFrame) -> float:
+    """The factor by which a sum of the table's weights may exceed z through rounding alone."""
+    return 1 if weight_type(points) == "bigint" else 1 + WEIGHT_RESOLUTION
+
+
+def _search_in_task(
+    group: Columns, ratios: tuple[float, float], first_radius: float | None, trace: bool, leeway: float
+) -> Columns:
     order = np.argsort(group["rank"])
     ids, points, k, z = group["point_id"][order], group["features"][order], group["_k"][0], group["_z"][0]
     problem = WeightedSet(points, group["weight"][order])
@@ -130,14 +138,14 @@ def _search_in_task(group: Columns, ratios: tuple[float, float], first_radius: f
             centers = zip(ids[cover.centers], points[cover.centers], cover.ball_weights, cover.covered_weights)
             row = {
                 "point_count": len(ids),
-                "total_weight": problem.weights.sum(),
+                "total_weight": problem.total_weight,
                 "initial_radius": initial_radius,
                 "guess": guess,
                 "radius": radius,
                 "centers": list(centers),
                 "uncovered_weight": cover.uncovered_weight,
                 "covered_radius": cover.covered_radius,
-                "is_final": cover.uncovered_weight <= z,
+                "is_final": cover.uncovered_weight <= z * leeway,
             }
             rows = [*rows, row] if trace else [row]
             if row["is_final"]:
@@ -146,18 +154,30 @@ def _search_in_task(group: Columns, ratios: tuple[float, float], first_radius: f
 
 
 def _first_guesses(points: DataFrame, keys: Sequence[str], longest_prefix: int) -> DataFrame:
-    """The rule of ``initial_radii`` for groups of any size, each with its own ``prefix`` length."""
+    """The rule of ``initial_radii`` for groups of any size, each with its own ``prefix`` length.
+
+    A prefix is cut into blocks, and each pair of blocks is one key of a join.
+    """
+    lists, block_rows = [*keys, "is_distinct"], limit(points.sparkSession, "block_rows")
     distinct = points.groupBy(*keys, "features", "prefix").agg(F.min("rank").alias("rank"))
     both = points.withColumn("is_distinct", F.lit(False)).unionByName(distinct.withColumn("is_distinct", F.lit(True)))
-    firsts = top(both, [*keys, "is_distinct"], ["rank"], longest_prefix).where("position <= prefix")
-    lists = firsts.groupBy(*keys).agg(
-        F.expr("collect_list(features) filter (where not is_distinct) as first_points"),
-        F.expr("collect_list(features) filter (where is_distinct) as first_vectors"),
+    firsts = top(both, lists, ["rank"], longest_prefix).where("position <= prefix")
+    block, last_block = f"(position - 1) div {block_rows}", f"(prefix - 1) div {block_rows}"
+    earlier = firsts.selectExpr("*", f"{block} as low_block", f"explode(sequence({block}, {last_block})) as high_block")
+    later = firsts.selectExpr(
+        *lists,
+        "position as other_position",
+        "features as other",
+        f"explode(sequence(0, {block})) as low_block",
+        f"{block} as high_block",
     )
-    radius = F.coalesce("gap", closest_pair("first_vectors"), F.lit(0.0)) / 2
-    return lists.withColumn("gap", closest_pair("first_points")).select(
-        *keys, radius.alias("initial_radius"), F.isnull("gap").alias("used_fallback")
+    pairs = spread_join(earlier, later, [*lists, "low_block", "high_block"], F.expr("position <= other_position"), "inner")
+    gaps = pairs.withColumn("gap", distance(F.col("features"), F.col("other"))).groupBy(*keys).agg(
+        F.expr("min(gap) filter (where gap > 0 and not is_distinct) as first_gap"),
+        F.expr("min(gap) filter (where gap > 0 and is_distinct) as fallback_gap"),
     )
+    radius = "coalesce(first_gap, fallback_gap, 0) / 2 as initial_radius"
+    return gaps.selectExpr(*keys, radius, "first_gap is null as used_fallback")
 
 
 def _search_by_tiles(
@@ -191,14 +211,14 @@ def _search_by_tiles(
 
 def _climb(tiles: DataFrame, unsolved: Counted, keys: list[str], ratios: tuple[float, float], steps: int) -> DataFrame:
     """Try ``steps`` doubling radii at a time from each problem's ``guess`` on, until one succeeds."""
-    tried = []
+    tried, succeeds = [], F.col("uncovered_weight") <= F.col("_z") * _leeway(tiles)
     while unsolved.rows:
         rungs = unsolved.frame.selectExpr("*", f"explode(sequence(0, if(radius > 0, {steps - 1}, 0))) as rung")
         ladder = rungs.withColumns({"guess": F.expr("guess + rung"), "radius": F.expr("radius * shiftleft(1, rung)")})
         ladder = ladder.withColumns({"ball": F.col("radius") * ratios[0], "reach": F.col("radius") * ratios[1]})
         covers = cover_by_tiles(tiles, Counted(ladder, ladder.agg(F.sum("_k")).first()[0]), keys)
 
-        solved_at = F.expr("min(if(uncovered_weight <= _z, guess, null))").over(Window.partitionBy(*keys))
+        solved_at = F.min(F.when(succeeds, F.col("guess"))).over(Window.partitionBy(*keys))
         covers = covers.withColumn("solved_at", solved_at).where("guess <= coalesce(solved_at, guess)")
         tried.append(covers.withColumn("is_final", F.expr("guess <=> solved_at")))
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallypoint.functions import geometry
 from tallypoint.functions.vectors import per_axis
-from tallypoint.operators.ranking import top
+from tallypoint.operators.ranking import top, with_position
 from tallypoint.operators.skew import HotGroups
 from tallypoint.operators.tiles import pack_tiles
 from tallypoint.runtime.limits import limit
@@ -103,9 +103,7 @@ def assign_per_plan(points: DataFrame, centers: DataFrame, plan: str, farthest:
     schema = StructType(points.drop("features").schema.fields + added.schema.fields).toNullable()
     known = fetch_if_small(centers)
     if known is None:
-        names = (F.lit(name) for (name,) in centers.select(plan).distinct().toLocalIterator())
-        parts = (assign_nearest(points, centers.where(F.col(plan) == name)).withColumn(plan, name) for name in names)
-        return reduce(DataFrame.unionByName, parts).to(schema)
+        return reduce(DataFrame.unionByName, _assign_in_turns(points, materialize(centers), plan, farthest)).to(schema)
 
     plans = {name: to_columns(known.filter(pc.equal(known[plan], name))) for name in known[plan].unique()}
 
@@ -123,6 +121,18 @@ def assign_per_plan(points: DataFrame, centers: DataFrame, plan: str, farthest:
     return points.mapInArrow(match_all, schema)
 
 
+def _assign_in_turns(points: DataFrame, centers: DataFrame, plan: str, farthest: int | None) -> Iterator[DataFrame]:
+    """Halve a set of plans by name until each part fits one pass, or is a single plan that needs a tile tree."""
+    names = centers.select(plan).distinct()
+    if (count := names.count()) == 1:
+        yield assign_nearest(points, centers).withColumn(plan, F.lit(names.first()[0]))
+        return
+    middle = with_position(names, [], [plan]).where(F.col("position") == count // 2 + 1).first()[0]
+    is_later = F.coalesce(F.col(plan) >= middle, F.lit(False))
+    for half in (centers.where(~is_later), centers.where(is_later)):
+        yield assign_per_plan(points, half, plan, farthest)
+
+
 class _TileTree:
     """Centers in tiles, whose boxes are tiled in turn until the top level fits the broadcast limit.
 

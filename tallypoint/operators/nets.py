@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import positive
+from tallypoint.functions import geometry
 from tallypoint.functions.grid import SLACK, cell_of, side_at_least
 from tallypoint.operators.balls import CELL, in_cells, members, outside_all
 from tallypoint.operators.ranking import top
 from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.tasks import Columns, per_group
-from tallypoint.runtime.workspace import materialize, materialize_as_table
+from tallypoint.runtime.workspace import Stored, materialize
 
 # A block is at least this many radii wide, and nominates one candidate for each of its 256 x 256 cells.
 BLOCK_RADII = 24
@@ -28,20 +29,26 @@ def net_centers(points: DataFrame, radius: float) -> DataFrame:
 
     The plane is cut into blocks with a strip of one radius between them, so that each block can
     choose greedily on its own. What stays uncovered goes to the next pass, whose blocks are shifted.
-    The choice depends on the points alone, not on their order or partitioning.
+    Once few points wait, one task makes the remaining passes by the same rule, so the choice depends
+    on the points alone: not on their order, their partitioning or any size limit.
     """
     spark = points.sparkSession
     task_rows = limit(spark, "solver_rows")
     width = side_at_least(BLOCK_RADII * positive("radius", radius))
     choose = partial(_choose, radius=radius)
-    waiting, chosen = points.select("point_id", "x", "y"), []
+    waiting, chosen, stored = points.select("point_id", "x", "y"), [], []
     while (rows := waiting.count()) > task_rows or not chosen:
-        candidates = _candidates(waiting, radius, width, shift=len(chosen) % 3 * width / 4)
+        candidates = _candidates(waiting, radius, width, _shift(len(chosen), width))
         # Blocks cannot conflict, so a task can take many small ones at once.
         batched = candidates.withColumn("batch", F.pmod("block", max(shuffle_partitions(spark), rows // task_rows)))
         chosen.append(materialize(per_group(batched, ["batch"], choose, CENTER_SCHEMA).drop("batch")))
-        waiting = materialize_as_table(outside_all(waiting, chosen[-1], radius))
-    return materialize(reduce(DataFrame.union, chosen, per_group(waiting, [], choose, CENTER_SCHEMA)))
+        stored.append(Stored(outside_all(waiting, chosen[-1], radius)))
+        waiting = stored[-1].frame
+    finish = partial(_finish, radius=radius, width=width, passes=len(chosen))
+    centers = materialize(reduce(DataFrame.union, chosen, per_group(waiting, [], finish, CENTER_SCHEMA)))
+    for table in stored:
+        table.remove()
+    return centers
 
 
 def assign_to_net(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
@@ -51,6 +58,11 @@ def assign_to_net(points: DataFrame, centers: DataFrame, radius: float) -> DataF
     return closest.select("point_id", "center_point_id", "distance")
 
 
+def _shift(passes: int, width: float) -> float:
+    """How far the blocks are moved after some passes. Every point is off the strips in one of three."""
+    return passes % 3 * width / 4
+
+
 def _candidates(points: DataFrame, radius: float, width: float, shift: float) -> DataFrame:
     """The lowest id of each small cell off the strips, with a hash of its ``block``."""
 
@@ -63,6 +75,22 @@ def _candidates(points: DataFrame, radius: float, width: float, shift: float) ->
     return firsts.select("point_id", "x", "y", F.xxhash64(block(0.0)).alias("block"))
 
 
+def _finish(waiting: Columns, radius: float, width: float, passes: int) -> Columns:
+    """The passes of ``net_centers`` that are still to come, inside one task."""
+    order, chosen = np.argsort(waiting["point_id"]), []
+    ids, places = waiting["point_id"][order], np.column_stack([waiting["x"], waiting["y"]])[order]
+    while len(ids):
+        shift = _shift(passes + len(chosen), width)
+        blocks = [np.rint((places - margin + shift) / width) for margin in (0.0, radius * SLACK)]
+        clear = np.flatnonzero((blocks[0] == blocks[1]).all(axis=1))
+        rows = clear[np.unique(np.rint(places[clear] / (width / CELLS_PER_BLOCK)) + 0.0, axis=0, return_index=True)[1]]
+        chosen.append(_choose({"point_id": ids[rows], "x": places[rows, 0], "y": places[rows, 1]}, radius))
+        if len(rows):
+            _, (squared,) = geometry.nearest(places, np.column_stack([chosen[-1]["x"], chosen[-1]["y"]]))
+            ids, places = ids[np.sqrt(squared) > radius], places[np.sqrt(squared) > radius]
+    return {name: np.concatenate([centers[name] for centers in chosen]) for name in chosen[0]}
+
+
 def _choose(candidates: Columns, radius: float) -> Columns:
     """In id order, take each candidate that no earlier center covers."""
     eastward = np.argsort(candidates["x"])

@@ -8,21 +8,32 @@ more than 0.36 of the best radius, so the result is within 6 times the best on t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
 from tallypoint.functions import geometry
 from tallypoint.functions.greedy import WeightedSet, smallest_gap
-from tallypoint.operators.summaries import grid_summary, pivot_summary
+from tallypoint.functions.shards import hashed_shard
+from tallypoint.operators.cover import TiledSet
+from tallypoint.operators.kcenter import LADDER
+from tallypoint.operators.nearest import assign_nearest
+from tallypoint.operators.scoring import BUCKETS_PER_DOUBLING, distance_histogram
+from tallypoint.operators.summaries import PivotSummary, grid_summary
+from tallypoint.operators.traversal import farthest_first
+from tallypoint.runtime.limits import limit
 from tallypoint.runtime.tasks import Columns, per_group
+from tallypoint.runtime.workspace import Counted
 
+GUARANTEE = 6
 PRECISION = 1.02
 POLISH_STEPS = 8
-PIVOTS = 1024
+
+# Points per center in each of the random shards that prove a lower bound.
+WITNESSES_PER_CENTER = 200
 
 # Were the best clusters 16 cells of the next finer grid wide, each would touch this many of them.
 CELLS_PER_CENTER = 17 * 17
@@ -40,31 +51,87 @@ def robust_centers(points: DataFrame, k: int, z: int) -> DataFrame:
         # Weightless points must not use up cells. One gets a cell, so that there is always a center.
         points = points.where("weight > 0").union(points.where("weight = 0").orderBy("point_id").limit(1))
         capacity += 1
-    return fit_centers(grid_summary(points, capacity), k, z)
+    return fit_centers(grid_summary(points, capacity), k, z, capacity)
 
 
 def centers_despite_share(points: DataFrame, k: int, z: int) -> DataFrame:
     """Centers for an outlier count ``z`` that grows with the table; up to ``2 * z`` points stay out.
 
     ``z`` points are set aside while summarizing and ``z`` more while solving, which keeps the
-    summary's size independent of ``z``.
+    summary's size independent of ``z``. The centers are then scored on all points, and the summary
+    grows until that radius is proven to be within 6 times the best one with only ``z`` outliers.
+    """
+    floor = radius_lower_bound(points, k, z)
+    summary = PivotSummary(points, [z])
+    while True:
+        centers = Counted.of(fit_centers(summary.weighted(), k, z, summary.size)).frame
+        radius = _radius_at_most(assign_nearest(points.select("point_id", "features"), centers), 2 * z)
+        # The summary moves no point by more than its reach, neither in the best solution nor in this one.
+        by_summary = (radius - summary.reach[z]) / (4 * PRECISION**2) - summary.reach[z]
+        if radius <= GUARANTEE * max(floor, by_summary):
+            return centers
+        summary.grow(2 * summary.size)
+
+
+def radius_lower_bound(points: DataFrame, k: int, z: int) -> float:
+    """A radius below which no ``k`` centers cover all but ``z`` of the points, in any dimension.
+
+    Traverse random shards farthest first. Each pick after a shard's k-th that is more than twice the
+    radius from all earlier ones forces another outlier, and there may be only ``z`` of those.
+    """
+    k, z = whole_number("k", k, 1), whole_number("z", z, 0)
+    shards = points.count() // (WITNESSES_PER_CENTER * k) + 1
+    dealt = points.select("point_id", "features", hashed_shard("point_id", shards).alias("shard"))
+    picks = farthest_first(dealt, ["shard"], k + 2 * (z // shards + 1)).where(F.col("pick") > k)
+    return _radius_at_most(picks.selectExpr("gap as distance"), z) / 2 ** (1 + 1 / BUCKETS_PER_DOUBLING)
+
+
+def fit_centers(summary: DataFrame, k: int, z: int, rows: int) -> DataFrame:
+    """``center_id, features`` of 1 to ``k`` centers for a summary of at most ``rows`` rows.
+
+    One task fits a summary within the solver limit. A larger one is covered on tiles.
     """
-    pivots = max(PIVOTS, 100 * whole_number("k", k, 1))
-    return fit_centers(pivot_summary(points, pivots, whole_number("z", z, 0)), k, z)
+    summary, task_rows = summary.select("point_id", "features", "weight"), limit(summary.sparkSession, "solver_rows")
+    counted = Counted(summary, rows) if rows <= task_rows else Counted.stored(summary)
+    if counted.rows > task_rows:
+        return _fit_by_tiles(counted.frame, k, z)
 
+    def fit(points: Columns) -> Columns:
+        ids, problem = as_problem(points)
+        centers = best_centers(problem, k, z)
+        return {"center_id": ids[centers], "features": problem.points[centers]}
 
-def fit_centers(summary: DataFrame, k: int | Column, z: int | Column, keys: Sequence[str] = ()) -> DataFrame:
-    """``center_id, features`` of 1 to ``k`` centers per group of a summary, whose size must be bounded."""
-    problems = summary.select(*keys, "point_id", "features", "weight", F.lit(k).alias("_k"), F.lit(z).alias("_z"))
-    return per_group(problems, keys, _fit, "center_id bigint, features array<double>")
+    return per_group(counted.frame, [], fit, "center_id bigint, features array<double>")
 
 
-def _fit(summary: Columns) -> Columns:
+def as_problem(summary: Columns) -> tuple[np.ndarray, WeightedSet]:
+    """A summary's ids in order, and its weighted points in that order."""
     order = np.argsort(summary["point_id"])
-    problem = WeightedSet(summary["features"][order], summary["weight"][order])
-    k, z = summary["_k"][0], summary["_z"][0]
-    centers = _polish(problem, _tightest_cover(problem, k, z) or [0], k, z)
-    return {"center_id": summary["point_id"][order][centers], "features": problem.points[centers]}
+    return summary["point_id"][order], WeightedSet(summary["features"][order], summary["weight"][order])
+
+
+def best_centers(problem: WeightedSet, k: int, z: int) -> list[int]:
+    """The indexes of 1 to ``k`` centers within 4.08 times the best radius, found inside one task."""
+    return _polish(problem, _tightest_cover(problem, k, z) or [0], k, z)
+
+
+def _radius_at_most(assigned: DataFrame, z: int) -> float:
+    """The largest distance once the ``z`` largest are dropped, too high by at most one histogram bucket."""
+    return distance_histogram(assigned, []).where(f"beyond + weight > {z}").agg(F.max("largest")).first()[0] or 0.0
+
+
+def _fit_by_tiles(summary: DataFrame, k: int, z: int) -> DataFrame:
+    """Narrow the ball radius down from the whole range of a double, trying a ladder of exponents at a time."""
+    tiled, failing, enough = TiledSet(summary), -1080.0, 1022.0
+    while enough - failing > math.log2(PRECISION):
+        exponents = np.linspace(failing, enough, LADDER + 2).tolist()
+        covers = tiled.covers(k, [(2**exponent, 2 * 2**exponent) for exponent in exponents])
+        succeeds = F.expr(f"uncovered_weight <= {z} or guess = {LADDER + 1}")
+        first = covers.where(succeeds).agg(F.min("guess")).first()[0]
+        failing, enough = exponents[max(first - 1, 0)], exponents[first]
+    centers = covers.where(F.col("guess") == first).select(F.inline("centers"))
+    chosen = summary.orderBy("point_id").limit(1) if centers.isEmpty() else centers
+    return chosen.selectExpr("point_id as center_id", "features")
 
 
 def _tightest_cover(problem: WeightedSet, k: int, z: int) -> list[int]:
@@ -85,15 +152,16 @@ def _tightest_cover(problem: WeightedSet, k: int, z: int) -> list[int]:
 
 def _polish(problem: WeightedSet, centers: list[int], k: int, z: int) -> list[int]:
     """Spend unused centers and move each to the middle of its cluster; keep the best solution seen."""
-    points, best = problem.points, (np.inf, centers)
+    points, best, seen = problem.points, (np.inf, centers), set()
     for _ in range(min(k, len(points)) + POLISH_STEPS):
         (owner,), (squared,) = geometry.nearest(points, points[centers])
         inward = np.argsort(-squared, kind="stable")
         members = inward[np.cumsum(problem.weights[inward]) > z]
         squared_radius = squared[members[0]] if len(members) else 0.0
         best = min(best, (squared_radius, centers))
-        if squared_radius == 0:
+        if squared_radius == 0 or tuple(centers) in seen:
             break
+        seen.add(tuple(centers))
         if len(centers) < k:
             centers = [*centers, int(members[0])]
         else:

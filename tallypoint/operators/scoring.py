@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
-from tallypoint.functions.vectors import weight_of
+from tallypoint.functions.vectors import weight_of, weight_type
 from tallypoint.operators.nearest import CenterIndex, assign_per_plan
 from tallypoint.operators.ranking import top, with_total_before
 from tallypoint.runtime.tasks import ONLY_GROUP
@@ -182,9 +182,13 @@ def covering_radius(assigned: DataFrame, allowance: Column, keys: Sequence[str]
         .selectExpr(*keys, *totals, "distance as radius", "beyond as uncovered_weight")
     )
     # Where everything may stay uncovered, the allowance never runs out and the radius is 0.
-    return exact.union(outlines.frame.where("bucket is null").selectExpr(*keys, *totals, "0D", "beyond_zero"))
+    radii = exact.union(outlines.frame.where("bucket is null").selectExpr(*keys, *totals, "0D", "beyond_zero"))
+    kind = weight_type(assigned)
+    return radii.withColumns({name: F.col(name).cast(kind) for name in ("total_weight", "uncovered_weight")})
 
 
 def _with_bucket(assigned: DataFrame) -> DataFrame:
     bucket = F.expr(f"coalesce(rint(log2(distance) * {BUCKETS_PER_DOUBLING}), double('-inf'))")
-    return assigned.withColumns({"bucket": bucket, "weight": weight_of(assigned)})
+    # Decimals add up alike in any order, so the allowance runs out in exactly one place.
+    exact = "bigint" if weight_type(assigned) == "bigint" else "decimal(38, 18)"
+    return assigned.withColumns({"bucket": bucket, "weight": weight_of(assigned).cast(exact)})

@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
 from tallypoint.functions.shards import balanced_shard_count, hashed_shard
-from tallypoint.operators.coresets import coreset_size, shard_coresets, solve_on_coresets
-from tallypoint.operators.kcenter import centers_of
-from tallypoint.operators.nearest import assign_nearest, assign_per_plan
-from tallypoint.operators.robust import PIVOTS, fit_centers
-from tallypoint.operators.scoring import covering_radius, distance_histogram, objectives
-from tallypoint.operators.summaries import pivot_summary
+from tallypoint.functions.vectors import distance
+from tallypoint.operators.coresets import coreset_size, shard_coresets, solve_on_coresets, with_shards
+from tallypoint.operators.kcenter import centers_of, radius_search
+from tallypoint.operators.nearest import assign_nearest
+from tallypoint.operators.scoring import farthest, objectives
+from tallypoint.operators.skew import join_back, salts_of
 from tallypoint.operators.traversal import farthest_first
 from tallypoint.runtime.workspace import Counted, materialize
 
-# The outlier shares at which solutions are fitted, and those at which they are scored.
-FITTING_SHARES = (0.001, 0.02)
-SCORING_SHARES = (0.0, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05)
-
 
 def multi_start(points: DataFrame, k: int, z: int, runs: int, seed: int = 0) -> DataFrame:
     """Run the two-round clustering ``runs`` times, with seeded random shards and first picks.
@@ -76,42 +69,25 @@ def optimality_gaps(points: DataFrame, centers: DataFrame, plan: str, z: int) ->
     )
 
 
-def candidate_solutions(points: DataFrame, point_count: int, max_k: int) -> DataFrame:
-    """``solution, center_id, features``: for every k, centers fitted with few and with many outliers."""
-    allowances = [int(share * point_count) for share in FITTING_SHARES]
-    summary = pivot_summary(points, max(PIVOTS, 32 * whole_number("max_k", max_k, 1)), max(allowances))
-    settings = enumerate(product(range(1, max_k + 1), allowances))
-    rows = ", ".join(f"({solution}, {k}, {z}L)" for solution, (k, z) in settings)
-    problems = summary.selectExpr("*", f"inline(array({rows})) as (solution, k, z)")
-    return materialize(fit_centers(problems, F.col("k"), F.col("z"), ["solution"]))
-
-
-def objective_curves(points: DataFrame, solutions: DataFrame, allowances: Sequence[int]) -> DataFrame:
-    """``solution, k, z, objective`` over all points, each objective at most about 1% too high."""
-    histogram = distance_histogram(assign_per_plan(points, solutions, "solution"), ["solution"])
-    allowed = histogram.withColumn("z", F.explode(F.lit(sorted(set(allowances))).cast("array<bigint>")))
-    sizes = solutions.groupBy("solution").agg(F.count("*").cast("int").alias("k"))
-    crossing = allowed.where("beyond <= z and z < beyond + weight")
-    return crossing.join(sizes, "solution").selectExpr("solution", "k", "z", "largest as objective")
+def coreset_prices(points: DataFrame, key: str, k: int, z: int, shards: int) -> DataFrame:
+    """Solve each group both directly and through coresets, and score both solutions on all its points.
 
-
-def choose_parameters(
-    points: DataFrame, max_k: int = 16, center_price: float = 1.2, outlier_price: float = 1.3
-) -> DataFrame:
-    """Find the k and z beyond which the objective stops falling fast enough, and return that solution.
-
-    Another center must divide the objective by ``center_price``, and another percent of outliers by
-    ``outlier_price``. One row per center: ``center_id, features, k, z, point_count`` and the exact
-    ``objective``.
+    One row per group: ``point_count, coreset_size, direct_objective, coreset_objective`` and their ``ratio``.
     """
-    points, point_count = points.select("point_id", "features"), points.count()
-    solutions = candidate_solutions(points, point_count, max_k)
-    curves = objective_curves(points, solutions, [int(share * point_count) for share in SCORING_SHARES])
-    price = F.pow(center_price, "k") * F.pow(outlier_price, F.col("z") * (100 / max(point_count, 1)))
-    choice = curves.orderBy(F.col("objective") * price, price, "solution").select("solution", "k", "z").first()
-    solution, k, z = choice or (0, 0, 0)
-
-    centers = solutions.where(F.col("solution") == solution).drop("solution")
-    exact = covering_radius(assign_nearest(points, centers), F.lit(z)).agg(F.max("radius"))
-    chosen = centers.selectExpr("*", f"{k} as k", f"{z}L as z", f"{point_count}L as point_count")
-    return chosen.withColumn("objective", exact.scalar())
+    points = materialize(points.select(key, "point_id", "features"))
+    coresets = materialize(shard_coresets(with_shards(points, shards), coreset_size(k, z), [key]))
+    direct = radius_search(points, [key], k, z).selectExpr(key, "centers.features as direct")
+    reduced = solve_on_coresets(coresets, k, z, [key]).selectExpr(key, "centers.features as coreset")
+    sizes = coresets.groupBy(key).agg(F.count("*").cast("int").alias("coreset_size"))
+    groups = points.groupBy(key).agg(F.count("*").alias("point_count"), salts_of("point_id"))
+
+    paired = join_back(points, groups.join(direct, key).join(reduced, key), [key], "point_id")
+    each = paired.selectExpr("*", "stack(2, true, direct, false, coreset) as (is_direct, centers)")
+    gap = F.array_min(F.transform("centers", lambda center: distance(F.col("features"), center))).alias("distance")
+    last = farthest(each.select(key, "is_direct", "point_id", gap), z + 1, [key, "is_direct"]).where(f"position > {z}")
+    scores = last.groupBy(key).agg(
+        F.expr("max(distance) filter (where is_direct) as direct_objective"),
+        F.expr("max(distance) filter (where not is_direct) as coreset_objective"),
+    )
+    priced = groups.drop("salts").join(sizes, key).join(scores, key, "left")
+    return priced.withColumn("ratio", F.try_divide("coreset_objective", "direct_objective"))

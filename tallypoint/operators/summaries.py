@@ -5,21 +5,23 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
-from tallypoint.functions.vectors import weight_of
-from tallypoint.operators.nearest import CenterIndex
-from tallypoint.operators.scoring import covering_radius
+from tallypoint.functions.vectors import weight_of, weight_type
+from tallypoint.operators.nearest import assign_nearest
+from tallypoint.operators.scoring import distance_histogram
 from tallypoint.operators.skew import merge_in_stages
 from tallypoint.runtime.tasks import Columns
-from tallypoint.runtime.workspace import materialize
+from tallypoint.runtime.workspace import Counted, materialize
 
-GRID_SCHEMA = "point_id bigint, features array<double>, weight bigint, side double"
+GRID_SCHEMA = "point_id bigint, features array<double>, weight {weight}, side double"
+
+FIRST_PIVOTS = 512
 
 # Every power of two that a double can hold, after 0 for "identical positions only".
 SIDES = [0.0] + [math.ldexp(1.0, exponent) for exponent in range(-1074, 1024)]
@@ -35,21 +37,54 @@ def grid_summary(points: DataFrame, capacity: int, keys: Sequence[str] = ()) ->
     side = F.col("side") if "side" in points.columns else F.lit(0.0)
     prepared = points.select(*keys, "point_id", "features", weight_of(points), side.alias("side"))
     coarsen = partial(_coarsen, capacity=whole_number("capacity", capacity, 1))
-    return merge_in_stages(prepared, keys, coarsen, GRID_SCHEMA, capacity)
+    return merge_in_stages(prepared, keys, coarsen, GRID_SCHEMA.format(weight=weight_type(points)), capacity)
 
 
-def pivot_summary(points: DataFrame, size: int, set_aside: int) -> DataFrame:
-    """Weigh ``size`` pivots by the points nearest to them, but for the ``set_aside`` farthest.
+class PivotSummary:
+    """Some of the points as pivots, each weighted by the points nearest to it; it grows on request.
 
-    Pivots are the points with the lowest hashes. They follow the mass of the data in any dimension
-    and, unlike a grid or a farthest-first coreset, are not used up by a growing number of outliers.
+    Pivots are drawn by hash. They follow the mass of the data in any dimension and, unlike a grid or
+    a farthest-first coreset, are not used up by a growing number of outliers. Each of the outlier
+    ``allowances`` has its own weights, which leave out at most that many of the points farthest from
+    the pivots; ``reach`` says how far the others are at most. Later pivots are drawn from the points
+    that are still far, so a cluster that the first draw missed is found by the next.
     """
-    lowest = points.orderBy(F.xxhash64("point_id"), "point_id").limit(whole_number("size", size, 1))
-    pivots = CenterIndex(lowest.withColumnRenamed("point_id", "center_id"))
-    assigned = materialize(pivots.assign(points).select("center_id", "distance"))
-    reach = covering_radius(assigned, F.lit(set_aside)).agg(F.max("radius")).first()[0]
-    weights = assigned.where(F.col("distance") <= F.lit(reach)).groupBy("center_id").agg(F.count("*").alias("weight"))
-    return pivots.centers.join(weights, "center_id").withColumnRenamed("center_id", "point_id")
+
+    def __init__(self, points: DataFrame, allowances: Sequence[int]) -> None:
+        self._points = points.select("point_id", "features")
+        self._allowances = allowances
+        self.size = 0
+        self._adopt(self._draw(self._points, FIRST_PIVOTS))
+
+    @property
+    def is_exact(self) -> bool:
+        return not any(self.reach.values())
+
+    def grow(self, size: int) -> None:
+        """Draw pivots up to ``size``: for each allowance, from the points beyond half its reach."""
+        reaches = sorted(set(self.reach.values()) - {0})
+        each = max((size - self.size) // max(len(reaches), 1), 1)
+        drawn = [self._draw(self._assigned.where(F.col("distance") >= reach / 2), each, reach) for reach in reaches]
+        if drawn:
+            self._adopt(reduce(DataFrame.union, drawn, self._pivots.frame).distinct())
+
+    def weighted(self) -> DataFrame:
+        """``z, point_id, features, weight``: at most ``size`` rows for each allowance."""
+        listed = ", ".join(f"({z}L, double('{reach}'))" for z, reach in self.reach.items())
+        counted = self._assigned.selectExpr("center_id", "distance", f"inline(array({listed})) as (z, reach)")
+        weights = counted.where("distance <= reach").groupBy("z", "center_id").agg(F.count("*").alias("weight"))
+        return weights.join(self._pivots.for_join(), "center_id").withColumnRenamed("center_id", "point_id")
+
+    def _draw(self, points: DataFrame, count: int, seed: float = 0.0) -> DataFrame:
+        lot = F.xxhash64("point_id", F.lit(self.size), F.lit(seed))
+        return points.orderBy(lot, "point_id").limit(count).selectExpr("point_id as center_id", "features")
+
+    def _adopt(self, pivots: DataFrame) -> None:
+        self._pivots = Counted.of(pivots)
+        self._assigned = materialize(assign_nearest(self._points, self._pivots.frame))
+        buckets = distance_histogram(self._assigned, []).selectExpr("largest", "beyond + weight").collect()
+        self.size = self._pivots.rows
+        self.reach = {z: max((far for far, beyond in buckets if beyond > z), default=0.0) for z in self._allowances}
 
 
 def _coarsen(rows: Columns, capacity: int) -> Columns:

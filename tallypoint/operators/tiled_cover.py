@@ -1,11 +1,13 @@
 """The greedy ball cover of point sets that no task can hold, for many radii side by side.
 
-Each pass gives every unfinished guess one more center. A tile remembers its leader, the point with
-the heaviest ball, and is measured again only if the newest center covered something in its reach.
+The tiles that can reach each other are linked once per radius. Every point then keeps a running
+total of the uncovered weight in its ball. A pass gives each unfinished guess one more center, sends
+only the newly covered weight along the links to be subtracted, and stores the tiles once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,74 +15,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.functions import geometry
-from tallypoint.functions.grid import SLACK
-from tallypoint.functions.vectors import box_gap
-from tallypoint.operators.ranking import top
-from tallypoint.operators.tiles import ball_totals_by_tiles
-from tallypoint.runtime.tasks import Columns, per_packed_row
-from tallypoint.runtime.workspace import Counted, materialize
-
-CENTERS_TYPE = "array<struct<point_id bigint, features array<double>, ball_weight bigint, covered_weight bigint>>"
-
-REMAINDER_SCHEMA = (
-    "low array<double>, high array<double>, features array<array<double>>, weight array<bigint>, "
-    "copies array<bigint>, left_weight bigint, covered_radius double"
+from tallypoint.functions.greedy import standings
+from tallypoint.functions.vectors import box_gap, weight_type
+from tallypoint.operators.tiles import link_tiles
+from tallypoint.runtime.tasks import Columns, per_packed_group, per_packed_row
+from tallypoint.runtime.workspace import Counted, Stored
+
+CENTER_TYPE = "struct<point_id bigint, features array<double>, ball_weight {weight}, covered_weight {weight}>"
+
+CHANGE_SCHEMA = "features array<array<double>>, weight array<{weight}>, net_weight {weight}"
+
+# A tile under one guess. ``weight`` is 0 once a point is covered, and ``gaps`` is its distance to the centers.
+STATE_SCHEMA = (
+    "low array<double>, high array<double>, point_id array<bigint>, given_id array<bigint>, "
+    "features array<array<double>>, weight array<{weight}>, totals array<{weight}>, gaps array<double>, "
+    "left_weight {weight}, covered_radius double, "
+    f"leader struct<lightness bigint, point_id bigint, center {CENTER_TYPE}>"
 )
 
 
 def cover_by_tiles(tiles: DataFrame, guesses: Counted, keys: list[str]) -> DataFrame:
     """Add ``centers, uncovered_weight, covered_radius`` to each guess.
 
-    ``tiles`` hold ``point_id`` (which breaks ties), ``given_id`` (which is reported), ``weight`` and
-    ``copies``. A guess has the keys, ``guess``, ``_k``, ``total_weight`` and the radii ``ball`` and
-    ``reach``; ``guesses`` is counted in centers that may be chosen.
+    ``tiles`` hold ``point_id`` (which breaks ties), ``given_id`` (which is reported), ``weight`` and,
+    if the caller knows the weight of every ball already, ``totals``. A guess has the keys, ``guess``,
+    ``_k``, ``total_weight`` and the radii ``ball`` and ``reach``; ``guesses`` is counted in centers
+    that may be chosen.
     """
-    guess, sized = [*keys, "guess"], partial(Counted, rows=guesses.rows)
+    guess, sized, kind = [*keys, "guess"], partial(Counted, rows=guesses.rows), weight_type(tiles)
     covers = guesses.frame.selectExpr(
         "*",
-        f"cast(array() as {CENTERS_TYPE}) as centers",
+        f"cast(array() as array<{CENTER_TYPE.format(weight=kind)}>) as centers",
         "total_weight as uncovered_weight",
         "0D as covered_radius",
         "true as is_open",
     )
-    leaders = None
+    radii = sized(covers.selectExpr(*guess, "ball as radius")).for_join()
+    boxes = tiles.select(*keys, "tile", "low", "high")
+    links = Counted.of(link_tiles(boxes.join(radii, keys), boxes, keys).select(*guess, "tile", "source_tile", "inside"))
+
+    state = None
     while not (unfinished := covers.where("is_open")).isEmpty():
-        current = unfinished.selectExpr(*guess, "_k", "ball as radius", "reach", "centers.features as chosen")
-        views = tiles.join(sized(current).for_join(), keys)
-        remainders = per_packed_row(views.drop("point_id", "given_id"), [*guess, "tile"], _remainder, REMAINDER_SCHEMA)
-        remainders = materialize(remainders)
-        leaders = materialize(_renew_leaders(leaders, views, remainders, guess))
-
-        winners = top(leaders, guess, _heaviest(), 1).selectExpr(*guess, "tile", "point_id as winner", "ball_weight")
-        place = "array_position(point_id, winner) - 1"
-        center = f"cast(array((given_id[{place}], features[{place}], ball_weight, 0L)) as {CENTERS_TYPE}) as next"
-        offered = tiles.join(sized(winners).for_join(), [*keys, "tile"]).selectExpr(*guess, center)
-        advanced = _advance(unfinished, remainders, offered, guess)
-        covers = sized(advanced.union(covers.where("not is_open"))).computed()
+        newest = ["try_element_at(centers, -1).features as center", "size(centers) < _k as goes_on"]
+        orders = sized(unfinished.selectExpr(*guess, "ball", "reach", "total_weight", *newest)).for_join()
+        if state:
+            state = state.replace_with(_pass(state.frame.join(orders, guess), links, guess))
+        else:
+            state = Stored(_pass(tiles.join(orders, keys), links, guess))
+        covers = sized(_advance(unfinished, state.frame, guess).union(covers.where("not is_open"))).computed()
+    if state:
+        state.remove()
     return covers.drop("is_open")
 
 
-def _heaviest() -> list[Column]:
-    return [F.desc("ball_weight"), F.col("point_id")]
-
-
-def _renew_leaders(leaders: DataFrame | None, views: DataFrame, remainders: DataFrame, guess: list[str]) -> DataFrame:
-    """Measure the tiles whose guess needs another center and whose balls the newest one may have changed."""
-    tile, newest = [*guess, "tile"], F.try_element_at("chosen", F.lit(-1))
-    is_near = box_gap(F.col("low"), F.col("high"), newest, newest) <= (F.col("radius") + F.col("reach")) * SLACK
-    stale = views.where("size(chosen) < _k").where(newest.isNull() | is_near)
-    totals = ball_totals_by_tiles(stale, remainders.where("left_weight > 0"), guess)
-    fresh = top(totals, tile, _heaviest(), 1).drop("position")
-    return fresh if leaders is None else fresh.unionByName(leaders.join(stale.select(*tile), tile, "left_anti"))
+def _pass(views: DataFrame, links: Counted, guess: list[str]) -> DataFrame:
+    """The tiles after their guess's newest ``center``, or with their first totals if there is none yet."""
+    tile, kind, center = [*guess, "tile"], weight_type(views), F.col("center")
+    is_hit = box_gap(F.col("low"), F.col("high"), center, center) <= F.col("reach")
+    senders = views.where("goes_on").where(F.when(center.isNull(), "totals" not in views.columns).otherwise(is_hit))
+    senders = senders.select(*tile, "features", "weight", "center", "reach")
+    changes = per_packed_row(senders, tile, _change, CHANGE_SCHEMA.format(weight=kind)).where("size(weight) > 0")
+    # A tile that lies inside every ball of the receiver shrinks to a single point.
+    delivered = changes.withColumnRenamed("tile", "source_tile").join(links.for_join(), [*guess, "source_tile"])
+    delivered = delivered.selectExpr(
+        *tile,
+        "if(inside, slice(features, 1, 1), features) as features",
+        "if(inside, array(net_weight), weight) as weight",
+        "source_tile",
+    )
+    rows = views.drop("left_weight", "covered_radius", "leader").unionByName(delivered, allowMissingColumns=True)
+    return per_packed_group(rows, tile, "source_tile", _update, STATE_SCHEMA.format(weight=kind))
 
 
-def _advance(covers: DataFrame, remainders: DataFrame, offered: DataFrame, guess: list[str]) -> DataFrame:
+def _advance(covers: DataFrame, state: DataFrame, guess: list[str]) -> DataFrame:
     """Credit the newest center with what it covered, then add the next one or close the guess."""
-    status = (
-        remainders.select(*guess, "left_weight", "covered_radius")
-        .unionByName(offered, allowMissingColumns=True)
-        .groupBy(*guess)
-        .agg(F.sum("left_weight").alias("rest"), F.max("covered_radius").alias("extent"), F.max("next").alias("next"))
+    status = state.groupBy(*guess).agg(
+        F.sum("left_weight").alias("rest"), F.max("covered_radius").alias("extent"), F.min("leader").alias("winner")
     )
 
     def credit(center: Column, pick: Column) -> Column:
@@ -89,7 +99,7 @@ def _advance(covers: DataFrame, remainders: DataFrame, offered: DataFrame, guess
 
     goes_on, credited = F.expr("rest > 0 and size(centers) < _k"), F.transform("centers", credit)
     changes = {
-        "centers": F.when(goes_on, F.concat(credited, "next")).otherwise(credited),
+        "centers": F.when(goes_on, F.concat(credited, F.array("winner.center"))).otherwise(credited),
         "uncovered_weight": F.col("rest"),
         "covered_radius": F.col("extent"),
         "is_open": goes_on,
@@ -97,17 +107,30 @@ def _advance(covers: DataFrame, remainders: DataFrame, offered: DataFrame, guess
     return covers.join(status, guess).withColumns(changes).select(*covers.columns)
 
 
-def _remainder(tile: Columns) -> Columns:
-    """The weighted points of a tile that the chosen centers leave uncovered."""
-    gaps = np.full(len(tile["features"]), np.nan)
-    for center in tile["chosen"]:
-        gaps = np.fmin(gaps, geometry.distances_to(tile["features"], center))
+def _change(tile: Columns) -> Columns:
+    """What a tile adds to the balls around it: at first all its weight, later minus what a center covers."""
+    change = tile["weight"]
+    if tile["center"] is not None:
+        change = -change * (geometry.distances_to(tile["features"], tile["center"]) <= tile["reach"])
+    return {"features": [tile["features"][change != 0]], "weight": [change[change != 0]], "net_weight": [change.sum()]}
+
+
+def _update(rows: Iterator[Columns]) -> Columns:
+    """From a tile followed by the changes sent to it, the tile's next state."""
+    tile = next(rows)
+    points = tile["features"]
+    totals, gaps = tile.get("totals", np.zeros_like(tile["weight"])), tile.get("gaps", np.full(len(points), np.nan))
+    for change in rows:
+        totals = totals + geometry.ball_sums(points, change["features"], change["weight"], tile["ball"])
+    if tile["center"] is not None:
+        gaps = np.fmin(gaps, geometry.distances_to(points, tile["center"]))
     covered = gaps <= tile["reach"]
-    left = ~covered & (tile["weight"] > 0)
-    points = tile["features"][left]
-    return {name: [tile[name][left]] for name in ("features", "weight", "copies")} | {
-        "low": [points.min(axis=0, initial=np.inf)],
-        "high": [points.max(axis=0, initial=-np.inf)],
-        "left_weight": [tile["weight"][left].sum()],
+    tile |= {"weight": tile["weight"] * ~covered, "totals": totals, "gaps": gaps}
+
+    lightness = -standings(totals, tile["total_weight"])
+    best = np.lexsort((tile["point_id"], lightness))[0]
+    return {name: [values] for name, values in tile.items()} | {
+        "left_weight": [tile["weight"].sum()],
         "covered_radius": [gaps[covered].max(initial=0.0)],
+        "leader": [(lightness[best], tile["point_id"][best], (tile["given_id"][best], points[best], totals[best], 0))],
     }

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.functions import geometry
-from tallypoint.functions.vectors import box_gap, box_span, per_axis
-from tallypoint.operators.skew import spread_join
+from tallypoint.functions.vectors import box_gap, box_span, per_axis, weight_type
 from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.tasks import Columns, per_chunk, per_packed_row, to_numpy
 from tallypoint.runtime.workspace import Counted, materialize
@@ -24,6 +23,12 @@ from tallypoint.runtime.workspace import Counted, materialize
 # One task compares a tile with at most this many others.
 TILES_PER_LANE = 16
 
+# A box of the hierarchy holds at most this many boxes of the level below.
+FAN_OUT = 16
+
+# A tile's number is its range along the curve, followed by this many bits for its place in that range.
+PLACE_BITS = 33
+
 
 def curve_key(features: Column | str, rotation: np.ndarray | None = None) -> Column:
     """A binary sort key under which nearby vectors tend to be adjacent, after an optional rotation."""
@@ -42,15 +47,15 @@ def curve_key(features: Column | str, rotation: np.ndarray | None = None) -> Col
     return along_curve(features)
 
 
-def pack_tiles(points: DataFrame, keys: Sequence[str], identity: str = "point_id") -> DataFrame:
-    """Materialize each group's points as tiles, one row each.
+def pack_tiles(points: DataFrame, keys: Sequence[str], identity: str = "point_id", rows: int = 0) -> DataFrame:
+    """Materialize each group's points as tiles of at most ``rows`` points, by default the tile limit.
 
     A row has the keys, a unique ``tile`` number, the ``low`` and ``high`` corner of its box, and an
     array for each other column. A range partitioning along a curve brings nearby points to the same
     task, however dense they are, and that task cuts them into compact boxes.
     """
     spark, stored, order = points.sparkSession, Counted.stored(points), [*keys, "_curve", identity]
-    tile_rows = limit(spark, "tile_rows")
+    tile_rows = rows or limit(spark, "tile_rows")
     ranges = min(shuffle_partitions(spark), stored.rows // tile_rows + 1)
     along = stored.frame.withColumn("_curve", curve_key("features")).repartitionByRange(ranges, *order)
     arrays = [f"{name} array<{kind}>" for name, kind in points.drop(*keys).dtypes]
@@ -64,7 +69,12 @@ def ball_totals_by_tiles(probes: DataFrame, sources: DataFrame, keys: Sequence[s
 
     Both sides are tiles: the probes with a ``radius``, the sources with ``weight`` and ``copies``.
     """
-    links = materialize(_link(probes, sources, keys))
+    kind, probes = weight_type(sources), probes.select(*keys, "tile", "low", "high", "radius", "point_id", "features")
+    weight = f"aggregate(weight, cast(0 as {kind}), (total, next) -> total + next) as weight"
+    copies = "aggregate(copies, 0L, (total, next) -> total + next) as copies"
+    boxes = sources.selectExpr(*keys, "tile", "low", "high", weight, copies)
+    links = link_tiles(probes.drop("point_id", "features"), boxes, keys).drop("low", "high", "source_high", "radius")
+    links = materialize(links.withColumn("lane", F.expr(f"if(inside, -1L, source_tile div {TILES_PER_LANE})")))
     task = [*keys, "tile", "lane"]
     members = sources.selectExpr(*keys, "tile as source_tile", "(features, weight, copies) as part")
     cut = links.where("not inside").join(members.hint("merge"), [*keys, "source_tile"]).select(*task, "part")
@@ -85,37 +95,38 @@ def ball_totals_by_tiles(probes: DataFrame, sources: DataFrame, keys: Sequence[s
         "flatten(parts.copies) as copies",
     )
     return (
-        per_packed_row(blocks, task, _ball_sums, "point_id bigint, weight bigint, copies bigint")
+        per_packed_row(blocks, task, _ball_sums, f"point_id bigint, weight {kind}, copies bigint")
         .groupBy(*keys, "tile", "point_id")
         .agg(F.sum("weight").alias("ball_weight"), F.sum("copies").alias("ball_points"))
     )
 
 
-def _link(probes: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pairs of boxes within the radius; ``inside`` if every source lies in every probe's ball."""
-    sources = sources.withColumn("lane", F.expr(f"tile div {TILES_PER_LANE}"))
-    boxes = sources.selectExpr(
-        *keys,
-        "lane",
-        *[f"{name} as source_{name}" for name in ("tile", "low", "high")],
-        *[f"aggregate({name}, 0L, (total, next) -> total + next) as {name}" for name in ("weight", "copies")],
-    )
-    corners = [F.col(name) for name in ("low", "high", "source_low", "source_high")]
-    in_reach = box_gap(*corners) <= F.col("radius")
+def link_tiles(probes: DataFrame, sources: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each probe box with the source boxes within its ``radius``; ``inside`` if those lie in all its balls.
 
-    # A lane is a run of neighboring tiles, and its own box rules them all out at once.
-    lanes = boxes.groupBy(*keys, "lane").agg(
-        per_axis(F.collect_list("source_low"), F.least).alias("source_low"),
-        per_axis(F.collect_list("source_high"), F.greatest).alias("source_high"),
-    )
-    probe_boxes = probes.select(*keys, "tile", "low", "high", "radius")
-    per_lane = probe_boxes.join(Counted.of(lanes).for_join(), list(keys)).where(in_reach)
-    return (
-        spread_join(per_lane.drop("source_low", "source_high"), boxes, [*keys, "lane"], in_reach, "inner")
-        .withColumn("inside", box_span(*corners) <= F.col("radius"))
-        .withColumn("lane", F.expr("if(inside, -1L, lane)"))
-        .select(*keys, "tile", "lane", "inside", "source_tile", "source_low", "weight", "copies")
-    )
+    Both sides have at least one key, and ``tile, low, high``, which become ``source_tile`` and so on
+    for the sources. Neighboring sources are boxed together level by level, and a probe descends only
+    into the boxes that it reaches, so it meets few that it is not linked with.
+    """
+    level = Counted.of(sources.withColumnsRenamed({name: f"source_{name}" for name in ("tile", "low", "high")}))
+    curve_range, place = F.shiftright("source_tile", PLACE_BITS), F.col("source_tile") % 2**PLACE_BITS
+    ranges, places = ((last or 0) + 1 for last in level.frame.agg(F.max(curve_range), F.max(place)).first())
+    parent = F.expr(f"node div {FAN_OUT}")
+    levels = [Counted(level.frame.withColumn("node", curve_range * places + place), level.rows, level.is_too_wide)]
+    while FAN_OUT ** len(levels) < ranges * places:
+        boxes = levels[0].frame.groupBy(*keys, parent.alias("node")).agg(
+            per_axis(F.collect_list("source_low"), F.least).alias("source_low"),
+            per_axis(F.collect_list("source_high"), F.greatest).alias("source_high"),
+        )
+        levels.insert(0, Counted.of(boxes))
+
+    corners = [F.col(name) for name in ("low", "high", "source_low", "source_high")]
+    links = probes.withColumn("node", F.lit(0))
+    for level in levels:
+        above = links.select(*probes.columns, F.col("node").alias("parent"))
+        links = above.join(level.for_join().withColumn("parent", parent), [*keys, "parent"])
+        links = links.where(box_gap(*corners) <= F.col("radius"))
+    return links.withColumn("inside", box_span(*corners) <= F.col("radius")).drop("node", "parent")
 
 
 def _cut(run: Columns, rows: int) -> Columns:

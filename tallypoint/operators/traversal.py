@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,16 +20,15 @@ from pyspark.sql import functions as F
 from tallypoint.errors import whole_number
 from tallypoint.functions import geometry
 from tallypoint.functions.shards import hashed_shard
-from tallypoint.functions.vectors import weight_of
+from tallypoint.functions.vectors import weight_of, weight_type
 from tallypoint.operators.skew import HotGroups, merge_in_stages
 from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_chunk, per_group, per_packed_row
 from tallypoint.runtime.workspace import Counted, materialize
 
 PICK_SCHEMA = "point_id bigint, features array<double>, gap double"
-MEASURE_SCHEMA = "pick int, weight bigint, point_count bigint, radius double, worst_error double, total_error double"
 SLICE_SCHEMA = (
-    "point_id array<bigint>, features array<array<double>>, weight array<bigint>, "
+    "point_id array<bigint>, features array<array<double>>, weight array<{weight}>, "
     "first struct<start bigint, point_id bigint, features array<double>>"
 )
 OFFER_SCHEMA = "point_id bigint, features array<double>, squared double, kept_back boolean, wanted int"
@@ -43,12 +43,35 @@ OFFERED_ROWS = 2048
 # Points compete by (squared distance, -id). This bar stops only those that coincide with a pick.
 ANY_DISTANCE = (0.0, math.inf)
 
-# How the measures of a group's slices combine.
-MEASURE_TOTALS = {"weight": F.sum, "point_count": F.sum, "radius": F.max, "worst_error": F.max, "total_error": F.sum}
+
+@dataclass(frozen=True)
+class _Measures:
+    """What is measured for each pick."""
+
+    weight_type: str = "bigint"
+    errors: bool = False
+    prefixes: Sequence[int] = ()
+
+    @property
+    def columns(self) -> list[tuple[str, str, str]]:
+        """Each measure's name and type, and the aggregate that combines it over a group's slices."""
+        weights = ["weight", *[f"weight_at_{size}" for size in self.prefixes]]
+        errors = [("worst_error", "double", "max"), ("total_error", "double", "sum")] if self.errors else []
+        sums = [(name, self.weight_type, "sum") for name in weights]
+        return [*sums, ("point_count", "bigint", "sum"), ("radius", "double", "max"), *errors]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(["pick int", *[f"{name} {kind}" for name, kind, _ in self.columns]])
 
 
 def farthest_first(
-    points: DataFrame, keys: Sequence[str], size: int | Column, start: Column | None = None, errors: bool = False
+    points: DataFrame,
+    keys: Sequence[str],
+    size: int | Column,
+    start: Column | None = None,
+    errors: bool = False,
+    prefixes: Sequence[int] = (),
 ) -> DataFrame:
     """Pick up to ``size`` well-spread points in each group, or in the whole table without keys.
 
@@ -59,9 +82,10 @@ def farthest_first(
     One row per pick: ``pick`` (from 1), ``point_id``, ``features``, ``gap`` (to the nearest earlier
     pick), and the ``weight``, ``point_count`` and ``radius`` of the points that belong to it. With
     ``errors`` also ``worst_error`` and ``total_error``: the largest and the summed distance of all
-    the group's points, had the traversal ended at this pick.
+    the group's points, had the traversal ended at this pick. For each of the ``prefixes`` also
+    ``weight_at_<size>``: the pick's weight, had the traversal ended after that many picks.
     """
-    spark = points.sparkSession
+    spark, measures = points.sparkSession, _Measures(weight_type(points), errors, sorted(set(prefixes)))
     group = list(keys) or [ONLY_GROUP]
     prepared = points.select(
         *(keys or [F.lit(0).alias(ONLY_GROUP)]),
@@ -73,22 +97,21 @@ def farthest_first(
     )
     if keys:
         hot = HotGroups(prepared, keys, limit(spark, "group_rows"))
-        whole = partial(_traverse_whole, errors=errors)
-        picks = per_group(hot.outside(prepared), keys, whole, f"{PICK_SCHEMA}, {MEASURE_SCHEMA}")
+        whole = partial(_traverse_whole, measures=measures)
+        picks = per_group(hot.outside(prepared), keys, whole, f"{PICK_SCHEMA}, {measures.schema}")
         if hot:
             part = hashed_shard("point_id", F.col("slices"), F.lit("part"))
             spread = hot.inside(prepared).repartition(shuffle_partitions(spark), *keys, part)
-            picks = picks.unionByName(_traverse_in_passes(spread.sortWithinPartitions(*keys), group, errors))
+            picks = picks.unionByName(_traverse_in_passes(spread.sortWithinPartitions(*keys), group, measures))
     else:
-        picks = _traverse_in_passes(prepared, group, errors)
-    extras = ["worst_error", "total_error"] if errors else []
-    return picks.select(*keys, "pick", "point_id", "features", "gap", "weight", "point_count", "radius", *extras)
+        picks = _traverse_in_passes(prepared, group, measures)
+    return picks.select(*keys, "pick", "point_id", "features", "gap", *[name for name, _, _ in measures.columns])
 
 
-def _traverse_in_passes(points: DataFrame, keys: list[str], errors: bool) -> DataFrame:
+def _traverse_in_passes(points: DataFrame, keys: list[str], measures: _Measures) -> DataFrame:
     budget = limit(points.sparkSession, "group_rows")
     pack = partial(_pack_slices, rows=math.ceil(budget / SLICES_PER_TASK))
-    slices = materialize(per_chunk(points, [*keys, "size"], pack, SLICE_SCHEMA))
+    slices = materialize(per_chunk(points, [*keys, "size"], pack, SLICE_SCHEMA.format(weight=measures.weight_type)))
 
     firsts = materialize(slices.groupBy(*keys, "size").agg(F.min("first").alias("first"), F.count("*").alias("slices")))
     first_pick = "array(struct(first.point_id, first.features, cast(null as double) as gap))"
@@ -107,39 +130,41 @@ def _traverse_in_passes(points: DataFrame, keys: list[str], errors: bool) -> Dat
         advanced = more.join(sized(unfinished.drop("wanted")).for_join(), keys)
         advanced = advanced.selectExpr(*keys, "slices", "concat(picks, more) as picks", "wanted")
         progress = sized(advanced.union(progress.where("wanted = 0"))).computed()
-    return _describe_picks(sized(progress), slices, keys, errors)
+    return _describe_picks(sized(progress), slices, keys, measures)
 
 
-def _describe_picks(progress: Counted, slices: DataFrame, keys: list[str], errors: bool) -> DataFrame:
+def _describe_picks(progress: Counted, slices: DataFrame, keys: list[str], measures: _Measures) -> DataFrame:
     """One row per pick, with the measures of the points that belong to it in all slices."""
     picked = Counted(progress.frame.selectExpr(*keys, "picks.features as picked"), progress.rows)
-    measure = partial(_measure_slice, errors=errors)
-    measures = per_packed_row(slices.drop("first").join(picked.for_join(), keys), keys, measure, MEASURE_SCHEMA)
-    measures = measures.groupBy(*keys, "pick").agg(*[total(name).alias(name) for name, total in MEASURE_TOTALS.items()])
+    measure = partial(_measure_slice, measures=measures)
+    parts = per_packed_row(slices.drop("first").join(picked.for_join(), keys), keys, measure, measures.schema)
+    totals = parts.groupBy(*keys, "pick").agg(*[F.expr(f"{how}({name}) as {name}") for name, _, how in measures.columns])
     listed = progress.frame.selectExpr(*keys, "posexplode(picks)").selectExpr(*keys, "pos + 1 as pick", "col.*")
     # As an outer join to an aggregate, this pass is dropped when the caller reads no measure.
-    return listed.join(measures, [*keys, "pick"], "left")
+    return listed.join(totals, [*keys, "pick"], "left")
 
 
 class _Coverage:
     """The points of one task, each with its squared distance to the nearest pick so far."""
 
-    def __init__(self, points: np.ndarray, errors: bool = False) -> None:
-        self.points = np.asfortranarray(points)
+    def __init__(self, points: np.ndarray, weights: np.ndarray | None = None, wanted: _Measures = _Measures()) -> None:
+        self.points, self.weights, self.wanted = np.asfortranarray(points), weights, wanted
         self.squared = np.full(len(points), np.inf)
         self.owner = np.zeros(len(points), dtype=np.int32)
         self.pick_count = 0
-        self.errors: dict[str, list] | None = {"worst_error": [], "total_error": []} if errors else None
+        self.history: Columns = {"worst_error": [], "total_error": []}
 
     def add(self, pick: np.ndarray) -> None:
         fresh = geometry.squared_distances(pick[None], self.points)[0]
         closer = np.flatnonzero(fresh < self.squared)
         self.owner[closer], self.squared[closer] = self.pick_count, fresh[closer]
         self.pick_count += 1
-        if self.errors:
+        if self.wanted.errors:
             distances = np.sqrt(self.squared)
-            self.errors["worst_error"].append(distances.max())
-            self.errors["total_error"].append(distances.sum())
+            self.history["worst_error"].append(distances.max())
+            self.history["total_error"].append(distances.sum())
+        if self.pick_count in self.wanted.prefixes:
+            self.history[f"weight_at_{self.pick_count}"] = self._pick_weights()
 
     def extend(self, ids: np.ndarray, wanted: int, bar: tuple[float, float]) -> list[dict]:
         """Pick from points in id order, for as long as the farthest is above ``bar``."""
@@ -152,28 +177,33 @@ class _Coverage:
             self.add(self.points[best])
         return picks
 
-    def measures(self, weights: np.ndarray) -> Columns:
-        count = self.pick_count
-        weight, squared_radius = np.zeros(count, dtype=np.int64), np.zeros(count)
-        np.add.at(weight, self.owner, weights)
+    def measures(self) -> Columns:
+        count, weight = self.pick_count, self._pick_weights()
+        squared_radius = np.zeros(count)
         np.maximum.at(squared_radius, self.owner, self.squared)
-        return {
+        earlier = {name: self.history.get(name, weight) for name in map("weight_at_{}".format, self.wanted.prefixes)}
+        return self.history | {
             "pick": np.arange(1, count + 1),
             "weight": weight,
             "point_count": np.bincount(self.owner, minlength=count),
             "radius": np.sqrt(squared_radius),
-            **(self.errors or {"worst_error": [None] * count, "total_error": [None] * count}),
+            **{name: np.pad(weights, (0, count - len(weights))) for name, weights in earlier.items()},
         }
 
+    def _pick_weights(self) -> np.ndarray:
+        weight = np.zeros(self.pick_count, dtype=self.weights.dtype)
+        np.add.at(weight, self.owner, self.weights)
+        return weight
+
 
-def _traverse_whole(group: Columns, errors: bool) -> Columns:
+def _traverse_whole(group: Columns, measures: _Measures) -> Columns:
     order = np.argsort(group["point_id"])
-    ids, coverage = group["point_id"][order], _Coverage(group["features"][order], errors)
+    ids, coverage = group["point_id"][order], _Coverage(group["features"][order], group["weight"][order], measures)
     first = group["start"][order].argmin()
     coverage.add(coverage.points[first])
     picks = [{"point_id": ids[first], "features": coverage.points[first], "gap": None}]
     picks += coverage.extend(ids, group["size"][0] - 1, ANY_DISTANCE)
-    return {name: [pick[name] for pick in picks] for name in picks[0]} | coverage.measures(group["weight"][order])
+    return {name: [pick[name] for pick in picks] for name in picks[0]} | coverage.measures()
 
 
 def _pack_slices(chunk: Columns, rows: int) -> Columns:
@@ -217,8 +247,8 @@ def _accept(offers: Columns) -> Columns:
     return {"more": [more], "wanted": [0 if exhausted else offers["wanted"][0] - len(more)]}
 
 
-def _measure_slice(part: Columns, errors: bool) -> Columns:
-    coverage = _Coverage(part["features"], errors)
+def _measure_slice(part: Columns, measures: _Measures) -> Columns:
+    coverage = _Coverage(part["features"], part["weight"], measures)
     for pick in part["picked"]:
         coverage.add(pick)
-    return coverage.measures(part["weight"])
+    return coverage.measures()

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallypoint.jobs.clustering import cluster_in_two_rounds, label_points, run_direct_kcenter, run_two_round_kcenter
+from tallypoint.jobs.clustering import (
+    cluster_in_two_rounds,
+    label_points,
+    run_direct_kcenter,
+    run_two_round_kcenter,
+    run_whole_kcenter,
+)
 from tallypoint.jobs.incremental import WeeklyCoresets
 from tallypoint.jobs.models import NoveltyModel, SegmentModel, describe_customers
 from tallypoint.jobs.requests import answer_two_round_requests
-from tallypoint.operators import coresets, kcenter, robust, selection
+from tallypoint.operators import coresets, kcenter, parameters, robust, selection
 from tallypoint.operators.cover import cover_greedily
 from tallypoint.operators.kmeans import refine_means
 from tallypoint.operators.nearest import assign_nearest
@@ -18,12 +24,14 @@ from tallypoint.operators.traversal import farthest_first
 from tallypoint.plans import inputs
 from tallypoint.plans.inputs import CENTERS, OUTLIERS, SET_CENTERS, SET_OUTLIERS, SHARDS
 from tallypoint.runtime.workspace import materialize, new_folder
-from tallypoint.sources.points import on_plane
+from tallypoint.sources.points import on_plane, valid_points
 from tallypoint.sources.tables import read_table, table_path, write_table
 
 CORESET_SIZE = coresets.coreset_size(CENTERS, OUTLIERS)
 JOB_COLUMNS = ["pick", "line_id", "point_count", "initial_radius", "final_radius", "guesses", "objective"]
 TRAINING_END = "2023-10-01"
+NEWEST_MONTH = "2023-12-01"
+MOST_HALVINGS = 12
 
 
 def kcenter_files_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +41,14 @@ def kcenter_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return result.centers.join(result.summary, "file_name").select("file_name", *JOB_COLUMNS)
 
 
+def direct_kcenter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the large point file and cover all its points greedily, without coresets; one row per center."""
+    lines, output = table_path(folder, "vector_lines"), new_folder(spark, "whole-kcenter")
+    result = run_whole_kcenter(spark, lines, CENTERS, OUTLIERS, output, inputs.LINE_DIMENSION)
+    search = ["point_count", "initial_radius", "final_radius", "guesses", "uncovered_count", "objective"]
+    return _with_row(result.centers, result.summary).select("pick", "line_id", "ball_weight", *search)
+
+
 def two_round_kcenter_job(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the large point file, solve on sixteen coresets and score on all points; one row per center."""
     lines, output = table_path(folder, "vector_lines"), new_folder(spark, "two-round-kcenter")
@@ -57,6 +73,29 @@ def coreset_kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return label_points(inputs.pickups(spark, folder), CENTERS, OUTLIERS, new_folder(spark, "labelled-points"))
 
 
+def recency_weighted_kcenter(spark: SparkSession, folder: str) -> DataFrame:
+    """The two-round centers of the pickups when a weight halves with each month of age, written as a table."""
+    age = f"months_between(date '{NEWEST_MONTH}', trunc(date(loaded_at), 'month'))"
+    faded = F.expr(f"weight / shiftleft(1, int(least(greatest({age}, 0), {MOST_HALVINGS})))")
+    points = inputs.weighted_pickups(spark, folder, "loaded_at").withColumn("weight", faded)
+    solution = coresets.two_round_kcenter(coresets.with_shards(points, SHARDS), CENTERS, OUTLIERS)
+    centers = kcenter.centers_of(solution).selectExpr(
+        "pick",
+        "point_id",
+        "features",
+        "covered_weight as newly_covered_weight",
+        "radius as final_radius",
+        "uncovered_weight as final_uncovered_weight",
+    )
+    return write_table(centers, new_folder(spark, "recent-weight-centers")).drop("features")
+
+
+def coreset_price(spark: SparkSession, folder: str) -> DataFrame:
+    """What solving each small set through a coreset costs in objective, against solving it directly."""
+    points = valid_points(read_table(spark, folder, "point_sets"), inputs.SET_DIMENSION)
+    return selection.coreset_prices(points, "set_id", SET_CENTERS, SET_OUTLIERS, shards=1)
+
+
 def initial_radius(spark: SparkSession, folder: str) -> DataFrame:
     """The radius at which the search of each small set starts."""
     return kcenter.initial_radii(inputs.weighted_sets(spark, folder), ["set_id"], SET_CENTERS, SET_OUTLIERS)
@@ -126,7 +165,7 @@ def kcenter_outlier_share(spark: SparkSession, folder: str) -> DataFrame:
     """Ten centers for the large point file when 1% of it is outliers, scored without the farthest 2%."""
     points = materialize(inputs.line_points(spark, folder))
     z = points.count() // 100
-    centers = materialize(robust.centers_despite_share(points, CENTERS, z))
+    centers = robust.centers_despite_share(points, CENTERS, z)
     scored = _with_row(centers, covering_radius(assign_nearest(points, centers), F.lit(2 * z)))
     return scored.selectExpr("center_id as line_id", "total_weight as point_count", f"{z}L as z", "radius as objective")
 
@@ -138,7 +177,7 @@ def kcenter_multi_start(spark: SparkSession, folder: str) -> DataFrame:
 
 def kcenter_parameter_choice(spark: SparkSession, folder: str) -> DataFrame:
     """The centers of the large point file, with the k and z that its objective curves suggest."""
-    chosen = selection.choose_parameters(materialize(inputs.line_points(spark, folder)))
+    chosen = parameters.choose_parameters(materialize(inputs.line_points(spark, folder)))
     return chosen.withColumnRenamed("center_id", "line_id")
 
 

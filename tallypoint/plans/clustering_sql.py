@@ -5,7 +5,7 @@ from tallypoint.plans.inputs_sql import LINE_POINTS, POINTS, SET_POINTS, parsed_
 BALANCED_SHARDS = "(select ceil(sqrt(count(*) / 111))::bigint from points)"
 
 
-def _traversal(name: str, rows: str, dimension: int = 2) -> str:
+def _traversal(name: str, rows: str, dimension: int = 2, weight: str = "bigint") -> str:
     """Traverse each ``part`` of ``rows (part, size, point_id, features, weight)`` farthest first.
 
     ``<name>_steps`` holds every point's state after each pick, and ``<name>`` the picks.
@@ -24,7 +24,7 @@ def _traversal(name: str, rows: str, dimension: int = 2) -> str:
     where pick < size and next.squared > 0),
 {name}_ends as (select * from {name}_steps qualify pick = max(pick) over (partition by part)),
 {name} as (
-    select p.part, p.pick, p.point_id, p.features, p.gap, sum(e.weight)::bigint as weight, count(*) as point_count,
+    select p.part, p.pick, p.point_id, p.features, p.gap, sum(e.weight)::{weight} as weight, count(*) as point_count,
            sqrt(max(e.squared)) as radius
     from {name}_steps p join {name}_ends e on p.is_pick and e.part = p.part and e.owner = p.pick group by all)"""
 
@@ -48,7 +48,7 @@ problems as materialized (
     from gaps group by problem, k, z, point_count)"""
 
 
-def _search(rows: str, alpha: int, dimension: int | None) -> str:
+def _search(rows: str, alpha: int, dimension: int | None, weight: str = "bigint") -> str:
     """``tried``: every guess up to the first that succeeds; ``solved``: that guess; ``chosen``: its centers.
 
     One step of ``covers`` either adds a center or, after a failed guess, starts the next one afresh.
@@ -75,7 +75,7 @@ covers as (
         from waiting where pick = k and rest > z)),
 tried as (
     select problem, k, z, guess, radius, pick as center_count, max(gap) filter (is_covered) as covered_radius,
-           sum(if(is_covered, 0, weight))::bigint as uncovered_weight
+           sum(if(is_covered, 0, weight))::{weight} as uncovered_weight
     from (select * from covers qualify pick = max(pick) over (partition by problem, guess)) group by all),
 solved as (
     select *, radius as final_radius, guess as guesses
@@ -109,6 +109,15 @@ served as (
 scores as (select problem, distance as objective from served where place = z + 1)"""
 
 
+def _set_objectives(rows: str, alpha: int) -> str:
+    """The fourth largest distance of each of the ``set_points`` sets to the solution of its ``rows``."""
+    return f"""
+with recursive {_search(f'select part as problem, 3 as k, 3 as z, * from ({rows})', alpha, dimension=3)}
+select set_id, min(sqrt({squared('p.features', 'c.features', 3)})) as objective
+from set_points p join chosen c on problem = set_id group by set_id, p.point_id
+qualify row_number() over (partition by set_id order by objective desc) = 4"""
+
+
 def _one_setting(shards: str) -> str:
     return f"select 0 as problem, 10 as k, 100 as z, {shards} as shards"
 
@@ -141,6 +150,34 @@ select pick, point_id as line_id, (select count(*) from numbered) as point_count
        guesses, objective
 from chosen left join scores using (problem)"""
 
+ONE_PROBLEM = """
+    select 0 as problem, 10 as k, 100 as z, line_id as sort_key, line_id as point_id, features, 1 as weight
+    from line_points"""
+
+DIRECT_KCENTER_JOB = f"""
+with recursive {LINE_POINTS}, {_search(ONE_PROBLEM, alpha=0, dimension=7)}
+select c.pick, point_id as line_id, count(*) as ball_weight, point_count, initial_radius, final_radius, guesses,
+       uncovered_weight as uncovered_count, covered_radius as objective
+from chosen c join covers w on w.guess = c.guess and w.pick = c.pick - 1
+where not is_covered and sqrt({squared('w.features', 'c.features', 7)}) <= final_radius group by all"""
+
+FADED_PICKUPS = """
+    select (point_id % 16 + 16) % 16 as part, 111 as size, point_id, features,
+           weight / pow(2, least(greatest(datediff('month', loaded_at, date '2023-12-01'), 0), 12)) as weight
+    from points where points.weight >= 0"""
+
+FADED_CORESETS = "select 0 as problem, 10 as k, 100 as z, [part, pick] as sort_key, point_id, features, weight from picks"
+
+RECENCY_WEIGHTED_KCENTER = f"""
+with recursive {POINTS}, {_traversal('picks', FADED_PICKUPS, weight='double')},
+{_search(FADED_CORESETS, alpha=2, dimension=2, weight='double')},
+gains as (
+    select guess, pick, sum(if(is_covered, weight, 0)) as covered,
+           covered - lag(covered) over (partition by guess order by pick) as newly_covered_weight
+    from covers group by guess, pick)
+select pick, point_id, newly_covered_weight, final_radius, uncovered_weight as final_uncovered_weight
+from chosen join gains using (guess, pick)"""
+
 KCENTER_SUMMARY = f"""
 with recursive {POINTS}, {_two_rounds('points', _one_setting('16'))}
 select (select count(*) from points) as point_count, k, z, 16 as shards, initial_radius, final_radius, guesses,
@@ -163,6 +200,17 @@ RADIUS_GUESS_TRACE = f"""
 with recursive {SET_POINTS}, {_search(_sets([0, 1, 3]), alpha=0, dimension=3)}
 select problem[1] as set_id, z, guess::int as guess, radius, center_count, uncovered_weight from tried"""
 
+UNIT_SETS = "select set_id as part, 7 as size, point_id, features, 1 as weight from set_points"
+
+CORESET_PRICE = f"""
+with recursive {SET_POINTS}, {_traversal('picks', UNIT_SETS, dimension=3)},
+direct as ({_set_objectives(f'select *, point_id as sort_key from ({UNIT_SETS})', alpha=0)}),
+reduced as ({_set_objectives('select part, pick as sort_key, point_id, features, weight from picks', alpha=2)})
+select set_id, point_count, coreset_size, direct.objective as direct_objective, reduced.objective as coreset_objective,
+       coreset_objective / nullif(direct_objective, 0) as ratio
+from (select part as set_id, sum(weight)::bigint as point_count, count(*)::int as coreset_size from picks group by 1)
+left join direct using (set_id) left join reduced using (set_id)"""
+
 GREEDY_COVER = f"""
 with recursive {POINTS}, weighted as (select * from points where weight >= 0),
 pairs as materialized (

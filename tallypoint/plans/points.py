@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallypoint.functions.shards import hashed_shard
 from tallypoint.functions.vectors import is_finite_vector
 from tallypoint.jobs.ingest import load_points, screen_points
-from tallypoint.operators import audits, balls, components, distances, nearest, neighbors, nets
+from tallypoint.operators import audits, balls, components, distances, nearest, neighbors, nets, space
 from tallypoint.plans import inputs
 from tallypoint.runtime.workspace import materialize, new_folder
 from tallypoint.sources.points import on_plane, valid_points
@@ -115,6 +115,18 @@ def densest_ball(spark: SparkSession, folder: str) -> DataFrame:
     return balls.heaviest_balls(on_plane(points), inputs.WALK_RADIUS, ["fleet_id"])
 
 
+def vector_ball_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The points in the ball of every point of the large file; ``is_center`` marks the point itself."""
+    points, radius = _points_and_radius(spark, folder)
+    pairs = space.members_in_space(points, None, radius)
+    return pairs.selectExpr("center_id", "point_id as member_id", "distance", "center_id = point_id as is_center")
+
+
+def vector_ball_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of points in the ball of every point of the large file, and which ball is the densest."""
+    return space.ball_weights_in_space(*_points_and_radius(spark, folder)).withColumnRenamed("point_id", "line_id")
+
+
 def radius_components(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of pickups that steps of at most 50 m connect."""
     return components.linked_components(_places(spark, folder), inputs.WALK_RADIUS)
@@ -136,6 +148,12 @@ def _places(spark: SparkSession, folder: str) -> DataFrame:
     return on_plane(inputs.pickups(spark, folder))
 
 
+def _points_and_radius(spark: SparkSession, folder: str) -> tuple[DataFrame, float]:
+    """The points of the large file, and a radius that shrinks as they grow denser."""
+    points = materialize(inputs.line_points(spark, folder))
+    return points, 2.5 / max(points.count(), 1) ** (1 / inputs.LINE_DIMENSION)
+
+
 def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings as points of doubles, with null features where the vector is unusable."""
     widened = F.col("embedding").cast("array<double>")

@@ -96,6 +96,18 @@ select distinct on (a.fleet_id) a.fleet_id, a.point_id, sum(b.weight)::bigint as
 from weighted a join weighted b on a.fleet_id = b.fleet_id and {within('a', 'b', 50)}
 group by 1, 2 order by a.fleet_id, ball_weight desc, a.point_id"""
 
+VECTOR_BALL_MEMBERS = f"""
+with {LINE_POINTS}, balls as (select *, 2.5 / pow(count(*) over (), 1 / 7) as radius from line_points)
+select a.line_id as center_id, b.line_id as member_id, sqrt({squared('a.features', 'b.features', 7)}) as distance,
+       center_id = member_id as is_center
+from balls a join line_points b on b.features[1] between a.features[1] - 2 * radius and a.features[1] + 2 * radius
+where distance <= radius"""
+
+VECTOR_BALL_WEIGHTS = f"""
+select center_id as line_id, count(*) as ball_weight, ball_weight - 1 as weight_without_center,
+       row_number() over (order by count(*) desc, center_id) = 1 as is_densest
+from ({VECTOR_BALL_MEMBERS}) group by center_id"""
+
 RADIUS_COMPONENTS = f"""
 with recursive {POINTS},
 links as materialized (

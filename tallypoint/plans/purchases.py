@@ -136,6 +136,16 @@ def popularity_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return compared.withColumn("new_buyers", F.expr("popularity - popularity_before"))
 
 
+def popularity_file_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the log's popularity, take back the files of 7 January, and show each product before and after."""
+    tables = PopularityTables(spark, new_folder(spark, "popularity-tables"))
+    tables.merge(read_table(spark, folder, "purchase_log"))
+    before = tables.store.read("popularity").withColumnRenamed("popularity", "popularity_before")
+    tables.withdraw(F.col("file_name").contains("2024-01-07"))
+    compared = before.join(tables.store.read("popularity"), "product_id")
+    return compared.withColumn("lost_buyers", F.expr("popularity_before - popularity"))
+
+
 def monthly_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's five most widely bought products, and their rank the month before."""
     return trends.monthly_leaders(_history(spark, folder), LIST_LENGTH)

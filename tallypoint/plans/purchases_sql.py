@@ -117,6 +117,12 @@ from (
     union all select product_id, customer_id, false from logged where quantity > 0)
 group by 1"""
 
+POPULARITY_FILE_WITHDRAWAL = f"""
+with {LOGGED}
+select product_id, {BUYERS} as popularity_before, {BUYERS} filter (file_name not like '%2024-01-07%') as popularity,
+       popularity_before - popularity as lost_buyers
+from logged where quantity > 0 group by 1"""
+
 MONTHLY_TOP_PRODUCTS = f"""
 with {BOUGHT},
 counts as (

@@ -32,6 +32,23 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def first_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
+    """How the first data file under a path or glob pattern begins, at any depth; empty if there is none."""
+    system, location = _locate(spark, pattern)
+    for match in system.globStatus(location) or []:
+        found, top = system.listFiles(match.getPath(), True), match.getPath().toString()
+        while found.hasNext():
+            file = found.next()
+            below = file.getPath().toString().removeprefix(top)
+            if file.getLen() and "/_" not in below and "/." not in below:
+                stream = system.open(file.getPath())
+                try:
+                    return bytes(stream.readNBytes(count))
+                finally:
+                    stream.close()
+    return b""
+
+
 def refuse_existing(spark: SparkSession, output: str) -> None:
     """Fail before any work is done if an output folder already has content."""
     if exists(spark, f"{output}/*"):

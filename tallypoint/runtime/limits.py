@@ -13,6 +13,8 @@ PREFIX = "spark.tallypoint."
 DEFAULTS = {
     # Most rows that are ever broadcast or collected.
     "broadcast_rows": 100_000,
+    # Most bytes that those rows may hold together.
+    "broadcast_bytes": 64 * 2**20,
     # Most center coordinates that are compiled into a column expression.
     "inline_coordinates": 96,
     # Most rows of one group that a task takes when the work is linear in them.

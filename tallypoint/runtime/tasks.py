@@ -7,6 +7,7 @@ function answers in the same form, and the piece's keys are repeated on every ro
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 from typing import Any, TypeVar
 
 import numpy as np
@@ -86,17 +87,27 @@ def per_packed_row(
 ) -> DataFrame:
     """Apply ``work`` to each row of a table whose rows hold arrays of points. Nothing is shuffled."""
     result, layout = _result_schema(frame, keys, schema)
-    names = [name for name in frame.columns if name not in keys]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                cells = {name: _unpack(batch[name][row]) for name in names}
-                yield from _answer(layout, [batch[key][row] for key in keys], work, cells).to_batches()
+        for key, cells in _packed_rows(batches, keys):
+            yield from _answer(layout, key, work, cells).to_batches()
 
     return frame.mapInArrow(run, result)
 
 
+def per_packed_group(
+    frame: DataFrame, keys: Sequence[str], order: str, work: Callable[[Iterator[Columns]], Columns], schema: str
+) -> DataFrame:
+    """Stream each group of packed rows through ``work``, by ``order`` with null first. A group may be of any size."""
+    result, layout = _result_schema(frame, keys, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, rows in groupby(_packed_rows(batches, keys), lambda row: row[0]):
+            yield from _answer(layout, key, work, (cells for _, cells in rows)).to_batches()
+
+    return _spread(frame, keys).sortWithinPartitions(*keys, order).mapInArrow(run, result)
+
+
 def per_chunk(frame: DataFrame, keys: Sequence[str], work: Callable[[Columns], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to each key's rows within bounded chunks of a partition. Nothing is shuffled."""
     result, layout = _result_schema(frame, keys, schema)
@@ -143,8 +154,15 @@ def _result_schema(frame: DataFrame, keys: Sequence[str], schema: str) -> tuple[
     return result, to_arrow_schema(result)
 
 
+def _packed_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list[pa.Scalar], Columns]]:
+    for batch in batches:
+        names = [name for name in batch.schema.names if name not in keys]
+        for row in range(len(batch)):
+            yield [batch[key][row] for key in keys], {name: _unpack(batch[name][row]) for name in names}
+
+
 def _unpack(cell: pa.Scalar) -> Any:
-    return to_numpy(cell.values) if isinstance(cell, pa.ListScalar) else cell.as_py()
+    return to_numpy(cell.values) if isinstance(cell, pa.ListScalar) and cell.is_valid else cell.as_py()
 
 
 def _answer(layout: pa.Schema, key: Sequence[pa.Scalar], work: Callable[..., Columns], *pieces: Columns) -> pa.Table:

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallypoint.errors import InvalidArgument
 from tallypoint.runtime import files
 from tallypoint.runtime.limits import limit
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
+
+# Rows may hold long arrays, so row groups are kept small for the sake of their readers.
+_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(2**24)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -43,15 +52,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but through Parquet, for the state of a loop.
+class Stored:
+    """Like ``materialize``, but as a Parquet table that can be removed again: the state of a loop or a long job.
 
     A checkpoint inherits the size estimate of its plan, and estimates explode when a loop joins its
-    state with itself. A written table has a real size.
+    state with itself. A written table has a real size. The shuffle files that led to it are released
+    at once, so a job of many steps needs scratch space for its largest step, not for their sum.
     """
-    path = new_folder(frame.sparkSession, "state")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    def __init__(self, frame: DataFrame) -> None:
+        spark = frame.sparkSession
+        self._folder = files.OwnFolder(spark, shared_folder(spark), "state")
+        with _releasing_shuffles(spark):
+            frame.write.options(**_PARQUET).parquet(self._folder.path)
+        self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
+
+    def remove(self) -> None:
+        self._folder.remove()
+
+    def replace_with(self, frame: DataFrame) -> Stored:
+        """Store a table that was derived from this one, then remove this one."""
+        successor = Stored(frame)
+        self.remove()
+        return successor
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -62,10 +85,18 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 def fetch_if_small(frame: DataFrame) -> pa.Table | None:
-    """All rows of ``frame``, or None if there are more than the broadcast limit allows."""
-    most = limit(frame.sparkSession, "broadcast_rows")
-    rows = frame.limit(most + 1).toArrow()
-    return rows if len(rows) <= most else None
+    """All rows of ``frame``, or None if they are more or larger than the broadcast limits allow.
+
+    A row that is wider than its share of the bytes is at first only measured, not fetched.
+    """
+    most_rows, most_bytes = (limit(frame.sparkSession, name) for name in ("broadcast_rows", "broadcast_bytes"))
+    narrow = [f"if(_bytes <= {most_bytes // max(most_rows, 1)}, `{name}`, null) as `{name}`" for name in frame.columns]
+    rows = frame.selectExpr("*", f"{_row_bytes(frame)} as _bytes").selectExpr(*narrow, "_bytes")
+    rows = rows.limit(most_rows + 1).toArrow()
+    if len(rows) > most_rows or pc.sum(rows["_bytes"], min_count=0).as_py() > most_bytes:
+        return None
+    is_complete = (pc.max(rows["_bytes"]).as_py() or 0) <= most_bytes // max(most_rows, 1)
+    return rows.drop_columns("_bytes") if is_complete else frame.toArrow()
 
 
 @dataclass(frozen=True)
@@ -74,6 +105,7 @@ class Counted:
 
     frame: DataFrame
     rows: int
+    is_too_wide: bool = False
 
     @classmethod
     def of(cls, frame: DataFrame) -> Counted:
@@ -87,11 +119,12 @@ class Counted:
     def stored(cls, frame: DataFrame) -> Counted:
         """Materialize and count a table that is usually large."""
         stored = materialize(frame)
-        return cls(stored, stored.count())
+        rows, size = stored.selectExpr("count(*)", f"coalesce(sum({_row_bytes(frame)}), 0)").first()
+        return cls(stored, rows, size > limit(frame.sparkSession, "broadcast_bytes"))
 
     @property
     def is_small(self) -> bool:
-        return self.rows <= limit(self.frame.sparkSession, "broadcast_rows")
+        return not self.is_too_wide and self.rows <= limit(self.frame.sparkSession, "broadcast_rows")
 
     def for_join(self) -> DataFrame:
         """The table as a join side: broadcast within the limit, shuffled beyond it."""
@@ -99,4 +132,36 @@ class Counted:
 
     def computed(self) -> DataFrame:
         """The table cut off from its lineage, as the state of a loop."""
-        return Counted.of(self.frame).frame if self.is_small else materialize_as_table(self.frame)
+        if not self.is_small:
+            return Stored(self.frame).frame
+        return self.frame.sparkSession.createDataFrame(self.frame.toArrow(), self.frame.schema)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files as it ends. Whoever turned that on turns it off again."""
+    with _SETTING_LOCK:
+        if was_off := spark.conf.get(_SHUFFLE_CLEANUP) == "false":
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
+def _row_bytes(frame: DataFrame) -> str:
+    return " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the approximate size of a value."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if not isinstance(kind, ArrayType):
+        return "8L"
+    if "_item" not in (each := _bytes("_item", kind.elementType)):
+        return f"8L + coalesce(array_size({value}), 0) * ({each})"
+    return f"coalesce(aggregate({value}, 8L, (_total, _item) -> _total + {each}), 8L)"

@@ -1,16 +1,18 @@
 """Checked points from text lines and from vector tables.
 
 Operators expect ``point_id bigint`` (unique; it also breaks ties), ``features array<double>``
-(finite, of one length) and, where weights matter, ``weight bigint`` (not negative).
+(finite, of one length) and, where weights matter, ``weight`` (whole or fractional, not negative).
 """
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.functions.parsing import evaluated_once, parse_decimals
-from tallypoint.functions.vectors import is_finite_vector
+from tallypoint.functions.vectors import is_finite_vector, weight_of
 
 POINT_SCHEMA = "line_id bigint, position bigint, features array<double>"
 BAD_POINT = "is not a vector of finite numbers of the expected length"
@@ -60,18 +62,17 @@ def usual_dimension(lines: DataFrame) -> int:
 def check_points(table: DataFrame, dimension: int, weight: str | None = None) -> DataFrame:
     """Add ``status`` (``bad_vector``, ``bad_weight`` or ``ok``) and ``weight`` to a vector table.
 
-    A missing weight counts 1, and so does every point when no weight column is named. Weights are
-    whole numbers of observations; negative and fractional ones are bad.
+    A missing weight counts 1, and so does every point when no weight column is named. Integer weights
+    become bigints and others doubles, unrounded. Negative, infinite and undefined ones are bad.
     """
-    given = F.coalesce(F.col(weight), F.lit(1)) if weight else F.lit(1)
-    whole = given.try_cast("bigint")
-    features = F.col("features").cast("array<double>")
+    table = table.withColumn("weight", F.coalesce(F.col(weight), F.lit(1)) if weight else F.lit(1))
+    given, features = weight_of(table), F.col("features").cast("array<double>")
     status = (
         F.when(~is_finite_vector(features, dimension), "bad_vector")
-        .when((whole >= 0) & (whole == given), "ok")
+        .when((given >= 0) & (given < inf), "ok")
         .otherwise("bad_weight")
     )
-    return table.withColumns({"features": features, "status": status, "weight": whole})
+    return table.withColumns({"features": features, "status": status, "weight": given})
 
 
 def valid_points(table: DataFrame, dimension: int, weight: str | None = None) -> DataFrame:
@@ -80,5 +81,6 @@ def valid_points(table: DataFrame, dimension: int, weight: str | None = None) ->
 
 
 def on_plane(points: DataFrame) -> DataFrame:
-    """Replace two-dimensional ``features`` by the columns ``x`` and ``y``."""
-    return points.selectExpr("*", "features[0] as x", "features[1] as y").drop("features")
+    """Replace two-dimensional ``features`` by the columns ``x`` and ``y``. A longer vector fails the job."""
+    x = "if(size(features) > 2, raise_error('a point on the plane has only two coordinates'), features[0]) as x"
+    return points.selectExpr("*", x, "features[1] as y").drop("features")

@@ -20,6 +20,7 @@ from tallypoint.runtime import files
 
 MARKER = "_tables.json"
 CHANGE, FULL = "change", "full"
+REMOVED = ".removed"
 
 
 class TableStore:
@@ -42,6 +43,19 @@ class TableStore:
         self._partitioned_by = dict(partitioned_by or {})
         self._written: list[files.OwnFolder] = []
         self._markers: dict[str, dict] = {}
+        self._held: list[str] | None = None
+
+    def hold(self) -> None:
+        """Declare that nobody else writes until ``release``, so that the root is listed only this once."""
+        self._held = self._folders()
+
+    def release(self) -> None:
+        self._held = None
+
+    def superseded(self) -> list[str]:
+        """The folders that no table reads any more, for a retention job. A store removes only what it wrote itself."""
+        complete = self._complete()
+        return complete[: len(complete) - len(_current(complete))]
 
     def version(self) -> int:
         """The newest complete version, or -1 for an empty store."""
@@ -52,9 +66,14 @@ class TableStore:
         """Whether a table has been written."""
         return any(name in self._schemas(folder) for folder in self._folders())
 
-    def update(self, version: int | None = None, **changes: DataFrame) -> None:
-        """Append or upsert rows, in all the named tables or in none."""
-        self._commit(CHANGE, version, changes)
+    def update(
+        self, version: int | None = None, removed: Mapping[str, DataFrame] | None = None, **changes: DataFrame
+    ) -> None:
+        """Append or upsert rows, in all the named tables or in none.
+
+        ``removed`` first takes out of plain appended tables the rows that equal a given row in its columns.
+        """
+        self._commit(CHANGE, version, changes | {name + REMOVED: rows for name, rows in (removed or {}).items()})
 
     def replace(self, version: int | None = None, **tables: DataFrame) -> None:
         """Make the named tables the store's whole content."""
@@ -69,7 +88,7 @@ class TableStore:
 
     def compact(self) -> None:
         """Fold all changes into one folder, so that reads need no merging."""
-        names = {name for folder in self._folders() for name in self._schemas(folder)}
+        names = {name for folder in self._folders() for name in self._schemas(folder) if not name.endswith(REMOVED)}
         if names:
             self.replace(self.version(), **{name: self.read(name) for name in names})
 
@@ -85,6 +104,8 @@ class TableStore:
             return reduce(DataFrame.union, [self.spark.read.schema(schema).parquet(path) for path in paths])
 
         rows, keys = self.spark.read.schema(schema).parquet(*paths), self._keys.get(name)
+        if self.has(name + REMOVED):
+            return _without_older(rows, self.read(name + REMOVED))
         if len(paths) == 1 or not keys:
             return rows
         # Paths sort by version, so the newest row of a key is the one from its last file.
@@ -99,12 +120,14 @@ class TableStore:
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         files.write_note(self.spark, f"{folder.path}/{MARKER}", json.dumps(schemas))
         self._written.append(folder)
+        if self._held is not None:
+            self._held = _current([*self._held, folder.path])
 
     def _folders(self) -> list[str]:
-        """The complete folders from the newest full version on, oldest first."""
-        folders = [marker.rsplit("/", 1)[0] for marker in files.matching(self.spark, f"{self.root}/*/{MARKER}")]
-        full = [place for place, folder in enumerate(folders) if folder.rsplit("-", 2)[1] == FULL]
-        return folders[max(full, default=0) :]
+        return _current(self._complete()) if self._held is None else self._held
+
+    def _complete(self) -> list[str]:
+        return [marker.rsplit("/", 1)[0] for marker in files.matching(self.spark, f"{self.root}/*/{MARKER}")]
 
     def _schemas(self, folder: str) -> dict:
         if folder not in self._markers:
@@ -112,5 +135,18 @@ class TableStore:
         return self._markers[folder]
 
 
+def _current(folders: list[str]) -> list[str]:
+    """Of complete folders, oldest first, those from the newest full version on."""
+    full = [place for place, folder in enumerate(folders) if folder.rsplit("-", 2)[1] == FULL]
+    return folders[max(full, default=0) :]
+
+
+def _without_older(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    """The rows that no removal of a later version matches. Paths sort by version."""
+    rows, gone = (table.withColumn("_file", F.col("_metadata.file_path")) for table in (rows, removals))
+    matches = " and ".join(["kept._file < gone._file", *[f"kept.`{name}` <=> gone.`{name}`" for name in removals.columns]])
+    return rows.alias("kept").join(gone.alias("gone"), F.expr(matches), "left_anti").drop("_file")
+
+
 def _version_of(folder: str) -> int:
     return int(folder.rsplit("/", 1)[1].split("-")[0])

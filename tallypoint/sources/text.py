@@ -12,18 +12,21 @@ from tallypoint.runtime.workspace import Counted, materialize
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
+# How a Parquet file begins: its magic number, and the first byte of a page header or of the footer.
+PARQUET_START = b"PAR1\x15"
+
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read ``line_id, file_name, line`` from a file, a folder or a glob pattern.
 
-    Files ending in ``.parquet`` are a table of lines, which brings its own ids. Anything else is
+    Parquet files, at any depth, are a table of lines, which brings its own ids. Anything else is
     text, whose lines are numbered from 0 by file name and then by place in the file. Numbering
     stores one copy of the text; with ``numbered=False`` that is saved and ``line_id`` is null.
     """
     if not files.exists(spark, path):
         raise MissingInput(f"no input at {path}")
     source = F.col("_metadata.file_path")
-    if path.rstrip("/").endswith(".parquet") or files.exists(spark, f"{path}/*.parquet"):
+    if path.rstrip("/").endswith(".parquet") or files.first_bytes(spark, path, len(PARQUET_START)) == PARQUET_START:
         table = spark.read.schema(LINE_SCHEMA).parquet(path)
         return table.select("line_id", F.coalesce("file_name", source).alias("file_name"), "line")
 

@@ -39,7 +39,7 @@ def track_centers(points: DataFrame, k: int, z: int, root: str, interval: str |
 
     def refit(batch: DataFrame) -> Tables:
         summary = materialize(grid_summary(job.with_earlier("summary", batch), capacity))
-        return {"summary": summary, "centers": fit_centers(summary, k, z)}
+        return {"summary": summary, "centers": fit_centers(summary, k, z, capacity)}
 
     return job.replace(_as_summary(points), refit)
 
@@ -60,7 +60,7 @@ def track_recent_centers(
         known = job.with_earlier("days", batch)
         window_end = known.agg(F.max("day")).first()[0]
         daily = materialize(grid_summary(known.where(in_window(F.col("day"), window_end, days)), capacity, ["day"]))
-        centers = fit_centers(grid_summary(daily, capacity), k, z)
+        centers = fit_centers(grid_summary(daily, capacity), k, z, capacity)
         return {"days": daily, "centers": centers.withColumn("window_end", F.lit(window_end).cast("date"))}
 
     return job.replace(_as_summary(points.where("seen_at is not null"), "to_date(seen_at) as day"), slide)

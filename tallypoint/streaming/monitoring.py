@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
-from tallypoint.operators.balls import outside_all
+from tallypoint.functions.vectors import is_finite_vector
+from tallypoint.operators.balls import BallIndex
 from tallypoint.operators.nearest import CenterIndex
 from tallypoint.operators.scoring import farthest
-from tallypoint.sources.points import check_points, on_plane
+from tallypoint.runtime.workspace import materialize
+from tallypoint.sources.points import on_plane
 from tallypoint.streaming.runner import StreamJob, Tables
 
 
@@ -18,13 +20,15 @@ def alert_uncovered(
 ) -> StreamJob:
     """Append to ``alerts`` every row on the plane that no site's ball covers, exactly once.
 
-    Rows with a broken vector go to ``quarantine``. ``sites`` has ``x`` and ``y`` and may be of any size.
+    Rows with a broken vector go to ``quarantine``. ``sites`` has ``x`` and ``y`` and may be of any size;
+    it is filed by bucket once, when the job starts.
     """
+    index = BallIndex(sites, radius)
 
     def screen(batch: DataFrame) -> Tables:
-        checked = check_points(batch, 2).select(*batch.columns, "status")
-        usable = on_plane(checked.where("status = 'ok'").drop("status"))
-        return {"alerts": outside_all(usable, sites, radius), "quarantine": checked.where("status != 'ok'")}
+        batch, is_usable = materialize(batch), is_finite_vector(F.col("features"), 2)
+        broken = batch.where(~is_usable).withColumn("status", F.lit("bad_vector"))
+        return {"alerts": index.outside(on_plane(batch.where(is_usable))), "quarantine": broken}
 
     return StreamJob(rows.sparkSession, root, interval).update(rows, screen)
 

@@ -13,7 +13,7 @@ from tallypoint.sources.store import TableStore
 
 Tables = dict[str, DataFrame]
 
-# Upserted tables are folded after this many batches, so that reads merge only a few folders.
+# Appended and upserted tables are folded after this many batches, so that reads merge only a few folders.
 COMPACT_EVERY = 64
 
 
@@ -33,7 +33,6 @@ class StreamJob:
     ) -> None:
         self.store = TableStore(spark, f"{root}/tables", keys)
         self._root = root
-        self._upserts = bool(keys)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
         self._side_outputs: dict[str, StructType] = {}
@@ -43,7 +42,7 @@ class StreamJob:
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             self.store.update(batch_id, **changes(batch))
-            if self._upserts and (batch_id + 1) % COMPACT_EVERY == 0:
+            if (batch_id + 1) % COMPACT_EVERY == 0:
                 self.store.compact()
 
         return self._each_batch(stream, commit)
@@ -74,6 +73,7 @@ class StreamJob:
     def stop(self) -> None:
         for query in self._queries:
             query.stop()
+        self.store.release()
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one of the job's tables or side outputs."""
@@ -92,6 +92,7 @@ class StreamJob:
             else:
                 raise InvalidArgument(f"{self._root}: the tables are at batch {published}, the stream at {batch_id}")
 
+        self.store.hold()
         return self._start("tables", stream.writeStream.outputMode("update").foreachBatch(once))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamJob:

@@ -78,6 +78,8 @@ def many_partitions(configure):
 @pytest.fixture(scope="session")
 def sample_data():
     """The smallest folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

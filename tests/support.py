@@ -30,8 +30,9 @@ def points_table(spark, vectors, weights=None):
     rows = [(number, [float(value) for value in vector]) for number, vector in enumerate(vectors)]
     if weights is None:
         return local_table(spark, rows, "point_id bigint, features array<double>")
-    weighted = [(*row, int(weight)) for row, weight in zip(rows, weights)]
-    return local_table(spark, weighted, "point_id bigint, features array<double>, weight bigint")
+    convert, kind = (int, "bigint") if all(weight == int(weight) for weight in weights) else (float, "double")
+    weighted = [(*row, convert(weight)) for row, weight in zip(rows, weights)]
+    return local_table(spark, weighted, f"point_id bigint, features array<double>, weight {kind}")
 
 
 def rows_of(table, *columns):

@@ -50,6 +50,13 @@ def test_ball_sums(sets, radius):
     assert (geometry.ball_sums(probes, points, weights, radius) == expected).all()
 
 
+@given(two_point_sets(), RADII)
+def test_ball_pairs(sets, radius):
+    matrix = brute_force.distances(*sets)
+    expected = [(probe, point, matrix[probe, point]) for probe, point in np.argwhere(matrix <= radius)]
+    assert sorted(zip(*geometry.ball_pairs(*sets, radius))) == expected
+
+
 @given(two_point_sets())
 def test_the_box_of_the_nearest_center_is_always_promising(sets):
     points, centers = sets

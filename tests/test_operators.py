@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from tallypoint.errors import InvalidArgument
 from tallypoint.functions.shards import hashed_shard
-from tallypoint.operators import balls, baskets, kcenter, nets, ranking, scoring, sketches, skew
+from tallypoint.operators import balls, baskets, kcenter, nets, ranking, scoring, sketches, skew, space
 from tallypoint.operators.components import linked_components
-from tallypoint.operators.nearest import CenterIndex
+from tallypoint.operators.cover import cover_greedily
+from tallypoint.operators.nearest import CenterIndex, assign_per_plan
 from tallypoint.operators.neighbors import near_neighbors
-from tallypoint.operators.robust import centers_despite_share, robust_centers
-from tallypoint.operators.summaries import grid_summary
+from tallypoint.operators.parameters import choose_parameters
+from tallypoint.operators.robust import centers_despite_share, radius_lower_bound, robust_centers
+from tallypoint.operators.summaries import PivotSummary, grid_summary
 from tallypoint.operators.traversal import farthest_first
+from tallypoint.runtime.limits import DEFAULTS
 from tallypoint.runtime.workspace import local_table
 from tallypoint.sources.points import on_plane
 from tests import brute_force
@@ -73,9 +76,10 @@ def test_patterned_ids_spread_evenly_over_shards(spark):
     assert len(sizes) == 16 and max(abs(size - 1000) for size in sizes) <= 6 * math.sqrt(1000) + 6
 
 
-@pytest.mark.parametrize("block_rows", [4, 12, 100])
-def test_companions_are_exact_with_giant_long_and_ordinary_baskets(spark, chance, limits, many_partitions, block_rows):
-    sizes = [60, 45, 30, *[10] * 12, *[2] * 40]
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("giants, block_rows, group_rows", [(1, 4, 1000), (1, 12, 1000), (1, 100, 1000), (50, 12, 40)])
+def test_companions_are_exact_with_giant_long_and_ordinary_baskets(spark, chance, limits, giants, block_rows, group_rows):
+    sizes = [*[60] * giants, 45, 30, *[10] * 12, *[2] * 40]
     bought = [{f"p{product}" for product in chance.choice(90, size)} for size in sizes]
     rows = [(product, f"c{customer}", 1) for customer, basket in enumerate(bought) for product in basket]
     expected = []
@@ -84,7 +88,7 @@ def test_companions_are_exact_with_giant_long_and_ordinary_baskets(spark, chance
         best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:3]
         expected += [(product, place, *item) for place, item in enumerate(best, start=1)]
 
-    limits(block_rows=block_rows)
+    limits(block_rows=block_rows, group_rows=group_rows)
     transactions = local_table(spark, rows, "product_id string, customer_id string, quantity int")
     assert rows_of(baskets.top_companions(transactions, 3)) == expected
 
@@ -113,14 +117,41 @@ def test_every_route_to_the_nearest_center_agrees(spark, chance, limits, route):
 
 
 @pytest.mark.parametrize("dimension, radius, include_self", [(1, 0.0, True), (4, 3.0, False)])
-def test_ball_members_in_any_dimension(spark, chance, dimension, radius, include_self):
-    vectors = chance.integers(-4, 4, size=(60, dimension))
+def test_ball_members_in_any_dimension(spark, chance, limits, dimension, radius, include_self):
+    limits(tile_rows=64)
+    vectors = chance.integers(-4, 4, size=(200, dimension))
     points = points_table(spark, vectors)
-    got = balls.members_in_space(points, points.withColumnRenamed("point_id", "center_id"), radius, include_self)
+    got = space.members_in_space(points, points.withColumnRenamed("point_id", "center_id"), radius, include_self)
     matrix = distances(vectors, vectors)
     assert rows_of(got) == [(a, b, matrix[a, b]) for a, b in np.argwhere(matrix <= radius) if include_self or a != b]
 
 
+def test_fractional_ball_weights_in_seven_dimensions(spark, chance, limits):
+    vectors, tenths = chance.integers(0, 3, size=(300, 7)), chance.choice([0, 3, 9], size=300)
+    vectors[::3] = vectors[0]
+    limits(tile_rows=8)
+    got = rows_of(space.ball_weights_in_space(points_table(spark, vectors, tenths / 10), 2.0))
+    totals = (distances(vectors, vectors) <= 2) @ tenths
+    assert got == [
+        (point, pytest.approx(total / 10), pytest.approx((total - tenths[point]) / 10), point == totals.argmax())
+        for point, total in enumerate(totals)
+    ]
+
+
+def test_the_plane_refuses_a_third_coordinate(spark):
+    with pytest.raises(Exception, match="only two coordinates"):
+        on_plane(points_table(spark, [[1, 2, 3]])).collect()
+
+
+def test_plans_beyond_the_broadcast_limit_share_passes(spark, chance, limits):
+    vectors, centers = chance.integers(-9, 9, size=(40, 2)), chance.integers(-9, 9, size=(14, 2))
+    plans = points_table(spark, centers).selectExpr("least(point_id div 2, 4) as plan", "point_id as center_id", "features")
+    limits(broadcast_rows=4)
+    got = rows_of(assign_per_plan(points_table(spark, vectors), plans, "plan"), "plan", "point_id", "distance")
+    gaps = [distances(vectors, own).min(axis=1) for own in np.split(centers, [2, 4, 6, 8])]
+    assert got == [(plan, point, gap) for plan in range(5) for point, gap in enumerate(gaps[plan])]
+
+
 def test_ball_totals_in_a_spot_too_crowded_for_one_join_key(spark, chance, limits, caplog):
     vectors = np.vstack([chance.integers(-12, 12, size=(700, 2)), chance.integers(-90, 90, size=(300, 2))]) / 2
     weights, fleets = chance.integers(0, 4, size=1000), np.arange(1000) % 2
@@ -147,7 +178,17 @@ def test_a_long_chain_is_one_component_until_a_link_breaks(spark, chance, limits
     assert rows_of(linked_components(on_plane(chain), 5000.0)) == expected
 
 
-def test_a_net_over_many_blocks_is_valid_and_ignores_partitioning(spark, chance, limits):
+def test_components_when_one_cell_holds_a_third_of_all_positions(spark, chance, limits):
+    vectors = np.vstack([chance.uniform(-0.9, 0.9, size=(300, 2)), chance.uniform(-45, 45, size=(600, 2))])
+    linked, names = distances(vectors, vectors) <= 3, np.arange(900)
+    while (names != (lowest := np.where(linked, names, 900).min(axis=1))).any():
+        names = lowest
+    limits(bucket_rows=20, group_rows=20)
+    expected = [(point, name, (names == name).sum()) for point, name in enumerate(names)]
+    assert rows_of(linked_components(on_plane(points_table(spark, vectors + 128)), 3.0)) == expected
+
+
+def test_a_net_over_many_blocks_is_valid_and_ignores_partitioning_and_limits(spark, chance, limits):
     vectors = chance.integers(-60, 60, size=(3000, 2)) / 2
     limits(solver_rows=5)
     points = on_plane(points_table(spark, vectors))
@@ -156,6 +197,8 @@ def test_a_net_over_many_blocks_is_valid_and_ignores_partitioning(spark, chance,
     assert (distances(vectors[chosen], vectors[chosen]) <= 1).sum() == len(chosen)
     assert distances(vectors, vectors[chosen]).min(axis=1).max() <= 1
     assert rows_of(nets.net_centers(points.repartition(5, "y"), 1.0)) == centers
+    limits(solver_rows=DEFAULTS["solver_rows"])
+    assert rows_of(nets.net_centers(points, 1.0)) == centers
 
 
 def test_near_neighbors_in_an_unclustered_cloud(spark, chance):
@@ -195,6 +238,26 @@ def test_alpha_widens_the_balls_of_a_long_search(spark, chance, limits, route):
         assert sum(center.covered_weight for center in solution.centers) + solution.uncovered_weight == weights.sum()
 
 
+@pytest.mark.parametrize("route", [{}, {"solver_rows": 10, "tile_rows": 8}], ids=str)
+def test_fractional_weights_give_the_centers_of_their_tenfold(spark, chance, limits, route):
+    vectors = chance.integers(0, 12, size=(60, 3))
+    limits(**route)
+    (solution,) = kcenter.radius_search(points_table(spark, vectors, [0.9] * 60), [], 3, 9).collect()
+    chosen = [center.point_id for center in solution.centers]
+    assert (chosen, solution.guess) == brute_force.radius_search(vectors, [9] * 60, 3, 90)
+    assert solution.total_weight == pytest.approx(54)
+
+
+@pytest.mark.parametrize("dimension", [2, 5])
+def test_a_greedy_cover_looks_beyond_the_buckets_that_it_empties(spark, chance, dimension):
+    spots = chance.integers(0, 300, size=(60, dimension))
+    vectors = spots[chance.integers(0, 60, size=900)] + chance.integers(-3, 4, size=(900, dimension))
+    weights = chance.integers(0, 4, size=900)
+    points = points_table(spark, vectors, weights)
+    got = rows_of(cover_greedily(on_plane(points) if dimension == 2 else points, 3, 2.0), "pick", "point_id", "uncovered_weight")
+    assert ([row[1] for row in got], got[-1][2]) == brute_force.greedy_cover(distances(vectors, vectors), weights, 3, 2, 6)
+
+
 @pytest.mark.parametrize("k, z, alpha", [(0, 0, 0), (1, -1, 0), (1, 0, -0.5), (1, 0, math.nan)])
 def test_the_solver_refuses_parameters_out_of_range(spark, k, z, alpha):
     with pytest.raises(InvalidArgument):
@@ -245,3 +308,36 @@ def test_centers_are_found_among_more_outliers_than_a_coreset_holds(spark, chanc
     vectors = np.vstack([middles + chance.uniform(-1, 1, size=middles.shape), chance.uniform(-1e5, 1e5, size=(200, 7))])
     centers = features_of(centers_despite_share(points_table(spark, vectors), 4, 200))
     assert radius_after_dropping(distances(vectors, centers).min(axis=1), 400) < 2 * math.sqrt(7)
+
+
+def test_a_cluster_that_holds_none_of_the_first_pivots_is_found(spark, chance):
+    vectors = chance.normal(size=(20_000, 7))
+    pivots = [point for (point,) in rows_of(PivotSummary(points_table(spark, vectors), [0]).weighted(), "point_id")]
+    hidden = np.setdiff1d(np.arange(20_000), pivots)[:600]
+    vectors[hidden] += 10_000
+    centers = features_of(centers_despite_share(points_table(spark, vectors), 2, 200))
+    # No center covers more of a round cloud than its middle does.
+    best = radius_after_dropping(distances(vectors, [[0] * 7, [10_000] * 7]).min(axis=1), 200)
+    assert radius_after_dropping(distances(vectors, centers).min(axis=1), 400) <= 2 * best
+
+
+def test_the_lower_bound_and_a_fit_on_tiles_enclose_the_best_radius(spark, chance, limits):
+    vectors = chance.integers(0, 5, size=(24, 2)) * chance.choice([1, 1, 100], size=(24, 1))
+    best = brute_force.best_radius(vectors, 1, 3)
+    assert 0 < radius_lower_bound(points_table(spark, vectors), 1, 3) <= best
+    limits(solver_rows=5, tile_rows=8)
+    centers = features_of(robust_centers(points_table(spark, vectors), 1, 3))
+    assert radius_after_dropping(distances(vectors, centers).min(axis=1), 3) <= 4.08 * best
+
+
+@pytest.mark.parametrize("sizes", [[500] * 20, [250] * 40, [20] * 400, [4950, 4950, 100]], ids=len)
+def test_the_number_of_planted_groups_is_learned(spark, chance, sizes):
+    middles = np.repeat(chance.uniform(-1e4, 1e4, size=(len(sizes), 7)), sizes, axis=0)
+    chosen = choose_parameters(points_table(spark, middles + chance.normal(size=middles.shape)))
+    ((k, z, objective, has_elbow),) = set(rows_of(chosen, "k", "z", "objective", "has_elbow"))
+    assert (k, has_elbow) == (len(sizes), True) and objective < 10 and z < len(middles) / 100
+
+
+def test_a_cloud_without_groups_is_said_to_have_no_elbow(spark, chance):
+    chosen = choose_parameters(points_table(spark, chance.uniform(size=(1500, 3))))
+    assert set(rows_of(chosen, "has_elbow")) == {(False,)}

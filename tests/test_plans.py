@@ -65,6 +65,14 @@ def test_a_join_side_is_broadcast_only_within_the_limit(spark, plan_of, limits):
     assert "SortMergeJoin" in plan_of(spark.range(9).join(Counted.of(spark.range(6)).for_join(), "id"))
 
 
+@pytest.mark.parametrize("count", [Counted.of, Counted.stored])
+def test_a_few_wide_rows_are_broadcast_only_within_the_byte_limit(spark, limits, count):
+    limits(broadcast_bytes=10_000)
+    narrow, wide = (spark.range(3).selectExpr(f"array(array_repeat(id, {length})) as cell") for length in (300, 500))
+    assert count(narrow).is_small and not count(wide).is_small
+    assert sorted(count(narrow).frame.collect()) == narrow.collect()
+
+
 def test_lineage_is_cut_by_a_reliable_checkpoint(spark):
     assert "ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString().decode()
 

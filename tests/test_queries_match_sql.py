@@ -21,6 +21,7 @@ HAVE_LARGE_ROUTES = [
     purchases.popularity_request_batch,
     purchases.popularity_by_country,
     purchases.popularity_incremental_merge,
+    purchases.popularity_file_withdrawal,
     purchases.monthly_top_products,
     purchases.shared_buyer_products,
     purchases.greedy_buyer_cover,
@@ -31,12 +32,14 @@ HAVE_LARGE_ROUTES = [
     points.isolated_points,
     points.ball_weights,
     points.densest_ball,
+    points.vector_ball_weights,
     points.radius_components,
     scoring.center_removal_impact,
     scoring.weighted_plan_radius,
     clustering.kcenter_files_job,
     clustering.radius_guess_trace,
     clustering.coreset_kcenter_outliers,
+    clustering.recency_weighted_kcenter,
     clustering.greedy_cover,
     clustering.farthest_first_centers,
     clustering.fleet_kcenter,

@@ -202,7 +202,7 @@ def test_multi_start_scores_every_run_and_marks_the_best(folder, result):
 @pytest.mark.parametrize("folder, groups", [("sample", 10), ("odd", 7)], indirect=["folder"])
 def test_parameter_choice_finds_the_planted_groups(folder, result, groups):
     truth, got = line_points(folder), in_order(result)
-    assert len(got) == only(got.k) == groups and only(got.z) <= len(truth) / 50
+    assert len(got) == only(got.k) == groups and only(got.z) <= len(truth) / 50 and only(got.has_elbow)
     assert only(got.objective) == radius_after_dropping(truth.gaps_to(truth.at(got.line_id)), only(got.z))
 
 
@@ -294,6 +294,7 @@ def test_sliding_centers_come_from_the_last_thirty_days(folder, result):
     assert 1 <= len(got) <= 10 and (only(got.window_end), only(got.point_count)) == (last_day, len(window))
     gaps = window.gaps_to(window.at(got.point_id))
     assert only(got.objective.fillna(-1)) == (radius_after_dropping(gaps, 100) if len(window) > 100 else -1)
+    assert only(got.objective.fillna(0)) <= 8 * radius_lower_bound(window.features, 10, 100)
 
 
 @pytest.mark.parametrize(

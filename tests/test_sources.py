@@ -35,6 +35,12 @@ def test_a_table_of_lines_keeps_its_own_ids(spark, tmp_path):
     assert rows_of(read_lines(spark, str(tmp_path / "lines")), "line_id", "line") == [(70, "1,2")]
 
 
+def test_a_partitioned_table_of_lines_is_not_mistaken_for_text(spark, tmp_path):
+    table = spark.sql("select 70L as line_id, '1,2' as line, 2024 as year, 'monday' as day")
+    table.write.parquet(str(tmp_path / "log"), partitionBy=["year", "day"])
+    assert rows_of(read_lines(spark, str(tmp_path / "log")), "line_id", "line") == [(70, "1,2")]
+
+
 def test_transaction_fields_are_taken_by_place_and_left_as_written(spark):
     # Made-up lines: ordinary, a comma in the price, too short to tell fields apart, and three bad ones.
     lines = ["n, p ,d, +04 ,t,1.5, c,", "n,p,d,-2,t,1,5,c,Italy", "n,p,d,7", "n,p,d,2.0,t,1,c,Italy", "n,p", ""]
@@ -71,6 +77,23 @@ def test_loading_a_log_file_again_adds_no_rows(spark, tmp_path):
     assert rows_of(store.read("quarantine"), "line") == [("header",)]
 
 
+def test_a_grown_log_file_adds_its_new_lines_and_a_changed_one_is_refused(spark, tmp_path):
+    def load(name, *customers):
+        # Made-up log lines.
+        (tmp_path / name).write_text("header\n" + "".join(f"n,p,d,1,t,1,{customer},Italy\n" for customer in customers))
+        return load_transactions(read_lines(spark, str(tmp_path / name)), str(tmp_path / "store"))
+
+    load("a.csv", "x")
+    load("b.csv", "y")
+    load("a.csv", "x", "x", "z")
+    for changed in (["x", "w", "z", "v"], ["x"]):
+        with pytest.raises(BadInput, match="a.csv has changed in its 4 loaded lines"):
+            load("a.csv", *changed)
+    store = load("a.csv", "x", "x", "z")
+    assert rows_of(store.read("transactions"), "line_id", "customer_id") == [(1, "x"), (3, "y"), (4, "x"), (5, "z")]
+    assert rows_of(store.read("quarantine"), "line_id") == [(0,), (2,)]
+
+
 def test_points_are_loaded_in_their_usual_dimension(spark, tmp_path):
     (tmp_path / "points.txt").write_text("1,2,3\nx,y\n1,2\n3,4\n")
     lines = read_lines(spark, str(tmp_path / "points.txt"))
@@ -84,13 +107,13 @@ def test_points_are_loaded_in_their_usual_dimension(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out/quarantine")), "line") == [("1,2,3",), ("x,y",)]
 
 
-def test_weights_default_to_one_and_must_be_whole(spark, tmp_path):
+def test_weights_default_to_one_and_may_be_fractional(spark, tmp_path):
     rows = [(0, [1.0], None), (1, [1.0], 0.0), (2, [1.0], -1.0), (3, [1.0], 0.5), (4, None, 2.0), (5, [1.0], nan)]
     table = local_table(spark, rows, "point_id bigint, features array<double>, riders double")
     checked = screen_points(table, str(tmp_path), 1, "riders")
-    assert rows_of(checked.where("status = 'ok'"), "point_id", "weight") == [(0, 1), (1, 0)]
+    assert rows_of(checked.where("status = 'ok'"), "point_id", "weight") == [(0, 1), (1, 0), (3, 0.5)]
     rejected = rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "point_id", "status")
-    assert rejected == [(2, "bad_weight"), (3, "bad_weight"), (4, "bad_vector"), (5, "bad_weight")]
+    assert rejected == [(2, "bad_weight"), (4, "bad_vector"), (5, "bad_weight")]
     assert rows_of(check_points(table, 1).where("status = 'ok'"), "weight") == [(1,)] * 5
 
 

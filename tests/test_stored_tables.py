@@ -38,6 +38,7 @@ def test_only_this_runs_own_superseded_versions_are_removed(spark, tmp_path):
         store.replace(state=table(spark, ("this run", version)))
     assert sorted(int(folder.name.split("-")[0]) for folder in tmp_path.iterdir()) == [0, 3, 4]
     assert rows_of(store.read("state")) == [("this run", 4)]
+    assert [int(folder.rsplit("/", 1)[1].split("-")[0]) for folder in store.superseded()] == [0, 3]
 
 
 def test_notes_keep_any_text(spark, tmp_path):
@@ -67,6 +68,36 @@ def test_pairs_and_popularity_agree_after_a_stop_and_after_a_repeat(spark, tmp_p
         assert rows_of(store.read("quarantine"), "line") == [("header",)]
 
 
+def log_file(spark, name, *purchases):
+    """A made-up log file with a header, from two letters per line: the product and the customer."""
+    texts = ["header", *[f"n,{product},d,1,t,1,{customer},Italy" for product, customer in purchases]]
+    return local_table(spark, [(n, name, text) for n, text in enumerate(texts)], SCHEMAS["purchase_log"])
+
+
+def test_a_grown_file_merges_its_new_buyers(spark, tmp_path):
+    tables = PopularityTables(spark, str(tmp_path))
+    tables.merge(log_file(spark, "a.csv", "px", "py"))
+    tables.merge(log_file(spark, "a.csv", "px", "py", "pz"))
+    assert (rows_of(tables.store.read("popularity")), tables.store.read("quarantine").count()) == ([("p", 3)], 1)
+
+
+def test_a_file_is_withdrawn_once_and_then_replaced(spark, tmp_path):
+    def state():
+        pairs = ["".join(pair) for pair in rows_of(tables.store.read("pairs"))]
+        return pairs, rows_of(tables.store.read("popularity")), tables.store.read("quarantine").count()
+
+    tables = PopularityTables(spark, str(tmp_path))
+    tables.build(spark.sql("select 'p' as product_id, 'h' as customer_id, 1 as quantity"))
+    tables.merge(log_file(spark, "good.csv", "px").union(log_file(spark, "bad.csv", "ph", "px", "py", "qy")))
+    for _ in range(2):
+        tables.withdraw(F.col("file_name") == "bad.csv")
+        assert state() == (["ph", "px"], [("p", 2), ("q", 0)], 1)
+    tables.merge(log_file(spark, "bad.csv", "qy"))
+    for _ in range(2):
+        assert state() == (["ph", "px", "qy"], [("p", 2), ("q", 1)], 2)
+        tables.store.compact()
+
+
 def test_late_rows_merge_into_a_stored_month(spark, tmp_path):
     def sales(day, first, last):
         return spark.range(first, last).selectExpr(

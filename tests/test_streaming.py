@@ -2,20 +2,22 @@
 
 import datetime
 import time
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallypoint.operators.summaries import grid_summary
-from tallypoint.plans import inputs, streams_sql
+from tallypoint.plans import inputs, streams, streams_sql
 from tallypoint.plans.inputs_sql import BOUGHT, LOGGED, POINTS
+from tallypoint.runtime import files
 from tallypoint.sources.points import on_plane, valid_points
 from tallypoint.sources.store import TableStore
 from tallypoint.sources.tables import stream_table
 from tallypoint.sources.text import stream_lines
 from tallypoint.streaming import clustering, monitoring, purchases, runner
-from tests import made_up_tables
+from tests import brute_force, made_up_tables
 from tests.support import rows_of, run_sql, stop_at_commit
 
 
@@ -103,6 +105,20 @@ def test_alerts(spark, tmp_path, odd_data):
     assert job.read("quarantine").count() == count_of(broken, odd_data)
 
 
+def test_many_batches_and_restarts_list_the_store_once_each_and_read_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 3)
+    listing = mock.Mock(wraps=files.matching)
+    monkeypatch.setattr(files, "matching", listing)
+    for run in range(2):
+        for number in range(4 * run, 4 * run + 4):
+            made_up_tables.write_part([pickup(number, number, 0)], tmp_path / "in", "pickups", number)
+        stream = stream_table(spark, str(tmp_path / "in"), "pickups", bytes_per_batch=1)
+        job = monitoring.alert_uncovered(stream, spark.sql("select 0D as x, 0D as y"), 1, str(tmp_path / "job")).wait()
+    assert listing.call_count == 2 and job.store.version() == 7
+    assert rows_of(job.read("alerts"), "point_id") == [(number,) for number in range(2, 8)]
+    assert len({path.rsplit("/", 1)[0] for path in job.read("alerts").inputFiles()}) == 3
+
+
 def test_daily_clusters(spark, tmp_path, odd_data):
     def start(stream, root):
         centers = inputs.planned_centers(spark, odd_data, "current")
@@ -129,6 +145,28 @@ def test_coreset_equals_the_summary_of_all_points_at_once(spark, tmp_path, odd_d
     assert rows_of(coreset) == rows_of(grid_summary(inputs.pickups(spark, odd_data), 200))
 
 
+def test_coreset_serves_every_point_within_a_radius_near_the_best(spark, tmp_path):
+    places = np.random.default_rng(2).normal(size=(1500, 2)) * 100
+    made_up_tables.write_part([pickup(n, *place) for n, place in enumerate(places)], tmp_path, "pickups", 0)
+    stream = valid_points(stream_table(spark, str(tmp_path), "pickups"), 2)
+    coreset = clustering.track_coreset(stream, 100, str(tmp_path / "job")).wait().read("coreset")
+    ids, weights, (side, *_), (radius, *_) = map(np.array, zip(*rows_of(coreset, "point_id", "weight", "side", "radius")))
+    serves = (np.floor(places[ids] / side)[:, None] == np.floor(places / side)).all(axis=2)
+    assert (serves.sum(axis=0) == 1).all() and (serves.sum(axis=1) == weights).all()
+    assert 0 < brute_force.distances(places[ids], places)[serves].max() <= radius
+    assert radius <= 8 * brute_force.radius_lower_bound(places, 10, 0)
+
+
+def test_recent_centers_are_within_eight_times_the_best(spark, tmp_path):
+    chance = np.random.default_rng(3)
+    places = chance.integers(0, 2, size=(3000, 2)) * 1000 + chance.normal(size=(3000, 2)) * 30
+    places[:1000] += 10**6
+    days = np.r_[np.zeros(1000), chance.integers(40, 70, size=2000)]
+    made_up_tables.write_part([pickup(n, *place, int(days[n])) for n, place in enumerate(places)], tmp_path, "pickups", 0)
+    ((count, objective),) = set(rows_of(streams.stream_sliding_kcenter(spark, str(tmp_path)), "point_count", "objective"))
+    assert count == 2000 and 0 < objective <= 8 * brute_force.radius_lower_bound(places[1000:], 10, 100)
+
+
 def test_centers_take_in_a_region_that_opens_later(spark, tmp_path):
     def start(stream, root):
         return clustering.track_centers(valid_points(stream, 2), 2, 3, root)
