@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
-from tallypoint.llm.frames import Stored, spare_name, text_or_empty, text_tag, with_findings
+from tallypoint.llm.frames import spare_name, text_or_empty, text_tag, with_findings
+from tallypoint.runtime.workspace import Stored
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]"

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.llm.arrays import to_lists
-from tallypoint.llm.frames import Stored, document_id, text_or_empty, without_documents
+from tallypoint.llm.frames import document_id, text_or_empty, without_documents
 from tallypoint.operators.skew import join_back, salts_of
+from tallypoint.runtime.workspace import Stored
 
 # A splitter holds only this much of a text, so that the sample stays small however long texts are.
 SPLITTER_BYTES = 48

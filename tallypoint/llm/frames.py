@@ -1,4 +1,4 @@
-"""Store intermediate tables, and bring findings back to the documents that they are about."""
+"""Read ids and texts from a document table, and bring findings back to the documents that they are about."""
 
 from __future__ import annotations
 
@@ -7,45 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypoint.runtime.files import OwnFolder
-from tallypoint.runtime.workspace import shared_folder
-
 # A tag of this many bits leaves room for a 32-bit position in the same bigint.
 SHORT_TAG = 31
 
 _BYTES_PER_WORD = 6
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-# Rows may hold long arrays, so row groups are kept small for the sake of their readers.
-_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(2**24)}
-
-
-class Stored:
-    """A table written to the shared folder, where it outlives any executor.
-
-    The shuffle files that led to it are released as soon as it is complete, so a job of many steps
-    needs scratch space for its largest step, not for their sum.
-    """
-
-    def __init__(self, frame: DataFrame) -> None:
-        spark = frame.sparkSession
-        self._folder = OwnFolder(spark, shared_folder(spark), "corpus")
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            frame.write.options(**_PARQUET).parquet(self._folder.path)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
-        self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
-
-    def remove(self) -> None:
-        self._folder.remove()
-
-    def replace_with(self, frame: DataFrame) -> Stored:
-        """Store a table that was derived from this one, then remove this one."""
-        successor = Stored(frame)
-        self.remove()
-        return successor
 
 
 def document_id() -> Column:

@@ -18,11 +18,12 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypoint.llm.frames import Stored, spare_name, without_documents
-from tallypoint.llm.graph import component_roots
+from tallypoint.llm.frames import spare_name, without_documents
 from tallypoint.llm.shingles import Similarity, ordered_sets, shingle_count
+from tallypoint.operators.graph import component_roots
 from tallypoint.operators.skew import balanced_join, join_back, salts_of
 from tallypoint.runtime.limits import limit
+from tallypoint.runtime.workspace import Stored
 
 # With no more pairs left than this for each index entry, checking them all beats trying more pivots.
 _PAIRS_PER_ENTRY = 256

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from tallypoint.errors import InvalidArgument, whole_number
 from tallypoint.llm.arrays import places, row_numbers
-from tallypoint.llm.frames import Stored, with_fields
+from tallypoint.llm.frames import with_fields
 from tallypoint.llm.suffix_automaton import SuffixAutomaton
 from tallypoint.llm.words import by_chunk, letters, terminated
 from tallypoint.operators.ranking import top
+from tallypoint.runtime.workspace import Stored
 
 UNDETERMINED = "und"
 

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from tallypoint.errors import whole_number
 from tallypoint.llm.arrays import from_lists, to_lists
 from tallypoint.llm.exchange import OCCURRENCE, shared_occurrences, to_records
-from tallypoint.llm.frames import SHORT_TAG, Stored, tagged_texts, with_findings
+from tallypoint.llm.frames import SHORT_TAG, tagged_texts, with_findings
 from tallypoint.llm.neighbourhoods import Lines, within_edits
 from tallypoint.llm.words import text_chunks
 from tallypoint.operators.skew import join_back, salts_of
+from tallypoint.runtime.workspace import Stored
 
 # Where a line stands; the smallest place is the earliest.
 _PLACE = "struct(doc_id, tag, number)"

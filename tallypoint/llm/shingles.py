@@ -34,9 +34,10 @@ from tallypoint.llm.exchange import (
     to_records,
     unpack,
 )
-from tallypoint.llm.frames import Stored, estimated_words, tagged_texts
+from tallypoint.llm.frames import estimated_words, tagged_texts
 from tallypoint.llm.words import Words, by_chunk, text_chunks, window_hashes
 from tallypoint.operators.skew import join_back, salts_of
+from tallypoint.runtime.workspace import Stored
 
 _SETS = "doc_id bigint, size bigint, shared array<bigint>, digest binary"
 _TALLY = np.dtype([("key", "<i8"), ("sets", "<i8"), ("asker", "<i4")])

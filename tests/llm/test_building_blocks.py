@@ -1,4 +1,4 @@
-"""Word hashing, packed shuffles and connected components."""
+"""Word hashing and packed shuffles."""
 
 import random
 
@@ -9,7 +9,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallypoint.llm.exchange import OCCURRENCE, shared_occurrences, to_records
-from tallypoint.llm.graph import component_roots
 from tallypoint.llm.words import Words
 from tallypoint.runtime.workspace import local_table
 from tests.llm.corpus import words_of
@@ -47,13 +46,3 @@ def test_shared_occurrences_with_a_key_in_a_third_of_the_records(spark, limits,
     owners = {key: {owner for other, _, owner in rows if other == key} for key in {row[0] for row in rows}}
     expected = [(slot,) for key, slot, owner in rows if (owner if later_only else max(owners[key])) > min(owners[key])]
     assert rows_of(found.frame) == expected
-
-
-@pytest.mark.parametrize("group_rows", [1, 10_000])
-def test_components_of_a_shuffled_chain_and_a_star(spark, limits, group_rows):
-    limits(group_rows=group_rows)
-    chain = random.Random(2).sample(range(-10, 20), 30)
-    links = [*zip(chain, chain[1:]), *[(900, leaf) for leaf in range(100, 200)], (5000, 5000), (900, 100)]
-    roots = component_roots(local_table(spark, links, "one bigint, other bigint"))
-    expected = [(node, -10) for node in range(-9, 20)] + [(node, 100) for node in [*range(101, 200), 900]]
-    assert rows_of(roots.frame) == expected

@@ -8,9 +8,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tallypoint.llm.frames import Stored
 from tallypoint.llm.queries import SCHEMAS, TOKENIZER_FILE, corpus_table
-from tallypoint.runtime.workspace import local_table
+from tallypoint.runtime.workspace import Stored, local_table
 from tallypoint.sources.tables import table_path
 from tests.llm import corpus
 from tests.support import rows_of
