@@ -90,8 +90,10 @@ def shared_occurrences(
     the source again for a part of the keys, which divides the scratch space that is needed.
 
     No key can flood a bucket: of each emitted array, only a key's two smallest owners travel there.
-    The others are settled on the spot, for they are known to be both shared and later.
+    The others are settled on the spot, for they are known to be both shared and later. A bucket
+    that still grows too large, since a key is in all arrays, is thinned the same way as it streams in.
     """
+    most_new = 4 * limit(source.sparkSession, "group_rows")
     key_buckets = bucket_count(source.sparkSession, records // sweeps)
     owner_buckets = bucket_count(source.sparkSession, records)
 
@@ -105,14 +107,10 @@ def shared_occurrences(
 
         return source.mapInArrow(offer, PACKED)
 
-    def match(bucket: tuple, rows: pa.Table) -> pa.Table:
-        found = unpack(rows, OCCURRENCE)
-        if bucket[0].as_py() >= 0:
-            found = _by_key(found)
-            smallest = _per_key(np.minimum, found["key"], found["owner"])
-            rival = found["owner"] if later_only else _per_key(np.maximum, found["key"], found["owner"])
-            found = found.compress(rival > smallest)
-        return pa.table(pack(found, bucket_of(found["owner"], owner_buckets)))
+    def match(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrivals = (unpack(pa.table(batch), OCCURRENCE) for batch in batches)
+        for found in arrivals if bucket[0].as_py() < 0 else _shared(arrivals, most_new, later_only):
+            yield pack(found, bucket_of(found["owner"], owner_buckets))
 
     parts = [Stored(by_bucket(offers(sweep)).applyInArrow(match, PACKED)) for sweep in range(sweeps)]
     result = Stored(per_bucket(reduce(DataFrame.union, [part.frame for part in parts]), OCCURRENCE, work, schema))
@@ -121,6 +119,22 @@ def shared_occurrences(
     return result
 
 
+def _shared(arrivals: Iterator[np.ndarray], most_new: int, later_only: bool) -> Iterator[np.ndarray]:
+    """The shared ones among a bucket's occurrences. It holds two owners per key, and about ``most_new`` more."""
+    held, new = [], 0
+    for found in arrivals:
+        if new > most_new:
+            waiting = _by_key(np.concatenate(held))
+            settled = _beyond_second_owner(waiting)
+            held, new = [waiting.compress(~settled)], 0
+            yield waiting.compress(settled)
+        held.append(found)
+        new += len(found)
+    found = _by_key(np.concatenate(held))
+    rival = found["owner"] if later_only else _per_key(np.maximum, found["key"], found["owner"])
+    yield found.compress(rival > _per_key(np.minimum, found["key"], found["owner"]))
+
+
 def _by_key(found: np.ndarray) -> np.ndarray:
     """Occurrences in key order, without the neighbouring repeats that repeated rows cause."""
     found = found.take(np.argsort(np.ascontiguousarray(found["key"])))

@@ -29,8 +29,9 @@ def test_ngrams_have_equal_hashes_exactly_if_they_have_equal_words(texts, width)
 
 
 @pytest.mark.parametrize("later_only", [False, True])
-def test_shared_occurrences_with_a_key_in_a_third_of_the_records(spark, limits, later_only):
-    limits(group_rows=50)
+def test_shared_occurrences_with_a_key_in_a_third_of_the_records(spark, limits, configure, later_only):
+    limits(group_rows=10)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     generator = random.Random(1)
     rows = [(7 if slot % 3 == 0 else generator.randrange(3000), slot, generator.randrange(-99, 99)) for slot in range(3000)]
 
