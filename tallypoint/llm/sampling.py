@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
@@ -32,15 +33,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     usable = labels.select("doc_id", F.col("label").cast("int")).where("doc_id is not null and label in (0, 1)")
     chosen = usable.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", text_or_empty().alias("text")).where(F.octet_length("text") <= max_bytes)
-    drawn = texts.join(F.broadcast(chosen), "doc_id").select(F.xxhash64("text", "label").alias("draw"), "text", "label")
-
-    rows = positives = size = 0
-    last = None
-    outline = drawn.select("draw", F.octet_length("text"), "label").distinct().orderBy("draw").limit(max_rows)
-    for draw, length, label in outline.collect():
-        if size + length > max_bytes:
-            break
-        rows, positives, size, last = rows + 1, positives + label, size + length, draw
-    taken = drawn.where(F.col("draw") <= F.lit(last))
+    drawn = texts.join(F.broadcast(chosen), "doc_id").groupBy(_draw(), F.octet_length("text").alias("size"), "label")
+
+    # The sample is settled on ids and sizes, so that of a group of copies only one text travels.
+    outline = drawn.agg(F.min("doc_id").alias("doc_id")).orderBy("draw").limit(max_rows).toArrow()
+    outline = outline.filter(np.cumsum(outline["size"].to_numpy(), dtype=np.int64) <= max_bytes)
+    wanted = docs.sparkSession.createDataFrame(outline)
+    taken = texts.join(F.broadcast(wanted), "doc_id").where(F.col("draw") == _draw()).select("draw", "text", "label")
     spread = taken.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
-    return Sample(Stored(spread.dropDuplicates(["draw"])), rows, positives, size)
+    positives, size = (int(outline[name].to_numpy().sum()) for name in ("label", "size"))
+    return Sample(Stored(spread.dropDuplicates(["draw"])), len(outline), positives, size)
+
+
+def _draw() -> Column:
+    return F.xxhash64("text", "label").alias("draw")
