@@ -58,18 +58,24 @@ def unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:
     return utf8(rows["records"].combine_chunks())[0].view(layout) if len(rows) else np.empty(0, layout)
 
 
-def by_bucket(frame: DataFrame) -> GroupedData:
-    """Group by ``bucket`` at full shuffle width, since the work is in Python and not in the bytes."""
-    return frame.repartition(shuffle_partitions(frame.sparkSession), "bucket").groupBy("bucket")
+def deal(frame: DataFrame, buckets: int) -> DataFrame:
+    """Deal consecutive ``bucket`` numbers out to the tasks in turn. Hashing would give some several and others none."""
+    return frame.repartitionById(min(buckets, shuffle_partitions(frame.sparkSession)), "bucket")
 
 
-def per_bucket(packed: DataFrame, layout: np.dtype, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+def by_bucket(frame: DataFrame, buckets: int) -> GroupedData:
+    return deal(frame, buckets).groupBy("bucket")
+
+
+def per_bucket(
+    packed: DataFrame, buckets: int, layout: np.dtype, work: Callable[[np.ndarray], pa.Table], schema: str
+) -> DataFrame:
     """Apply ``work`` to all records of each bucket."""
 
     def run(rows: pa.Table) -> pa.Table:
         return work(unpack(rows, layout))
 
-    return by_bucket(packed).applyInArrow(run, schema)
+    return by_bucket(packed, buckets).applyInArrow(run, schema)
 
 
 def shared_occurrences(
@@ -112,8 +118,9 @@ def shared_occurrences(
         for found in arrivals if bucket[0].as_py() < 0 else _shared(arrivals, most_new, later_only):
             yield pack(found, bucket_of(found["owner"], owner_buckets))
 
-    parts = [Stored(by_bucket(offers(sweep)).applyInArrow(match, PACKED)) for sweep in range(sweeps)]
-    result = Stored(per_bucket(reduce(DataFrame.union, [part.frame for part in parts]), OCCURRENCE, work, schema))
+    parts = [Stored(by_bucket(offers(sweep), key_buckets).applyInArrow(match, PACKED)) for sweep in range(sweeps)]
+    shared = reduce(DataFrame.union, [part.frame for part in parts])
+    result = Stored(per_bucket(shared, owner_buckets, OCCURRENCE, work, schema))
     for part in parts:
         part.remove()
     return result

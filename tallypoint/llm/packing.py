@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import InvalidArgument, whole_number
-from tallypoint.runtime.limits import shuffle_partitions
+from tallypoint.llm.exchange import deal
 from tallypoint.runtime.workspace import Stored
 
 
@@ -46,7 +46,8 @@ def pack_pieces(
     while True:
         slices = max(-(-waiting // (nodes * leaf_pieces)), 1)
         task = tasks + F.col("node") * slices + F.pmod(F.xxhash64("sequence_id"), F.lit(slices))
-        level = Stored(_pack_level(items.withColumn("task", task), capacity, are_leaves=not finished)).frame
+        dealt = deal(items.withColumn("bucket", task.cast("int")), nodes * slices)
+        level = Stored(_pack_level(dealt, capacity, are_leaves=not finished)).frame
         is_final = F.col("fill") >= (nearly_full * capacity if nodes > 1 else 0)
         finished.append(level.where(is_final))
         items = level.where(~is_final).withColumn("node", F.floor(F.col("node") / fan_in))
@@ -88,9 +89,9 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack_level(items: DataFrame, capacity: int, are_leaves: bool) -> DataFrame:
-    """One best-fit pass per ``task``. An item is a row at the leaves, and a whole sequence above them."""
+    """One best-fit pass per ``bucket``. An item is a row at the leaves, and a whole sequence above them."""
 
-    def repack(task: tuple, rows: pa.Table) -> pa.Table:
+    def repack(bucket: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("sequence_id")
         identity = np.arange(len(rows)) if are_leaves else rows["sequence_id"].to_numpy()
         _, firsts, item = np.unique(identity, return_index=True, return_inverse=True)
@@ -98,10 +99,9 @@ def _pack_level(items: DataFrame, capacity: int, are_leaves: bool) -> DataFrame:
         bins, offsets = best_fit(sizes, capacity)
         changes = {
             "fill": np.bincount(bins, sizes).astype(np.int64)[bins[item]],
-            "sequence_id": (task[0].as_py() << 32) + bins[item],
+            "sequence_id": (bucket[0].as_py() << 32) + bins[item],
             "offset": rows["offset"].to_numpy() + offsets[item],
         }
         return pa.table({name: changes.get(name, rows[name]) for name in rows.column_names})
 
-    spread = items.repartition(shuffle_partitions(items.sparkSession), "task")
-    return spread.groupBy("task").applyInArrow(repack, items.schema.toNullable())
+    return items.groupBy("bucket").applyInArrow(repack, items.schema.toNullable())

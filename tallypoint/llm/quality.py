@@ -102,8 +102,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings
         weights = follow_the_leader(examples, settings)
         return pa.table({"slot": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
-    sharded = sample.table.frame.withColumn("bucket", F.pmod("draw", F.lit(shards)))
-    fitted = by_bucket(sharded).applyInArrow(fit, "slot bigint, weight double")
+    sharded = sample.table.frame.withColumn("bucket", F.pmod("draw", F.lit(shards)).cast("int"))
+    fitted = by_bucket(sharded, shards).applyInArrow(fit, "slot bigint, weight double")
     # Decimals add up to the same total in any order.
     mean = (F.sum(F.col("weight").cast("decimal(18, 10)")).cast("double") / shards).alias("weight")
     found = fitted.groupBy("slot").agg(mean).toArrow().sort_by("slot")

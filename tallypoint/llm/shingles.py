@@ -28,6 +28,7 @@ from tallypoint.llm.exchange import (
     bucket_count,
     bucket_of,
     by_bucket,
+    deal,
     pack,
     per_bucket,
     shared_occurrences,
@@ -119,14 +120,15 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> tuple[Stored, Store
     buckets = bucket_count(docs.sparkSession, viable.frame.agg(F.sum("size")).first()[0] or 0)
     distinct = viable.frame.join(copies.frame, ["doc_id", "digest"], "left_anti").drop("digest")
     bucketed = distinct.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
-    sets = viable.replace_with(bucketed.repartition("bucket").sortWithinPartitions("bucket"))
+    sets = viable.replace_with(deal(bucketed, buckets).sortWithinPartitions("bucket"))
 
     def order(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return _with_prefixes(rows, unpack(answers, _TALLY), similarity)
 
-    answers = per_bucket(sets.frame.mapInArrow(partial(_ask, buckets=buckets), PACKED), _TALLY, _answer, PACKED)
-    ordered = by_bucket(sets.frame).cogroup(by_bucket(answers)).applyInArrow(order, from_arrow_schema(_ORDERED))
-    return sets.replace_with(ordered), copies
+    questions = sets.frame.mapInArrow(partial(_ask, buckets=buckets), PACKED)
+    answers = per_bucket(questions, buckets, _TALLY, _answer, PACKED)
+    answered = by_bucket(sets.frame, buckets).cogroup(by_bucket(answers, buckets))
+    return sets.replace_with(answered.applyInArrow(order, from_arrow_schema(_ORDERED))), copies
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:

@@ -152,7 +152,8 @@ def _telling_features(sample: Sample, settings: ToxicitySettings) -> np.ndarray:
         telling = evidence >= settings.min_evidence
         return pa.table({"key": counts["key"][telling].view(np.int64), "evidence": evidence[telling]})
 
-    tested = per_bucket(sample.table.frame.mapInArrow(count, PACKED), _COUNTS, test, "key bigint, evidence double")
+    counted = sample.table.frame.mapInArrow(count, PACKED)
+    tested = per_bucket(counted, buckets, _COUNTS, test, "key bigint, evidence double")
     best = tested.orderBy(F.desc("evidence"), "key").limit(settings.max_features).toArrow()
     return np.sort(best["key"].to_numpy().view(np.uint64))
 
