@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.llm.arrays import to_lists
 from tallypoint.llm.frames import document_id, text_or_empty, without_documents
+from tallypoint.llm.workers import map_batches
 from tallypoint.operators.skew import join_back, salts_of
 from tallypoint.runtime.workspace import Stored
 
@@ -59,7 +60,7 @@ def copy_groups(
     ordered = rows.repartitionByRange("head", "checksum", "doc_id").sortWithinPartitions(
         "head", "checksum", "content", "rank", F.asc_nulls_last("doc_id")
     )
-    found = ordered.drop("head").mapInArrow(_equal_neighbours, _RUNS)
+    found = map_batches(ordered.drop("head"), _equal_neighbours, _RUNS)
     found = Stored(found.withColumn("run", F.monotonically_increasing_id())).frame
 
     leader = F.expr("struct(rank, members[0] is null as unnamed, members[0] as doc_id, run)")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from tallypoint.llm.arrays import mix, runs, to_binary
 from tallypoint.llm.words import utf8
+from tallypoint.llm.workers import map_batches
 from tallypoint.runtime.limits import limit, shuffle_partitions
 from tallypoint.runtime.workspace import Stored
 
@@ -111,7 +112,7 @@ def shared_occurrences(
                 bucket[settled] = ~bucket_of(found["owner"][settled], key_buckets)
                 yield pack(found, bucket)
 
-        return source.mapInArrow(offer, PACKED)
+        return map_batches(source, offer, PACKED)
 
     def match(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrivals = (unpack(pa.table(batch), OCCURRENCE) for batch in batches)

@@ -24,6 +24,7 @@ from tallypoint.llm.exchange import OCCURRENCE, shared_occurrences, to_records
 from tallypoint.llm.frames import SHORT_TAG, tagged_texts, with_findings
 from tallypoint.llm.neighbourhoods import Lines, within_edits
 from tallypoint.llm.words import text_chunks
+from tallypoint.llm.workers import map_batches
 from tallypoint.operators.skew import join_back, salts_of
 from tallypoint.runtime.workspace import Stored
 
@@ -76,7 +77,7 @@ def _mask(numbers: Column) -> Column:
 
 def _removed_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """``doc_id, tag, numbers`` for the texts that lose lines."""
-    lines = Stored(texts.mapInArrow(partial(_describe, max_edits=max_edits, min_words=min_words), _LINES))
+    lines = Stored(map_batches(texts, partial(_describe, max_edits=max_edits, min_words=min_words), _LINES))
     segments = lines.frame.count() * (max_edits + 1) ** 2
     suspects = shared_occurrences(
         lines.frame.select("high", "segments"), _segments, _owners, "high bigint, is_suspect boolean", records=segments

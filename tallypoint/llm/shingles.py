@@ -37,6 +37,7 @@ from tallypoint.llm.exchange import (
 )
 from tallypoint.llm.frames import estimated_words, tagged_texts
 from tallypoint.llm.words import Words, by_chunk, text_chunks, window_hashes
+from tallypoint.llm.workers import map_batches
 from tallypoint.operators.skew import join_back, salts_of
 from tallypoint.runtime.workspace import Stored
 
@@ -125,7 +126,7 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> tuple[Stored, Store
     def order(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return _with_prefixes(rows, unpack(answers, _TALLY), similarity)
 
-    questions = sets.frame.mapInArrow(partial(_ask, buckets=buckets), PACKED)
+    questions = map_batches(sets.frame, partial(_ask, buckets=buckets), PACKED)
     answers = per_bucket(questions, buckets, _TALLY, _answer, PACKED)
     answered = by_bucket(sets.frame, buckets).cogroup(by_bucket(answers, buckets))
     return sets.replace_with(answered.applyInArrow(order, from_arrow_schema(_ORDERED))), copies

@@ -18,6 +18,7 @@ from tallypoint.errors import whole_number
 from tallypoint.llm.arrays import places, row_numbers, to_binary
 from tallypoint.llm.frames import document_id, text_or_empty
 from tallypoint.llm.words import text_slices, utf8
+from tallypoint.llm.workers import map_batches, release_memory
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_BYTES = 4
@@ -65,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 sizes = np.diff(ends, prepend=0) + 1
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, ends, end_id), sizes, capacity)
 
-    return docs.select(document_id(), text_or_empty().alias("text")).mapInArrow(tokenize, PIECES)
+    return map_batches(docs.select(document_id(), text_or_empty().alias("text")), tokenize, PIECES)
 
 
 class DistinctWordEncoder:
@@ -86,6 +87,8 @@ class DistinctWordEncoder:
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self._may_cut = bool(splitter) and plain.items() <= splitter.items() and self._tokenizer.normalizer is None
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # Parsing the definition took three times as much memory as the tokenizer keeps.
+        release_memory()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one slice of the texts after another: their ids laid end to end, and where each text's ids end."""

@@ -28,6 +28,7 @@ from tallypoint.llm.exchange import PACKED, bucket_count, bucket_of, pack, per_b
 from tallypoint.llm.identities import IDENTITY_TERMS, counterfactuals
 from tallypoint.llm.sampling import Sample, labelled_sample
 from tallypoint.llm.words import Words, by_chunk, hash_spans, letters, text_chunks
+from tallypoint.llm.workers import map_batches
 
 # The beginnings of a word that count as its stems, in bytes.
 _STEM_LENGTHS = range(4, 8)
@@ -152,7 +153,7 @@ def _telling_features(sample: Sample, settings: ToxicitySettings) -> np.ndarray:
         telling = evidence >= settings.min_evidence
         return pa.table({"key": counts["key"][telling].view(np.int64), "evidence": evidence[telling]})
 
-    counted = sample.table.frame.mapInArrow(count, PACKED)
+    counted = map_batches(sample.table.frame, count, PACKED)
     tested = per_bucket(counted, buckets, _COUNTS, test, "key bigint, evidence double")
     best = tested.orderBy(F.desc("evidence"), "key").limit(settings.max_features).toArrow()
     return np.sort(best["key"].to_numpy().view(np.uint64))
@@ -194,7 +195,7 @@ def _loss_terms(sample: DataFrame, known: np.ndarray, groups: Sequence[Sequence[
                     terms += [(None, sorted(own - other), sorted(other - own), len(variants)) for other in changed]
             yield pa.record_batch([list(column) for column in zip(*terms)], schema=_TERMS)
 
-    distinct = sample.mapInArrow(build, from_arrow_schema(_TERMS)).groupBy(*_TERMS.names).count()
+    distinct = map_batches(sample, build, from_arrow_schema(_TERMS)).groupBy(*_TERMS.names).count()
     return distinct.withColumn("order", F.xxhash64(F.to_json(F.struct(*_TERMS.names))))
 
 

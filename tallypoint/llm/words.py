@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from tallypoint.llm.arrays import GOLDEN, bounded_slices, combine, mix, places, row_numbers
+from tallypoint.llm.workers import release_memory
 
 # Text that a task works on at a time. Its arrays take some thirty times as much memory.
 CHUNK_BYTES = 2**21
@@ -32,7 +33,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def by_chunk(work: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
     """Apply ``work``, which gives one value per row, to the same ``text_slices`` of all columns."""
-    return pa.concat_arrays([work(*(column[rows] for column in (texts, *others))) for rows in text_slices(texts)])
+    results = [work(*(column[rows] for column in (texts, *others))) for rows in text_slices(texts)]
+    release_memory()
+    return pa.concat_arrays(results)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
