@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import InvalidArgument, whole_number
 from tallypoint.llm.exchange import deal
 from tallypoint.runtime.workspace import Stored
 
+# A root that had to be split is packed again, unless more than this share of its items is still open.
+_STALLED = 0.9
+
 
 def pack_pieces(
     pieces: DataFrame, capacity: int, nearly_full: float = 0.995, leaf_pieces: int = 50_000, fan_in: int = 8
@@ -28,7 +30,7 @@ def pack_pieces(
 
     Only ``length`` is read, and must lie between 0 and ``capacity``; null is 0. Every row is placed
     once, repeated rows too, and a sequence's offsets leave no gap. A sequence is final once it is
-    filled to the share ``nearly_full``. A task packs about ``leaf_pieces`` pieces: a node that gets
+    filled to the share ``nearly_full``. A task packs about ``leaf_pieces`` items: a node that gets
     more is split. Ties are broken by a hash of the row, so partitioning does not change the layout.
     """
     capacity, fan_in = whole_number("capacity", capacity, 1), whole_number("fan_in", fan_in, 2)
@@ -39,21 +41,20 @@ def pack_pieces(
     if waiting and not 0 <= shortest <= longest <= capacity:
         raise InvalidArgument(f"lengths must lie between 0 and {capacity}, got {shortest} to {longest}")
 
-    nodes = max(-(-waiting // leaf_pieces), 1)
-    items = given.frame.selectExpr("*", "xxhash64(row) as sequence_id", "0L as offset")
-    items = items.withColumn("node", F.pmod("sequence_id", F.lit(nodes)))
-    finished, tasks = [], 0
+    nodes, is_open = max(-(-waiting // leaf_pieces), 1), F.col("fill") < nearly_full * capacity
+    items = given.frame.selectExpr("*", "xxhash64(row) as sequence_id").withColumn("node", F.pmod("sequence_id", F.lit(nodes)))
+    levels, tasks = [], 0
     while True:
         slices = max(-(-waiting // (nodes * leaf_pieces)), 1)
         task = tasks + F.col("node") * slices + F.pmod(F.xxhash64("sequence_id"), F.lit(slices))
         dealt = deal(items.withColumn("bucket", task.cast("int")), nodes * slices)
-        level = Stored(_pack_level(dealt, capacity, are_leaves=not finished)).frame
-        is_final = F.col("fill") >= (nearly_full * capacity if nodes > 1 else 0)
-        finished.append(level.where(is_final))
-        items = level.where(~is_final).withColumn("node", F.floor(F.col("node") / fan_in))
-        if nodes == 1 or not (waiting := items.count()):
+        levels.append(Stored(_pack_level(dealt, capacity)).frame)
+        underfull = levels[-1].where(is_open & F.col("is_first"))
+        items = underfull.selectExpr("sequence_id as row", "fill", "sequence_id", f"node div {fan_in} as node")
+        before, waiting = waiting, items.count() if nodes * slices > 1 else 0
+        if not waiting or (nodes == 1 and waiting > _STALLED * before):
             given.remove()
-            return reduce(DataFrame.union, finished).select("row.*", "sequence_id", "offset")
+            return _final_places(levels, is_open).select("row.*", "sequence_id", "offset")
         tasks, nodes = tasks + nodes * slices, -(-nodes // fan_in)
 
 
@@ -88,20 +89,35 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _pack_level(items: DataFrame, capacity: int, are_leaves: bool) -> DataFrame:
-    """One best-fit pass per ``bucket``. An item is a row at the leaves, and a whole sequence above them."""
+def _pack_level(items: DataFrame, capacity: int) -> DataFrame:
+    """One best-fit pass per ``bucket``. An item gets its new sequence's id and ``fill``, and its offset there."""
 
     def repack(bucket: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("sequence_id")
-        identity = np.arange(len(rows)) if are_leaves else rows["sequence_id"].to_numpy()
-        _, firsts, item = np.unique(identity, return_index=True, return_inverse=True)
-        sizes = rows["fill"].to_numpy()[firsts]
+        sizes = rows["fill"].to_numpy()
         bins, offsets = best_fit(sizes, capacity)
-        changes = {
-            "fill": np.bincount(bins, sizes).astype(np.int64)[bins[item]],
-            "sequence_id": (bucket[0].as_py() << 32) + bins[item],
-            "offset": rows["offset"].to_numpy() + offsets[item],
-        }
-        return pa.table({name: changes.get(name, rows[name]) for name in rows.column_names})
-
-    return items.groupBy("bucket").applyInArrow(repack, items.schema.toNullable())
+        is_first = np.zeros(len(rows), bool)
+        is_first[np.unique(bins, return_index=True)[1]] = True
+        return pa.table(
+            {
+                "row": rows["row"],
+                "node": rows["node"],
+                "fill": np.bincount(bins, sizes).astype(np.int64)[bins],
+                "sequence_id": (bucket[0].as_py() << 32) + bins,
+                "offset": offsets,
+                "is_first": is_first,
+            }
+        )
+
+    layout = items.selectExpr("row", "node", "fill", "sequence_id", "0L as offset", "true as is_first").schema
+    return items.groupBy("bucket").applyInArrow(repack, layout.toNullable())
+
+
+def _final_places(levels: list[DataFrame], is_open: Column) -> DataFrame:
+    """Where the leaves' items end up. Above the leaves, a ``row`` is the id of an open sequence one level down."""
+    placed = levels[-1].select("row", "sequence_id", "offset")
+    for level in reversed(levels[:-1]):
+        moves = placed.toDF("sequence_id", "target", "shift")
+        moved = level.where(is_open).join(moves, "sequence_id").selectExpr("row", "target", "offset + shift")
+        placed = level.where(~is_open).select("row", "sequence_id", "offset").union(moved)
+    return placed
