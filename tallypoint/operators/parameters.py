@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +56,8 @@ def choose_parameters(points: DataFrame, outlier_price: float = 1.3) -> DataFram
     ``has_elbow``, which is false if the data showed no such fall, and the ``largest_k`` looked for.
     """
     points, point_count = points.select("point_id", "features"), points.count()
-    allowances = sorted({int(share * point_count) for share in SHARES})
+    # Rounded up, so that a single stray of a small table can be an outlier and needs no center.
+    allowances = sorted({min(math.ceil(share * point_count), point_count // 2) for share in SHARES})
     summary, task_rows = PivotSummary(points, allowances), limit(points.sparkSession, "solver_rows")
 
     def cost(score: Score) -> tuple:
@@ -106,18 +109,32 @@ def _candidates(summary: Columns, reach: dict[int, float], largest_k: int) -> Co
 
 
 def _promising_k(problem: WeightedSet, z: int, reach: float, largest_k: int) -> int:
-    """The k with the lowest priced radius along one farthest-first traversal, which passes through every k.
+    """The k at which the radius falls most sharply or, if that is no elbow, the one with the lowest priced radius.
+
+    Of groups within groups, this finds the level that is separated most clearly.
+    """
+    radii = np.nan_to_num(_radii_by_k(problem, z, largest_k) + reach)
+    falls = radii[:-1] / np.maximum(radii[1:], np.finfo(float).tiny)
+    if falls.max(initial=0) >= ELBOW:
+        return int(falls.argmax()) + 2
+    return int((radii * center_price(np.arange(1, largest_k + 1))).argmin()) + 1
+
+
+def _radii_by_k(problem: WeightedSet, z: int, largest_k: int) -> np.ndarray:
+    """The radius with at most 1, 2, ... centers along one farthest-first traversal, which passes through every k.
 
     After each pick, the lightest clusters that weigh ``z`` together count as outliers, not as centers.
     """
-    gaps, owners, costs = np.full(len(problem.points), np.inf), np.zeros(len(problem.points), np.int64), []
-    while gaps.any() and (not costs or costs[-1][1] < largest_k):
+    gaps, owners = np.full(len(problem.points), np.inf), np.zeros(len(problem.points), np.int64)
+    radii = np.full(largest_k, np.inf)
+    for pick in count():
         fresh = problem.distances(int(gaps.argmax()))
-        owners[fresh < gaps], gaps = len(costs), np.minimum(gaps, fresh)
+        owners[fresh < gaps], gaps = pick, np.minimum(gaps, fresh)
         weights = np.bincount(owners, problem.weights)
         lightest = np.argsort(weights, kind="stable")
         is_center = np.ones(len(weights), bool)
         is_center[lightest[:-1]] = np.cumsum(weights[lightest[:-1]]) > z
         k = int(is_center.sum())
-        costs.append(((gaps[is_center[owners]].max() + reach) * center_price(k), k))
-    return min(costs)[1]
+        radii[k - 1 :] = np.minimum(radii[k - 1 :], gaps[is_center[owners]].max())
+        if k >= largest_k or not gaps.any():
+            return radii
