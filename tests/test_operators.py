@@ -3,6 +3,7 @@
 import logging
 import math
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
@@ -240,12 +241,12 @@ def test_alpha_widens_the_balls_of_a_long_search(spark, chance, limits, route):
 
 
 @pytest.mark.parametrize("route", [{}, {"solver_rows": 10, "tile_rows": 8}], ids=str)
-def test_fractional_weights_give_the_centers_of_their_tenfold(spark, chance, limits, route):
+def test_fractional_weights_give_the_centers_of_exact_arithmetic(spark, chance, limits, route):
     vectors = chance.integers(0, 12, size=(60, 3))
     limits(**route)
     (solution,) = kcenter.radius_search(points_table(spark, vectors, [0.9] * 60), [], 3, 9).collect()
     chosen = [center.point_id for center in solution.centers]
-    assert (chosen, solution.guess) == brute_force.radius_search(vectors, [9] * 60, 3, 90)
+    assert (chosen, solution.guess) == brute_force.radius_search(vectors, [Fraction(9, 10)] * 60, 3, 9)
     assert solution.total_weight == pytest.approx(54)
 
 
@@ -345,9 +346,9 @@ def test_a_cloud_without_groups_is_said_to_have_no_elbow(spark, chance):
 
 
 @pytest.mark.parametrize("group_rows", [1, 10_000])
-def test_components_of_a_shuffled_chain_and_a_star(spark, limits, group_rows):
+def test_components_of_a_shuffled_chain_and_a_star(spark, chance, limits, group_rows):
     limits(group_rows=group_rows)
-    chain = random.Random(2).sample(range(-10, 20), 30)
+    chain = chance.permutation(range(-10, 20)).tolist()
     links = [*zip(chain, chain[1:]), *[(900, leaf) for leaf in range(100, 200)], (5000, 5000), (900, 100)]
     roots = component_roots(local_table(spark, links, "one bigint, other bigint"))
     expected = [(node, -10) for node in range(-9, 20)] + [(node, 100) for node in [*range(101, 200), 900]]

@@ -1,7 +1,7 @@
 """Named queries on made-up tables so small that their results were worked out by hand."""
 
 import datetime
-import math
+from itertools import combinations
 
 import pytest
 
@@ -41,7 +41,7 @@ TABLES = {
     "pickups": [
         *[pickup(number, x) for number, x in enumerate([0, 10, 50, 60], start=1)],
         pickup(5, 900, weight=7),
-        *[pickup(number, 10**7, weight=0) for number in range(100, 200)],
+        *[pickup(number, 10**7, weight=2) for number in range(100, 200)],
     ],
     "center_plans": [(1, "current", [0.0, 0.0]), (2, "current", [1000.0, 0.0]), (3, "proposed", [40.0, 0.0])],
     # The first set starts with seven equal points, so its first guess falls back on distinct vectors.
@@ -56,8 +56,38 @@ TABLES = {
 }
 
 JANUARY, FEBRUARY = datetime.date(2023, 1, 1), datetime.date(2023, 2, 1)
-
-EXPECTED = {}
+SUNDAYS = [datetime.date(2023, 1, 8) + datetime.timedelta(weeks=week) for week in range(9)]
+
+EXPECTED = {
+    purchases.purchase_funnel_counts: [(False, "Italy", 4, 3, 3), (False, "Spain", 3, 3, 2), (True, None, 7, 6, 5)],
+    purchases.monthly_top_products: [(JANUARY, 1, "A", 2, None), (JANUARY, 2, "B", 1, None), (FEBRUARY, 1, "B", 2, 2)],
+    purchases.rolling_popularity: [
+        *[("A", sunday, 2) for sunday in SUNDAYS[:4]],
+        *[("B", sunday, 1) for sunday in SUNDAYS[1:5]],
+        *[("B", sunday, 2) for sunday in SUNDAYS[5:]],
+    ],
+    purchases.popularity_net_of_returns: [("A", 2, 1), ("B", 3, 3)],
+    purchases.greedy_buyer_cover: [(1, "B", 3, 3), (2, "A", 1, 4)],
+    purchases.purchase_log_audit: [("a.csv", 3, 1, 1, 0, 2), ("b.csv", 1, 0, 0, 1, None)],
+    points.point_file_audit: [("a", 2, 0, 2, 2, 1, True), ("b", 3, 1, 2, 3, 2, False)],
+    points.squared_distances: [(1, 0), (2, 25), (3, 4), (4, None)],
+    points.euclidean_distances: [(1, 1, 0), (2, 1, 5), (3, 3, 0), (4, None, None)],
+    points.pairwise_distances: [
+        *[(1, first, second, 5 if second == 7 else 0) for first, second in combinations(range(8), 2)],
+        *[(2, 8, 9, 1), (2, 8, 10, 4), (2, 9, 10, 3)],
+    ],
+    points.isolated_points: [(1, 2), (4, 2), (5, 0)],
+    scoring.cluster_weights: [(1, 4), (2, 101)],
+    scoring.cluster_profiles: [(1, 4, 0, 60, 30), (2, 1, 100, 100, 100)],
+    scoring.center_removal_impact: [(1, 4, 1000, 100), (2, 101, 900, 100)],
+    scoring.plan_reassignment: [(1, 3, 4, 2, 30, 25), (2, 3, 101, 0, 999_900_100 / 101, 999_996_860 / 101)],
+    scoring.uncovered_weight: [
+        (plan, 1000 * 2**step, *((100, 200, False) if step < 14 else (0, 0, True)))
+        for plan in ("current", "proposed")
+        for step in range(16)
+    ],
+    clustering.initial_radius: [(1, 8, 2.5, True), (2, 3, 0.5, False), (3, 1, 0, True)],
+}
 
 
 @pytest.fixture(scope="module")
