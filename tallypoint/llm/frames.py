@@ -37,6 +37,11 @@ def estimated_words(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.ceil(F.octet_length("text") / _BYTES_PER_WORD))).first()[0] or 0
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus. Spark would judge it by its files, which are many times smaller."""
+    return table.hint("merge")
+
+
 def spare_name(frame: DataFrame) -> str:
     """A column name that the table does not use."""
     taken, name = {column.lower() for column in frame.columns}, "_spare"
@@ -61,7 +66,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, result: Callable[[Column
     tagged = docs.withColumn(tag, text_tag(bits))
     name = spare_name(tagged)
     matches = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"]) & (F.col(tag) == F.col(name)["tag"])
-    joined = tagged.join(findings.select(F.struct("*").alias(name)), matches, "left")
+    joined = tagged.join(never_broadcast(findings.select(F.struct("*").alias(name))), matches, "left")
     return with_fields(joined, result(F.col(name))).drop(tag, name)
 
 

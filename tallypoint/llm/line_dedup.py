@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallypoint.errors import whole_number
 from tallypoint.llm.arrays import from_lists, to_lists
 from tallypoint.llm.exchange import OCCURRENCE, shared_occurrences, to_records
-from tallypoint.llm.frames import SHORT_TAG, tagged_texts, with_findings
+from tallypoint.llm.frames import SHORT_TAG, never_broadcast, tagged_texts, with_findings
 from tallypoint.llm.neighbourhoods import Lines, within_edits
 from tallypoint.llm.words import text_chunks
 from tallypoint.llm.workers import map_batches
@@ -84,7 +84,8 @@ def _removed_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFram
     )
     placed = lines.frame.selectExpr(*_FINGERPRINT, "words", f"{_PLACE} as place")
     distinct = placed.groupBy(*_FINGERPRINT, "words").agg(F.min("place").alias("first"), F.count("*").alias("copies"), salts_of("place"))
-    notable = suspects.replace_with(distinct.join(suspects.frame, "high", "left").where("copies > 1 or is_suspect"))
+    marked = distinct.join(never_broadcast(suspects.frame), "high", "left")
+    notable = suspects.replace_with(marked.where("copies > 1 or is_suspect"))
 
     repeated = notable.frame.where("copies > 1").select(*_FINGERPRINT, "first", "salts")
     exact = join_back(placed, repeated, _FINGERPRINT, "place").where("place > first").select("place")
@@ -130,7 +131,7 @@ def _owners(shared: np.ndarray) -> pa.Table:
 def _with_text(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """``place, high, words, text`` of the first occurrence of each suspect line."""
     wanted = F.collect_list(F.struct("first", "high", "words")).alias("wanted")
-    joined = texts.join(suspects.groupBy("first.doc_id", "first.tag").agg(wanted), ["doc_id", "tag"])
+    joined = texts.join(never_broadcast(suspects.groupBy("first.doc_id", "first.tag").agg(wanted)), ["doc_id", "tag"])
     each = joined.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     return each.selectExpr("first as place", "high", "words", "lines[first.number] as text")
 
@@ -149,7 +150,7 @@ def _variant_pairs(lines: DataFrame, max_edits: int) -> Stored:
     total = lines.agg(F.sum(F.pow(2 * F.col("words") + 1, max_edits) / F.factorial(F.lit(max_edits)))).first()[0]
     source = lines.select("high", "text")
     shared = shared_occurrences(source, variants, as_rows, "variant bigint, high bigint", records=int(total or 0))
-    members = shared.frame.join(lines.select("high", "place"), "high")
+    members = shared.frame.join(never_broadcast(lines.select("high", "place")), "high")
     groups = members.groupBy("variant").agg(F.min("place").alias("earliest"), salts_of("place"))
     pairs = join_back(members, groups, ["variant"], "place").where("place > earliest")
     return shared.replace_with(pairs.select("place", "earliest").distinct())
@@ -162,7 +163,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
         both = zip(texts.to_pylist(), others.to_pylist())
         return pa.array([within_edits(text.split(), other.split(), max_edits) for text, other in both], pa.bool_())
 
-    texts = lines.select("place", F.col("text").cast("binary"))
+    texts = never_broadcast(lines.select("place", F.col("text").cast("binary")))
     partners = pairs.groupBy("earliest").agg(salts_of("place")).join(texts.toDF("earliest", "other"), "earliest")
     both = join_back(pairs.join(texts, "place"), partners, ["earliest"], "place")
     return both.where(F.arrow_udf(close, "boolean")("text", "other")).select("place")
