@@ -83,6 +83,9 @@ class DistinctWordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A model's word cache outlives the model, so every task would leave one behind in its worker.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         splitter = self._tokenizer.pre_tokenizer and json.loads(self._tokenizer.pre_tokenizer.__getstate__())
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self._may_cut = bool(splitter) and plain.items() <= splitter.items() and self._tokenizer.normalizer is None
