@@ -4,8 +4,10 @@ Toxic texts mention some groups of people more often than other texts do, so a p
 learns to flag the mere mention. Here every labelled sentence with an identity term is paired with
 copies that name another group, and the loss grows with the squared change of the logit.
 
-The model is a logistic regression on the presence of words, word stems and word pairs. It keeps
-only features that speak for toxicity, so no amount of harmless text can outweigh an insult.
+The model is a logistic regression on the presence and recurrence of words, word stems and word pairs.
+It keeps only features that speak for toxicity, so no amount of harmless text can outweigh an insult.
+Insults that always come together would each get only a part of the weight that one of them deserves,
+so every text is also learned from as two random halves of its words.
 
 Garg et al., *Counterfactual fairness in text classification through robustness*, 2019.
 """
@@ -17,28 +19,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallypoint.errors import non_negative, positive, whole_number
-from tallypoint.llm.arrays import find, from_lists, row_numbers, runs, sigmoid
+from tallypoint.llm.arrays import from_lists, row_numbers, runs, sigmoid
+from tallypoint.llm.cues import Cues, word_keys
 from tallypoint.llm.exchange import PACKED, bucket_count, bucket_of, pack, per_bucket, to_records
 from tallypoint.llm.identities import IDENTITY_TERMS, counterfactuals
 from tallypoint.llm.sampling import Sample, labelled_sample
-from tallypoint.llm.words import Words, by_chunk, hash_spans, letters, text_chunks
+from tallypoint.llm.words import by_chunk, text_chunks
 from tallypoint.llm.workers import map_batches
 
-# The beginnings of a word that count as its stems, in bytes.
-_STEM_LENGTHS = range(4, 8)
-_SIEVE_BITS = 20
 _COUNTS = np.dtype([("key", "<u8"), ("toxic", "<i4"), ("texts", "<i4")])
 
 # A term of the loss: a labelled text with the features it has (``plus``), or, without a label, one of
-# a sentence's ``variants`` with the features that the exchange removes (``plus``) and adds (``minus``).
+# a sentence's variants with the features that the exchange removes (``plus``) and adds (``minus``).
 _TERMS = pa.schema(
-    {"label": pa.int32(), "plus": pa.list_(pa.int32()), "minus": pa.list_(pa.int32()), "variants": pa.int32()}
+    {"label": pa.int32(), "plus": pa.list_(pa.int32()), "minus": pa.list_(pa.int32()), "weight": pa.float64()}
 )
 
 
@@ -47,14 +46,15 @@ class ToxicitySettings:
     """How the classifier is fitted.
 
     ``fairness`` weighs a sentence's mean squared logit change against the log loss of one text; 0
-    turns the regulariser off. A feature needs a G statistic of ``min_evidence``, which by default
-    one in a million reaches by chance, and the best ``max_features`` are kept. The sample holds at
-    most ``max_rows`` documents and ``max_bytes`` of text.
+    turns the regulariser off. ``half_weight`` does the same for each half of a text. A feature needs
+    a G statistic of ``min_evidence``, which by default one in 30,000 reaches by chance, and the best
+    ``max_features`` are kept. The sample holds at most ``max_rows`` documents and ``max_bytes`` of text.
     """
 
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     fairness: float = 1.0
-    min_evidence: float = 24.0
+    half_weight: float = 0.25
+    min_evidence: float = 16.0
     max_features: int = 20_000
     l1: float = 0.3
     l2: float = 0.001
@@ -65,8 +65,9 @@ class ToxicitySettings:
     def __post_init__(self) -> None:
         for name in ("max_features", "steps"):
             whole_number(name, getattr(self, name), 1)
-        for name, check in (("fairness", non_negative), ("l1", non_negative), ("l2", positive)):
-            check(name, getattr(self, name))
+        for name in ("fairness", "half_weight", "l1"):
+            non_negative(name, getattr(self, name))
+        positive("l2", self.l2)
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class ToxicityModel:
         """The probability that the whole text is toxic. A text without words gets the lowest possible."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            rows, features = _present(*_features(texts), self.keys)
+            rows, features = Cues(texts).among(self.keys)
             return pa.array(sigmoid(self.intercept + np.bincount(rows, self.weights[features], len(texts))))
 
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -98,7 +99,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     """
     sample = labelled_sample(docs, labels, settings.max_rows, settings.max_bytes)
     keys = _telling_features(sample, settings)
-    terms = _loss_terms(sample.table.frame, keys, settings.identity_terms).toArrow()
+    terms = _loss_terms(sample.table.frame, keys, settings).toArrow()
     sample.table.remove()
     if not sample.positives:
         return ToxicityModel(keys, np.zeros(0), -np.inf)
@@ -111,27 +112,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score() < threshold)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and key of every word, stem and word pair."""
-    words = Words(pc.utf8_lower(texts), letters)
-    hashes, rows = words.hashes(), row_numbers(words.counts)
-    kinds = [(rows, hashes), words.ngrams(hashes, 2)]
-    for length in _STEM_LENGTHS:
-        long = np.flatnonzero(words.lengths >= length)
-        kinds.append((rows[long], ~hash_spans(words.data, words.starts[long], np.full(len(long), length))))
-    return np.concatenate([rows for rows, _ in kinds]), np.concatenate([keys for _, keys in kinds])
-
-
-def _present(rows: np.ndarray, keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text number and the index of a ``known`` key in that text, sorted."""
-    shift, sieve = np.uint64(64 - _SIEVE_BITS), np.zeros(2**_SIEVE_BITS, bool)
-    sieve[known >> shift] = True
-    likely = np.flatnonzero(sieve[(keys >> shift).view(np.int64)])
-    found, features = find(known, keys[likely])
-    cells = np.unique((rows[likely[found]] << 32) | features)
-    return cells >> 32, cells & 0xFFFFFFFF
-
-
 def _telling_features(sample: Sample, settings: ToxicitySettings) -> np.ndarray:
     """The sorted keys of the features that are significantly more common in toxic texts."""
     rows, positives = sample.rows, sample.positives
@@ -139,11 +119,8 @@ def _telling_features(sample: Sample, settings: ToxicitySettings) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            owners, keys = _features(chunk["text"])
-            order = np.argsort(keys, kind="stable")
-            once = order[runs(keys[order], owners[order])[0]]
-            toxic = chunk["label"].to_numpy()[owners[once]]
-            counts = _add_up(to_records(_COUNTS, key=keys[once], toxic=toxic, texts=1))
+            owners, keys = Cues(chunk["text"]).features()
+            counts = _add_up(to_records(_COUNTS, key=keys, toxic=chunk["label"].to_numpy()[owners], texts=1))
             yield pack(counts, bucket_of(counts["key"], buckets))
 
     def test(counts: np.ndarray) -> pa.Table:
@@ -175,24 +152,28 @@ def _g_statistic(toxic: np.ndarray, texts: np.ndarray, positives: int, rows: int
     return 2 * (cells - entropy(texts, rows - texts, positives, rows - positives) + entropy(rows))
 
 
-def _loss_terms(sample: DataFrame, known: np.ndarray, groups: Sequence[Sequence[str]]) -> DataFrame:
+def _loss_terms(sample: DataFrame, known: np.ndarray, settings: ToxicitySettings) -> DataFrame:
     """The distinct ``_TERMS`` of a sample, each with its ``count`` and a hash to ``order`` them by."""
-    identities = np.unique(Words(pa.array([" ".join(group).lower() for group in groups], pa.string()), letters).hashes())
+    groups, half_weight = settings.identity_terms, settings.half_weight
+    identities = word_keys([term for group in groups for term in group])
 
-    def feature_sets(rows: np.ndarray, keys: np.ndarray, texts: int) -> list[set[int]]:
-        rows, features = _present(rows, keys, known)
+    def feature_sets(rows: np.ndarray, features: np.ndarray, texts: int) -> list[set[int]]:
         return [set(part.tolist()) for part in np.split(features, np.searchsorted(rows, np.arange(1, texts)))]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            rows, keys = _features(chunk["text"])
-            labelled = zip(chunk["label"].to_pylist(), feature_sets(rows, keys, len(chunk)))
-            terms = [(label, sorted(features), [], 1) for label, features in labelled]
-            for text in chunk["text"].take(np.unique(_present(rows, keys, identities)[0])).to_pylist():
+            cues, labels = Cues(chunk["text"]), chunk["label"].to_pylist()
+            labelled = zip(labels, feature_sets(*cues.among(known), len(chunk)))
+            terms = [(label, sorted(features), [], 1.0) for label, features in labelled]
+            for half in cues.halves_among(known, chunk["draw"].to_numpy()):
+                # A half without any feature cannot show why its text has the label.
+                labelled = zip(labels, feature_sets(*half, len(chunk)))
+                terms += [(label, sorted(features), [], half_weight) for label, features in labelled if features]
+            for text in chunk["text"].take(np.unique(cues.among(identities)[0])).to_pylist():
                 for sentence, variants in counterfactuals(text, groups):
-                    own, *others = feature_sets(*_features(pa.array([sentence, *variants])), 1 + len(variants))
+                    own, *others = feature_sets(*Cues(pa.array([sentence, *variants])).among(known), 1 + len(variants))
                     changed = [other for other in others if other != own]
-                    terms += [(None, sorted(own - other), sorted(other - own), len(variants)) for other in changed]
+                    terms += [(None, sorted(own - other), sorted(other - own), 1 / len(variants)) for other in changed]
             yield pa.record_batch([list(column) for column in zip(*terms)], schema=_TERMS)
 
     distinct = map_batches(sample, build, from_arrow_schema(_TERMS)).groupBy(*_TERMS.names).count()
@@ -203,7 +184,7 @@ def _minimise(terms: pa.Table, features: int, settings: ToxicitySettings) -> tup
     """The non-negative weights and the intercept with the least loss, by accelerated projected descent."""
     labelled = terms["label"].is_valid().to_numpy(zero_copy_only=False)
     labels = terms["label"].fill_null(0).to_numpy()
-    share = terms["count"].to_numpy() * np.where(labelled, 1, settings.fairness / terms["variants"].to_numpy())
+    share = terms["count"].to_numpy() * terms["weight"].to_numpy() * np.where(labelled, 1, settings.fairness)
     (plus, plus_sizes), (minus, minus_sizes) = (from_lists(terms[name].combine_chunks()) for name in ("plus", "minus"))
     rows = np.concatenate([row_numbers(plus_sizes), row_numbers(minus_sizes), np.flatnonzero(labelled)])
     columns = np.concatenate([plus, minus, np.full(labelled.sum(), features)])

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallypoint.llm.cues import PASSAGE_WORDS, Cues, word_keys
 from tallypoint.llm.identities import counterfactuals
 from tallypoint.llm.quality import QualitySettings, follow_the_leader, train_quality
 from tallypoint.llm.sampling import labelled_sample
@@ -79,6 +81,36 @@ def test_the_regulariser_clears_neutral_mentions(spark, toxicity):
     assert after[0] < 0.1 and abs(after[0] - after[1]) < 0.01 and after[2] > 0.9
 
 
+def test_one_insult_is_enough_though_they_were_only_seen_together(spark):
+    generator, insults = random.Random(4), [f"{letter * 3}bix" for letter in "bcdfghjk"]
+    values = [int(number % 4 == 0) for number in range(600)]
+    texts = [" ".join(f"{sentence(generator, 4)} {insult * value}" for insult in generator.sample(insults, 4)) for value in values]
+    docs, probes = documents(spark, texts), [f"What a {insult} you are." for insult in insults]
+    whole_only = train_toxicity(docs, labels(spark, values), ToxicitySettings((), half_weight=0))
+    assert max(scores(spark, whole_only, probes)) < 0.5
+    clean, *insulting = scores(spark, train_toxicity(docs, labels(spark, values)), ["What a day.", *probes])
+    assert clean < 0.5 < min(insulting)
+
+
+def test_a_burst_of_a_word_is_told_from_its_scattered_use(spark):
+    generator = random.Random(5)
+
+    def text(gap):
+        return f"{sentence(generator)} grumbox {sentence(generator, gap)} grumbox {sentence(generator, 300 - gap)}"
+
+    texts = [each for _ in range(100) for each in (text(20), text(280), sentence(generator, 300))]
+    model = train_toxicity(documents(spark, texts), labels(spark, [1, 0, 0] * 100))
+    burst, scattered = scores(spark, model, [text(50), text(250)])
+    assert scattered < 0.5 < burst
+
+
+def test_a_cue_recurs_only_within_a_passage_of_one_text():
+    texts = ["ox " + "a " * (PASSAGE_WORDS - 1) + "OX", "ox " + "a " * PASSAGE_WORDS + "ox", "ox", None, "ox ox ox"]
+    (present,) = word_keys(["Ox"])
+    rows, features = Cues(pa.array(texts)).among(np.array([present, present + 1]))
+    assert list(zip(rows, features)) == [(0, 0), (0, 1), (1, 0), (2, 0), (4, 0), (4, 1)]
+
+
 def test_counterfactuals_exchange_whole_words_in_both_directions():
     found = list(counterfactuals("Nothing here. Cats chase dogs, not bobcats!", [("cats", "dogs")]))
     assert found == [("cats chase dogs, not bobcats!", ["dogs chase cats, not bobcats!"])]
