@@ -64,20 +64,28 @@ def top_companions(transactions: DataFrame, length: int) -> DataFrame:
 def greedy_reach(transactions: DataFrame, picks: int) -> DataFrame:
     """Up to ``picks`` products, each the one bought by the most customers not reached so far.
 
-    Each step drops the baskets of the customers it reached, so later steps read less and less.
+    The pairs are stored once, and each step skips the baskets of the customers reached so far. Only
+    when those are too many to broadcast are the pairs stored again without them.
     """
     whole_number("picks", picks, 1)
-    unreached = known_buyer_pairs(transactions)
-    chosen, reached = [], 0
+    unreached = stored = materialize(known_buyer_pairs(transactions))
+    chosen, reached, skipped = [], 0, None
     for pick in range(1, picks + 1):
-        unreached = materialize(unreached)
         best = count_buyers(unreached).orderBy(F.desc("popularity"), "product_id").first()
         if best is None:
             break
         reached += best.popularity
         chosen.append((pick, best.product_id, best.popularity, reached))
+        if pick == picks:
+            break
         buyers = Counted(unreached.where(F.col("product_id") == best.product_id).select("customer_id"), best.popularity)
-        unreached = unreached.join(buyers.for_join(), "customer_id", "left_anti")
+        skipped = Counted(skipped.frame.union(buyers.frame), skipped.rows + buyers.rows) if skipped else buyers
+        if skipped.is_small:
+            skipped = Counted.of(skipped.frame)
+        unreached = stored.join(skipped.for_join(), "customer_id", "left_anti")
+        if not skipped.is_small:
+            unreached = stored = materialize(unreached)
+            skipped = None
     schema = "pick int, product_id string, new_buyers bigint, reached_buyers bigint"
     return local_table(transactions.sparkSession, chosen, schema)
 

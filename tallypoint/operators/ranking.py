@@ -14,15 +14,20 @@ from tallypoint.runtime.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# This many low bits of a monotonically increasing id count the rows of its partition.
+_ROW_BITS = 33
+
 
 def top(frame: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "position") -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
     Without keys the table is one group, and comes sorted. Short lists are cut within every input
     partition before the shuffle. Spark only does that up to a threshold, so longer ones go through a
-    range-partitioned sort.
+    range-partitioned sort. Without keys, that sort gets only the head of each partition.
     """
     if count > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        if not keys and count <= limit(frame.sparkSession, "group_rows"):
+            frame = _partition_heads(frame, order, count)
         return with_position(frame, keys, order, name).where(F.col(name) <= count)
     if not keys:
         frame = frame.orderBy(*order).limit(count)
@@ -60,6 +65,12 @@ def with_total_before(
     return placed.select(*frame.columns, (F.col("_before") + within).alias(name))
 
 
+def _partition_heads(frame: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows of every partition, pinned so that sampling range borders does not compute them again."""
+    numbered = frame.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id() % 2**_ROW_BITS)
+    return materialize(numbered.where(F.col("_row") < count).drop("_row"))
+
+
 def _sorted_ranges(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Sort across partitions and pin the result, as range borders differ from run to run."""
     ordered = frame.orderBy(*keys, *order)

@@ -58,6 +58,27 @@ def test_long_top_lists_equal_short_ones(spark, configure):
     assert rows_of(ranking.top(table, ["key"], [F.desc("id")], 5)) == short and len(short) == 10
 
 
+@pytest.mark.parametrize("value", ["id", "id * 7919 % 9001"])
+def test_a_long_top_list_of_a_whole_table_is_exact_wherever_its_rows_lie(spark, value):
+    table = spark.range(0, 9001, 1, 4).selectExpr(f"{value} as value")
+    expected = [(position, 9001 - position) for position in range(1, 1501)]
+    assert rows_of(ranking.top(table, [], [F.desc("value")], 1500), "position", "value") == expected
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 30, 1000])
+def test_greedy_reach_is_the_same_however_many_buyers_can_be_broadcast(spark, chance, limits, broadcast_rows):
+    bought = [(f"p{product}", f"c{customer}", 1) for product, customer in chance.integers(0, (8, 90), size=(200, 2))]
+    expected, reached = [], set()
+    for pick in range(1, 6):
+        fresh = {product: {buyer for other, buyer, _ in bought if other == product} - reached for product, _, _ in bought}
+        best = min(fresh, key=lambda product: (-len(fresh[product]), product))
+        reached |= fresh[best]
+        expected.append((pick, best, len(fresh[best]), len(reached)))
+    limits(broadcast_rows=broadcast_rows)
+    purchases = spark.createDataFrame(bought, "product_id string, customer_id string, quantity bigint")
+    assert rows_of(baskets.greedy_reach(purchases, 5)) == expected
+
+
 def test_a_hot_key_is_shared_among_tasks(spark, many_partitions):
     def largest_share(frame):
         sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
