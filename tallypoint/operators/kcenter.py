@@ -19,7 +19,6 @@ import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ from tallypoint.operators.tiled_cover import CENTER_TYPE, cover_by_tiles
 from tallypoint.operators.tiles import pack_tiles
 from tallypoint.operators.traversal import farthest_first
 from tallypoint.runtime.limits import limit
-from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group
+from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_small_group
 from tallypoint.runtime.workspace import Counted, materialize
 
 GUESS_SCHEMA = (
@@ -101,7 +100,8 @@ def radius_search(
         keys, prepared = [ONLY_GROUP], materialize(prepared)
     hot = HotGroups(prepared, keys, limit(points.sparkSession, "solver_rows"))
     search = partial(_search_in_task, ratios=ratios, first_radius=first_radius, trace=trace, leeway=_leeway(points))
-    guesses = per_group(hot.outside(prepared), keys, search, GUESS_SCHEMA.format(weight=weight_type(points)))
+    schema = GUESS_SCHEMA.format(weight=weight_type(points))
+    guesses = per_small_group(hot.outside(prepared), keys, "rank", search, schema)
     if hot:
         tiled = _search_by_tiles(hot.inside(prepared), list(keys), ratios, first_radius, trace)
         guesses = guesses.union(tiled.where(F.col("is_final") | trace).select(*guesses.columns))
@@ -122,9 +122,8 @@ def _leeway(points: DataFrame) -> float:
 def _search_in_task(
     group: Columns, ratios: tuple[float, float], first_radius: float | None, trace: bool, leeway: float
 ) -> Columns:
-    order = np.argsort(group["rank"])
-    ids, points, k, z = group["point_id"][order], group["features"][order], group["_k"][0], group["_z"][0]
-    problem = WeightedSet(points, group["weight"][order])
+    ids, points, k, z = group["point_id"], group["features"], group["_k"][0], group["_z"][0]
+    problem = WeightedSet(points, group["weight"])
 
     initial_radius = first_guess(points, k + z + 1) if first_radius is None else first_radius
     spread = 0.0 if trace else problem.spread(k + z + 1)

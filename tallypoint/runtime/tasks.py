@@ -7,12 +7,12 @@ function answers in the same form, and the piece's keys are repeated on every ro
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -25,6 +25,8 @@ Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 # The stand-in key of a table that is treated as a single group.
 ONLY_GROUP = "_group"
 
+_OPENS_GROUP = "_opens_group"
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column as an array; equally long lists become the rows of a matrix."""
@@ -36,7 +38,7 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def to_columns(rows: pa.Table) -> Columns:
+def to_columns(rows: pa.Table | pa.RecordBatch) -> Columns:
     """Every column of an Arrow table through ``to_numpy``."""
     return {name: to_numpy(rows[name]) for name in rows.column_names}
 
@@ -64,6 +66,29 @@ def per_group(frame: DataFrame, keys: Sequence[str], work: Callable[[Columns], C
     return _spread(frame, keys).groupBy(*keys).applyInArrow(run, result)
 
 
+def per_small_group(
+    frame: DataFrame, keys: Sequence[str], order: str, work: Callable[[Columns], Columns], schema: str
+) -> DataFrame:
+    """``per_group`` for very many groups, which share their Arrow batches on the way to Python and back.
+
+    A group's rows arrive sorted by ``order``, and ``work`` answers in plain lists.
+    """
+    result, layout = _result_schema(frame, keys, schema)
+    fields = list(layout)[len(keys) :]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, borders in _whole_groups(batches):
+            cells = rows.drop_columns([*keys, _OPENS_GROUP])
+            with np.errstate(over="ignore"):
+                answers = [work(to_columns(cells[start:end])) for start, end in pairwise(borders)]
+            owners = np.repeat(borders[:-1], [len(answer[fields[0].name]) for answer in answers])
+            values = [pa.array([cell for answer in answers for cell in answer[field.name]], field.type) for field in fields]
+            yield pa.record_batch([rows[key].take(owners) for key in keys] + values, schema=layout)
+
+    opens = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
+    return _spread(frame, keys).withColumn(_OPENS_GROUP, opens).sortWithinPartitions(*keys, order).mapInArrow(run, result)
+
+
 def per_cogroup(
     left: DataFrame, right: DataFrame, keys: Sequence[str], work: Callable[[Columns, Columns], Columns], schema: str
 ) -> DataFrame:
@@ -144,6 +169,19 @@ def _split(chunk: pa.Table, keys: Sequence[str]) -> Iterator[tuple[list[pa.Scala
         yield [groups[key][group] for key in keys], chunk.take(groups["row_list"][group].values)
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Sorted rows with the borders of their complete groups. A batch's last group waits for the next batch."""
+    waiting = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()
+        borders = np.flatnonzero(to_numpy(rows[_OPENS_GROUP])).tolist()
+        if len(borders) > 1:
+            yield rows, borders
+        waiting = [rows[borders[-1] :]]
+    for rows in waiting:
+        yield rows, [0, len(rows)]
+
+
 def _spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 

@@ -23,6 +23,7 @@ from tallypoint.operators.robust import centers_despite_share, radius_lower_boun
 from tallypoint.operators.summaries import PivotSummary, grid_summary
 from tallypoint.operators.traversal import farthest_first
 from tallypoint.runtime.limits import DEFAULTS
+from tallypoint.runtime.tasks import per_small_group
 from tallypoint.runtime.workspace import local_table
 from tallypoint.sources.points import on_plane
 from tests import brute_force
@@ -94,6 +95,22 @@ def test_a_hot_key_is_shared_among_tasks(spark, many_partitions):
     assert total == math.comb(300, 2) and share < 0.25
 
 
+@pytest.mark.parametrize("rows", [0, 1, 900])
+def test_groups_that_share_batches_arrive_whole_and_in_order(spark, many_partitions, rows):
+    def describe(group):
+        return {"ids": [group["id"].tolist()], "dimension": [group["features"].shape[1]]}
+
+    # The null key holds a third of the rows, which is several batches.
+    table = spark.range(rows).selectExpr("-id as id", "if(id % 3 = 0, null, id % 200) as key")
+    table = table.withColumn("features", F.expr("array_repeat(0d, int(coalesce(key, 0) % 4 + 1))"))
+    groups = {}
+    for number, key in rows_of(table, "id", "key"):
+        groups.setdefault(key, []).append(number)
+    found = rows_of(per_small_group(table, ["key"], "id", describe, "ids array<bigint>, dimension int"))
+    assert len(found) == len(groups)
+    assert all(ids == groups[key] and dimension == (key or 0) % 4 + 1 for key, ids, dimension in found)
+
+
 def test_patterned_ids_spread_evenly_over_shards(spark):
     sizes = [size for _, size in spark.range(0, 16 * 16_000, 16).groupBy(hashed_shard("id", 16)).count().collect()]
     assert len(sizes) == 16 and max(abs(size - 1000) for size in sizes) <= 6 * math.sqrt(1000) + 6
