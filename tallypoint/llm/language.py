@@ -36,6 +36,7 @@ MAX_MODEL_CHARS = 2**24
 
 _EXCERPT_CHARS = 128
 _MAX_SAMPLE_CHARS = 2**19
+_SLOTS_PER_ROW = 4
 _LETTER = r"\p{L}"
 
 
@@ -131,5 +132,11 @@ def code_lengths(texts: pa.Array, automata: list[SuffixAutomaton]) -> np.ndarray
 
 
 def _first_draws(rows: DataFrame, count: int) -> DataFrame:
-    """Each language's ``count`` distinct rows with the lowest ``draw``."""
-    return top(rows.distinct(), ["lang"], [F.col("draw")], count).select(*rows.columns)
+    """Up to ``count`` distinct rows of each language, those with a low ``draw`` first.
+
+    Draws fall into a fixed number of slots, and only the lowest of each goes on. So a language's task
+    reads no more rows than there are slots, however many rows and partitions the table has.
+    """
+    slot = F.pmod("draw", F.lit(_SLOTS_PER_ROW * count)).alias("slot")
+    lowest = [F.min_by(name, "draw").alias(name) for name in rows.columns if name != "lang"]
+    return top(rows.groupBy("lang", slot).agg(*lowest), ["lang"], [F.col("draw")], count).select(*rows.columns)

@@ -57,6 +57,15 @@ def test_held_out_texts_despite_samples_of_unequal_size(spark, model):
     assert [lang for lang, _ in found] == languages and all(0.5 < score <= 1 for _, score in found)
 
 
+def test_the_sample_of_a_hot_language_is_full_and_ignores_repeats_and_partitioning(spark):
+    generator = random.Random(4)
+    rows = [(text_in(generator, lang), lang) for lang in ["aa"] * 2_000 + ["bb"]]
+    tables = labelled(spark, rows), labelled(spark, rows[::-1] + rows[:1] * 1_000).repartition(7)
+    one, other = (train_languages(table, sample_docs=50, sample_chars=2_560).automata for table in tables)
+    assert sorted(one) == ["aa", "bb"] and 1_000 < one["aa"].size <= 2_600
+    assert all(np.array_equal(one[lang].edges, other[lang].edges) for lang in one)
+
+
 def test_a_very_long_text_is_judged_whole(spark, model):
     generator = random.Random(3)
     assert predictions(spark, model, [text_in(generator, "aa", 2_000) + text_in(generator, "bb", 600) * 1_000]) == [("bb", 1)]
