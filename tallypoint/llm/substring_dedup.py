@@ -1,12 +1,15 @@
 """Remove long passages that an earlier document already has, by level-wise doubling.
 
-A window can only occur in two documents if both of its halves do. So the search starts with all
-short windows, keeps those that several documents share, and joins surviving neighbours into windows
-of twice the length, until the wanted length is reached or nothing survives. A longer window's key
-is made from the keys of its halves, so only the first level reads the texts.
+A window can only occur in two documents if all of its parts do. So the search starts with short
+parts, keeps the stretches of text in which several documents share them, and goes on there with
+parts of twice the length, until the wanted length is reached or nothing survives.
 
-Keys are 64-bit hashes. A collision never hides a repeat, and removes words only if both halves of
-the window are repeated elsewhere too.
+A level asks about one part of each window, its anchor: the part with the smallest key. Equal windows
+have equal anchors, so no repeat is missed, and neighbouring windows mostly have the same one, so few
+keys are shuffled. On the last level a window is its own only part.
+
+Keys are 64-bit hashes. A collision never hides a repeat, and removes words only in a stretch that
+has survived all earlier levels.
 """
 
 from __future__ import annotations
@@ -20,16 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
-from tallypoint.llm.arrays import combine, places, runs, to_lists
-from tallypoint.llm.exchange import OCCURRENCE, PACKED, pack, shared_occurrences, to_records, unpack
-from tallypoint.llm.frames import SHORT_TAG, estimated_words, tagged_texts, with_findings
-from tallypoint.llm.words import Words, by_chunk, text_chunks
+from tallypoint.llm.arrays import places, row_numbers, runs, to_lists
+from tallypoint.llm.exchange import OCCURRENCE, shared_occurrences, to_records
+from tallypoint.llm.frames import SHORT_TAG, estimated_words, never_broadcast, tagged_texts, with_findings
+from tallypoint.llm.words import Words, by_chunk, hash_spans, text_chunks, window_hashes
+from tallypoint.runtime.tasks import gather
 from tallypoint.runtime.workspace import local_table
 
 _SPANS = "doc_id bigint, tag bigint, spans array<struct<start: bigint, end: bigint>>"
 _POSITION = 2**32 - 1
-_WINDOWS_PER_ROW = 2_048
-_ROWS_PER_CHUNK = 128
+
+# Anchors that are dealt out to the buckets together, so that shuffled rows stay full among many buckets.
+_ANCHORS_AT_ONCE = 2**19
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, seed: int = 13, sweeps: int = 3) -> DataFrame:
@@ -38,7 +43,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, seed: int = 13,
     Words are runs of anything but ASCII whitespace, compared as written. A word goes if it lies in
     ``window`` consecutive words that a document with a smaller id also has, judged on the input.
     The whitespace after it goes too. Spans count words from 0, end excluded. The first level has
-    windows of ``seed`` words, and takes ``sweeps`` passes to save scratch space; neither changes the result.
+    parts of ``seed`` words, and a level takes up to ``sweeps`` passes to save scratch space; neither
+    changes the result.
 
     A null text stays null and has no words. Rows with the same id do not shorten each other, so
     repeated rows come out alike, and a row without an id is left as it is.
@@ -58,38 +64,67 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, seed: int = 13,
 
 
 def _repeated_spans(docs: DataFrame, window: int, seed: int, sweeps: int) -> DataFrame:
-    source, length, level = tagged_texts(docs), min(seed, window), None
-    emit, records = partial(_all_windows, length=length), estimated_words(source)
-    per_sweep = -(-records // whole_number("sweeps", sweeps, 1))
-    while records:
-        step = min(length, window - length)
-        work, schema = (partial(_extend, step=step), PACKED) if step else (partial(_merge, window=window), _SPANS)
-        survivors = shared_occurrences(
-            source, emit, work, schema, records=records, sweeps=-(-records // per_sweep), later_only=not step
-        )
+    texts = tagged_texts(docs)
+    source, words, length, level = texts, estimated_words(texts), min(seed, window), None
+    per_sweep = -(-words // whole_number("sweeps", sweeps, 1))
+    while words:
+        parts = window - length + 1
+        emit, work = partial(_all_anchors, length=length, parts=parts), partial(_merge, window=window + parts - 1)
+        records = -(-2 * words // (parts + 1))
+        passes = min(sweeps, -(-records // per_sweep))
+        survivors = shared_occurrences(source, emit, work, _SPANS, records=records, sweeps=passes, later_only=parts == 1)
         if level:
             level.remove()
-        if not step:
+        if parts == 1:
             return survivors.frame
-        level, source, emit, length = survivors, survivors.frame, _stored_windows, length + step
-        records = source.count() * _WINDOWS_PER_ROW
-        per_sweep = max(per_sweep, -(-records // sweeps))
+        level, length = survivors, min(2 * length, window)
+        source = texts.join(never_broadcast(level.frame), ["doc_id", "tag"])
+        words = level.frame.select(F.inline("spans")).agg(F.sum(F.col("end") - F.col("start"))).first()[0]
     return local_table(docs.sparkSession, [], _SPANS)
 
 
-def _all_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
-    """Every window of ``length`` words. Its slot is the text's tag, and below that its position."""
-    for chunk in text_chunks(batches):
-        words = Words(chunk["text"])
-        rows, keys = words.ngrams(words.hashes(), length)
-        slots = (chunk["tag"].to_numpy() << 32)[rows] | places(np.maximum(words.counts - length + 1, 0))
-        yield to_records(OCCURRENCE, key=keys, slot=slots, owner=chunk["doc_id"].to_numpy()[rows])
+def _all_anchors(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[np.ndarray]:
+    found = (_anchors(chunk, length, parts) for chunk in text_chunks(batches))
+    return map(np.concatenate, gather(found, _ANCHORS_AT_ONCE))
 
 
-def _stored_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_PER_CHUNK):
-            yield unpack(pa.table(batch[first : first + _ROWS_PER_CHUNK]), OCCURRENCE)
+def _anchors(chunk: pa.RecordBatch, length: int, parts: int) -> np.ndarray:
+    """The anchors of all surviving windows, each of which has ``parts`` parts of ``length`` words.
+
+    A record stands for up to ``parts`` consecutive windows. Its slot is the text's tag, and below
+    that the position of the first of them.
+    """
+    words = Words(chunk["text"])
+    rows, starts, sizes = _stretches(chunk, words.counts)
+    bounds = np.cumsum(sizes) - sizes
+    chosen = np.repeat(words.firsts[rows] + starts - bounds, sizes) + np.arange(sizes.sum())
+    keys = _window_minima(window_hashes(hash_spans(words.data, words.starts[chosen], words.lengths[chosen]), length), parts)
+    stretches = row_numbers(sizes)[: len(keys)]
+    firsts, windows = runs(keys, stretches)
+    records = -(-windows // parts)
+    firsts = np.repeat(firsts, records) + parts * places(records)
+    firsts = firsts[firsts + parts + length - 1 <= (bounds + sizes)[stretches[firsts]]]
+    stretch = stretches[firsts]
+    slots = ((chunk["tag"].to_numpy() << 32)[rows] + starts - bounds)[stretch] + firsts
+    return to_records(OCCURRENCE, key=keys[firsts], slot=slots, owner=chunk["doc_id"].to_numpy()[rows][stretch])
+
+
+def _stretches(chunk: pa.RecordBatch, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The row, first word and size of each surviving stretch. On the first level these are the whole texts."""
+    if "spans" not in chunk.schema.names:
+        return np.arange(len(counts)), np.zeros_like(counts), counts
+    rows, spans = row_numbers(chunk["spans"].value_lengths().to_numpy()), chunk["spans"].flatten()
+    starts, ends = (np.minimum(spans.field(side).to_numpy(), counts[rows]) for side in ("start", "end"))
+    return rows, starts, ends - starts
+
+
+def _window_minima(keys: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive keys."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
+    return keys
 
 
 def _in_reading_order(windows: np.ndarray) -> np.ndarray:
@@ -97,16 +132,6 @@ def _in_reading_order(windows: np.ndarray) -> np.ndarray:
     return windows.take(runs(windows["owner"], windows["slot"])[0])
 
 
-def _extend(windows: np.ndarray, step: int) -> pa.Table:
-    """The windows that are ``step`` words longer, where every window inside them has survived."""
-    windows = _in_reading_order(windows)
-    first, last = windows[:-step], windows[step:]
-    whole = (first["owner"] == last["owner"]) & (first["slot"] + step == last["slot"])
-    longer = first.compress(whole)
-    longer["key"] = combine(longer["key"], last["key"][whole])
-    return pa.table(pack(longer, np.arange(len(longer)) // _WINDOWS_PER_ROW))
-
-
 def _merge(windows: np.ndarray, window: int) -> pa.Table:
     """Each text's maximal runs of covered words."""
     windows = _in_reading_order(windows)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tallypoint.llm import exchange, substring_dedup
 from tallypoint.llm.substring_dedup import remove_repeated_passages
 from tests.llm import corpus
 from tests.llm.corpus import documents, words_of
@@ -47,6 +48,25 @@ def test_a_passage_at_the_end_of_a_very_long_text(spark):
     assert rows_of(result, "doc_id", "removed_spans") == [(0, []), (1, [{"start": 400_000, "end": 400_050}])]
 
 
+def test_few_keys_are_shuffled_where_little_repeats(spark, monkeypatch):
+    emitted = spark.sparkContext.accumulator(0)
+
+    def counting(source, emit, *others, **options):
+        def counted(batches):
+            for records in emit(batches):
+                emitted.add(len(records))
+                yield records
+
+        return exchange.shared_occurrences(source, counted, *others, **options)
+
+    monkeypatch.setattr(substring_dedup, "shared_occurrences", counting)
+    words = [[f"w{text}-{number}" for number in range(2_000)] for text in range(20)]
+    words[7][900:950] = words[3][100:150]
+    texts = [" ".join(each) for each in words]
+    assert outcome(remove_repeated_passages(documents(spark, texts))) == brute_force(list(enumerate(texts)), 50)
+    assert 0 < emitted.value < 20 * 2_000 / 10
+
+
 def test_null_ids_repeated_rows_shared_ids_and_clashing_columns(spark):
     rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "x\n a b\tc  y"), (2, "x\n a b\tc  y"), (2, "q r s t"), (3, None)]
     result = remove_repeated_passages(corpus.with_clashing_columns(documents(spark, rows)), 3, 2, 1)
