@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, whole_number
+from tallypoint.functions.geometry import TRUSTED_SCALE
 from tallypoint.functions.greedy import WEIGHT_RESOLUTION, WeightedSet, first_guess
 from tallypoint.functions.grid import SLACK
 from tallypoint.functions.vectors import distance, weight_of, weight_type
@@ -47,9 +48,6 @@ LADDER = 8
 # Where a search goes on after a failed radius of 0.
 TINIEST = math.ulp(0.0)
 
-# Beyond this distance, and below its inverse, squares leave the range of a double and prove nothing.
-TRUSTED_SCALE = 1e100
-
 
 def ball_ratios(alpha: float) -> tuple[float, float]:
     """The radii within which weight is counted and is covered, as multiples of the guess."""

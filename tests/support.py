@@ -53,6 +53,18 @@ def assert_same_rows(actual, expected):
             assert got == wanted or math.isclose(got, wanted, rel_tol=1e-9)
 
 
+def shuffled_bytes(spark, action):
+    """What ``action`` returns, and how many bytes its jobs wrote to the shuffle."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    return action(), total() - before
+
+
 def read_text_folder(path):
     """The content of a folder that Spark wrote as text, with its files in name order."""
     return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(path).glob("part-*")))
