@@ -28,3 +28,14 @@ def test_the_pairs_of_one_crowded_position_come_in_bounded_batches():
     points = np.ones((1_500, 3))
     sizes = [len(probes) for probes, _, _ in geometry.ball_pair_batches(points, points, 0.5)]
     assert sum(sizes) == 1_500**2 and max(sizes) <= 2**17
+
+
+def test_ball_weights_do_not_ship_whole_tiles(spark, limits, cloud):
+    limits(tile_rows=64)
+    weights = np.arange(len(cloud)) % 5 / 4
+    points, expected = points_table(spark, cloud, weights), (distances(cloud, cloud) <= 0.25) @ weights
+    found, shuffled = shuffled_bytes(
+        spark, lambda: rows_of(space.ball_weights_in_space(points, 0.25), "point_id", "ball_weight")
+    )
+    assert found == list(enumerate(expected))
+    assert cloud.nbytes < shuffled < 25 * cloud.nbytes
