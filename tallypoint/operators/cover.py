@@ -16,7 +16,7 @@ from tallypoint.operators.distances import collapse_duplicates
 from tallypoint.operators.kcenter import ball_ratios, centers_of
 from tallypoint.operators.ranking import top
 from tallypoint.operators.tiled_cover import CENTER_TYPE, cover_by_tiles
-from tallypoint.operators.tiles import pack_tiles
+from tallypoint.operators.tiles import ball_tiles
 from tallypoint.runtime.limits import limit
 from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group
 from tallypoint.runtime.workspace import Counted, materialize
@@ -55,7 +55,7 @@ class TiledSet:
 
     def __init__(self, points: DataFrame) -> None:
         grouped = points.withColumns({ONLY_GROUP: F.lit(0), "given_id": F.col("point_id")})
-        self._tiles = pack_tiles(grouped, [ONLY_GROUP])
+        self._tiles = ball_tiles(grouped, [ONLY_GROUP])
         self._problem = Counted.of(grouped.groupBy(ONLY_GROUP).agg(F.sum("weight").alias("total_weight"))).frame
 
     def covers(self, k: int, radii: list[tuple[float, float]]) -> DataFrame:

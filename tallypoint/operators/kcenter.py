@@ -6,9 +6,10 @@ the point with the most uncovered weight within (1 + 2 alpha) r and cover everyt
 that leaves a weight of at most z is the solution.
 
 Tries that must fail are counted but not run: if k + z + 1 points of weight 1 or more are so far
-apart that no center covers two of them, more than z stay uncovered.
+apart that no center covers two of them, more than z stay uncovered. The same holds for k + 1
+neighborhoods that each weigh more than z.
 
-A problem within the solver limit is one task. A larger one is cut into tiles, and a whole ladder of
+A problem within the solver limit is one task. A larger one is cut into tiles, and a ladder of
 radii advances together, one center per pass. Both routes give the same answer.
 """
 
@@ -24,16 +25,17 @@ from pyspark.sql import functions as F
 
 from tallypoint.errors import non_negative, whole_number
 from tallypoint.functions.geometry import TRUSTED_SCALE
-from tallypoint.functions.greedy import WEIGHT_RESOLUTION, WeightedSet, first_guess
+from tallypoint.functions.greedy import WEIGHT_RESOLUTION, WeightedSet, first_guess, heavy_spread
 from tallypoint.functions.grid import SLACK
+from tallypoint.functions.shards import hashed_shard
 from tallypoint.functions.vectors import distance, weight_of, weight_type
 from tallypoint.operators.ranking import top
 from tallypoint.operators.skew import HotGroups, spread_join
 from tallypoint.operators.tiled_cover import CENTER_TYPE, cover_by_tiles
-from tallypoint.operators.tiles import pack_tiles
+from tallypoint.operators.tiles import ball_tiles
 from tallypoint.operators.traversal import farthest_first
 from tallypoint.runtime.limits import limit
-from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_small_group
+from tallypoint.runtime.tasks import ONLY_GROUP, Columns, per_group, per_small_group
 from tallypoint.runtime.workspace import Counted, materialize
 
 GUESS_SCHEMA = (
@@ -42,8 +44,9 @@ GUESS_SCHEMA = (
     "uncovered_weight {weight}, covered_radius double, is_final boolean"
 )
 
-# Radii of a tiled problem that are tried together.
+# Radii of a tiled problem that are tried together, as long as they have no more points than this between them.
 LADDER = 8
+LADDER_POINTS = 2**20
 
 # Where a search goes on after a failed radius of 0.
 TINIEST = math.ulp(0.0)
@@ -184,8 +187,8 @@ def _search_by_tiles(
     points = materialize(points.withColumn("prefix", F.expr("_k + _z + 1")))
     sizes = [F.count("*").alias("point_count"), F.sum("weight").alias("total_weight")]
     problems = Counted.of(points.groupBy(*keys, "_k", "_z", "prefix").agg(*sizes)).frame
+    longest_prefix, point_count = problems.agg(F.max("prefix"), F.sum("point_count")).first()
     if first_radius is None:
-        longest_prefix = problems.agg(F.max("prefix")).first()[0]
         starts = _first_guesses(points.select(*keys, "rank", "features", "prefix"), keys, longest_prefix)
         problems = problems.join(starts, keys)
     else:
@@ -199,11 +202,10 @@ def _search_by_tiles(
         F.min("rank").alias("point_id"),
         F.min_by("point_id", "rank").alias("given_id"),
         F.sum("weight").alias("weight"),
-        F.count("*").alias("copies"),
     )
     # A radius that the caller chose is likely to succeed, so it is tried alone.
-    steps = LADDER if first_radius is None else 1
-    return _climb(pack_tiles(distinct, keys), Counted.of(problems), keys, ratios, steps)
+    steps = min(max(LADDER_POINTS // point_count, 1), LADDER) if first_radius is None else 1
+    return _climb(ball_tiles(distinct, keys), Counted.of(problems), keys, ratios, steps)
 
 
 def _climb(tiles: DataFrame, unsolved: Counted, keys: list[str], ratios: tuple[float, float], steps: int) -> DataFrame:
@@ -226,13 +228,26 @@ def _climb(tiles: DataFrame, unsolved: Counted, keys: list[str], ratios: tuple[f
 
 
 def _skip_hopeless(problems: DataFrame, points: DataFrame, keys: list[str], reach_ratio: float) -> DataFrame:
-    """Move each problem's ``guess`` and ``radius`` on to the first whose reach is half the spread."""
-    picks = farthest_first(points.where("weight > 0"), keys, F.col("prefix"))
-    trusted = picks.where(F.col("gap").between(1 / TRUSTED_SCALE, TRUSTED_SCALE))
+    """Move each problem's ``guess`` and ``radius`` on to the first whose reach is half the spread.
+
+    What no centers can cover in one slice of a problem, none can cover in the whole of it.
+    """
+    points = points.where("weight > 0")
+    picks = farthest_first(points, keys, F.col("prefix")).selectExpr(*keys, "bigint(pick) as prefix", "gap")
+    one_slice = points.where(hashed_shard("rank", F.col("slices")) == 0)
+    spreads = picks.union(per_group(one_slice, keys, _spread_in_task, "prefix bigint, gap double"))
+    trusted = spreads.where(F.col("gap").between(1 / TRUSTED_SCALE, TRUSTED_SCALE))
+    widest = trusted.groupBy(*keys, "prefix").agg(F.max("gap").alias("gap"))
     doublings = F.log2(F.col("gap") / 2 / SLACK) - F.log2(F.col("radius") * reach_ratio)
     skipped = F.ceil(F.greatest(doublings, F.lit(0.0))).cast("int")
     return (
-        problems.join(trusted.selectExpr(*keys, "bigint(pick) as prefix", "gap"), [*keys, "prefix"], "left")
+        problems.join(widest, [*keys, "prefix"], "left")
         .withColumns({"guess": F.col("guess") + skipped, "radius": F.col("radius") * F.pow(2.0, skipped)})
         .drop("gap")
     )
+
+
+def _spread_in_task(part: Columns) -> Columns:
+    order = part["rank"].argsort()
+    gap = heavy_spread(part["features"][order], part["weight"][order], part["_k"][0] + 1, part["_z"][0])
+    return {"prefix": part["prefix"][:1], "gap": [gap]}

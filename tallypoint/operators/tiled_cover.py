@@ -1,8 +1,8 @@
 """The greedy ball cover of point sets that no task can hold, for many radii side by side.
 
-The tiles that can reach each other are linked once per radius. Every point then keeps a running
-total of the uncovered weight in its ball. A pass gives each unfinished guess one more center, sends
-only the newly covered weight along the links to be subtracted, and stores the tiles once.
+The tiles that can reach each other are linked once per radius. The points are never stored again:
+a guess keeps only each tile's uncovered weight and heaviest ball. A pass gives each unfinished guess
+one more center, and renews these for the tiles near it, from the uncovered weight that they are sent.
 """
 
 from __future__ import annotations
@@ -15,21 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.functions import geometry
-from tallypoint.functions.greedy import standings
+from tallypoint.functions.greedy import heaviest_ball
+from tallypoint.functions.grid import SLACK
 from tallypoint.functions.vectors import box_gap, weight_type
-from tallypoint.operators.tiles import link_tiles
-from tallypoint.runtime.tasks import Columns, per_packed_group, per_packed_row
+from tallypoint.operators.tiles import link_tiles, meet_neighbors, offer_amounts
+from tallypoint.runtime.limits import limit
+from tallypoint.runtime.tasks import Columns
 from tallypoint.runtime.workspace import Counted, Stored
 
 CENTER_TYPE = "struct<point_id bigint, features array<double>, ball_weight {weight}, covered_weight {weight}>"
 
-CHANGE_SCHEMA = "features array<array<double>>, weight array<{weight}>, net_weight {weight}"
+# A task holds this many coordinates for each row of the group limit, and adds up any further ones as they arrive.
+HELD_COORDINATES = 64
 
-# A tile under one guess. ``weight`` is 0 once a point is covered, and ``gaps`` is its distance to the centers.
+# A tile under one guess.
 STATE_SCHEMA = (
-    "low array<double>, high array<double>, point_id array<bigint>, given_id array<bigint>, "
-    "features array<array<double>>, weight array<{weight}>, totals array<{weight}>, gaps array<double>, "
-    "left_weight {weight}, covered_radius double, "
+    "low array<double>, high array<double>, left_weight {weight}, covered_radius double, "
     f"leader struct<lightness bigint, point_id bigint, center {CENTER_TYPE}>"
 )
 
@@ -52,39 +53,48 @@ def cover_by_tiles(tiles: DataFrame, guesses: Counted, keys: list[str]) -> DataF
     )
     radii = sized(covers.selectExpr(*guess, "ball as radius")).for_join()
     boxes = tiles.select(*keys, "tile", "low", "high")
-    links = Counted.of(link_tiles(boxes.join(radii, keys), boxes, keys).select(*guess, "tile", "source_tile", "inside"))
+    links = Counted.of(link_tiles(boxes.join(radii, keys), boxes, keys).drop("source_low", "source_high"))
 
     state = None
     while not (unfinished := covers.where("is_open")).isEmpty():
-        newest = ["try_element_at(centers, -1).features as center", "size(centers) < _k as goes_on"]
-        orders = sized(unfinished.selectExpr(*guess, "ball", "reach", "total_weight", *newest)).for_join()
+        chosen = ["centers.features as chosen", "size(centers) < _k as goes_on"]
+        orders = sized(unfinished.selectExpr(*guess, "ball", "reach", "total_weight", *chosen)).for_join()
+        renewed = _pass(tiles, orders, links, keys)
         if state:
-            state = state.replace_with(_pass(state.frame.join(orders, guess), links, guess))
+            unchanged = state.frame.join(orders, guess).where(~_is_affected()).select(*renewed.columns)
+            state = state.replace_with(renewed.union(unchanged))
         else:
-            state = Stored(_pass(tiles.join(orders, keys), links, guess))
+            state = Stored(renewed)
         covers = sized(_advance(unfinished, state.frame, guess).union(covers.where("not is_open"))).computed()
     if state:
         state.remove()
     return covers.drop("is_open")
 
 
-def _pass(views: DataFrame, links: Counted, guess: list[str]) -> DataFrame:
-    """The tiles after their guess's newest ``center``, or with their first totals if there is none yet."""
-    tile, kind, center = [*guess, "tile"], weight_type(views), F.col("center")
-    is_hit = box_gap(F.col("low"), F.col("high"), center, center) <= F.col("reach")
-    senders = views.where("goes_on").where(F.when(center.isNull(), "totals" not in views.columns).otherwise(is_hit))
-    senders = senders.select(*tile, "features", "weight", "center", "reach")
-    changes = per_packed_row(senders, tile, _change, CHANGE_SCHEMA.format(weight=kind)).where("size(weight) > 0")
-    # A tile that lies inside every ball of the receiver shrinks to a single point.
-    delivered = changes.withColumnRenamed("tile", "source_tile").join(links.for_join(), [*guess, "source_tile"])
-    delivered = delivered.selectExpr(
-        *tile,
-        "if(inside, slice(features, 1, 1), features) as features",
-        "if(inside, array(net_weight), weight) as weight",
-        "source_tile",
+def _is_affected() -> Column:
+    """Whether a guess has no center yet, or its newest may have covered something in the balls of a box."""
+    newest = F.try_element_at("chosen", F.lit(-1))
+    within = (F.col("ball") + F.col("reach")) * SLACK + 1 / geometry.TRUSTED_SCALE
+    gap = F.least(box_gap(F.col("low"), F.col("high"), newest, newest), F.lit(geometry.TRUSTED_SCALE))
+    return newest.isNull() | (gap <= within)
+
+
+def _pass(tiles: DataFrame, orders: DataFrame, links: Counted, keys: list[str]) -> DataFrame:
+    """The state of the tiles that their guess's newest center affects."""
+    guess, views = [*keys, "guess"], tiles.join(orders, keys)
+    asking = links.frame.join(orders, guess).where(F.col("goes_on") & _is_affected())
+    if "totals" in tiles.columns:
+        asking = asking.where("size(chosen) > 0")
+    return meet_neighbors(
+        views.where(_is_affected()).drop("copies", "goes_on"),
+        views.select(*guess, "tile", "low", "high", "features", "weight", "chosen", "reach"),
+        Counted(asking, links.rows, links.is_too_wide),
+        guess,
+        _offer_uncovered,
+        ["features", "weight"],
+        partial(_renew, room=HELD_COORDINATES * limit(tiles.sparkSession, "group_rows")),
+        STATE_SCHEMA.format(weight=weight_type(tiles)),
     )
-    rows = views.drop("left_weight", "covered_radius", "leader").unionByName(delivered, allowMissingColumns=True)
-    return per_packed_group(rows, tile, "source_tile", _update, STATE_SCHEMA.format(weight=kind))
 
 
 def _advance(covers: DataFrame, state: DataFrame, guess: list[str]) -> DataFrame:
@@ -107,30 +117,36 @@ def _advance(covers: DataFrame, state: DataFrame, guess: list[str]) -> DataFrame
     return covers.join(status, guess).withColumns(changes).select(*covers.columns)
 
 
-def _change(tile: Columns) -> Columns:
-    """What a tile adds to the balls around it: at first all its weight, later minus what a center covers."""
-    change = tile["weight"]
-    if tile["center"] is not None:
-        change = -change * (geometry.distances_to(tile["features"], tile["center"]) <= tile["reach"])
-    return {"features": [tile["features"][change != 0]], "weight": [change[change != 0]], "net_weight": [change.sum()]}
+def _gaps(tile: Columns) -> np.ndarray:
+    """Each point's distance to the nearest of those centers that reach its tile."""
+    gaps, centers = np.full(len(tile["features"]), np.nan), tile["chosen"]
+    for center in centers[geometry.gaps_to(centers, (tile["low"], tile["high"])) <= tile["reach"]]:
+        gaps = np.fmin(gaps, geometry.distances_to(tile["features"], center))
+    return gaps
 
 
-def _update(rows: Iterator[Columns]) -> Columns:
-    """From a tile followed by the changes sent to it, the tile's next state."""
-    tile = next(rows)
-    points = tile["features"]
-    totals, gaps = tile.get("totals", np.zeros_like(tile["weight"])), tile.get("gaps", np.full(len(points), np.nan))
-    for change in rows:
-        totals = totals + geometry.ball_sums(points, change["features"], change["weight"], tile["ball"])
-    if tile["center"] is not None:
-        gaps = np.fmin(gaps, geometry.distances_to(points, tile["center"]))
-    covered = gaps <= tile["reach"]
-    tile |= {"weight": tile["weight"] * ~covered, "totals": totals, "gaps": gaps}
+def _offer_uncovered(tile: Columns) -> Iterator[Columns]:
+    waiting = (tile["weight"] != 0) & ~(_gaps(tile) <= tile["reach"])
+    return offer_amounts(tile | {name: tile[name][waiting] for name in ("features", "weight")}, ["weight"])
+
 
-    lightness = -standings(totals, tile["total_weight"])
-    best = np.lexsort((tile["point_id"], lightness))[0]
-    return {name: [values] for name, values in tile.items()} | {
-        "left_weight": [tile["weight"].sum()],
+def _renew(arrivals: Iterator[Columns], room: int) -> Columns:
+    """From a tile followed by the uncovered weight sent to it, the tile's next state."""
+    tile = next(arrivals)
+    points, gaps, held = tile["features"], _gaps(tile), []
+    known = tile["totals"] if "totals" in tile and not len(tile["chosen"]) else np.zeros_like(tile["weight"])
+    for part in arrivals:
+        if 1 < len(part["weight"]) and part["features"].size <= room:
+            held.append((part["features"].copy(), part["weight"].copy()))
+            room -= part["features"].size
+        else:
+            known = known + geometry.ball_sums(points, part["features"], part["weight"], tile["ball"])
+    lightness, rank, best, weight = heaviest_ball(points, tile["point_id"], known, held, tile["ball"], tile["total_weight"])
+    covered = gaps <= tile["reach"]
+    return {
+        "low": [tile["low"]],
+        "high": [tile["high"]],
+        "left_weight": [(tile["weight"] * ~covered).sum()],
         "covered_radius": [gaps[covered].max(initial=0.0)],
-        "leader": [(lightness[best], tile["point_id"][best], (tile["given_id"][best], points[best], totals[best], 0))],
+        "leader": [(lightness, rank, (tile["given_id"][best], points[best], weight, 0))],
     }

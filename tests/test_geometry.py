@@ -50,6 +50,23 @@ def test_ball_sums(sets, radius):
     assert (geometry.ball_sums(probes, points, weights, radius) == expected).all()
 
 
+@given(two_point_sets(), RADII, st.sampled_from([1, 0.25]))
+def test_heaviest_ball(sets, radius, unit):
+    probes, points = sets
+    weights, ids = np.arange(len(points)) % 3 * unit, np.arange(len(probes))
+    expected = (brute_force.distances(probes, points) <= radius) @ weights
+    assert (geometry.ball_ceilings(probes, points, weights, radius) >= expected).all()
+    _, _, best, weight = greedy.heaviest_ball(probes, ids, 0 * expected, [(points, weights)], radius, weights.sum())
+    assert (best, weight) == (expected.argmax(), expected.max())
+
+
+@given(two_point_sets(), st.integers(1, 2), st.integers(0, 3))
+def test_no_centers_reach_less_than_half_the_heavy_spread(sets, k, z):
+    points = sets[0]
+    spread = greedy.heavy_spread(points, np.ones(len(points), np.int64), k + 1, z)
+    assert spread / 2 <= brute_force.best_radius(points, k, z)
+
+
 @given(two_point_sets(), RADII)
 def test_ball_pairs(sets, radius):
     matrix = brute_force.distances(*sets)

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tallypoint.functions import geometry
-from tallypoint.operators import space
+from tallypoint.operators import kcenter, space
+from tests import brute_force
 from tests.brute_force import distances
 from tests.support import points_table, rows_of, shuffled_bytes
 
@@ -39,3 +40,15 @@ def test_ball_weights_do_not_ship_whole_tiles(spark, limits, cloud):
     )
     assert found == list(enumerate(expected))
     assert cloud.nbytes < shuffled < 25 * cloud.nbytes
+
+
+def test_a_tiled_search_does_not_shuffle_all_points_for_every_center(spark, limits):
+    limits(solver_rows=800, tile_rows=128)
+    chance = np.random.default_rng(5)
+    blobs = np.repeat(chance.uniform(-900, 900, (3, 7)), 3, axis=0) + chance.normal(0, 6, (9, 7))
+    cloud = blobs[chance.integers(0, 9, 1_500)] + chance.normal(0, 0.4, (1_500, 7))
+    points = points_table(spark, cloud)
+    found, shuffled = shuffled_bytes(spark, lambda: kcenter.radius_search(points, [], 3, 12).first())
+    centers, guesses = brute_force.radius_search(cloud, np.ones(len(cloud)), 3, 12)
+    assert ([center.point_id for center in found.centers], found.guess) == (list(centers), guesses)
+    assert cloud.nbytes < shuffled < 60 * cloud.nbytes
