@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,9 @@ GIANT_MASK = 2**GIANT_BASKETS - 1
 # A task takes this many product codes for each row that it could hold.
 CODES_PER_ROW = 8
 
+# Counting needs a dozen arrays as long as the codes, so a task goes through its codes in about this many turns.
+TURNS = 32
+
 
 def known_buyer_pairs(transactions: DataFrame) -> DataFrame:
     """The distinct ``product_id, customer_id`` of identified customers."""
@@ -128,19 +133,23 @@ def _in_lots(bought: DataFrame, budget: int, block_rows: int) -> DataFrame:
 
 
 def _tally(own: pa.Table, baskets: pa.Table, budget: int, length: int | None) -> pa.Table:
-    """Count the baskets of each product's buyers, a few products at a time. Without ``length`` nothing is cut."""
-    own, baskets = own.sort_by("code"), baskets.sort_by("customer_id")
-    customers, blocks = baskets["customer_id"].combine_chunks().dictionary_encode(), baskets["basket"].combine_chunks()
-    sizes = np.bincount(customers.indices.to_numpy(), blocks.value_lengths().to_numpy()).astype(np.int64)
-    buyer = pc.index_in(own["customer_id"], customers.dictionary).to_numpy()
-    ends, sizes, contents = np.cumsum(sizes)[buyer], sizes[buyer], blocks.flatten().to_numpy()
-    codes, first_rows, products = np.unique(own["code"].to_numpy(), return_index=True, return_inverse=True)
-    span, turns = contents.max(initial=0) + 1, (np.cumsum(sizes) - sizes)[first_rows] // budget
+    """Count the baskets of each product's buyers, a few baskets at a time. Without ``length`` nothing is cut."""
+    own = own.select(["code", "customer_id"]).sort_by("code")
+    customers, blocks = baskets["customer_id"].combine_chunks().dictionary_encode(), baskets["basket"]
+    contents = np.concatenate([chunk.flatten().to_numpy() for chunk in blocks.chunks])
+    holders, sizes = customers.indices.to_numpy(), pc.list_value_length(blocks).to_numpy()
+    buyer, held = pc.index_in(own["customer_id"], customers.dictionary).to_numpy(), np.bincount(holders)
+    block = np.argsort(holders)[_ranges(np.cumsum(held)[buyer], held[buyer])]
+    ends, sizes, owners = np.cumsum(sizes)[block], sizes[block], np.repeat(own["code"].to_numpy(), held[buyer])
+    codes, first_rows, products = np.unique(owners, return_index=True, return_inverse=True)
+    span, turns = contents.max(initial=0) + 1, (np.cumsum(sizes) - sizes) // max(budget // TURNS, 1)
 
     counts = []
-    for rows in np.split(np.arange(len(own)), first_rows[1:][np.diff(turns) > 0]):
-        taken = np.arange(sizes[rows].sum()) + np.repeat(ends[rows] - np.cumsum(sizes[rows]), sizes[rows])
-        met, buyers = np.unique(np.repeat(products[rows] * span, sizes[rows]) + contents[taken], return_counts=True)
+    for rows in np.split(np.arange(len(block)), first_rows[1:][np.diff(turns[first_rows]) > 0]):
+        met, buyers = _frequencies(
+            np.repeat(products[turn] * span, sizes[turn]) + contents[_ranges(ends[turn], sizes[turn])]
+            for turn in np.split(rows, np.flatnonzero(np.diff(turns[rows])) + 1)
+        )
         code, other = codes[met // span], met % span
         kept = np.flatnonzero(code != other)
         if length:
@@ -150,6 +159,22 @@ def _tally(own: pa.Table, baskets: pa.Table, budget: int, length: int | None) ->
     return pa.concat_tables(counts)
 
 
+def _ranges(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of the ranges of the given sizes that stop before ``ends``, laid end to end."""
+    return np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
+
+
+def _frequencies(turns: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of some arrays and their counts, holding only one array at a time."""
+    values, counts = np.unique(next(turns), return_counts=True)
+    for turn in turns:
+        values, counts = map(np.concatenate, zip((values, counts), np.unique(turn, return_counts=True)))
+        order = np.argsort(values, kind="stable")
+        firsts = np.flatnonzero(np.diff(values[order], prepend=-1))
+        values, counts = values[order[firsts]], np.add.reduceat(counts[order], firsts)
+    return values, counts
+
+
 def _companions_through_giants(catalog: DataFrame, length: int) -> DataFrame:
     """The few pairs that can reach a list with no ordinary buyer in common, each with a count of 0.
 

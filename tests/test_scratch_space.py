@@ -1,10 +1,13 @@
 """Operators on dense inputs stay exact, while their shuffles and memory stay in proportion to the input."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallypoint.functions import geometry
-from tallypoint.operators import kcenter, space
+from tallypoint.operators import baskets, kcenter, space
 from tests import brute_force
 from tests.brute_force import distances
 from tests.support import points_table, rows_of, shuffled_bytes
@@ -52,3 +55,24 @@ def test_a_tiled_search_does_not_shuffle_all_points_for_every_center(spark, limi
     centers, guesses = brute_force.radius_search(cloud, np.ones(len(cloud)), 3, 12)
     assert ([center.point_id for center in found.centers], found.guess) == (list(centers), guesses)
     assert cloud.nbytes < shuffled < 60 * cloud.nbytes
+
+
+@pytest.mark.parametrize("products", [1, 500])
+def test_counting_a_lot_needs_little_more_memory_than_its_baskets(products):
+    buyers, size, catalog = 20_000, 100, 2_000
+    bought = np.arange(buyers) % products
+    others = products + (np.random.default_rng(5).integers(0, catalog, (buyers, 1)) + np.arange(size)) % catalog
+    contents = np.column_stack([bought, others]) << baskets.GIANT_BASKETS
+    customers = pa.array(np.arange(buyers)).cast(pa.string())
+    own = pa.table({"customer_id": customers, "code": contents[:, 0]})
+    held = pa.table({"customer_id": customers, "basket": list(contents)})
+
+    tracemalloc.start()
+    counts = baskets._tally(own, held, contents.size, 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    shared = [np.bincount(others[bought == product].ravel()) for product in range(products)]
+    step = 1 << baskets.GIANT_BASKETS
+    assert rows_of(counts) == [(step * product, step * each.argmax(), each.max()) for product, each in enumerate(shared)]
+    assert peak < 2 * contents.nbytes
