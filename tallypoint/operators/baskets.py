Send baskets straight to their lots in shared_buyer_products

Symptom: shared_buyer_products wrote 450 MB and read 453 MB of shuffle for 0.04 GB of purchases.
Evidence: After products got their codes, the purchases were shuffled again to add basket sizes (63 MB), three times for the same distinct lot requests (88 MB), to join those to the baskets (27 MB) and to name each lot's buyers (26 MB).
Fix: Gather each basket once, as narrow codes, and let it name its own lots; the counting task finds its products' buyers in the baskets. Only baskets cut into blocks still go through the salted joins.
Effect: at 1 GB of input CPU 1188 -> 808 s, shuffle 6.74 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 5804 -> 3306 s, shuffle 45.75 -> 25.91 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 1155 -> 714 s, shuffle 5.87 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 218 MB.

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.errors import whole_number
@@ -28,6 +28,9 @@ CODES_PER_ROW = 8
 # Counting needs a dozen arrays as long as the codes, so a task goes through its codes in about this many turns.
 TURNS = 32
 
+LOT = ["lot", "slice"]
+TASK = [*LOT, "lane"]
+
 
 def known_buyer_pairs(transactions: DataFrame) -> DataFrame:
     """The distinct ``product_id, customer_id`` of identified customers."""
@@ -44,7 +47,8 @@ def top_companions(transactions: DataFrame, length: int) -> DataFrame:
     """
     whole_number("H", length, 1)
     pairs = materialize(known_buyer_pairs(transactions))
-    large = pairs.groupBy("customer_id").count().where(F.col("count") > limit(pairs.sparkSession, "block_rows"))
+    long = HotGroups(pairs, ["customer_id"], limit(pairs.sparkSession, "block_rows"))
+    large = long.inside(pairs).groupBy("customer_id").count()
     giants = [row.customer_id for row in large.orderBy(F.desc("count"), "customer_id").take(GIANT_BASKETS)]
     pairs = pairs.withColumn("giant", F.array_position(F.lit(giants).cast("array<string>"), F.col("customer_id")))
 
@@ -53,7 +57,9 @@ def top_companions(transactions: DataFrame, length: int) -> DataFrame:
     catalog = catalog.withColumn("code", F.shiftleft("position", GIANT_BASKETS) + F.col("mask")).drop("position")
     ordinary = join_back(pairs.where("giant = 0"), catalog, ["product_id"], "customer_id")
 
-    counts = _count_companions(materialize(ordinary.select("customer_id", "code")), length)
+    # Codes are most of what the baskets carry, so they take the narrower type wherever it holds them all.
+    code = F.col("code").cast("int" if (catalog.count() + 1) << GIANT_BASKETS < 2**31 else "bigint")
+    counts = _count_companions(_in_blocks(ordinary.select("customer_id", code), long), length)
     if giants:
         counts = counts.union(_companions_through_giants(catalog, length))
     shared_buyers = F.expr(f"sum(buyers) + bit_count(code & other_code & {GIANT_MASK}) as shared_buyers")
@@ -87,49 +93,106 @@ def greedy_reach(transactions: DataFrame, picks: int) -> DataFrame:
     return local_table(transactions.sparkSession, chosen, schema)
 
 
-def _count_companions(bought: DataFrame, length: int) -> DataFrame:
+def _in_blocks(bought: DataFrame, long: HotGroups) -> DataFrame:
+    """Each customer's codes as a ``basket``, with its ``size``. A ``long`` one is cut into several rows."""
+    # Without long baskets the block is a constant, and a partitioning that names it would not serve the grouping.
+    keys = ["customer_id", "block"] if long else ["customer_id"]
+    dealt = long.deal(bought, "code", "block").repartition(shuffle_partitions(bought.sparkSession), *keys)
+    basket = F.sort_array(F.collect_list("code")).alias("basket")
+    blocks = materialize(dealt.groupBy("customer_id", "block").agg(basket, F.count("*").alias("size")))
+    pieces = long.inside(blocks).drop("slices")
+    sizes = pieces.groupBy("customer_id").agg(F.sum("size").alias("size"), salts_of("block"))
+    pieces = join_back(pieces.drop("size"), sizes, ["customer_id"], "block")
+    sized = long.outside(blocks).unionByName(pieces).drop("block")
+    return materialize(sized) if long else sized
+
+
+def _count_companions(blocks: DataFrame, length: int) -> DataFrame:
     """Partial counts ``code, other_code, buyers`` that hold every product's best companions in full."""
-    spark, lot = bought.sparkSession, ["lot", "slice"]
+    spark = blocks.sparkSession
     budget, block_rows = CODES_PER_ROW * limit(spark, "group_rows"), limit(spark, "block_rows")
-    dealt = materialize(_in_lots(bought, budget, block_rows))
-    requests = dealt.drop("code").distinct()
+    load = F.sum(F.least("size", F.lit(block_rows)))
+    products = blocks.select("size", F.explode("basket").alias("code")).groupBy("code")
+    products = materialize(products.agg(load.alias("load"), F.ceil(load / budget).alias("slices")))
+    lots = max((products.agg(F.sum("load")).first()[0] or 0) // budget + 1, shuffle_partitions(spark))
+    hot = Counted.of(products.where("slices > 1").drop("load"))
+
+    # A basket in one piece tells by itself which lots need it. The blocks of the others are joined to their lots.
+    is_direct = (F.col("size") <= block_rows) & F.lit(hot.is_small)
+    direct, pieces = _to_own_lots(blocks.where(is_direct), hot, lots), blocks.where(~is_direct)
+    requests = materialize(_in_lots(pieces, hot, lots).drop("code", "basket").distinct())
     # A lot that many long baskets touch counts one lane of the other products at a time.
-    wide = Counted.of(requests.groupBy(*lot).agg(F.ceil(F.sum("size") / (2 * budget)).alias("lanes")).where("lanes > 1"))
+    asked = requests.unionByName(direct.drop("basket")).groupBy(*LOT)
+    wide = Counted.of(asked.agg(F.ceil(F.sum("size") / (2 * budget)).alias("lanes")).where("lanes > 1"))
 
-    def in_lanes(rows: DataFrame) -> DataFrame:
-        counted = rows.join(wide.for_join(), lot, "left").fillna({"lanes": 1})
+    def in_lanes(rows: DataFrame, how: str = "left") -> DataFrame:
+        counted = rows.join(wide.for_join(), LOT, how).fillna({"lanes": 1})
         return counted.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
 
-    blocks = HotGroups(bought, ["customer_id"], block_rows).deal(bought, "code", "block")
-    blocks = blocks.groupBy("customer_id", "block").agg(F.collect_list("code").alias("basket"))
-    asking = in_lanes(requests).withColumn("task", F.xxhash64(*lot, "lane"))
-    sent = balanced_join(asking, blocks, ["customer_id"], F.lit(True), ids=("task", None), rows=block_rows)
-    basket = "if(lanes = 1, basket, filter(basket, code -> pmod(xxhash64(code), lanes) = lane)) as basket"
+    asking, pieces = in_lanes(requests).withColumn("task", F.xxhash64(*LOT, "lane")), pieces.drop("size")
+    joined = balanced_join(asking, pieces, ["customer_id"], F.lit(True), ids=("task", None), rows=block_rows)
+    sent = in_lanes(direct).unionByName(joined.drop("task"))
+    sent = sent.toDF(*sent.columns).selectExpr(
+        *TASK,
+        f"if(lanes = 1 and size <= {block_rows}, null, customer_id) as customer_id",
+        "if(lanes = 1, basket, filter(basket, code -> pmod(xxhash64(code), lanes) = lane)) as basket",
+    )
+
+    # A task finds the buyers of its products in the baskets. Only a lane, which sees part of each, has to be told.
+    listed = products.select(_lot(lots), F.expr("explode(sequence(0, int(slices) - 1)) as slice"), "code")
+    told = in_lanes(_in_lots(blocks, hot, lots), "inner")
+    owned = told.unionByName(in_lanes(listed).where("lanes = 1"), allowMissingColumns=True)
+    owned = owned.selectExpr(*TASK, "customer_id", "bigint(code) as code")
 
     def tally(task: tuple, own: pa.Table, baskets: pa.Table) -> pa.Table:
+        if not len(baskets):
+            return pa.table(dict.fromkeys(["code", "other_code", "buyers"], pa.array([], pa.int64())))
+        if own["customer_id"].null_count:
+            baskets = _numbered(baskets)
+            own = _buyers_of(own["code"], baskets)
         return _tally(own, baskets, budget, None if task[0].as_py() < 0 else length)
 
-    own, baskets = (
-        rows.selectExpr(*lot, "lane", "customer_id", value).repartition(shuffle_partitions(spark), *lot, "lane")
-        for rows, value in ((in_lanes(dealt), "code"), (sent.toDF(*sent.columns), basket))
-    )
-    tasks = own.groupBy(*lot, "lane").cogroup(baskets.groupBy(*lot, "lane"))
-    return tasks.applyInArrow(tally, "code bigint, other_code bigint, buyers bigint")
+    own, baskets = (rows.repartition(shuffle_partitions(spark), *TASK).groupBy(*TASK) for rows in (owned, sent))
+    return own.cogroup(baskets).applyInArrow(tally, "code bigint, other_code bigint, buyers bigint")
 
 
-def _in_lots(bought: DataFrame, budget: int, block_rows: int) -> DataFrame:
-    """Add the basket's ``size``, and a ``lot`` and ``slice`` whose short baskets hold about ``budget`` codes.
+def _lot(lots: int) -> Column:
+    """The ``lot`` of a product. One that needs several ``slices`` by itself has a negative lot of its own."""
+    return F.when(F.col("slices") > 1, -F.col("code")).otherwise(hashed_shard("code", lots)).cast("bigint").alias("lot")
 
-    A product that exceeds the budget by itself has a negative lot of its own, sliced by customer.
-    """
-    sizes = bought.groupBy("customer_id").agg(F.count("*").alias("size"), salts_of("code"))
-    sized = materialize(join_back(bought, sizes, ["customer_id"], "code"))
-    load = F.sum(F.least("size", F.lit(block_rows)))
-    lots = max((sized.agg(load).first()[0] or 0) // budget + 1, shuffle_partitions(bought.sparkSession))
-    hot = Counted.of(sized.groupBy("code").agg(F.ceil(load / budget).alias("slices")).where("slices > 1"))
-    lot = F.when(F.col("slices") > 1, -F.col("code")).otherwise(hashed_shard("code", lots)).alias("lot")
+
+def _in_lots(blocks: DataFrame, hot: Counted, lots: int) -> DataFrame:
+    """Repeat each block for every ``code`` in it, with its ``lot``. A hot product's ``slice`` goes by customer."""
+    bought = blocks.withColumn("code", F.explode("basket")).join(hot.for_join(), "code", "left")
     share = hashed_shard("customer_id", F.coalesce("slices", F.lit(1))).alias("slice")
-    return sized.join(hot.for_join(), "code", "left").select(lot, share, "customer_id", "size", "code")
+    return bought.select(_lot(lots), share, "code", *blocks.columns)
+
+
+def _to_own_lots(baskets: DataFrame, hot: Counted, lots: int) -> DataFrame:
+    """Repeat each basket once for every ``lot`` and ``slice`` that it touches, given few ``hot`` products."""
+    hot_codes = [row.code for row in hot.frame.collect()] if hot.is_small else []
+    ordinary = F.filter("basket", lambda code: ~code.isin(hot_codes))
+    touched = F.array_distinct(F.transform(ordinary, lambda code: hashed_shard(code, lots)))
+    shared = baskets.withColumn("lot", F.explode(touched)).withColumn("slice", F.lit(0))
+    return shared.unionByName(_in_lots(baskets, hot, lots).where("lot < 0").drop("code"))
+
+
+def _numbered(baskets: pa.Table) -> pa.Table:
+    """The baskets with a number as ``customer_id``. Each one that came without an id is a customer of its own."""
+    named = baskets["customer_id"].combine_chunks().dictionary_encode().indices
+    return pa.table({"customer_id": pc.coalesce(named, np.arange(-len(baskets), 0)), "basket": baskets["basket"]})
+
+
+def _buyers_of(codes: pa.ChunkedArray, baskets: pa.Table) -> pa.Table:
+    """``code, customer_id`` wherever one of ``codes`` lies in a basket."""
+    bought = []
+    for batch in baskets.to_batches():
+        contents = batch["basket"].flatten()
+        found = pc.indices_nonzero(pc.is_in(contents, codes.cast(contents.type))).to_numpy()
+        holders = np.searchsorted(np.cumsum(batch["basket"].value_lengths()), found, "right")
+        code = contents.take(found).cast(codes.type)
+        bought.append(pa.table({"code": code, "customer_id": batch["customer_id"].take(holders)}))
+    return pa.concat_tables(bought)
 
 
 def _tally(own: pa.Table, baskets: pa.Table, budget: int, length: int | None) -> pa.Table:
