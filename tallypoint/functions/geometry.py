Try a point's closest tile first in nearest_site

Symptom: With more sites than the broadcast limit, nearest_site wrote 142 MB and read 141 MB of shuffle for 0.03 GB of input (40,000 sites, limit set to 10,000 on both sides).
Evidence: Tile boxes overlapped and one known site per tile gave only a loose bound, so each pickup was shuffled to several tiles, and every answer was shuffled again by pickup id.
Fix: Cut site tiles along the cells of the curve so that they hardly overlap, match each pickup in its closest tile, and send it on only to tiles as near as that match. Settled points skip the merge by id unless they have further columns or ids repeat.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 422 s, shuffle 2.26 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 352 -> 118 MB; at 6 GB of input CPU 3223 -> 1076 s, shuffle 18.82 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 1044 -> 503 MB; with hot keys, at 1 GB of input CPU 589 -> 447 s, shuffle 2.26 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 352 -> 118 MB.

@@ -6,6 +6,7 @@ already decides. Box bounds use the same arithmetic as distances, so ruling out
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -148,21 +149,41 @@ def inside_and_edge(points: np.ndarray, box: Box, radius: float) -> tuple[np.nda
     return np.flatnonzero(far <= radius), np.flatnonzero((near <= radius) & (far > radius))
 
 
-def promising_boxes(points: np.ndarray, boxes: Box, members: np.ndarray, count: int) -> np.ndarray:
+def closest_box(points: np.ndarray, boxes: Box) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each point's closest box, and the distance to the closest other one, infinite if there is none."""
+    low, high = boxes
+    index, squared = np.zeros(len(points), dtype=np.int64), np.empty(len(points))
+
+    def narrow(rows: np.ndarray, live: np.ndarray, box: Box) -> np.ndarray:
+        near, far = _bounds(box, (low[live], high[live]))
+        return live[near <= _smallest(far, 2)]
+
+    for rows, live in _blocks(points, len(low), narrow):
+        near, _ = _bounds(_as_boxes(points[rows, None, :]), (low[live], high[live]))
+        best = near.argmin(axis=1)
+        near[np.arange(len(rows)), best] = np.inf
+        index[rows], squared[rows] = live[best], near.min(axis=1)
+    return index, np.sqrt(squared)
+
+
+def promising_boxes(
+    points: np.ndarray, boxes: Box, members: np.ndarray, count: int, reach: np.ndarray | float = np.inf
+) -> np.ndarray:
     """Point indexes and box indexes of all pairs whose box may hold one of the point's ``count`` nearest.
 
     ``members`` has one known member of each box; a box beyond ``count`` of those cannot matter.
+    Nor can one beyond the point's ``reach``, a distance within which that many were already found.
     """
-    low, high = boxes
+    (low, high), reach = boxes, np.broadcast_to(reach, len(points))
 
-    def keeps(box: Box, live: np.ndarray) -> np.ndarray:
+    def keeps(box: Box, live: np.ndarray, within: np.ndarray) -> np.ndarray:
         near, _ = _bounds(box, (low[live], high[live]))
         _, far = _bounds(box, _as_boxes(members[live]))
-        return near <= _smallest(far, count)[..., None]
+        return (near <= _smallest(far, count)[..., None]) & (np.sqrt(near) <= within)
 
     pairs = [np.empty((2, 0), dtype=np.int64)]
-    for rows, live in _blocks(points, len(members), lambda rows, live, box: live[keeps(box, live)]):
-        row, column = np.nonzero(keeps(_as_boxes(points[rows, None, :]), live))
+    for rows, live in _blocks(points, len(members), lambda rows, live, box: live[keeps(box, live, reach[rows].max())]):
+        row, column = np.nonzero(keeps(_as_boxes(points[rows, None, :]), live, reach[rows, None]))
         pairs.append(np.stack([rows[row], live[column]]))
     return np.hstack(pairs)
 
@@ -182,6 +203,24 @@ def curve_keys(points: np.ndarray) -> np.ndarray:
     return np.hstack([np.packbits(points < 0, axis=1), magnitude, interleaved])
 
 
+def curve_border(run: np.ndarray) -> int:
+    """The index at which points in curve order cross the border between the largest cells; 0 if they cross none."""
+
+    def key(index: int) -> int:
+        return int.from_bytes(curve_keys(run[[index]]).tobytes(), "big")
+
+    finer_bits = max((key(0) ^ key(-1)).bit_length() - 1, 0)
+    return bisect_left(range(len(run)), key(-1) >> finer_bits, key=lambda index: key(index) >> finer_bits)
+
+
+def bends_around_origin(run: np.ndarray) -> bool:
+    """Whether points in curve order all have the same signs, and their box spans several of the curve's magnitudes."""
+    run = run[:, :CURVE_AXES]
+    sizes = np.abs(run)
+    _, (inner, outer) = np.frexp([sizes.min(axis=0).max(), sizes.max()])
+    return bool(inner != outer and np.array_equal(run[0] < 0, run[-1] < 0))
+
+
 def _screen(block: np.ndarray, axes: np.ndarray, live: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield a few of the ``live`` columns of ``axes`` at a time, with the mask of their pairs within ``radius``.
 

@@ -31,6 +31,7 @@ from tallypoint.runtime.workspace import fetch_if_small, materialize
 
 MATCH_SCHEMA = "center_id bigint, distance double, runner_up double"
 ROUTED_SCHEMA = "node bigint, point_id bigint, features array<double>"
+HOME_SCHEMA = f"point_id bigint, features array<double>, {MATCH_SCHEMA}, is_settled boolean"
 
 # Points are matched this many at a time: the more of them lie together, the more centers they rule out.
 MATCH_ROWS = 100_000
@@ -61,7 +62,7 @@ class CenterIndex:
         """
         count = 2 if runner_up else 1
         if self._known is None:
-            matched = points.join(self._tree.match(points, count), "point_id")
+            matched = self._tree.match(points, count)
         elif self.is_empty:
             matched = points.where("false").selectExpr("*", "0L as center_id", "0D as distance", "0D as runner_up")
         else:
@@ -142,7 +143,7 @@ class _TileTree:
     def __init__(self, centers: DataFrame) -> None:
         # Of many centers at one position, only the first two can be nearest or runner-up.
         useful = top(centers, ["features"], ["center_id"], 2).selectExpr("center_id as entry", "features")
-        tiles = pack_tiles(useful, [], "entry")
+        tiles = pack_tiles(useful, [], "entry", apart=True)
         self._levels: list[DataFrame] = []
         while True:
             entries = F.arrays_zip(*tiles.drop("tile", "low", "high").columns)
@@ -150,38 +151,76 @@ class _TileTree:
             boxes = tiles.selectExpr("tile as entry", "features[0] as features", "low as lows", "high as highs")
             if (root := fetch_if_small(boxes)) is not None:
                 break
-            tiles = pack_tiles(boxes, [], "entry")
+            tiles = pack_tiles(boxes, [], "entry", apart=True)
             tiles = tiles.withColumns({"low": per_axis("lows", F.least), "high": per_axis("highs", F.greatest)})
         self._root = to_columns(root)
 
     def match(self, points: DataFrame, count: int) -> DataFrame:
-        """Send each point to the tiles that may hold its ``count`` nearest, and keep the best they find."""
+        """Add each point's match, from its closest tile and any other that may hold one of its ``count`` nearest.
+
+        A point is settled in that first tile if no other box comes as near as the centers it finds there.
+        """
         *branches, leaves = self._levels
-        descend = partial(_descend, count=count)
-        asking = per_chunk(points.select("point_id", "features"), [], partial(descend, boxes=self._root), ROUTED_SCHEMA)
-        for level in branches:
-            asking = self._visit(asking, level, descend, ROUTED_SCHEMA)
-        found = self._visit(asking, leaves, partial(_match_leaf, count=count), f"point_id bigint, {MATCH_SCHEMA}")
-        return found.groupBy("point_id").agg(
-            F.expr("min((distance, center_id)).center_id as center_id"),
-            F.min("distance").alias("distance"),
-            F.expr("least(min(runner_up), get(sort_array(collect_list(distance)), 1)) as runner_up"),
-        )
+        located = points.select("point_id", "features")
+        at_home = partial(_match_at_home, count=count, tiles=None if branches else self._root)
+        first = self._visit(self._route(located, _to_closest, ROUTED_SCHEMA), leaves, at_home, HOME_SCHEMA)
+        first = materialize(first.withColumnRenamed("at", "home"))
+
+        unsettled = first.where("not is_settled")
+        asking = unsettled.selectExpr("point_id", "features", "home", "runner_up as reach")
+        asking = self._route(asking, partial(_descend, count=count), f"{ROUTED_SCHEMA}, home bigint, reach double")
+        asking = asking.where("node != home").drop("home", "reach")
+        further = self._visit(asking, leaves, partial(_match_leaf, count=count), f"point_id bigint, {MATCH_SCHEMA}")
+
+        # Settled points have to be gathered by id only if they have further columns, or ids that repeat.
+        if points.dtypes != first.select(*located.columns).dtypes or HotGroups(located, ["point_id"], 1):
+            return _with_best(points, first, further)
+        merged = _with_best(unsettled.select(*located.columns), unsettled, further)
+        return first.where("is_settled").select(*merged.columns).union(merged)
+
+    def _route(self, points: DataFrame, step: Callable[..., Columns], schema: str) -> DataFrame:
+        """Take a ``step`` down on every level, which leaves the points addressed to tiles of centers."""
+        asking = per_chunk(points, [], partial(step, boxes=self._root), schema)
+        for level in self._levels[:-1]:
+            asking = self._visit(asking, level, step, schema).drop("at")
+        return asking
 
     @staticmethod
     def _visit(asking: DataFrame, level: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
         asking = materialize(asking)
         hot = HotGroups(asking, ["node"], limit(asking.sparkSession, "group_rows"))
         sides = (rows.withColumnRenamed("node", "at") for rows in (hot.deal(asking, "point_id"), hot.copy(level)))
-        return per_cogroup(*sides, ["at", "slice"], work, schema).drop("at", "slice")
+        return per_cogroup(*sides, ["at", "slice"], work, schema).drop("slice")
+
+
+def _with_best(points: DataFrame, first: DataFrame, further: DataFrame) -> DataFrame:
+    found = first.unionByName(further, allowMissingColumns=True)
+    best = found.groupBy("point_id").agg(
+        F.expr("min((distance, center_id)).center_id as center_id"),
+        F.min("distance").alias("distance"),
+        F.expr("least(min(runner_up), get(sort_array(collect_list(distance)), 1)) as runner_up"),
+    )
+    return points.join(best, "point_id")
+
+
+def _to_closest(points: Columns, boxes: Columns) -> Columns:
+    below, _ = geometry.closest_box(points["features"], (boxes["lows"], boxes["highs"]))
+    return {"node": boxes["entry"][below]} | points
 
 
 def _descend(points: Columns, boxes: Columns, count: int) -> Columns:
     corners = boxes["lows"], boxes["highs"]
-    rows, below = geometry.promising_boxes(points["features"], corners, boxes["features"], count)
+    rows, below = geometry.promising_boxes(points["features"], corners, boxes["features"], count, points["reach"])
     return {"node": boxes["entry"][below]} | {name: values[rows] for name, values in points.items()}
 
 
+def _match_at_home(points: Columns, leaf: Columns, count: int, tiles: Columns | None) -> Columns:
+    """Match points in their closest tile. Without the boxes of all ``tiles``, none is known to be settled."""
+    found = _match_leaf(points, leaf, count)
+    clearance = geometry.closest_box(points["features"], (tiles["lows"], tiles["highs"]))[1] if tiles else 0.0
+    return points | found | {"is_settled": found["runner_up"] < clearance}
+
+
 def _match_leaf(points: Columns, leaf: Columns, count: int) -> Columns:
     centers = {"center_id": leaf["entry"], "features": leaf["features"]}
     return {"point_id": points["point_id"]} | _match(points["features"], centers, count)

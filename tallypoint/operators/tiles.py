@@ -58,15 +58,16 @@ def curve_key(features: Column | str, rotation: np.ndarray | None = None) -> Col
     return along_curve(features)
 
 
-def pack_tiles(points: DataFrame, keys: Sequence[str], identity: str = "point_id") -> DataFrame:
+def pack_tiles(points: DataFrame, keys: Sequence[str], identity: str = "point_id", apart: bool = False) -> DataFrame:
     """Materialize each group's points as tiles within the tile limit.
 
     A row has the keys, a unique ``tile`` number, the ``low`` and ``high`` corner of its box, and an
     array for each other column. A range partitioning along a curve brings nearby points to the same
-    task, however dense they are, and that task cuts them into compact boxes.
+    task, however dense they are, and that task cuts them into compact boxes. With ``apart`` it cuts
+    a few more, so that they hardly overlap the boxes of other tasks.
     """
     rows = limit(points.sparkSession, "tile_rows")
-    return _pack(Counted.stored(points), keys, identity, rows, partial(_halves, rows=rows))
+    return _pack(Counted.stored(points), keys, identity, rows, partial(_curve_cells if apart else _halves, rows=rows))
 
 
 def ball_ranges(points: DataFrame, tie: Column) -> DataFrame:
@@ -232,6 +233,28 @@ def _halves(points: np.ndarray, rows: int) -> list[np.ndarray]:
     return tiles
 
 
+def _curve_cells(points: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Part a run of points into whole cells of the curve, the widest part first, then halve the parts.
+
+    No other run enters the box of a whole cell. That fails at a run's two ends, and where the curve bends.
+    """
+
+    def with_width(start: int, stop: int) -> tuple[float, int, int, int]:
+        run = points[start:stop]
+        is_end = (start == 0 or stop == len(points)) and len(run) > POINTS_PER_PARTING
+        border = geometry.curve_border(run) if is_end or geometry.bends_around_origin(run) else 0
+        return np.ptp(run, axis=0).max() if border else 0.0, start, start + border, stop
+
+    parts = [with_width(0, len(points))]
+    for _ in range(min(MOST_PARTINGS, len(points) // POINTS_PER_PARTING)):
+        parts.sort()
+        if not parts[-1][0]:
+            break
+        _, start, border, stop = parts.pop()
+        parts += [with_width(start, border), with_width(border, stop)]
+    return [start + tile for _, start, _, stop in parts for tile in _halves(points[start:stop], rows)]
+
+
 def _compact_pieces(points: np.ndarray, least: int, most: int) -> list[np.ndarray]:
     """Part a run of points at its widest gaps, then halve the parts."""
     axes = np.ascontiguousarray(points.T)
