@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tallypoint.operators.space import ball_weights_in_space
+from tallypoint.runtime.limits import shuffle_partitions
 from tallypoint.runtime.workspace import local_table
 from tests.brute_force import distances
 from tests.support import points_table, rows_of, shuffled_bytes
@@ -17,6 +18,11 @@ def test_vectors_are_shuffled_only_to_form_tiles_and_to_meet_neighbors(spark):
     assert shuffled < 6 * vectors.nbytes
 
 
+def test_totals_are_joined_back_at_full_shuffle_width(spark):
+    weights = ball_weights_in_space(points_table(spark, np.arange(200).reshape(100, 2)), 1.0)
+    assert weights.rdd.getNumPartitions() >= shuffle_partitions(spark)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_crowded_repeated_and_single_positions_weigh_on_one_another(spark, limits):
     chance = np.random.default_rng(5)
